@@ -1,0 +1,172 @@
+"""Jobs that watch the fetcher while it runs."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gaugehouse.functions.dates import month_start, time_slot, utc_date
+from gaugehouse.operators.columns import aggregate
+from gaugehouse.operators.concurrency import concurrently
+from gaugehouse.operators.merge import append_unseen, touched_partitions
+from gaugehouse.operators.upsert import UpsertTable
+from gaugehouse.plans.landing.tables import BY_PUBLISH_DATE
+from gaugehouse.sources.inputs import spread_if_small
+from gaugehouse.sources.messages import MEASUREMENT, READING_KEY, keyed_messages
+from gaugehouse.sources.pages import PAGE_KEY
+from gaugehouse.sources.scratch import cached
+from gaugehouse.sources.table import Table
+from gaugehouse.streaming.job import TableJob
+
+BURST_GAP = timedelta(minutes=30)
+ERROR_WINDOW = "10 minutes"
+ERROR_WINDOW_SLIDE = "5 minutes"
+
+
+class ApiErrorRate(TableJob):
+    """Counts calls, errors and throttled calls in sliding windows over the response log.
+
+    Spark's state holds the calls seen and the counts; only windows that changed are written.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        table = Table(
+            spark,
+            f"{root}/error_rate",
+            "window_start timestamp, window_end timestamp, calls bigint, errors bigint, "
+            "throttled bigint",
+            "Calls and errors per sliding window",
+        )
+        # A window only ever gains calls, so its row with the most is the newest.
+        self.windows = UpsertTable(table, ["window_start"], ["calls"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        calls = stream.selectExpr(*PAGE_KEY, "received_at", "status").dropDuplicates(PAGE_KEY)
+        return aggregate(
+            calls,
+            [f"window(received_at, '{ERROR_WINDOW}', '{ERROR_WINDOW_SLIDE}')"],
+            calls="count(*)",
+            errors="count_if(NOT status <=> 200)",
+            throttled="count_if(status = 429)",
+        ).selectExpr("window.start AS window_start", "window.end AS window_end", "*")
+
+    def apply(self, batch: DataFrame, step: str) -> None:
+        # A repeated batch is written again, harmlessly: Spark saves state only for batches read.
+        self.windows.upsert(batch)
+
+    def result(self) -> DataFrame:
+        return self.windows.read().selectExpr("*", "errors / calls AS error_rate")
+
+
+class PublishBursts(TableJob):
+    """Groups each station's measurement messages into bursts that are more than `gap` apart.
+
+    Spark's session windows need a watermark, and would sort a stuck station's messages in one
+    task. Here time is cut into slots as long as the gap. Messages in one slot always share a
+    burst, so only one span per station and slot has to be put in order. A batch recounts just the
+    bursts that it starts, extends or unites.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, gap: timedelta = BURST_GAP):
+        super().__init__(spark, root)
+        self.gap_micros = gap // timedelta(microseconds=1)
+        self.messages = Table(
+            spark,
+            f"{root}/messages",
+            "message_id string, publish_time timestamp, station_id string, "
+            "measurement_type_id string, measurement_date date",
+            "Each keyed measurement message once",
+            partition_by=BY_PUBLISH_DATE,
+        )
+        self.bursts = Table(
+            spark,
+            f"{root}/bursts",
+            "station_id string, burst_start timestamp, burst_end timestamp, messages bigint, "
+            "readings bigint",
+            "Bursts of measurement messages per station",
+            partition_by={"month": month_start(utc_date("burst_start"))},
+            sort_by=["burst_start"],
+        )
+
+    def apply(self, batch: DataFrame, step: str) -> None:
+        messages = keyed_messages(spread_if_small(batch, "message_id"), MEASUREMENT)
+        with cached(messages.drop("measurement")) as arrived:
+            append_unseen(self.messages, arrived, ["message_id"], step=step)
+            with cached(self._touched_bursts(arrived)) as touched:
+                self._recount(touched, step)
+
+    def result(self) -> DataFrame:
+        return self.bursts.read()
+
+    def _touched_bursts(self, arrived: DataFrame) -> DataFrame:
+        """The new start and end of each burst that holds an arrived message."""
+        spans = aggregate(
+            arrived,
+            ["station_id", f"{self._slot('publish_time')} AS slot"],
+            burst_start="min(publish_time)",
+            burst_end="max(publish_time)",
+        ).selectExpr("station_id", "burst_start", "burst_end", "true AS arrived")
+        if self.bursts.exists():
+            spans = spans.unionByName(self._bursts_near(arrived))
+
+        in_order = "PARTITION BY station_id ORDER BY burst_start, arrived"
+        reached = f"max(burst_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        opens = f"unix_micros(burst_start) - unix_micros({reached}) > {self.gap_micros}L"
+        numbered = spans.selectExpr("*", f"{opens} AS opens").selectExpr(
+            "*", f"count_if(opens) OVER ({in_order}) AS burst_no"
+        )
+        return aggregate(
+            numbered,
+            ["station_id", "burst_no"],
+            burst_start="min(burst_start)",
+            burst_end="max(burst_end)",
+            arrived="bool_or(arrived)",
+        ).where("arrived")
+
+    def _bursts_near(self, arrived: DataFrame) -> DataFrame:
+        """The stored bursts that come within the gap of the time that the batch covers."""
+        first, last = arrived.selectExpr(
+            f"coalesce(unix_micros(min(publish_time)), 0) - {self.gap_micros}L",
+            f"coalesce(unix_micros(max(publish_time)), 0) + {self.gap_micros}L",
+        ).first()
+        near = f"burst_end >= timestamp_micros({first}) AND burst_start <= timestamp_micros({last})"
+        stored = self.bursts.read().where(near)
+        return stored.selectExpr("station_id", "burst_start", "burst_end", "false AS arrived")
+
+    def _recount(self, touched: DataFrame, step: str) -> None:
+        covered = f"sequence({self._slot('burst_start')}, {self._slot('burst_end')})"
+        slots = touched.selectExpr(
+            "station_id", f"explode({covered}) AS slot", "burst_start", "burst_end"
+        )
+        # Moments on every UTC day that a burst covers, to find the partitions concerned.
+        every_day = "sequence(burst_start, burst_end, INTERVAL 12 HOURS) || array(burst_end)"
+        moments = touched.selectExpr(f"explode({every_day}) AS moment")
+        days, months = concurrently(
+            self.spark,
+            lambda: self.messages.partitions_of(moments.selectExpr("moment AS publish_time")),
+            lambda: touched_partitions(self.bursts, moments.selectExpr("moment AS burst_start")),
+        )
+
+        in_slot = ["station_id", "slot"]
+        readings = aggregate(
+            self.messages.read(days),
+            [*READING_KEY, f"{self._slot('publish_time')} AS slot"],
+            messages="count(*)",
+        )
+        counted = aggregate(
+            readings.join(slots, in_slot),
+            ["station_id", "burst_start", "burst_end"],
+            messages="sum(messages)",
+            readings="count(DISTINCT measurement_type_id, measurement_date)",
+        )
+
+        def replace_touched(stored: DataFrame) -> DataFrame:
+            placed = stored.selectExpr("*", f"{self._slot('burst_start')} AS slot")
+            return placed.join(slots, in_slot, "left_anti").drop("slot").unionByName(counted)
+
+        self.bursts.rewrite(months, replace_touched, step=step)
+
+    def _slot(self, instant: str) -> str:
+        return time_slot(instant, self.gap_micros)
