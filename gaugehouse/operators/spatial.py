@@ -107,7 +107,7 @@ def connecting_links(positions: DataFrame, limit_m: int) -> DataFrame:
         wanted = undecided.selectExpr("explode(array(one_box, other_box)) AS box")
         points = materialize(_split(points, boxes, wanted))
         boxes = materialize(_boxes(points))
-        pairs = undecided
+        pairs = undecided.drop("close")
         for side in ("one", "other"):
             parts = f"parent AS {side}_box", f"struct(box, low, high, lead) AS {side}"
             pairs = pairs.join(boxes.selectExpr(*parts), f"{side}_box")

@@ -116,10 +116,10 @@ def huber_lapse_rates(
 
 @dataclass(frozen=True)
 class _Probe:
-    """The loss at a line, the direction in which it falls, and its curvature."""
+    """A line, what the step to it did to the loss, and the slope and curvature of the loss."""
 
     line: np.ndarray
-    loss: float
+    loss_change: float
     descent: np.ndarray
     inner_curvature: np.ndarray
     outer_curvature: np.ndarray
@@ -134,14 +134,13 @@ def _huber_line(points: DataFrame, summary: Row, threshold: float) -> tuple[floa
     """Damped Newton iteration; each pass is one aggregate that returns nine sums."""
     own = points.where(f"measurement_type_id = '{summary.measurement_type_id}'")
     centred = own.selectExpr("n", f"km - {summary.mean_km}D AS x", "measurement AS y")
-    best = _probe(centred, np.array([summary.typical, 0.0]), threshold)
+    best = _probe(centred, np.array([summary.typical, 0.0]), np.zeros(2), threshold)
     damping = _LEAST_DAMPING
     for _ in range(_MAX_PASSES):
         if np.abs(best.step(_LEAST_DAMPING)).max() < _STEP_TOLERANCE:
             break
-        step = best.step(damping)
-        trial = _probe(centred, best.line + step, threshold)
-        if trial.loss < best.loss or trial.descent @ step > 0:
+        trial = _probe(centred, best.line, best.step(damping), threshold)
+        if trial.loss_change < 0:
             best, damping = trial, max(damping / 10, _LEAST_DAMPING)
         elif damping < 1:
             damping = min(damping * 10, 1)
@@ -154,16 +153,21 @@ def _huber_line(points: DataFrame, summary: Row, threshold: float) -> tuple[floa
     return float(level - slope * summary.mean_km), float(slope)
 
 
-def _probe(points: DataFrame, line: np.ndarray, threshold: float) -> _Probe:
+def _probe(points: DataFrame, line: np.ndarray, step: np.ndarray, threshold: float) -> _Probe:
+    """Try a step. The loss is differenced row by row, or a huge spike would drown the change."""
     limit = f"{threshold}D"
-    residuals = points.selectExpr("n", "x", f"y - ({line[0]}D + {line[1]}D * x) AS r").selectExpr(
+    residuals = points.selectExpr(
+        "n",
         "x",
-        f"n * IF(abs(r) <= {limit}, r * r / 2, {limit} * (abs(r) - {limit} / 2)) AS loss",
-        f"n * greatest(least(r, {limit}), -{limit}) AS pull",
-        f"IF(abs(r) <= {limit}, n, 0D) AS near",
-        f"IF(abs(r) <= {limit}, 0D, n * {limit} / abs(r)) AS far",
+        f"y - ({line[0]}D + {line[1]}D * x) AS before",
+        f"{step[0]}D + {step[1]}D * x AS moved",
+        "abs(before - moved) AS size",
+        f"greatest(least(before, {limit}), -{limit}) AS pulled",
+        f"greatest(least(before - moved, {limit}), -{limit}) AS pull",
     )
-    terms = ["loss", "pull", "pull * x"]
-    terms += [f"{weight}{power}" for weight in ("near", "far") for power in ("", "* x", "* x * x")]
-    sums = np.array(residuals.selectExpr(*(f"sum({term})" for term in terms)).first())
-    return _Probe(line, sums[0], sums[1:3], sums[[[3, 4], [4, 5]]], sums[[[6, 7], [7, 8]]])
+    change = "(pull - pulled) * (before - (pull + pulled) / 2) - pull * moved"
+    weights = f"int(size <= {limit})", f"IF(size <= {limit}, 0D, {limit} / size)"
+    terms = [change, "pull", "pull * x"]
+    terms += [f"{weight}{power}" for weight in weights for power in ("", " * x", " * x * x")]
+    sums = np.array(residuals.selectExpr(*(f"sum(n * ({term}))" for term in terms)).first())
+    return _Probe(line + step, sums[0], sums[1:3], sums[[[3, 4], [4, 5]]], sums[[[6, 7], [7, 8]]])

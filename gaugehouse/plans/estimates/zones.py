@@ -51,7 +51,9 @@ def climate_zones(facts: DataFrame, zones: int = ZONES, seed: int = 0) -> DataFr
 
     splits = []
     for start in range(MAX_STARTS):
-        splits.append(_settle(points, _kmeans_centres(points, zones, seed + start), zones))
+        # MLlib cannot fit a single distinct point; any anchor will move onto it.
+        anchors = _kmeans_centres(points, zones, seed + start) if total else [(0.0, 0.0)]
+        splits.append(_settle(points, anchors, zones))
         if splits[-1].scatter <= GOOD_ENOUGH_SCATTER * total:
             break
     best = min(splits, key=lambda split: split.scatter)

@@ -1,12 +1,6 @@
-WITH facts AS (
-    SELECT * FROM $measurement_fact_merge WHERE measurement_date IS NOT NULL
-    UNION ALL
-    SELECT * FROM stored_measurements WHERE measurement_date IS NULL
-), stations AS $station_dim_merge,
-types AS (FROM stored_types)
 SELECT * EXCLUDE (copies), CAST(sum(copies) AS BIGINT) AS copies_change
 FROM (
-    SELECT *, 1 AS copies FROM $temperature_rows
+    SELECT *, 1 AS copies FROM $temperature_after_keyed_merge
     UNION ALL
     SELECT * EXCLUDE (loaded_at), -1 FROM $temperature_mart_rebuild
 )

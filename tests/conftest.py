@@ -1,12 +1,14 @@
 """One local Spark session for all tests, and the folder of sample tables."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from gaugehouse.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from gaugehouse.sources.table import Table
+from tests.odd_tables import odd_tables
+from tests.support import Stopped, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +17,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "2g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
@@ -37,3 +41,34 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stopping_before():
+    """A block that must be stopped when the named table's files are written but not committed."""
+
+    @contextmanager
+    def block(table_name: str):
+        commit = Table._commit
+
+        def stop_or_commit(table, *arguments):
+            if table.path.endswith(f"/{table_name}"):
+                raise Stopped(f"stopped before {table_name}")
+            commit(table, *arguments)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Table, "_commit", stop_or_commit)
+            with pytest.raises(Exception, match=f"stopped before {table_name}"):
+                yield
+
+    return block

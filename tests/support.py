@@ -31,6 +31,10 @@ START = datetime(2024, 3, 1, tzinfo=UTC)
 LOADED = datetime(2024, 2, 18, 7)
 
 
+class Stopped(Exception):
+    """Stands for whatever may end a job midway."""
+
+
 def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
@@ -95,6 +99,10 @@ def write_inputs(folder: Path, **rows) -> str:
     return str(folder)
 
 
+def read_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of input tables."""
     with duckdb.connect(config={"threads": 2}) as connection:
@@ -121,9 +129,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal in column names, types and rows."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert list(map(_column_type, found.schema)) == list(map(_column_type, expected.schema))
     assert_same_rows(found, expected)
 
