@@ -15,6 +15,7 @@ from gaugehouse.catalogue import named_queries
 from gaugehouse.plans.landing.file_load import ExportLoad
 from gaugehouse.plans.warehouse.cycle import DailyCycle
 from gaugehouse.plans.warehouse.loads import Grain, Warehouse
+from gaugehouse.plans.warehouse.views import publish_views
 from gaugehouse.session import build_session
 from gaugehouse.sources import schemas
 from gaugehouse.sources.inputs import Inputs
@@ -72,6 +73,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.seed:
         warehouse.start_from(inputs)
     report = warehouse.refresh(inputs.landing, options.loaded_at)
+    if options.database:
+        publish_views(warehouse, [inputs.path("landing")], options.database)
     _print(report)
     return 0 if report.passed else 1
 
@@ -81,6 +84,8 @@ def _cycle(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.seed:
         cycle.start_from(inputs)
     report = cycle.run(inputs.requests, inputs.responses, options.loaded_at, options.today)
+    if options.database:
+        publish_views(cycle.warehouse, cycle.landing.locations(), options.database)
     _print(report)
     return 0 if report.refresh.passed else 1
 
@@ -123,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--seed", action="store_true", help="begin from the stored input tables")
     load.add_argument("--strict", action="store_true", help="stop on a failed conversion")
+    load.add_argument("--database", help="a catalog database in which to publish SQL views")
     load.add_argument("--grain", choices=[grain.value for grain in Grain], default="daily")
 
     parser = argparse.ArgumentParser(prog="gaugehouse", description=__doc__)

@@ -23,12 +23,12 @@ def date_literal(value: date) -> str:
 
 def wall_clock_literal(value: datetime) -> str:
     """A timestamp without zone. A value that has a zone is first converted to UTC."""
-    return f"TIMESTAMP_NTZ '{_in_utc(value).isoformat()}'"
+    return f"TIMESTAMP_NTZ '{in_utc(value).isoformat()}'"
 
 
 def instant_literal(value: datetime) -> str:
     """An instant. A value without a zone is read as UTC."""
-    return f"TIMESTAMP_LTZ '{_in_utc(value).isoformat()}Z'"
+    return f"TIMESTAMP_LTZ '{in_utc(value).isoformat()}Z'"
 
 
 def number_array(values: Iterable[float], element_type: str) -> str:
@@ -36,5 +36,6 @@ def number_array(values: Iterable[float], element_type: str) -> str:
     return f"from_json('{json.dumps(list(values))}', 'array<{element_type}>')"
 
 
-def _in_utc(value: datetime) -> datetime:
+def in_utc(value: datetime) -> datetime:
+    """What a UTC clock shows at that time. A value without a zone is taken to be that already."""
     return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value

@@ -4,35 +4,56 @@ Text is *readable* if it is valid UTF-8, is exactly one object in strict JSON, a
 has a name twice. A *field* is a member's scalar value as text.
 """
 
+from collections.abc import Sequence
+
 from gaugehouse.functions.literals import text_literal
 
 DOCUMENT_ROOT = "$[0]"
 
-_EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
+_SPACE = r"[ \n\r\t]*+"
+_EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
+# Printable ASCII that needs no escapes.
+_PLAIN_STRING = r'"([#-\[\]-~ !]*+)"'
+# A short decimal, captured as its whole and its fractional part the way that `field` spells them.
+_PLAIN_NUMBER = r"(0|-?[1-9][0-9]{0,14}+|-0(?=\.0*+[1-9]))(?:(\.[0-9]{0,14}[1-9])|\.0)?"
 
 
 def document(text: str) -> str:
-    """Parse text or bytes into a variant with the object at `DOCUMENT_ROOT`; null if unreadable.
-
-    The variant parser is strict, except that it ignores whatever follows the first value. So the
-    text is parsed inside an array, followed by its own hash: the hash is the second element only
-    if the text was exactly one value. Use this in a projection, where Spark evaluates the
-    repeated parse once.
-    """
-    seal = f"CAST(xxhash64({text}) AS STRING)"
-    valid = f"try_validate_utf8(CAST({text} AS STRING))"
-    parsed = f"""try_parse_json(concat('[', {valid}, ',"', {seal}, '"]'))"""
-    return f"""IF(
-        try_variant_get({parsed}, '$[1]', 'string') = {seal}
-            AND try_variant_get({parsed}, '{DOCUMENT_ROOT}', 'struct<>') IS NOT NULL,
-        {parsed}, NULL)"""
+    """Parse text or bytes into a variant with the object at `DOCUMENT_ROOT`; null if unreadable."""
+    return _if_readable(text, "parsed")
 
 
 def field(variant: str, path: str) -> str:
     """The scalar at `path` as text; null if it is absent, JSON null, an object or an array."""
+    nested = f"left(found, 1) IN ('{{', '[') AND {_type_at(variant, path)} <> 'STRING'"
     text = f"try_variant_get({variant}, '{path}', 'string')"
-    looks_nested = f"startswith({text}, '{{') OR startswith({text}, '[')"
-    return f"IF(({looks_nested}) AND {_type_at(variant, path)} <> 'STRING', NULL, {text})"
+    return _let("found", text, f"IF({nested}, NULL, found)")
+
+
+def fields(text: str, names: Sequence[str | None]) -> str:
+    """An array of the named top-level fields of text or bytes; null if they are unreadable.
+
+    Where a name is None, the array holds null.
+    """
+    members = (field("parsed", f"{DOCUMENT_ROOT}.{name}") if name else "NULL" for name in names)
+    return _if_readable(text, f"array({', '.join(members)})")
+
+
+def plain_fields(text: str, names: Sequence[str | None], shape: Sequence[str]) -> str:
+    """What `fields` gives, at a fraction of the cost, but only for objects of one simple shape.
+
+    The text must have exactly the members in `shape`, in that order: strings without escapes, and
+    last a number. For any other text this is null.
+    """
+    values = [_PLAIN_STRING] * (len(shape) - 1) + [_PLAIN_NUMBER]
+    members = (f'"{name}": ?+{value}' for name, value in zip(shape, values, strict=True))
+    pattern = rf"\A(?:\{{{_SPACE}{f',{_SPACE}'.join(members)}{_SPACE}\}}\z|(?s:.*+))"
+    # The values are joined by quotes, which none of them holds. Without a match all are empty.
+    groups = '"'.join(f"${group}" for group in range(1, len(shape) + 1)) + f"${len(shape) + 1}"
+    joined = f"regexp_replace(CAST({text} AS STRING), {text_literal(pattern)}, '{groups}')"
+    picked = ", ".join(f"parts[{shape.index(name)}]" if name in shape else "NULL" for name in names)
+    matched = f"IF(parts[{len(shape) - 1}] <> '', array({picked}), NULL)"
+    return _let("parts", f"""split({joined}, '"')""", matched)
 
 
 def integer(variant: str, path: str) -> str:
@@ -57,5 +78,29 @@ def is_empty_object(text: str) -> str:
     return f"coalesce({text} RLIKE {text_literal(_EMPTY_OBJECT)}, false)"
 
 
+def _if_readable(text: str, result: str) -> str:
+    """`result`, an expression over the variant `parsed`, if the text is readable; else null.
+
+    The variant parser is strict, except that it ignores whatever follows the first value. So the
+    text is parsed inside an array, followed by its own hash: the hash is the second element only
+    if the text was exactly one value.
+    """
+    seal = f"CAST(xxhash64({text}) AS STRING)"
+    valid = f"try_validate_utf8(CAST({text} AS STRING))"
+    parsed = f"""try_parse_json(concat('[', {valid}, ',"', {seal}, '"]'))"""
+    one_object = f"""try_variant_get(parsed, '$[1]', 'string') = {seal}
+        AND try_variant_get(parsed, '{DOCUMENT_ROOT}', 'struct<>') IS NOT NULL"""
+    return _let("parsed", parsed, f"IF({one_object}, {result}, NULL)")
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate `value` once, however often `body` uses it under `name`.
+
+    A lambda also stays out of the stage's generated method. With a dozen fields inlined, that
+    method would outgrow what the JVM compiles, and the whole stage would run five times slower.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _type_at(variant: str, path: str) -> str:
     return f"schema_of_variant(try_variant_get({variant}, '{path}'))"

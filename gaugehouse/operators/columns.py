@@ -19,8 +19,8 @@ def computed_once(rows: DataFrame, keep: Sequence[str], columns: Mapping[str, st
     Catalyst moves a filter below a projection by copying the projected expressions into it, which
     would parse a payload again for each mention of a field. It cannot move one below a generator.
     """
-    members = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
-    return rows.selectExpr(*keep, f"inline(array(struct({members})))")
+    computed = rows.selectExpr(*keep, *(f"{sql} AS {name}" for name, sql in columns.items()))
+    return computed.selectExpr(*keep, f"inline(array(struct({', '.join(columns)})))")
 
 
 def none_null(columns: Iterable[str]) -> str:

@@ -8,6 +8,7 @@ gathered in one place: each step is a minimum per node and a join.
 from pyspark.sql import DataFrame
 
 from gaugehouse.operators.columns import aggregate
+from gaugehouse.operators.skew import splittable
 from gaugehouse.sources.scratch import materialize
 
 
@@ -26,17 +27,20 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that node's least neighbour."""
-    least = aggregate(edges, ["high"], least="min(low)").selectExpr("high AS low", "least")
-    moved = edges.join(least, "low", "left")
+    moved = edges.join(_least_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
     return moved.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the least of them."""
-    tied = edges.join(aggregate(edges, ["high"], least="min(low)"), "high")
+    tied = edges.join(_least_neighbours(edges), "high")
     return tied.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return splittable(aggregate(edges, ["high"], least="min(low)"))
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")

@@ -19,14 +19,18 @@ def repeat_rows(
 ) -> DataFrame:
     """Give each row `count` times. `number_as` names a column that counts the copies from 1.
 
-    Large counts are cut into blocks that several tasks expand, and no array outgrows a block.
+    A row's first block of copies is made in place. Any further blocks are dealt out to all cores.
     """
     columns = [name for name in rows.columns if name != count]
+    first_blocks = rows.where(f"{count} > 0").selectExpr("*", "1L AS first_copy")
+    further_blocks = (
+        rows.where(f"{count} > {block}")
+        .selectExpr("*", f"explode(sequence({block + 1}L, {count}, {block})) AS first_copy")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns, "first_copy")
+    )
     copies = f"sequence(first_copy, least(first_copy + {block - 1}, {count}))"
     return (
-        rows.where(f"{count} > 0")
-        .selectExpr("*", f"explode(sequence(1L, {count}, {block})) AS first_copy")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns, "first_copy")
+        first_blocks.union(further_blocks)
         .selectExpr(*columns, f"explode({copies}) AS copy_no")
         .selectExpr(*columns, *([f"copy_no AS {number_as}"] if number_as else []))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from gaugehouse.functions.geo import arc_length, cartesian, distance_m
 from gaugehouse.operators.columns import aggregate, stack
+from gaugehouse.operators.skew import splittable
 from gaugehouse.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -188,7 +189,7 @@ def _split(points: DataFrame, boxes: DataFrame, wanted: DataFrame) -> DataFrame:
         for axis in AXES
     )
     bounds = boxes.join(wanted.distinct(), "box").selectExpr("box", "points", "low", "high")
-    return points.join(bounds, "box").selectExpr(
+    return points.join(splittable(bounds), "box").selectExpr(
         "grid",
         "place",
         "xyz",

@@ -1,4 +1,4 @@
-"""The history of stations and readings, as the messages tell it."""
+"""The history of the readings, as the messages tell it."""
 
 from dataclasses import replace
 
@@ -13,7 +13,6 @@ from gaugehouse.sources.messages import (
     MEASUREMENT,
     MESSAGE_ORDER,
     READING_KEY,
-    STATION,
     Kind,
     Member,
     good_messages,
@@ -39,10 +38,16 @@ def all_observations(facts: DataFrame, landing: DataFrame) -> DataFrame:
     return stored.unionByName(landed)
 
 
+def message_runs(landing: DataFrame, kind: Kind) -> DataFrame:
+    """The `value_runs` of a kind's keyed messages. Redeliveries count once."""
+    messages = keyed_messages(landing, kind).distinct()
+    return value_runs(messages, kind.key, MESSAGE_ORDER, kind.values)
+
+
 def revisions(landing: DataFrame) -> DataFrame:
     """Each message that gave a reading another value than the message before it."""
     return (
-        _runs_of_messages(landing, MEASUREMENT)
+        message_runs(landing, MEASUREMENT)
         .where("run_no > 1")
         .selectExpr(
             *READING_KEY,
@@ -55,18 +60,6 @@ def revisions(landing: DataFrame) -> DataFrame:
     )
 
 
-def station_versions(landing: DataFrame) -> DataFrame:
-    """Each period in which a station's name and position stayed the same."""
-    return _runs_of_messages(landing, STATION).selectExpr(
-        "id",
-        "run_no AS version_no",
-        *STATION.values,
-        "publish_time AS valid_from",
-        "following.publish_time AS valid_to",
-        "run_length AS messages",
-    )
-
-
 def arrival_lags(landing: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """For each type, how many readings were first published how many days after their day.
 
@@ -102,8 +95,3 @@ def flag_counts(landing: DataFrame) -> DataFrame:
     ).selectExpr(
         "*", "readings / sum(readings) OVER (PARTITION BY measurement_type_id) AS share_of_type"
     )
-
-
-def _runs_of_messages(landing: DataFrame, kind: Kind) -> DataFrame:
-    messages = keyed_messages(landing, kind).distinct()
-    return value_runs(messages, kind.key, MESSAGE_ORDER, kind.values)

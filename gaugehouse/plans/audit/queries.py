@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.plans.audit import history, merges
+from gaugehouse.plans.audit import history, merges, stations
 from gaugehouse.sources.inputs import Inputs
 
 
@@ -19,7 +19,23 @@ def measurement_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every version of each station, with the period in which it was valid."""
-    return history.station_versions(Inputs(spark, data_dir).landing)
+    return stations.versions(Inputs(spark, data_dir).landing)
+
+
+def station_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each move of a station, where its temperature series may have a break."""
+    return stations.moves(Inputs(spark, data_dir).landing)
+
+
+def delisted_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stations that the service no longer lists, but that the dimension never drops."""
+    inputs = Inputs(spark, data_dir)
+    return stations.no_longer_listed(inputs.landing, inputs.stations)
+
+
+def temperature_at_observed_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each temperature the elevation and position that its station had on that day."""
+    return stations.temperatures_where_observed(Inputs(spark, data_dir).landing)
 
 
 def measurement_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from gaugehouse.functions.geo import on_globe
 from gaugehouse.functions.numbers import is_finite
 from gaugehouse.operators.columns import aggregate
 from gaugehouse.operators.components import component_roots
+from gaugehouse.operators.skew import splittable
 from gaugehouse.operators.spatial import connecting_links
 from gaugehouse.plans.climate.readings import SERIES_KEY
 from gaugehouse.plans.gaps.backfill import station_ids
@@ -52,7 +53,7 @@ def station_sites(stations: DataFrame, link_m: int = SITE_LINK_M) -> DataFrame:
         station_ids(stations)
         .join(members.withColumnRenamed("node", "station_id"), "station_id", "left")
         .selectExpr("station_id", "coalesce(root, station_id) AS site_id")
-        .join(sizes, "site_id", "left")
+        .join(splittable(sizes), "site_id", "left")
         .selectExpr("station_id", "site_id", "coalesce(others, 0) + 1 AS site_size")
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from gaugehouse.functions.numbers import band, is_finite
 from gaugehouse.operators.columns import aggregate, none_null
+from gaugehouse.operators.skew import splittable
 from gaugehouse.plans.warehouse.models import IS_TEMPERATURE
 from gaugehouse.sources.messages import MEASUREMENT, READING_KEY
 
@@ -40,7 +41,7 @@ def unambiguous_stations(stations: DataFrame) -> DataFrame:
         latitude="max(latitude)",
         longitude="max(longitude)",
     )
-    return ids.where("copies = 1").drop("copies")
+    return splittable(ids.where("copies = 1").drop("copies"))
 
 
 def elevated_stations(stations: DataFrame) -> DataFrame:

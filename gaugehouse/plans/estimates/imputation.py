@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from gaugehouse.functions.geo import on_globe
 from gaugehouse.operators.columns import aggregate
+from gaugehouse.operators.skew import splittable
 from gaugehouse.plans.climate.readings import (
     SERIES_KEY,
     daily_values,
@@ -47,7 +48,7 @@ def fill_temperature_gaps(
     persistence = f"""coalesce(sum(residual - bias) OVER {adjacent}, 0)
         / (count(residual) OVER {adjacent} + {ADJACENT_PRIOR})"""
     return (
-        days.join(_weather(days), [*_DAY, "region"])
+        days.join(splittable(_weather(days)), [*_DAY, "region"])
         .selectExpr("*", f"{_capped('known - level - weather', MAX_RESIDUAL)} AS residual")
         .selectExpr("*", f"avg(residual) OVER ({series}) AS bias")
         .selectExpr("*", f"level + weather + bias + {persistence} AS predicted")

@@ -8,14 +8,15 @@ from gaugehouse.operators.columns import aggregate
 from gaugehouse.operators.concurrency import concurrently
 from gaugehouse.operators.multiset import repeat_rows
 from gaugehouse.operators.newest import newest_per_key
+from gaugehouse.operators.skew import splittable
 from gaugehouse.plans.warehouse.models import BY_MONTH
 from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import (
     MEASUREMENT,
     READING_KEY,
+    judged_records,
     keyed_messages,
     to_envelopes,
-    type_payloads,
 )
 from gaugehouse.sources.pages import accepted_pages, data_requests, page_index, page_records
 from gaugehouse.sources.scratch import materialize
@@ -82,7 +83,7 @@ def refetched_readings(requests: DataFrame, responses: DataFrame, landing: DataF
     )
     first_seen = aggregate(sightings, READING_KEY, first_seen="min(seen_at)")
     counts = aggregate(
-        fetched.join(first_seen, list(READING_KEY)),
+        fetched.join(splittable(first_seen), list(READING_KEY)),
         ["request_id"],
         readings="count(*)",
         known="count_if(first_seen < requested_at)",
@@ -101,26 +102,46 @@ def refetched_readings(requests: DataFrame, responses: DataFrame, landing: DataF
     )
 
 
+def answered_days(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each station request, on how many of the days that it asked for a reading came back.
+
+    `stray_records` are usable, but belong to another station or lie outside the range.
+    """
+    asked = data_requests(requests)
+    records = _typed_records(responses, _accepted_data_pages(requests, responses)).where("keyed")
+    days = aggregate(
+        records, ["request_id", "station_id AS reporter", "measurement_date"], records="count(*)"
+    )
+    wanted = "reporter = station_id AND measurement_date BETWEEN start_date AND end_date"
+    return aggregate(
+        asked.join(days, "request_id", "left"),
+        ["request_id", "run_id", "station_id"],
+        days_asked="greatest(max(datediff(end_date, start_date)) + 1, 0)",
+        days_answered=f"CAST(count_if({wanted}) AS INT)",
+        stray_records=f"coalesce(sum(records) FILTER (WHERE ({wanted}) IS NOT TRUE), 0)",
+    )
+
+
 def replay_messages(facts: DataFrame) -> DataFrame:
     """One measurement message per fact, published at the time that the fact was loaded.
 
     The id is a digest of the fact and its number among equal facts. It therefore does not depend
     on row order, and a task that is run again gives the same ids.
     """
-    payload = f"""to_json(named_struct(
-        'datatype', measurement_type_id,
-        'date', concat(CAST(measurement_date AS STRING), 'T00:00:00'),
-        'station', station_id,
-        'value', IF({is_finite("measurement")}, measurement, NULL)
-    ), map('ignoreNullFields', 'false'))"""
-    rows = facts.selectExpr(f"{payload} AS json", f"{utc_instant('loaded_at')} AS publish_time")
-    counted = aggregate(rows, rows.columns, copies="count(*)")
-    digest = "md5(concat(unix_micros(publish_time), json))"
+    # As text, because grouping by the number would turn -0.0 into 0.0.
+    value = f"IF({is_finite('measurement')}, CAST(measurement AS STRING), NULL) AS value"
+    counted = aggregate(facts, [*READING_KEY, value, "loaded_at"], copies="count(*)")
     records = repeat_rows(counted, "copies", number_as="copy_no").selectExpr(
-        f"concat_ws(':', '{REPLAY_SUBSCRIPTION}', {digest}, copy_no) AS message_id",
-        "publish_time",
+        """to_json(named_struct(
+            'datatype', measurement_type_id,
+            'date', concat(CAST(measurement_date AS STRING), 'T00:00:00'),
+            'station', station_id,
+            'value', CAST(value AS DOUBLE)
+        ), map('ignoreNullFields', 'false')) AS json""",
+        f"{utc_instant('loaded_at')} AS publish_time",
+        "md5(concat(unix_micros(publish_time), json)) AS digest",
+        f"concat_ws(':', '{REPLAY_SUBSCRIPTION}', digest, copy_no) AS message_id",
         f"'{MEASUREMENT.name}' AS record_type",
-        "json",
     )
     return to_envelopes(records, REPLAY_SUBSCRIPTION)
 
@@ -130,4 +151,4 @@ def _accepted_data_pages(requests: DataFrame, responses: DataFrame) -> DataFrame
 
 
 def _typed_records(responses: DataFrame, accepted: DataFrame) -> DataFrame:
-    return type_payloads(page_records(responses, accepted), [MEASUREMENT], root="$")
+    return judged_records(page_records(responses, accepted), MEASUREMENT)

@@ -89,3 +89,15 @@ def fact_replay_envelopes(
         .selectExpr("message_id", "record_type", "CAST(data AS STRING) AS payload")
         .selectExpr("*", f"inline(array(from_json(payload, '{members}')))")
     )
+
+
+def fetch_run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what each fetch run landed, to expose silent runs and messages from no run."""
+    inputs = Inputs(spark, data_dir)
+    return reports.landed_per_run(inputs.runs, inputs.landing)
+
+
+def backfill_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each station request the days asked for and the days that came back."""
+    inputs = Inputs(spark, data_dir)
+    return history.answered_days(inputs.requests, inputs.responses)

@@ -1,11 +1,16 @@
 """Reports on the fetcher's use of the service."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gaugehouse.functions.dates import MICROS_PER_SECOND, utc_date
+from gaugehouse.functions.dates import MICROS_PER_SECOND, time_slot, utc_date
 from gaugehouse.functions.literals import text_list
 from gaugehouse.functions.strict_json import is_empty_object
-from gaugehouse.operators.columns import aggregate
+from gaugehouse.operators.columns import aggregate, stack
+from gaugehouse.operators.multiset import repeat_rows
+from gaugehouse.sources.messages import KIND_OR_OTHER, KINDS, with_kind
 from gaugehouse.sources.pages import (
     DATA_ENDPOINT,
     LIST_ENDPOINTS,
@@ -17,6 +22,9 @@ from gaugehouse.sources.pages import (
 )
 from gaugehouse.sources.scratch import materialize
 
+# How long a run that never noted its end is taken to have gone on.
+DEAD_RUN_LENGTH = timedelta(hours=2)
+
 
 def run_summary(requests: DataFrame, responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Tries, HTTP calls, skipped stations, records and duration of each run that has requests.
@@ -58,8 +66,9 @@ def page_plan(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     totals = aggregate(
         held, ["request_id"], total="max_by(declared, struct(last_attempt, page_offset))"
     )
-    needed = totals.selectExpr(
-        "*", f"explode(sequence(1L, greatest(total, 1), {page_size})) AS page_offset"
+    counted = totals.selectExpr("*", f"(greatest(total, 1) - 1) DIV {page_size} + 1 AS pages")
+    needed = repeat_rows(counted, "pages", number_as="page_no").selectExpr(
+        "request_id", "total", f"(page_no - 1) * {page_size} + 1 AS page_offset"
     )
     expected = f"IF(total > 0, least(total - page_offset + 1, {page_size}), 0)"
     return needed.join(held, ["request_id", "page_offset"], "left").selectExpr(
@@ -90,3 +99,36 @@ def daily_usage(requests: DataFrame, responses: DataFrame) -> DataFrame:
         empty_answers="count_if(status = 200 AND empty)",
         body_bytes="sum(bytes)",
     ).selectExpr("*", "sum(calls) OVER (PARTITION BY call_date) AS day_calls")
+
+
+def landed_per_run(
+    runs: DataFrame, landing: DataFrame, dead_run_length: timedelta = DEAD_RUN_LENGTH
+) -> DataFrame:
+    """The messages of each kind that were published while each run was going.
+
+    Those published outside every run are counted under a null `run_id`. Runs are expanded to the
+    hours that they touch, which makes the match on time an equality join.
+    """
+    hour = 3600 * MICROS_PER_SECOND
+    assumed_end = f"started_at + INTERVAL {int(dead_run_length.total_seconds())} SECONDS"
+    hours = runs.selectExpr("*", f"coalesce(finished_at, {assumed_end}) AS ended_at").selectExpr(
+        "run_id",
+        "started_at",
+        "ended_at",
+        f"explode(sequence({time_slot('started_at', hour)}, {time_slot('ended_at', hour)})) AS hour",
+    )
+    messages = with_kind(landing).selectExpr(
+        "message_id", "publish_time", f"{KIND_OR_OTHER} AS kind"
+    )
+    during = F.expr(
+        f"{time_slot('publish_time', hour)} = hour AND publish_time BETWEEN started_at AND ended_at"
+    )
+    matched = messages.distinct().join(hours, during, "left")
+    kinds = [*(kind.name for kind in KINDS), "other"]
+    return aggregate(
+        stack([matched, runs.selectExpr("run_id", "finished_at IS NULL AS died")]),
+        ["run_id"],
+        died="bool_or(died)",
+        **{f"{kind}_messages": f"count_if(kind = '{kind}')" for kind in kinds},
+        last_published="max(publish_time)",
+    )

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from gaugehouse.functions.strict_json import DOCUMENT_ROOT, field
 from gaugehouse.operators.columns import computed_once
 from gaugehouse.sources.catalog import register_view
-from gaugehouse.sources.messages import Kind, of_kinds, with_payload
+from gaugehouse.sources.messages import Kind, kind_of, of_kinds, payload_fields, with_fields
 
 ENVELOPE_COLUMNS = ("subscription_name", "message_id", "publish_time", "attributes")
 
@@ -23,14 +22,20 @@ def unpack_messages(landing: DataFrame, kind: Kind) -> DataFrame:
     Nothing is validated or dropped. A member that shares its name with an envelope column gets
     the kind as a prefix.
     """
-    parsed = with_payload(of_kinds(landing, kind))
-    fields = (
-        f"{field('payload', f'{DOCUMENT_ROOT}.{member}')} "
-        f"AS {f'{kind.name}_{member}' if member in ENVELOPE_COLUMNS else member}"
-        for member in VIEW_MEMBERS[kind.name]
-    )
-    messages = computed_once(parsed, ENVELOPE_COLUMNS, {"payload": "payload"})
-    return messages.selectExpr(*ENVELOPE_COLUMNS, *fields)
+    members = VIEW_MEMBERS[kind.name]
+    unpacked = with_fields(of_kinds(landing, kind), {kind.name: members})
+    columns = {_column(kind, member): f"{member}_field" for member in members}
+    return computed_once(unpacked, ENVELOPE_COLUMNS, columns)
+
+
+def message_view_query(landing: str, kind: Kind) -> str:
+    """Spark SQL for the rows of `unpack_messages`, given the landing relation."""
+    members = VIEW_MEMBERS[kind.name]
+    columns = (f"get(texts, {n}) AS {_column(kind, member)}" for n, member in enumerate(members))
+    return f"""
+        SELECT {", ".join([*ENVELOPE_COLUMNS, *columns])}
+        FROM {landing} LATERAL VIEW explode(array({payload_fields(kind.name, members)})) AS texts
+        WHERE {kind_of("attributes")} = '{kind.name}'"""
 
 
 def register_message_view(
@@ -39,3 +44,7 @@ def register_message_view(
     """Register a kind's view, by default as `<kind>_messages`, and return its rows."""
     name = name or f"{kind.name}_messages"
     return register_view(unpack_messages(landing, kind), name, replace=replace)
+
+
+def _column(kind: Kind, member: str) -> str:
+    return f"{kind.name}_{member}" if member in ENVELOPE_COLUMNS else member

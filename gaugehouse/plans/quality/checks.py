@@ -118,3 +118,20 @@ def orphaned_facts(facts: DataFrame, stations: DataFrame, types: DataFrame) -> D
         )
         .where("unknown_station OR unknown_type")
     )
+
+
+def misspelled_station_ids(facts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Unknown station ids in the facts that equal a known one but for case or surrounding spaces.
+
+    `listed_id` is the least such known id; a repair is safe where `candidates` is 1.
+    """
+    listed = stations.selectExpr("id AS station_id").distinct()
+    folded = "upper(trim(station_id)) AS folded"
+    spellings = aggregate(listed, [folded], listed_id="min(station_id)", candidates="count(*)")
+    return (
+        aggregate(facts, ["station_id"], facts="count(*)")
+        .join(listed, "station_id", "left_anti")
+        .selectExpr("*", folded)
+        .join(spellings, "folded")
+        .selectExpr("station_id", "listed_id", "candidates", "facts")
+    )

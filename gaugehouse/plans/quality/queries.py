@@ -9,6 +9,7 @@ from gaugehouse.plans.quality import checks, repair
 from gaugehouse.plans.warehouse.loads import Warehouse
 from gaugehouse.plans.warehouse.models import temperature_rows
 from gaugehouse.sources.inputs import Inputs
+from gaugehouse.sources.messages import MEASUREMENT, READING_KEY, keyed_messages
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.sources.table import Table
 
@@ -60,6 +61,14 @@ def mart_dropped_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.orphaned_facts(inputs.facts, inputs.stations, inputs.types)
 
 
+def station_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stored and landed readings that lose their station only by case or padding."""
+    inputs = Inputs(spark, data_dir)
+    landed = keyed_messages(inputs.landing, MEASUREMENT).selectExpr(*READING_KEY)
+    readings = inputs.facts.selectExpr(*READING_KEY).union(landed).distinct()
+    return checks.misspelled_station_ids(readings, inputs.stations)
+
+
 def measurement_key_repair(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:

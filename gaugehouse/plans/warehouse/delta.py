@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugehouse.operators.columns import aggregate
 from gaugehouse.operators.merge import merged
 from gaugehouse.operators.multiset import apply_changes, net_changes
+from gaugehouse.operators.skew import splittable
 from gaugehouse.plans.warehouse.models import (
     BY_MONTH,
     IS_TEMPERATURE,
@@ -47,7 +48,7 @@ def temperature_changes(
     facts = facts.where(IS_TEMPERATURE).selectExpr(*MEASUREMENT.columns)
     stations = stations.selectExpr(*STATION.columns)
     changed_facts = merge_effect(facts, fact_batch, MEASUREMENT.key)
-    changed_stations = merge_effect(stations, station_batch, STATION.key)
+    changed_stations = splittable(merge_effect(stations, station_batch, STATION.key))
     new_stations = merged(stations, station_batch, STATION.key)
     by_facts = temperature_rows(changed_facts, new_stations, types, carry=[CHANGE])
     by_stations = temperature_rows(facts, changed_stations, types, carry=[CHANGE])

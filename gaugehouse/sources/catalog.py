@@ -1,6 +1,9 @@
 """Named views, for people who would rather write SQL."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gaugehouse.functions.literals import text_literal
 
@@ -29,3 +32,15 @@ def define_view(
 def parquet_relation(path: str) -> str:
     """What stands after `FROM` to read the Parquet data at `path`."""
     return f"parquet.`{path.replace('`', '``')}`"
+
+
+def parquet_query(paths: Sequence[str], schema: StructType) -> str:
+    """Spark SQL for the schema's columns of all the Parquet data at `paths`."""
+    parts = (f"SELECT {', '.join(schema.names)} FROM {parquet_relation(path)}" for path in paths)
+    return " UNION ALL ".join(parts) or no_rows_query(schema)
+
+
+def no_rows_query(schema: StructType) -> str:
+    """Spark SQL for an empty relation, which the optimizer removes from joins and unions."""
+    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in schema)
+    return f"SELECT {', '.join(nulls)} WHERE false"

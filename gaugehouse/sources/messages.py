@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame
 from gaugehouse.functions.dates import to_day
 from gaugehouse.functions.literals import text_list, text_literal
 from gaugehouse.functions.numbers import to_number
-from gaugehouse.functions.strict_json import DOCUMENT_ROOT, document, field
-from gaugehouse.operators.columns import computed_once
+from gaugehouse.functions.strict_json import document, field, fields, plain_fields
+from gaugehouse.operators.columns import computed_once, none_null
 
 MESSAGE_ORDER = ("publish_time", "message_id")
 
 _CONVERSIONS = {"number": to_number, "date": to_day}
 
+# The members of an ordinary measurement, in the order in which the publisher writes them.
+PLAIN_MEASUREMENT = ("attributes", "datatype", "date", "station", "value")
+
 
 @dataclass(frozen=True)
 class Member:
@@ -98,20 +101,28 @@ def is_kind(*kinds: Kind) -> str:
 KIND_OR_OTHER = f"IF({is_kind(*KINDS)}, record_type, 'other')"
 
 
-def with_kind(landing: DataFrame) -> DataFrame:
-    """Add `record_type`, the kind as sent; null if it is absent or the attributes are unreadable.
+def kind_of(attributes: str) -> str:
+    """SQL for the kind as sent; null if it is absent or the attributes are unreadable.
 
     Attributes in the publisher's own spelling, which nearly all have, need no parsing.
     """
-    usual = text_list(kind.attributes for kind in KINDS)
-    known = " ".join(f"WHEN {text_literal(k.attributes)} THEN '{k.name}'" for k in KINDS)
-    parsed = document(f"IF(attributes IN {usual}, NULL, attributes)")
-    sent = field("parsed", f"{DOCUMENT_ROOT}.record_type")
-    return computed_once(
-        landing.selectExpr("*", f"{parsed} AS parsed"),
-        landing.columns,
-        {"record_type": f"CASE attributes {known} ELSE {sent} END"},
-    )
+    usual = " ".join(f"WHEN {text_literal(k.attributes)} THEN '{k.name}'" for k in KINDS)
+    return f"CASE {attributes} {usual} ELSE {fields(attributes, ['record_type'])}[0] END"
+
+
+def payload_fields(kind: str, names: Sequence[str | None]) -> str:
+    """SQL for an array of the named fields of `data`; null if it is unreadable.
+
+    Nearly nine in ten payloads are measurements of one shape, and skip the general parser.
+    """
+    if kind != MEASUREMENT.name:
+        return fields("data", names)
+    return f"coalesce({plain_fields('data', names, PLAIN_MEASUREMENT)}, {fields('data', names)})"
+
+
+def with_kind(landing: DataFrame) -> DataFrame:
+    """Add `record_type`, the kind of each delivery."""
+    return computed_once(landing, landing.columns, {"record_type": kind_of("attributes")})
 
 
 def of_kinds(landing: DataFrame, *kinds: Kind) -> DataFrame:
@@ -128,64 +139,37 @@ def with_payload(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("*", f"{document('data')} AS payload")
 
 
-def type_payloads(
-    records: DataFrame, kinds: Sequence[Kind], root: str = DOCUMENT_ROOT
-) -> DataFrame:
-    """Add typed columns and a verdict to rows with a `record_type` and a `payload` variant.
-
-    Columns that belong to another kind are null. `reason` is null for good records, else one of
-    unknown_kind, unreadable_payload, bad_date and bad_number; `bad_field` names the first member
-    that failed to convert; `keyed` tells whether the record is good and has its whole key.
-    """
-    members = list(dict.fromkeys(member for kind in kinds for member in kind.members))
-    texts = {member: f"{member.column}_text" for member in members}
-
-    def text_of(member: Member) -> str:
-        owners = [kind for kind in kinds if member in kind.members]
-        payload = f"IF({is_kind(*owners)}, payload, NULL)" if len(kinds) > 1 else "payload"
-        return field(payload, f"{root}.{member.name}")
-
-    def converted(member: Member) -> str:
-        convert = _CONVERSIONS.get(member.type)
-        return convert(texts[member]) if convert else texts[member]
-
-    typed = records.selectExpr(
-        "*", *(f"{text_of(member)} AS {texts[member]}" for member in members)
-    ).selectExpr("*", *(f"{converted(member)} AS {member.column}" for member in members))
-    columns = {member.column: member.column for member in members}
-    return computed_once(typed, records.columns, columns | _verdict(kinds, texts))
-
-
-def _verdict(kinds: Sequence[Kind], texts: Mapping[Member, str]) -> dict[str, str]:
-    failures = {
-        member: f"WHEN {text} IS NOT NULL AND {member.column} IS NULL"
-        for member, text in texts.items()
-        if member.type in _CONVERSIONS
-    }
-    reasons = " ".join(f"{when} THEN 'bad_{member.type}'" for member, when in failures.items())
-    fields = " ".join(f"{when} THEN '{member.name}'" for member, when in failures.items())
-    whole_keys = " ".join(
-        f"WHEN '{kind.name}' THEN {' AND '.join(f'{part} IS NOT NULL' for part in kind.key)}"
-        for kind in kinds
+def with_fields(messages: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add `readable`, and as `<name>_field` the payload members wanted of each `record_type`."""
+    names = list(dict.fromkeys(name for own in wanted.values() for name in own))
+    by_kind = " ".join(
+        f"WHEN '{kind}' THEN {payload_fields(kind, [n if n in own else None for n in names])}"
+        for kind, own in wanted.items()
+    )
+    return messages.selectExpr("*", f"CASE record_type {by_kind} END AS texts").selectExpr(
+        "* EXCEPT (texts)",
+        "texts IS NOT NULL AS readable",
+        *(f"get(texts, {position}) AS {name}_field" for position, name in enumerate(names)),
     )
-    reason = f"""CASE
-        WHEN NOT {is_kind(*kinds)} THEN 'unknown_kind'
-        WHEN payload IS NULL THEN 'unreadable_payload'
-        {reasons} END"""
-    return {
-        "reason": reason,
-        "bad_field": f"CASE {fields} END" if fields else "CAST(NULL AS STRING)",
-        "keyed": f"{reason} IS NULL AND CASE record_type {whole_keys} ELSE false END",
-    }
+
+
+def judged_records(records: DataFrame, kind: Kind) -> DataFrame:
+    """Type and judge rows whose `payload` is a parsed record, just as `judged_messages` does."""
+    texts = (f"{field('payload', f'$.{m.name}')} AS {m.name}_field" for m in kind.members)
+    return _judged(records.selectExpr("*", "true AS readable", *texts), records.columns, [kind])
 
 
 def judged_messages(landing: DataFrame, *kinds: Kind) -> DataFrame:
-    """Deliveries of the given kinds, typed and judged as by `type_payloads`.
+    """The deliveries of the given kinds with typed columns and a verdict; without kinds, all.
 
-    Without any kind, every delivery is returned, also those of unknown kinds.
+    Columns that belong to another kind are null. `reason` is null for good messages, else one of
+    unknown_kind, unreadable_payload, bad_date and bad_number; `bad_field` names the first member
+    that failed to convert; `keyed` tells whether the message is good and has its whole key.
     """
     messages = of_kinds(landing, *kinds) if kinds else with_kind(landing)
-    return type_payloads(with_payload(messages), kinds or KINDS).drop("payload")
+    kinds = kinds or KINDS
+    wanted = {kind.name: [member.name for member in kind.members] for kind in kinds}
+    return _judged(with_fields(messages, wanted), messages.columns, kinds)
 
 
 def good_messages(landing: DataFrame, kind: Kind) -> DataFrame:
@@ -208,3 +192,26 @@ def to_envelopes(records: DataFrame, subscription: str) -> DataFrame:
         "CAST(json AS BINARY) AS data",
         """concat('{"record_type":"', record_type, '"}') AS attributes""",
     )
+
+
+def _judged(unpacked: DataFrame, keep: list[str], kinds: Sequence[Kind]) -> DataFrame:
+    members = list(dict.fromkeys(member for kind in kinds for member in kind.members))
+    checked = [member for member in members if member.type in _CONVERSIONS]
+    converted = (f"{_CONVERSIONS[m.type](f'{m.name}_field')} AS {m.column}" for m in checked)
+    failures = " ".join(
+        f"WHEN {m.column} IS NULL AND {m.name}_field IS NOT NULL THEN '{m.name}'" for m in checked
+    )
+    columns = {m.column: m.column if m in checked else f"{m.name}_field" for m in members}
+    columns["readable"] = "readable"
+    columns["bad_field"] = f"CASE {failures} END" if checked else "CAST(NULL AS STRING)"
+
+    whole_key = " OR ".join(f"{is_kind(kind)} AND {none_null(kind.key)}" for kind in kinds)
+    reasons = " ".join(f"WHEN bad_field = '{m.name}' THEN 'bad_{m.type}'" for m in checked)
+    return computed_once(unpacked.selectExpr("*", *converted), keep, columns).selectExpr(
+        "* EXCEPT (readable)",
+        f"""CASE
+            WHEN NOT {is_kind(*kinds)} THEN 'unknown_kind'
+            WHEN NOT readable THEN 'unreadable_payload'
+            {reasons} END AS reason""",
+        f"bad_field IS NULL AND ({whole_key}) AS keyed",
+    )

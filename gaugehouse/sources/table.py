@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gaugehouse.sources.catalog import no_rows_query
 from gaugehouse.sources.files import Folder
 
 REMEMBERED_STEPS = 100
@@ -55,7 +56,8 @@ class Table:
         sort_by: Sequence[str] = (),
     ):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self.schema = StructType.fromDDL(schema)
         self.description = description
         self.partition_by = dict(partition_by or {})
@@ -153,6 +155,12 @@ class Table:
         )
         self._commit(self._with_write(rest, change(self._read(base, partitions))), step)
 
+    def locations(self) -> list[str]:
+        """Paths or patterns that name exactly the current Parquet files, for other readers."""
+        version = self.version()
+        own = ",".join(name.removeprefix(f"{self.path}/data/") for name in self._folders(version))
+        return [path for path in (own and f"{self.path}/data/{{{own}}}", version.adopted) if path]
+
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of stopped writes, for the operator's retention policy."""
         if not self._folder.exists("data"):
@@ -176,15 +184,11 @@ class Table:
         adopted = version.adopted and self.spark.read.schema(self.schema).parquet(version.adopted)
         folders = self._folders(version, partitions)
         if not folders:
-            return adopted or self._no_rows()
+            return adopted or self.spark.sql(no_rows_query(self.schema))
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         own = reader.parquet(*folders).selectExpr(*self.schema.names)
         return own.unionByName(adopted) if adopted else own
 
-    def _no_rows(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema)
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-
     def _with_write(self, base: Version, rows: DataFrame, rebalance: bool = True) -> Version:
         derived = [
             f"{sql} AS {name}"

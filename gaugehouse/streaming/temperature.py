@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugehouse.operators.columns import aggregate, stack
 from gaugehouse.operators.concurrency import concurrently
@@ -139,7 +140,8 @@ class LiveElevationChart(TableJob):
         with cached(self.readings.newest(versioned(messages.where(IS_TEMPERATURE)))) as arrived:
             self.readings.upsert(arrived, step=step)
             months = self.totals.partitions_of(arrived)
-            days = arrived.selectExpr("measurement_date").distinct()
+            # One row per calendar day at most.
+            days = F.broadcast(arrived.selectExpr("measurement_date").distinct())
             versions = self.readings.table.read(months).join(days, "measurement_date", "left_semi")
             current = self.readings.newest(versions).where("measurement IS NOT NULL")
             fresh = aggregate(

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugehouse.functions import dates, geo, literals, numbers
-from gaugehouse.functions.strict_json import DOCUMENT_ROOT, document, field, is_empty_object
+from gaugehouse.functions.strict_json import document, fields, is_empty_object, plain_fields
+from gaugehouse.sources.messages import PLAIN_MEASUREMENT
 from tests.odd_tables import UNREADABLE
 from tests.plain_python import readable, scalar
 from tests.support import frame
@@ -23,8 +24,8 @@ def evaluate(spark, expression, values, column_type):
 
 def assert_reads_like_python(spark, texts):
     rows = frame(spark, [(text,) for text in texts], "data binary")
-    parsed = rows.selectExpr("data", f"{document('data')} AS parsed")
-    read = parsed.selectExpr("data", "parsed IS NOT NULL", field("parsed", f"{DOCUMENT_ROOT}.a"))
+    parsed = rows.selectExpr("data", f"{fields('data', ['a'])} AS texts")
+    read = parsed.selectExpr("data", "texts IS NOT NULL", "texts[0]")
     for text, is_readable, found in read.collect():
         assert is_readable == (readable(text) is not None), text
         wanted = scalar(readable(text), "a")
@@ -48,18 +49,36 @@ def test_a_field_is_a_top_level_scalar(spark):
     assert_reads_like_python(spark, [*texts, b'{"A": 1}', b'\n{"\\u0061": 2}\t'])
 
 
-def test_randomly_damaged_json_is_judged_like_python_judges_it(spark):
-    draw = random.Random(3)
-    intact = b'{"b": [1, {"a": null}], "a": -12.5, "c": "x\\ny \xc3\xa9"}'
-    texts = []
-    for _ in range(5000):
+def damaged(intact: bytes, count: int) -> list[bytes]:
+    draw, texts = random.Random(3), []
+    for _ in range(count):
         text = bytearray(intact)
         for _ in range(draw.randint(1, 3)):
             position = draw.randint(0, len(text))
             patch = bytes(draw.choices(b'{}[],:"\\ a0.-\n\xc3', k=draw.randint(0, 2)))
             text[position : position + draw.randint(0, 2)] = patch
         texts.append(bytes(text))
-    assert_reads_like_python(spark, texts)
+    return texts
+
+
+def test_randomly_damaged_json_is_judged_like_python_judges_it(spark):
+    intact = b'{"b": [1, {"a": null}], "a": -12.5, "c": "x\\ny \xc3\xa9"}'
+    assert_reads_like_python(spark, damaged(intact, 5000))
+
+
+def test_the_shortcut_for_plain_payloads_agrees_with_the_parser(spark):
+    shape = '{\n "attributes": ",$1,", "datatype": "", "date": "{d", "station": " s ", "value": %s}'
+    taken = ["0", "0.0", "-12", "100.0", "0.001", "-0.05", "999999999999999.999999999999999"]
+    left = ["-0", "-0.0", "1.50", "01", "1.", ".5", "1e3", "1.5.0", "1" * 40, '"1"', "null", ""]
+    texts = [(shape % number).encode() for number in taken + left]
+    both = f"""struct({plain_fields("x", PLAIN_MEASUREMENT, PLAIN_MEASUREMENT)} AS short,
+        {fields("x", PLAIN_MEASUREMENT)} AS full)"""
+
+    results = evaluate(spark, both, [*texts, None, *damaged(texts[5], 5000)], "binary")
+
+    assert all(result["short"] for result in results[: len(taken)])
+    for result in results:
+        assert result["short"] in (None, result["full"])
 
 
 JSON_VALUES = st.recursive(

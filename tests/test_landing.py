@@ -10,7 +10,8 @@ from gaugehouse.plans.landing.tables import landing_table
 from gaugehouse.plans.landing.views import register_message_view
 from gaugehouse.sources.inputs import Inputs
 from gaugehouse.sources.messages import DATATYPE, KINDS
-from tests.support import datatype, landing, message, plan_of, reading, station, tuples
+from gaugehouse.sources.topic import from_kafka, to_kafka
+from tests.support import at, datatype, landing, message, plan_of, reading, station, tuples
 
 
 def test_a_view_is_replaced_only_when_asked(spark):
@@ -93,3 +94,12 @@ def test_compaction_in_place_changes_no_load(spark, odd_dir, tmp_path, stopping_
     before, after = (decisive_messages(rows, *KINDS) for rows in (inputs.landing, table.read()))
     assert tuples(after.drop("deliveries")) == tuples(before.drop("deliveries"))
     assert set(tuples(compact_landing(table.read(), table), "rows_replaced")) == {(1,)}
+
+
+def test_a_message_survives_the_shape_of_a_kafka_record(spark):
+    sent = reading(1, 0)
+    # Made-up values for what a broker would add.
+    added = "'obs' AS topic", "2 AS partition", "7L AS offset"
+    time = "TIMESTAMP '2024-03-01 00:05:00Z' AS timestamp"
+    received = from_kafka(to_kafka(landing(spark, sent)).selectExpr("*", *added, time), "lander")
+    assert tuples(received) == [("lander", f"obs:2:{7:019}", at(5), *sent[3:])]

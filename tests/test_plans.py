@@ -5,10 +5,18 @@ import re
 import pytest
 
 from gaugehouse.catalogue import named_queries
+from gaugehouse.operators.columns import aggregate
 from gaugehouse.operators.newest import newest_per_key
+from gaugehouse.operators.skew import splittable
 from gaugehouse.sources import inputs
 from gaugehouse.sources.inputs import Inputs
-from gaugehouse.sources.messages import MEASUREMENT, MESSAGE_ORDER, READING_KEY, keyed_messages
+from gaugehouse.sources.messages import (
+    MEASUREMENT,
+    MESSAGE_ORDER,
+    READING_KEY,
+    judged_messages,
+    keyed_messages,
+)
 from tests.support import plan_of
 
 QUERIES = named_queries()
@@ -19,6 +27,8 @@ def planned_as_if_large(spark, monkeypatch):
     monkeypatch.setattr(inputs, "SMALL_INPUT_BYTES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.maxMetadataStringLength": "1000",
     }
     for name, value in settings.items():
@@ -42,6 +52,20 @@ def test_a_hot_key_is_reduced_before_its_only_shuffle(spark, small_dir):
     assert "partial_max" in below
 
 
+def test_generated_decoding_code_is_small_enough_for_the_jvm_to_compile(spark, small_dir, capsys):
+    judged_messages(Inputs(spark, small_dir).landing).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 4000
+
+
+def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(spark):
+    rows = spark.range(0, 100_000, 1, 8).selectExpr("id", "IF(id % 20 = 0, id, -1) AS key")
+    joined = rows.join(splittable(aggregate(rows, ["key"], least="min(id)")), "key")
+    total = joined.selectExpr("count_if(id = least)")
+    assert total.collect()[0][0] == 5001
+    assert "SortMergeJoin(skew=true)" in plan_of(total)
+
+
 @pytest.mark.parametrize("name", ["missing_station_days", "coverage_grid"])
 def test_gap_queries_read_only_the_window(spark, small_dir, name):
     plan = plan_of(QUERIES[name](spark, small_dir))

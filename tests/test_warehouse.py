@@ -8,14 +8,16 @@ import pytest
 
 from gaugehouse import cross_check, period
 from gaugehouse.plans.landing.screening import BlockedLoadError
+from gaugehouse.plans.landing.views import unpack_messages
 from gaugehouse.plans.quality.repair import removed_facts_table, repair_fact_keys
 from gaugehouse.plans.warehouse import maintenance, queries
 from gaugehouse.plans.warehouse.cycle import DailyCycle
 from gaugehouse.plans.warehouse.delta import MaintainedTemperature
 from gaugehouse.plans.warehouse.incremental import VersionedFacts
 from gaugehouse.plans.warehouse.loads import Grain, Warehouse
+from gaugehouse.plans.warehouse.views import publish_views
 from gaugehouse.sources.inputs import Inputs
-from gaugehouse.sources.messages import DATATYPE, MEASUREMENT, STATION
+from gaugehouse.sources.messages import DATATYPE, KINDS, MEASUREMENT, STATION
 from tests.support import (
     assert_same_rows,
     assert_same_table,
@@ -123,6 +125,26 @@ def test_a_cycle_that_is_stopped_again_and_again_ends_the_same(
         assert_same_rows(stopped.read(), undisturbed.read())
 
 
+def test_catalog_views_show_the_current_tables(spark, odd_dir, root):
+    inputs, warehouse = Inputs(spark, odd_dir), Warehouse(spark, root)
+    warehouse.start_from(inputs)
+    publish_views(warehouse, [inputs.path("landing")], "observations")
+    assert spark.table("observations.temperature").isEmpty()
+
+    warehouse.load(inputs.landing, MONDAY)
+    warehouse.refresh(landing(spark, reading(1, 0)), TUESDAY)
+    publish_views(warehouse, [inputs.path("landing")], "observations")
+
+    for table in warehouse.types, warehouse.stations, warehouse.facts, warehouse.temperature:
+        assert_same_rows(spark.table(f"observations.{table.name}"), table.read())
+        assert spark.catalog.getTable(f"observations.{table.name}").description == table.description
+    for kind in KINDS:
+        unpacked = unpack_messages(inputs.landing, kind).toArrow()
+        assert_same_table(spark.table(f"observations.{kind.name}_messages"), unpacked)
+    gaps = spark.table("observations.missing_station_days")
+    assert gaps.count() == 8 * warehouse.stations.read().count()
+
+
 def test_an_incremental_load_never_goes_back(spark, root, stopping_before):
     facts = VersionedFacts(spark, root)
     facts.catch_up(landing(spark, reading(5, 10 * DAY, value=5)))
