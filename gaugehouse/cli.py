@@ -12,7 +12,9 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from gaugehouse.catalogue import named_queries
+from gaugehouse.operators.key_tests import failed_tests
 from gaugehouse.plans.landing.file_load import ExportLoad
+from gaugehouse.plans.quality.queries import warehouse_key_tests
 from gaugehouse.plans.warehouse.cycle import DailyCycle
 from gaugehouse.plans.warehouse.loads import Grain, Warehouse
 from gaugehouse.plans.warehouse.views import publish_views
@@ -90,6 +92,12 @@ def _cycle(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if report.refresh.passed else 1
 
 
+def _test(spark: SparkSession, options: argparse.Namespace) -> int:
+    results = warehouse_key_tests(spark, options.data)
+    results.show()
+    return 1 if failed_tests(results) else 0
+
+
 def _load_files(spark: SparkSession, options: argparse.Namespace) -> int:
     ExportLoad(spark, options.root).load(options.files)
     return 0
@@ -147,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, "load the warehouse from landing and test it", load)
     cycle = command("cycle", _cycle, "publish, refresh, and plan the next fetch", load)
     cycle.add_argument("--today", type=date.fromisoformat, help="the work list's last day")
+    command("test", _test, "test the keys of the stored tables", data)
     files = command("load-files", _load_files, "load exported message files", root)
     files.add_argument("--files", required=True, help="the folder of exported files")
     stream = command("stream", _stream, "run a streaming job", data, root)

@@ -1,7 +1,6 @@
 """Tables without a key, changed by adding and withdrawing copies of whole rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gaugehouse.operators.columns import aggregate
 
@@ -37,12 +36,6 @@ def repeat_rows(
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, count: str) -> DataFrame:
-    """`rows` with the copies that `changes` adds and withdraws. Nulls count as equal.
-
-    `changes` has the same columns and a signed `count`. Rows that it does not name pass through.
-    """
-    named = changes.selectExpr(*(f"{name} AS changed_{name}" for name in rows.columns))
-    same_row = F.expr(" AND ".join(f"{name} <=> changed_{name}" for name in rows.columns))
-    held = rows.join(named, same_row, "left_semi").selectExpr("*", f"1L AS {count}")
-    recounted = repeat_rows(net_changes(held.unionByName(changes), count), count)
-    return rows.join(named, same_row, "left_anti").unionByName(recounted)
+    """`rows` with the copies that `changes` adds and withdraws by its signed `count`."""
+    counted = rows.selectExpr("*", f"1L AS {count}").unionByName(changes)
+    return repeat_rows(net_changes(counted, count), count)

@@ -29,19 +29,16 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, *, step: str | None = None) -> None:
         """Insert new keys and update those that have become newer. `rows` has each key once."""
         self.table.append(rows, step=step)
-        if crowded := self._partitions_with_more_writes_than(self.max_pending):
-            self.table.rewrite(crowded, self.newest)
+        self.table.fold(self.max_pending, self.newest)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current row of each key. Partitions that are folded are read without a shuffle."""
-        wanted = set(self.table.version().writes if partitions is None else partitions)
-        unfolded = wanted & self._partitions_with_more_writes_than(1)
+        version = self.table.version()
+        wanted = set(version.writes if partitions is None else partitions)
+        unfolded = wanted & version.scattered(1)
         folded = self.table.read(wanted - unfolded)
         return folded.unionByName(self.newest(self.table.read(unfolded))) if unfolded else folded
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """The current ones among rows of this table's shape."""
         return newest_per_key(rows.selectExpr(*self.table.schema.names), self.key, self.order)
-
-    def _partitions_with_more_writes_than(self, count: int) -> set[str]:
-        return {name for name, held in self.table.version().writes.items() if len(held) > count}

@@ -49,7 +49,10 @@ def measurement_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_duplicate_key_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys that would make a merge refuse a publish day taken as it came."""
+    """Find the keys that would make a merge refuse a publish day taken as it came.
+
+    `operators.merge.merge_into` rejects such a batch and leaves its target unchanged.
+    """
     return merges.ambiguous_daily_keys(Inputs(spark, data_dir).landing)
 
 

@@ -13,29 +13,34 @@ from gaugehouse.plans.gaps.window import LOOKBACK_DAYS
 from gaugehouse.sources.pages import data_requests, page_index, request_outcomes
 from gaugehouse.sources.scratch import materialize
 
+_AGE = f"least(abs(datediff(day, start_date)) / {LOOKBACK_DAYS}, 1)"
+
 # A feature that is null, for a new station or a request without dates, counts as zero.
 FEATURES = {
-    "odds of the station's earlier failures": "ln((failures + 0.5) / (outcomes - failures + 0.5))",
-    "share that failed on its last day": "last_share",
-    "no earlier outcome": "int(last_share IS NULL)",
-    "age of the oldest day asked for": "log1p(greatest(datediff(day, start_date), 0))",
-    "age of the newest day asked for": "log1p(greatest(datediff(day, end_date), 0))",
-    "the whole window is missing": f"int(datediff(end_date, start_date) = {LOOKBACK_DAYS})",
-    "a single day is missing": "int(end_date = start_date)",
+    "share of the station's earlier requests that failed": "failures / (outcomes + 1)",
+    "the same, stressing stations that nearly always fail": "pow(failures / (outcomes + 0.5), 3)",
+    "its last day failed, and the gap is old": f"last_share * {_AGE}",
+    "no earlier outcome, and the gap is old": f"int(last_share IS NULL) * {_AGE}",
+    "the whole window is missing": f"int(datediff(day, start_date) = {LOOKBACK_DAYS})",
+    "only today is missing": "int(start_date = day)",
+    "an extra run, soon after a scheduled one": "int(extra_run)",
 }
 
 
-def forecast_failures(requests: DataFrame, responses: DataFrame, start: datetime) -> DataFrame:
+def forecast_failures(
+    requests: DataFrame, responses: DataFrame, runs: DataFrame, start: datetime
+) -> DataFrame:
     """The `failure_probability` of each station request from `start` on, beside its outcome.
 
     A logistic regression learns from the requests before `start`. No later response is used.
     """
-    outcomes = request_outcomes(data_requests(requests), page_index(responses)).selectExpr(
+    answered = request_outcomes(data_requests(requests), page_index(responses))
+    outcomes = answered.join(runs, "run_id", "left").selectExpr(
         "request_id",
         "station_id",
         "start_date",
-        "end_date",
         "failed",
+        "coalesce(started_by <> 'schedule', false) AS extra_run",
         f"{utc_date('requested_at')} AS day",
         f"IF(requested_at < {instant_literal(start)}, double(failed), NULL) AS label",
     )
@@ -56,8 +61,14 @@ def forecast_failures(requests: DataFrame, responses: DataFrame, start: datetime
 
 
 def _with_features(outcomes: DataFrame) -> DataFrame:
-    """Describe each request by its own dates and by its station's labels on earlier days."""
-    days = aggregate(outcomes, ["station_id", "day"], seen="count(label)", lost="sum(label)")
+    """Describe each request by its own dates and by its station's labels on earlier days.
+
+    Extra runs find little that is new at any station, so they are left out of its record.
+    """
+    telling = "IF(extra_run, NULL, label)"
+    days = aggregate(
+        outcomes, ["station_id", "day"], seen=f"count({telling})", lost=f"sum({telling})"
+    )
     earlier = """(PARTITION BY station_id ORDER BY day
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     history = days.selectExpr(

@@ -24,12 +24,12 @@ EVERY_FIFTH_DAY = "(day(measurement_date) + ascii(right(station_id, 1))) % 5 = 0
 
 REGION_DEGREES = 2
 # Departures are capped, so that a sensor spike is not taken for weather.
-MAX_ANOMALY = 20
+MAX_ANOMALY = 10
 MAX_RESIDUAL = 6
 # Each mean is shrunk as if it had this many more values of zero, which matters only for few.
-NETWORK_PRIOR = 0.25
-REGION_PRIOR = 2
-ADJACENT_PRIOR = 4
+NETWORK_PRIOR = 0.6
+REGION_PRIOR = 4
+ADJACENT_PRIOR = 2
 
 _DAY = ["measurement_type_id", "measurement_date"]
 

@@ -70,4 +70,4 @@ def failing_request_forecast(
 ) -> DataFrame:
     """Learn from earlier requests which later ones will fail or come back without data."""
     inputs = Inputs(spark, data_dir)
-    return forecast.forecast_failures(inputs.requests, inputs.responses, start)
+    return forecast.forecast_failures(inputs.requests, inputs.responses, inputs.runs, start)

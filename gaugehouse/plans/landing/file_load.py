@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.functions.dates import utc_date
-from gaugehouse.functions.strict_json import DOCUMENT_ROOT, document, field
 from gaugehouse.operators.columns import computed_once, none_null
 from gaugehouse.operators.concurrency import concurrently
 from gaugehouse.sources import schemas
@@ -20,22 +19,18 @@ def export_landing(landing: DataFrame, folder: str) -> None:
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add the landing columns to rows with a `line`, and a `reason` if the line is no message."""
-    names = schemas.column_names(schemas.LANDING)
-    texts = lines.selectExpr("*", f"{document('line')} AS parsed").selectExpr(
-        "*", *(f"{field('parsed', f'{DOCUMENT_ROOT}.{name}')} AS {name}" for name in names)
+    schema = f"{schemas.LANDING}, unread string"
+    parsed = lines.selectExpr(
+        "*", f"from_json(line, '{schema}', map('columnNameOfCorruptRecord', 'unread')) AS parsed"
     )
-    typed = texts.selectExpr(
-        "* EXCEPT (publish_time, data)",
-        "try_cast(publish_time AS TIMESTAMP_LTZ) AS publish_time",
-        "try_to_binary(data, 'base64') AS data",
-        "data IS NOT NULL AS has_data",
-    )
-    required = none_null(["subscription_name", "message_id", "publish_time"])
+    required = none_null(["parsed.subscription_name", "parsed.message_id", "parsed.publish_time"])
+    # The reader stops after one object, and would silently drop a second one on the same line.
     reason = f"""CASE
-        WHEN parsed IS NULL THEN 'unreadable_line'
-        WHEN NOT {required} THEN 'incomplete_envelope'
-        WHEN has_data AND data IS NULL THEN 'bad_base64' END"""
-    return computed_once(typed, lines.columns, {name: name for name in names} | {"reason": reason})
+        WHEN NOT json_array_length(concat('[', line, ']')) <=> 1 THEN 'unreadable_line'
+        WHEN parsed.unread IS NOT NULL THEN 'wrong_type'
+        WHEN NOT {required} THEN 'incomplete_envelope' END"""
+    columns = {name: f"parsed.{name}" for name in schemas.column_names(schemas.LANDING)}
+    return computed_once(parsed, lines.columns, columns | {"reason": reason})
 
 
 class ExportLoad(TableJob):

@@ -41,7 +41,10 @@ def landing_quarantine(
 
 
 def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which models a strict load would stop, and on which message."""
+    """Tell which models a strict load would stop, and on which message.
+
+    `Warehouse(strict=True)` makes this same check, and stops on it before writing anything.
+    """
     return screening.blocking_report(Inputs(spark, data_dir).landing)
 
 

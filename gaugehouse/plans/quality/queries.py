@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.operators.key_tests import RESULT_SCHEMA, failed_tests
+from gaugehouse.operators.key_tests import RESULT_SCHEMA, failed_tests, require_passing
 from gaugehouse.plans.quality import checks, repair
 from gaugehouse.plans.warehouse.loads import Warehouse
 from gaugehouse.plans.warehouse.models import temperature_rows
@@ -17,11 +17,12 @@ log = logging.getLogger(__name__)
 
 
 def warehouse_key_tests(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, must_pass: bool = False
 ) -> DataFrame:
     """Test that the keys of the four warehouse tables are unique and not null.
 
-    `key_tests.failed_tests` and `key_tests.require_passing` turn the rows into one verdict.
+    All tests run, and the overall verdict is logged. With `must_pass`, a failure is also raised
+    as `KeyTestError`, once the results are stored.
     """
     inputs = Inputs(spark, data_dir)
     types, stations, facts = inputs.types, inputs.stations, inputs.facts
@@ -29,6 +30,8 @@ def warehouse_key_tests(
     results = checks.key_test_results(types, stations, facts, temperature)
     stored = _stored(results, work_dir, "stored_key_tests", RESULT_SCHEMA)
     log.info("key tests: %s", "; ".join(failed_tests(stored)) or "all passed")
+    if must_pass:
+        require_passing(stored)
     return stored
 
 

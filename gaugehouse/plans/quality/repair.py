@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators.columns import none_null
 from gaugehouse.operators.key_tests import KeyTest, require_passing, run_key_tests
-from gaugehouse.operators.multiset import net_changes, repeat_rows
+from gaugehouse.operators.multiset import apply_changes
 from gaugehouse.operators.newest import newest_per_key
 from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import READING_KEY
@@ -40,9 +40,8 @@ def repair_fact_keys(facts: Table, removed: Table) -> DataFrame:
     )
 
     contested = kept.where("rows_removed > 0")
-    rivals = keyed.join(contested, list(READING_KEY), "left_semi").selectExpr("*", "1L AS copies")
-    winners = contested.selectExpr(*rows.columns, "-1L AS copies")
-    losers = repeat_rows(net_changes(rivals.unionByName(winners), "copies"), "copies")
+    rivals = keyed.join(contested, list(READING_KEY), "left_semi")
+    losers = apply_changes(rivals, contested.selectExpr(*rows.columns, "-1L AS change"), "change")
     keyless = rows.where(f"NOT {none_null(READING_KEY)}").selectExpr("*", "'null_key' AS reason")
     removed.append(
         keyless.unionByName(losers.selectExpr("*", "'repeated_key' AS reason")), step=step

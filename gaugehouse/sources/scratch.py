@@ -42,9 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block; lost parts are recomputed."""
+    """Keep `rows` on the executors for the length of a block; lost parts are recomputed.
+
+    The cache is filled first. Readers that start together would otherwise each compute the rows.
+    """
     rows.persist()
     try:
+        rows.selectExpr("true").write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

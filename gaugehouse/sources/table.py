@@ -36,6 +36,10 @@ class Version:
     steps: list[str] = field(default_factory=list)
     properties: dict[str, str] = field(default_factory=dict)
 
+    def scattered(self, max_writes: int) -> set[str]:
+        """The partitions that consist of more than `max_writes` writes."""
+        return {name for name, writes in self.writes.items() if len(writes) > max_writes}
+
 
 class Table:
     """A table at `path`.
@@ -155,6 +159,11 @@ class Table:
         )
         self._commit(self._with_write(rest, change(self._read(base, partitions))), step)
 
+    def fold(self, max_writes: int, change: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite each partition that appends have scattered over more than `max_writes` folders."""
+        if scattered := self.version().scattered(max_writes):
+            self.rewrite(scattered, change or (lambda rows: rows))
+
     def locations(self) -> list[str]:
         """Paths or patterns that name exactly the current Parquet files, for other readers."""
         version = self.version()

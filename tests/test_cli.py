@@ -49,3 +49,8 @@ def test_cycle_plans_the_fetch_of_a_new_station(spark, folders, capsys):
 def test_stream_works_off_the_backlog(spark, folders):
     assert main(["stream", "dedup", *folders], spark) == 0
     assert MessageDedup(spark, folders[-1]).result().count() == 2
+
+
+def test_the_exit_status_is_the_verdict_of_the_key_tests(spark, odd_dir, empty_dir):
+    assert main(["test", "--data", odd_dir], spark) == 1
+    assert main(["test", "--data", empty_dir], spark) == 0

@@ -1,7 +1,6 @@
 """Sketches, samples and models, against exact answers and held-out data."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -296,9 +295,9 @@ def test_the_forecast_uses_no_later_response(spark, odd_dir):
     requests = inputs.requests
     earlier = inputs.responses.join(requests[requests.requested_at < start], "request_id", "semi")
     informed, blind, untaught = (
-        forecast_failures(requests, responses, start).select("request_id", "failure_probability")
+        forecast_failures(requests, responses, inputs.runs, start).drop("station_id", "failed")
         for responses in (inputs.responses, earlier, inputs.responses.limit(0))
     )
     assert dict(tuples(informed)) == pytest.approx(dict(tuples(blind)), abs=1e-6)
-    [(probability,)] = Counter(tuples(untaught, "failure_probability"))
+    [(probability,)] = set(tuples(untaught, "failure_probability"))
     assert 0.9 < probability < 1

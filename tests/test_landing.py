@@ -29,7 +29,8 @@ def test_exported_files_load_exactly_and_once(spark, odd_dir, tmp_path, stopping
     original, files = Inputs(spark, odd_dir).landing, tmp_path / "files"
     export_landing(original, str(files))
     envelope = '"subscription_name":"s","message_id":"1","publish_time":"2024-03-01T00:00:00Z"'
-    broken = ["not JSON", '{"message_id":"1"}', f'{{{envelope},"data":"%%%"}}']
+    not_base64, two_in_one = f'{{{envelope},"data":"%%%"}}', f"{{{envelope}}}" * 2
+    broken = ["not JSON", '{"message_id":"1"}', not_base64, two_in_one]
     (files / "broken.json").write_text("\n".join(broken))
     load = ExportLoad(spark, f"{tmp_path}/load")
 
@@ -39,7 +40,7 @@ def test_exported_files_load_exactly_and_once(spark, odd_dir, tmp_path, stopping
     load.load(str(files))
 
     assert tuples(load.result(), *original.columns) == tuples(original)
-    reasons = ["unreadable_line", "incomplete_envelope", "bad_base64"]
+    reasons = ["unreadable_line", "incomplete_envelope", "wrong_type", "unreadable_line"]
     rejected = tuples(load.rejected_lines.read(), "line", "reason")
     assert rejected == sorted(zip(broken, reasons, strict=True))
     one_day = load.result().where("record_type = 'station' AND publish_date = DATE '2024-03-01'")

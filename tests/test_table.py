@@ -84,6 +84,14 @@ def test_a_rewrite_touches_only_its_partitions(table, rows):
     assert set(april_files) < set(table.read().inputFiles())
 
 
+def test_folding_unites_the_writes_of_scattered_partitions(table, rows):
+    table.append(rows((1, march(1)), (2, march(40))))
+    table.append(rows((1, march(1))))
+    table.fold(1)
+    assert [len(writes) for writes in table.version().writes.values()] == [1, 1]
+    assert tuples(table.read(), "id") == [(1,), (1,), (2,)]
+
+
 def test_adopted_data_is_read_in_place_and_never_changed(table, rows, tmp_path):
     source = tmp_path / "source"
     rows((1, march(1)), (2, march(40))).write.parquet(str(source))

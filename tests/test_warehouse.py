@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugehouse import cross_check, period
+from gaugehouse.operators.merge import DuplicateKeyError, merge_into
+from gaugehouse.plans.audit.merges import ambiguous_daily_keys
 from gaugehouse.plans.landing.screening import BlockedLoadError
 from gaugehouse.plans.landing.views import unpack_messages
 from gaugehouse.plans.quality.repair import removed_facts_table, repair_fact_keys
@@ -15,9 +17,10 @@ from gaugehouse.plans.warehouse.cycle import DailyCycle
 from gaugehouse.plans.warehouse.delta import MaintainedTemperature
 from gaugehouse.plans.warehouse.incremental import VersionedFacts
 from gaugehouse.plans.warehouse.loads import Grain, Warehouse
+from gaugehouse.plans.warehouse.models import stamped
 from gaugehouse.plans.warehouse.views import publish_views
 from gaugehouse.sources.inputs import Inputs
-from gaugehouse.sources.messages import DATATYPE, KINDS, MEASUREMENT, STATION
+from gaugehouse.sources.messages import DATATYPE, KINDS, MEASUREMENT, STATION, keyed_messages
 from tests.support import (
     assert_same_rows,
     assert_same_table,
@@ -106,6 +109,22 @@ def test_a_strict_load_stops_before_it_writes(spark, root, tmp_path):
     assert warehouse.stations.read().count() == 1
 
 
+def test_the_guard_report_names_the_days_that_a_merge_refuses(spark, root):
+    safe = landing(spark, reading(1, 0), reading(1, 0), reading(2, 0, day=2))
+    unsafe = landing(spark, reading(3, DAY, value=3), reading(4, DAY, value=4))
+    report = ambiguous_daily_keys(safe.union(unsafe))
+    assert tuples(report, "publish_date", "messages", "tied") == [(march(2), 2, True)]
+
+    def merge_as_it_came(day):
+        batch = stamped(keyed_messages(day, MEASUREMENT).distinct(), MONDAY)
+        merge_into(Warehouse(spark, root).facts, batch, MEASUREMENT.key)
+
+    merge_as_it_came(safe)
+    with pytest.raises(DuplicateKeyError):
+        merge_as_it_came(unsafe)
+    assert tuples(Warehouse(spark, root).facts.read(), "measurement") == [(1.0,), (1.0,)]
+
+
 def test_a_cycle_that_is_stopped_again_and_again_ends_the_same(
     spark, odd_dir, root, tmp_path, stopping_before
 ):
