@@ -22,10 +22,11 @@ from gaugehouse.session import build_session
 from gaugehouse.sources import schemas
 from gaugehouse.sources.inputs import Inputs
 from gaugehouse.sources.messages import MEASUREMENT, STATION
+from gaugehouse.streaming.bursts import PublishBursts
+from gaugehouse.streaming.error_rate import ApiErrorRate
 from gaugehouse.streaming.gaps import GapTracker
 from gaugehouse.streaming.job import read_stream
 from gaugehouse.streaming.landing import KindRouter, LandingAppend, MessageDedup
-from gaugehouse.streaming.monitoring import ApiErrorRate, PublishBursts
 from gaugehouse.streaming.temperature import LiveElevationChart, LiveTemperature
 from gaugehouse.streaming.upserts import KindUpsert
 

@@ -33,6 +33,11 @@ def utc_instant(wall_clock: str) -> str:
     return f"timestamp_seconds(CAST({elapsed} AS DECIMAL(20, 6)))"
 
 
+def daily_moments(first: str, last: str) -> str:
+    """An array with an instant on each UTC date from the `first` instant to the `last`."""
+    return f"sequence({first}, {last}, INTERVAL 12 HOURS) || array({last})"
+
+
 def month_start(day: str) -> str:
     """The first date of the day's month."""
     return f"trunc({day}, 'month')"

@@ -18,6 +18,8 @@ def newest_per_key(
     """
     ranked = [*order, *(name for name in rows.columns if name not in (*key, *order))]
     counts = {count_as: "count(*)"} if count_as else {}
-    newest = aggregate(rows, key, newest=f"max(struct({', '.join(ranked)}))", **counts)
+    # This aggregate sorts its input. Ids that begin alike are slow to compare, and a hash is not.
+    groups = [f"hash({', '.join(key)}) AS key_hash", *key]
+    newest = aggregate(rows, groups, newest=f"max(struct({', '.join(ranked)}))", **counts)
     columns = [name if name in key else f"newest.{name}" for name in rows.columns]
     return newest.selectExpr(*columns, *counts)

@@ -21,7 +21,7 @@ AXES = ("x", "y", "z")
 PARTS_PER_AXIS = 4
 LEAF_POINTS = 32
 
-# Added to a limit wherever a cell is chosen, to cover distances that round down to the limit.
+# Added to a limit wherever a cell is chosen, because distances are cut to whole metres.
 _ROUNDING_M = 1
 # Taken off a lower bound, to cover floating-point error.
 _ERROR_M = 1e-5
@@ -85,8 +85,8 @@ def connecting_links(positions: DataFrame, limit_m: int) -> DataFrame:
     that all their points are within the limit of each other, so each point is linked to its
     cell's lead alone. Two cells are linked as soon as one close pair between them is found.
     """
-    # The diagonal of a cell stays below the distances that round to more than the limit.
-    cell_m = (limit_m + 0.25) / math.sqrt(3) * 0.99
+    diagonal_m = 0.99 * (limit_m + 0.5)
+    cell_m = diagonal_m / math.sqrt(3)
     points = materialize(_in_cells(_located(positions, []), cell_m))
     boxes = materialize(_boxes(points))
     links = [points.join(boxes, "box").selectExpr("place.id AS a", "lead.id AS b")]

@@ -6,7 +6,8 @@ WITH keys AS (
                     THEN 'unchanged'
                 ELSE 'changed' END AS outcome
     FROM $newest_measurements AS batch
-    FULL JOIN stored_measurements AS target USING (station_id, measurement_type_id, measurement_date)
+    FULL JOIN stored_measurements AS target
+        USING (station_id, measurement_type_id, measurement_date)
     WHERE station_id || measurement_type_id || measurement_date IS NOT NULL
     GROUP BY station_id, measurement_type_id, measurement_date
 )

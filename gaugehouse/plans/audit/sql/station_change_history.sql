@@ -1,7 +1,7 @@
 WITH marked AS (
     SELECT *, (name, elevation, latitude, longitude) AS state,
-           state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY publish_time, message_id)
-               AS starts
+           state IS DISTINCT FROM lag(state) OVER (
+               PARTITION BY id ORDER BY publish_time, message_id) AS starts
     FROM $good_stations
     WHERE id IS NOT NULL
 ), numbered AS (

@@ -18,6 +18,7 @@ WITH maxima AS (
            celsius AS backup_celsius
     FROM lacking AS here JOIN maxima AS there USING (day_)
 )
-SELECT DISTINCT ON (station_id, day_) station_id, day_, backup_station_id, distance_m, backup_celsius
+SELECT DISTINCT ON (station_id, day_)
+       station_id, day_, backup_station_id, distance_m, backup_celsius
 FROM lacking LEFT JOIN (FROM offers WHERE distance_m <= 100000) USING (station_id, day_)
 ORDER BY distance_m, backup_station_id

@@ -111,11 +111,9 @@ def landed_per_run(
     """
     hour = 3600 * MICROS_PER_SECOND
     assumed_end = f"started_at + INTERVAL {int(dead_run_length.total_seconds())} SECONDS"
+    touched = f"sequence({time_slot('started_at', hour)}, {time_slot('ended_at', hour)})"
     hours = runs.selectExpr("*", f"coalesce(finished_at, {assumed_end}) AS ended_at").selectExpr(
-        "run_id",
-        "started_at",
-        "ended_at",
-        f"explode(sequence({time_slot('started_at', hour)}, {time_slot('ended_at', hour)})) AS hour",
+        "run_id", "started_at", "ended_at", f"explode({touched}) AS hour"
     )
     messages = with_kind(landing).selectExpr(
         "message_id", "publish_time", f"{KIND_OR_OTHER} AS kind"

@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT request_id, run_id, asked.station_id, end_date - start_date + 1 AS days, measurement_date,
+    SELECT request_id, run_id, asked.station_id, end_date - start_date + 1 AS days,
+           measurement_date,
            coalesce(got.station_id = asked.station_id
                AND measurement_date BETWEEN start_date AND end_date, false) AS wanted
     FROM api_requests AS asked LEFT JOIN $fetched_readings AS got USING (request_id)

@@ -24,7 +24,8 @@ WITH records AS (
 ), present AS (
     SELECT station_id, CAST(measurement_date AS VARCHAR) AS day FROM stored_measurements
     UNION SELECT station_id, CAST(measurement_date AS VARCHAR) FROM $good_measurements
-    UNION SELECT fields['station'], left(fields['date'], 10) FROM convertible WHERE endpoint = 'data'
+    UNION SELECT fields['station'], left(fields['date'], 10)
+          FROM convertible WHERE endpoint = 'data'
 ), wanted AS (
     SELECT id, DATE '2024-04-04' + CAST(unnest(range(8)) AS INT) AS day_
     FROM known

@@ -48,7 +48,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """
     rows.persist()
     try:
-        rows.selectExpr("true").write.format("noop").mode("append").save()
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -4,7 +4,8 @@ WITH readable AS MATERIALIZED (
         (name, CASE json_type(json_extract(text, '$.*')[position])
             WHEN 'OBJECT' THEN NULL
             WHEN 'ARRAY' THEN NULL
-            WHEN 'DOUBLE' THEN regexp_replace(json_extract_string(text, '$.*')[position], '\.0$', '')
+            WHEN 'DOUBLE'
+                THEN regexp_replace(json_extract_string(text, '$.*')[position], '\.0$', '')
             ELSE json_extract_string(text, '$.*')[position] END)
         FOR name, position IN json_keys(text)
     ]) AS fields

@@ -160,7 +160,7 @@ class Table:
         self._commit(self._with_write(rest, change(self._read(base, partitions))), step)
 
     def fold(self, max_writes: int, change: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite each partition that appends have scattered over more than `max_writes` folders."""
+        """Rewrite each partition that appends have spread over more than `max_writes` folders."""
         if scattered := self.version().scattered(max_writes):
             self.rewrite(scattered, change or (lambda rows: rows))
 

@@ -1,63 +1,21 @@
-"""Jobs that watch the fetcher while it runs."""
+"""Bursts of messages per station, which expose stuck refetch loops."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.functions.dates import month_start, time_slot, utc_date
+from gaugehouse.functions.dates import daily_moments, month_start, time_slot, utc_date
 from gaugehouse.operators.columns import aggregate
 from gaugehouse.operators.concurrency import concurrently
 from gaugehouse.operators.merge import append_unseen, touched_partitions
-from gaugehouse.operators.upsert import UpsertTable
 from gaugehouse.plans.landing.tables import BY_PUBLISH_DATE
 from gaugehouse.sources.inputs import spread_if_small
 from gaugehouse.sources.messages import MEASUREMENT, READING_KEY, keyed_messages
-from gaugehouse.sources.pages import PAGE_KEY
 from gaugehouse.sources.scratch import cached
 from gaugehouse.sources.table import Table
 from gaugehouse.streaming.job import TableJob
 
 BURST_GAP = timedelta(minutes=30)
-ERROR_WINDOW = "10 minutes"
-ERROR_WINDOW_SLIDE = "5 minutes"
-
-
-class ApiErrorRate(TableJob):
-    """Counts calls, errors and throttled calls in sliding windows over the response log.
-
-    Spark's state holds the calls seen and the counts; only windows that changed are written.
-    """
-
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        table = Table(
-            spark,
-            f"{root}/error_rate",
-            "window_start timestamp, window_end timestamp, calls bigint, errors bigint, "
-            "throttled bigint",
-            "Calls and errors per sliding window",
-        )
-        # A window only ever gains calls, so its row with the most is the newest.
-        self.windows = UpsertTable(table, ["window_start"], ["calls"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        calls = stream.selectExpr(*PAGE_KEY, "received_at", "status").dropDuplicates(PAGE_KEY)
-        return aggregate(
-            calls,
-            [f"window(received_at, '{ERROR_WINDOW}', '{ERROR_WINDOW_SLIDE}')"],
-            calls="count(*)",
-            errors="count_if(NOT status <=> 200)",
-            throttled="count_if(status = 429)",
-        ).selectExpr("window.start AS window_start", "window.end AS window_end", "*")
-
-    def apply(self, batch: DataFrame, step: str) -> None:
-        # A repeated batch is written again, harmlessly: Spark saves state only for batches read.
-        self.windows.upsert(batch)
-
-    def result(self) -> DataFrame:
-        return self.windows.read().selectExpr("*", "errors / calls AS error_rate")
 
 
 class PublishBursts(TableJob):
@@ -112,7 +70,8 @@ class PublishBursts(TableJob):
             spans = spans.unionByName(self._bursts_near(arrived))
 
         in_order = "PARTITION BY station_id ORDER BY burst_start, arrived"
-        reached = f"max(burst_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        reached = f"max(burst_end) OVER ({in_order} {before})"
         opens = f"unix_micros(burst_start) - unix_micros({reached}) > {self.gap_micros}L"
         numbered = spans.selectExpr("*", f"{opens} AS opens").selectExpr(
             "*", f"count_if(opens) OVER ({in_order}) AS burst_no"
@@ -140,9 +99,9 @@ class PublishBursts(TableJob):
         slots = touched.selectExpr(
             "station_id", f"explode({covered}) AS slot", "burst_start", "burst_end"
         )
-        # Moments on every UTC day that a burst covers, to find the partitions concerned.
-        every_day = "sequence(burst_start, burst_end, INTERVAL 12 HOURS) || array(burst_end)"
-        moments = touched.selectExpr(f"explode({every_day}) AS moment")
+        moments = touched.selectExpr(
+            f"explode({daily_moments('burst_start', 'burst_end')}) AS moment"
+        )
         days, months = concurrently(
             self.spark,
             lambda: self.messages.partitions_of(moments.selectExpr("moment AS publish_time")),

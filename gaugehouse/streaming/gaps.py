@@ -2,61 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.operators.concurrency import concurrently
-from gaugehouse.operators.merge import append_unseen
-from gaugehouse.plans.gaps.backfill import work_list, work_list_table
+from gaugehouse.operators.columns import aggregate
+from gaugehouse.operators.upsert import UpsertTable
+from gaugehouse.plans.gaps.backfill import lacking_days, work_list_table
 from gaugehouse.plans.gaps.window import LookBack
-from gaugehouse.plans.warehouse.models import BY_MONTH
-from gaugehouse.sources.inputs import spread_if_small
 from gaugehouse.sources.messages import MEASUREMENT, STATION, judged_messages
-from gaugehouse.sources.scratch import cached
 from gaugehouse.sources.table import Table
 from gaugehouse.streaming.job import TableJob
 
-_STATION_DAY = ["station_id", "measurement_date"]
-
 
 class GapTracker(TableJob):
-    """Remembers which stations are known and on which days they reported.
+    """Remembers for each station whether it is known and on which days it reported.
 
-    Days before the window can never matter again and are not kept. Later ones are, so the window
-    may move on, as the default one does with the clock.
+    Spark's state has one row per station, with at most one entry per calendar day. Days before the
+    window can never matter and are not taken in. Later ones are, so the window may move on, as the
+    default one does with the clock.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, window: LookBack = LookBack()):
         super().__init__(spark, root)
         self.window = window
-        self.stations = Table(spark, f"{root}/stations", "id string", "Published station ids")
-        self.reported = Table(
+        presence = Table(
             spark,
-            f"{root}/reported_days",
-            "station_id string, measurement_date date",
-            "Days for which a station has a measurement",
-            partition_by=BY_MONTH,
-            sort_by=["measurement_date"],
+            f"{root}/presence",
+            "station_id string, deliveries bigint, known boolean, present array<date>",
+            "Whether each station was listed, and the recent days for which it has a measurement",
         )
+        # A station only ever gains deliveries, so its row with the most is the newest.
+        self.presence = UpsertTable(presence, ["station_id"], ["deliveries"])
         self.work_list = work_list_table(spark, f"{root}/work_list")
 
-    def apply(self, batch: DataFrame, step: str) -> None:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         reports = f"station_id IS NOT NULL AND measurement_date >= {self.window.first}"
-        news = (
-            judged_messages(spread_if_small(batch, "message_id"), STATION, MEASUREMENT)
-            .where(f"reason IS NULL AND (id IS NOT NULL OR {reports})")
-            .selectExpr("id", *_STATION_DAY)
-            .distinct()
+        messages = judged_messages(stream, STATION, MEASUREMENT)
+        return aggregate(
+            messages.where(f"reason IS NULL AND (id IS NOT NULL OR {reports})"),
+            ["coalesce(id, station_id) AS station_id"],
+            deliveries="count(*)",
+            known="count(id) > 0",
+            present=f"filter(collect_set(measurement_date), day -> day >= {self.window.first})",
         )
-        with cached(news):
-            ids, days = news.where("id IS NOT NULL"), news.where("id IS NULL")
-            concurrently(
-                self.spark,
-                lambda: append_unseen(self.stations, ids, ["id"], step=step),
-                lambda: append_unseen(self.reported, days, _STATION_DAY, step=step),
-            )
+
+    def apply(self, batch: DataFrame, step: str) -> None:
+        # A repeated batch is written again, harmlessly: Spark saves state only for batches read.
+        self.presence.upsert(batch)
         self.update_work_list()
 
     def update_work_list(self) -> None:
         """Write the list anew. Call this also when the date has changed and no message came."""
-        self.work_list.replace(work_list(self.stations.read(), self.reported.read(), self.window))
+        self.work_list.replace(lacking_days(self.presence.read().where("known"), self.window))
 
     def result(self) -> DataFrame:
         return self.work_list.read().drop("missing_count")

@@ -45,7 +45,7 @@ def march(day: int) -> date:
 
 def message(message_id, minutes, kind, payload) -> tuple:
     """A landing row. The payload is written as JSON unless it is bytes or None."""
-    data = payload if payload is None or isinstance(payload, bytes) else json.dumps(payload).encode()
+    data = payload if isinstance(payload, bytes | None) else json.dumps(payload).encode()
     return "sub", str(message_id), at(minutes), data, f'{{"record_type":"{kind}"}}'
 
 

@@ -22,7 +22,16 @@ from gaugehouse.plans.estimates.zones import climate_zones
 from gaugehouse.sources import schemas
 from gaugehouse.sources.inputs import Inputs
 from tests.plain_python import accepted_records
-from tests.support import assert_same_rows, frame, landing, march, read_rows, reading, run_sql, tuples
+from tests.support import (
+    assert_same_rows,
+    frame,
+    landing,
+    march,
+    read_rows,
+    reading,
+    run_sql,
+    tuples,
+)
 
 SERIES = ["station_id", "measurement_type_id"]
 STRATUM = ["elevation_band", "measurement_type_id"]
@@ -149,8 +158,8 @@ def test_stations_in_a_line_determine_no_plane(spark):
 def reweighted_line(km, values):
     design, line = np.column_stack([np.ones(len(km)), km]), np.zeros(2)
     for _ in range(200_000):
-        weights = 3 / np.maximum(np.abs(values - design @ line), 3)
-        before, line = line, np.linalg.solve(design.T * weights @ design, design.T * weights @ values)
+        weighted = design.T * 3 / np.maximum(np.abs(values - design @ line), 3)
+        before, line = line, np.linalg.solve(weighted @ design, weighted @ values)
         if np.abs(line - before).max() < 1e-11:
             break
     return line
@@ -169,7 +178,8 @@ def test_the_lapse_rate_has_the_least_huber_loss(spark, data_dir):
 @pytest.mark.parametrize(("scatter", "spike"), [(1, 1e18), (400, 0)])
 def test_the_lapse_rate_survives_wild_values(spark, scatter, spike):
     draw, heights = random.Random(4), {"A": 0, "B": 900, "C": 1000, "D": 3000}
-    rows = [(name, 1, draw.gauss(-m / 150, scatter)) for name, m in heights.items() for _ in "12345"]
+    repeated = [entry for entry in heights.items() for _ in range(5)]
+    rows = [(name, 1, draw.gauss(-m / 150, scatter)) for name, m in repeated]
     rows.append(("B", 1, spike))
     stations = places(spark, **{name: (m, 0) for name, m in heights.items()})
 

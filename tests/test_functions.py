@@ -102,8 +102,8 @@ def test_empty_objects(spark):
 
 def test_only_finite_decimals_are_numbers(spark):
     good = {"1": 1.0, " +2.5 ": 2.5, "-.5": -0.5, "3.": 3.0, "1E-2": 0.01, "007": 7.0}
-    bad = ["", " ", ".", "1f", "1d", "NaN", "Infinity", "12,5", "true", "1e999", "0x1p3", "1\n", "١"]
-    cases = good | dict.fromkeys([*bad, None])
+    bad = ["", " ", ".", "1f", "1d", "NaN", "Infinity", "12,5", "true", "1e999", "0x1p3", "1\n"]
+    cases = good | dict.fromkeys([*bad, "\N{ARABIC-INDIC DIGIT ONE}", None])
     assert evaluate(spark, numbers.to_number("x"), cases, "string") == list(cases.values())
 
 

@@ -23,10 +23,11 @@ def crowd(draw, count, latitude, longitude, spread_m):
     def near(degrees):
         return degrees + draw.uniform(-spread_m, spread_m) * METRE
 
-    return [
-        (f"{draw.getrandbits(40):x}", min(near(latitude), 90.0), (near(longitude) + 180) % 360 - 180)
-        for _ in range(count)
-    ]
+    def place():
+        name = f"{draw.getrandbits(40):x}"
+        return name, min(near(latitude), 90.0), (near(longitude) + 180) % 360 - 180
+
+    return [place() for _ in range(count)]
 
 
 def groups(ids, links) -> set[frozenset]:

@@ -1,5 +1,6 @@
 """The streaming jobs under disorder, small batches, stops and restarts."""
 
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -10,10 +11,11 @@ from gaugehouse.plans.gaps.window import LookBack
 from gaugehouse.sources import schemas
 from gaugehouse.sources.inputs import Inputs
 from gaugehouse.sources.messages import MEASUREMENT, STATION
+from gaugehouse.streaming.bursts import PublishBursts
+from gaugehouse.streaming.error_rate import ApiErrorRate
 from gaugehouse.streaming.gaps import GapTracker
 from gaugehouse.streaming.job import read_stream
 from gaugehouse.streaming.landing import KindRouter, LandingAppend, MessageDedup
-from gaugehouse.streaming.monitoring import ApiErrorRate, PublishBursts
 from gaugehouse.streaming.temperature import LiveElevationChart, LiveTemperature
 from gaugehouse.streaming.upserts import KindUpsert
 from tests.support import (
@@ -142,6 +144,13 @@ def test_a_station_leaves_the_work_list_and_returns_with_the_next_day(spark, tmp
     assert tuples(next_day.result(), "missing_days") == [([march(3)],)]
 
 
+def test_the_gap_tracker_follows_the_clock_by_default(spark, tmp_path):
+    reported = datetime.now(UTC).date() - timedelta(days=3)
+    stream = Topic(spark, tmp_path).deliver([station(1, 0), reading(2, 0, day=str(reported))])
+    [(missing,)] = tuples(GapTracker(spark, f"{tmp_path}/job").catch_up(stream), "missing_days")
+    assert len(missing) == 7 and reported not in missing
+
+
 def test_a_late_message_unites_two_bursts_across_a_month_end(spark, tmp_path):
     topic, job = Topic(spark, tmp_path), PublishBursts(spark, f"{tmp_path}/job")
     early = [reading(1, -45), reading(2, -20), reading(3, 40, day=2), reading(4, 70.001)]
