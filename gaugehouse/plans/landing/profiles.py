@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame
 
 from gaugehouse.functions.dates import utc_date
 from gaugehouse.functions.literals import text_list
-from gaugehouse.functions.strict_json import DOCUMENT_ROOT, json_type
+from gaugehouse.functions.strict_json import DOCUMENT_ROOT, document, json_type, plain_fields
 from gaugehouse.operators.columns import aggregate, computed_once
 from gaugehouse.plans.landing.views import VIEW_MEMBERS
 from gaugehouse.sources.messages import (
     KIND_OR_OTHER,
     KINDS,
+    PLAIN_MEASUREMENT,
     judged_messages,
     of_kinds,
-    with_payload,
 )
 
+_PLAIN_TYPES = ["string"] * (len(PLAIN_MEASUREMENT) - 1) + ["number"]
+_PLAIN_SHAPE = f"""map_entries(
+    map_from_arrays(array{text_list(PLAIN_MEASUREMENT)}, array{text_list(_PLAIN_TYPES)}))"""
+
 
 def daily_profile(landing: DataFrame) -> DataFrame:
     """Deliveries, redeliveries, bad messages and payload sizes per UTC publish day and kind."""
@@ -43,19 +47,20 @@ def daily_profile(landing: DataFrame) -> DataFrame:
 def member_profile(landing: DataFrame) -> DataFrame:
     """The top-level members and JSON types in each kind's payloads, and whether a view shows them.
 
-    Each payload is reduced to its shape before any shuffle. Shapes are few, so they are counted
-    first and only then taken apart into members.
+    Each payload is reduced to its shape before any shuffle, and an ordinary measurement to a mere
+    flag. Shapes are few, so they are counted first and only then taken apart into members.
     """
-    members = f"map_entries(try_variant_get(payload, '{DOCUMENT_ROOT}', 'map<string, variant>'))"
-    typed = f"named_struct('member', m.key, 'json_type', {json_type('m.value')})"
+    values = f"try_variant_get({document('data')}, '{DOCUMENT_ROOT}', 'map<string, variant>')"
+    shape = f"map_entries(transform_values({values}, (name, value) -> {json_type('value')}))"
+    is_plain = f"{plain_fields('data', [], PLAIN_MEASUREMENT)} IS NOT NULL AS plain"
     messages = computed_once(
-        with_payload(of_kinds(landing, *KINDS)),
+        of_kinds(landing, *KINDS).selectExpr("*", is_plain),
         ["record_type", "message_id", "publish_time"],
-        {"shape": f"transform({members}, m -> {typed})"},
-    ).distinct()
+        {"plain": "plain", "shape": f"IF(plain, NULL, {shape})"},
+    )
     shapes = aggregate(
-        messages,
-        ["record_type", "shape"],
+        messages.distinct(),
+        ["record_type", "plain", "shape"],
         messages="count(*)",
         first_seen="min(publish_time)",
         last_seen="max(publish_time)",
@@ -65,7 +70,7 @@ def member_profile(landing: DataFrame) -> DataFrame:
         for kind, names in VIEW_MEMBERS.items()
     )
     return aggregate(
-        shapes.selectExpr("*", "inline(shape)"),
+        shapes.selectExpr("*", f"inline(IF(plain, {_PLAIN_SHAPE}, shape)) AS (member, json_type)"),
         ["record_type", "member", "json_type"],
         messages="sum(messages)",
         first_seen="min(first_seen)",

@@ -68,4 +68,6 @@ class Inputs:
         return self._read("stored_types", f"{schemas.MEASUREMENT_TYPE}, {schemas.LOAD_STAMP}")
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        # A partitioned folder would add columns of its own.
+        return rows.selectExpr(*schemas.column_names(schema))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from gaugehouse.functions.dates import to_day
 from gaugehouse.functions.literals import text_list, text_literal
 from gaugehouse.functions.numbers import to_number
-from gaugehouse.functions.strict_json import document, field, fields, plain_fields
+from gaugehouse.functions.strict_json import field, fields, plain_fields
 from gaugehouse.operators.columns import computed_once, none_null
 
 MESSAGE_ORDER = ("publish_time", "message_id")
@@ -121,8 +121,9 @@ def payload_fields(kind: str, names: Sequence[str | None]) -> str:
 
 
 def with_kind(landing: DataFrame) -> DataFrame:
-    """Add `record_type`, the kind of each delivery."""
-    return computed_once(landing, landing.columns, {"record_type": kind_of("attributes")})
+    """Add `record_type`, the kind of each delivery, in place of any column of that name."""
+    others = [name for name in landing.columns if name != "record_type"]
+    return computed_once(landing, others, {"record_type": kind_of("attributes")})
 
 
 def of_kinds(landing: DataFrame, *kinds: Kind) -> DataFrame:
@@ -134,11 +135,6 @@ def of_kinds(landing: DataFrame, *kinds: Kind) -> DataFrame:
     return with_kind(landing).where(is_kind(*kinds))
 
 
-def with_payload(messages: DataFrame) -> DataFrame:
-    """Add `payload`, the parsed `data`; null if it is unreadable."""
-    return messages.selectExpr("*", f"{document('data')} AS payload")
-
-
 def with_fields(messages: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add `readable`, and as `<name>_field` the payload members wanted of each `record_type`."""
     names = list(dict.fromkeys(name for own in wanted.values() for name in own))

@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gaugehouse.operators.columns import stack
 from gaugehouse.sources.catalog import no_rows_query
 from gaugehouse.sources.files import Folder
 
@@ -45,8 +46,11 @@ class Table:
     """A table at `path`.
 
     `partition_by` maps partition names to SQL expressions over the columns; their values must be
-    dates, numbers or plain words. A write may name its `step`, such as a run or a micro-batch.
-    A step that the table already holds is skipped, which is what makes restarts safe.
+    dates, numbers or plain words. Rows are shuffled by partition into files of a sound size,
+    unless a write turns `rebalance` off because they are well divided already.
+
+    A write may name its `step`, such as a run or a micro-batch. A step that the table already
+    holds is skipped, which is what makes restarts safe.
     """
 
     def __init__(
@@ -112,11 +116,11 @@ class Table:
         """Make existing Parquet data the table's content, without copying or ever changing it."""
         self._commit(replace(self.version(), writes={}, adopted=source), None)
 
-    def append(self, rows: DataFrame, *, step: str | None = None) -> None:
+    def append(self, rows: DataFrame, *, step: str | None = None, rebalance: bool = True) -> None:
         """Add rows."""
         base = self.version()
         if step not in base.steps:
-            self._commit(self._with_write(base, rows), step)
+            self._commit(self._with_write(base, rows, rebalance), step)
 
     def replace(
         self,
@@ -129,7 +133,6 @@ class Table:
         """Replace all rows.
 
         `verify` sees the written rows before any reader does, and raises to keep the old ones.
-        Turn `rebalance` off if the rows are already divided the way that their files should be.
         """
         base = self.version()
         if step in base.steps:
@@ -167,8 +170,10 @@ class Table:
     def locations(self) -> list[str]:
         """Paths or patterns that name exactly the current Parquet files, for other readers."""
         version = self.version()
-        own = ",".join(name.removeprefix(f"{self.path}/data/") for name in self._folders(version))
-        return [path for path in (own and f"{self.path}/data/{{{own}}}", version.adopted) if path]
+        data = f"{self.path}/data/"
+        folders = [folder.removeprefix(data) for folder in self._folders(version)]
+        own = [data + "{" + ",".join(folders) + "}"] if folders else []
+        return [*own, version.adopted] if version.adopted else own
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of stopped writes, for the operator's retention policy."""
@@ -190,13 +195,14 @@ class Table:
         ]
 
     def _read(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
-        adopted = version.adopted and self.spark.read.schema(self.schema).parquet(version.adopted)
-        folders = self._folders(version, partitions)
-        if not folders:
-            return adopted or self.spark.sql(no_rows_query(self.schema))
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        own = reader.parquet(*folders).selectExpr(*self.schema.names)
-        return own.unionByName(adopted) if adopted else own
+        parts = []
+        if folders := self._folders(version, partitions):
+            own = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+            parts.append(own.parquet(*folders).selectExpr(*self.schema.names))
+        if version.adopted:
+            adopted = self.spark.read.schema(self.schema).parquet(version.adopted)
+            parts.append(adopted.selectExpr(*self.schema.names))
+        return stack(parts) if parts else self.spark.sql(no_rows_query(self.schema))
 
     def _with_write(self, base: Version, rows: DataFrame, rebalance: bool = True) -> Version:
         derived = [
@@ -206,7 +212,6 @@ class Table:
         ]
         rows = rows.selectExpr(*self.schema.names).to(self.schema).selectExpr("*", *derived)
         if self.partition_by and rebalance:
-            # Adaptive execution splits large partitions and unites small ones into sound files.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

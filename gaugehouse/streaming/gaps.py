@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugehouse.operators.columns import aggregate
 from gaugehouse.operators.upsert import UpsertTable
 from gaugehouse.plans.gaps.backfill import lacking_days, work_list_table
-from gaugehouse.plans.gaps.window import LookBack
+from gaugehouse.plans.gaps.window import CURRENT_WINDOW, LookBack
 from gaugehouse.sources.messages import MEASUREMENT, STATION, judged_messages
 from gaugehouse.sources.table import Table
 from gaugehouse.streaming.job import TableJob
@@ -21,7 +21,7 @@ class GapTracker(TableJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, window: LookBack = LookBack()):
+    def __init__(self, spark: SparkSession, root: str, window: LookBack = CURRENT_WINDOW):
         super().__init__(spark, root)
         self.window = window
         presence = Table(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from gaugehouse.sources.files import Folder
+from gaugehouse.sources.schemas import column_names
 
 # A backlog is worked off in batches of at most this size, each of which is committed on its own.
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -24,7 +25,8 @@ def read_stream(
     if parent and name and Folder(spark, parent).is_file(name):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{parent}/{{{name}}}"
-    return file_reader(spark, max_batch_bytes).schema(schema).parquet(path)
+    stream = file_reader(spark, max_batch_bytes).schema(schema).parquet(path)
+    return stream.selectExpr(*column_names(schema))
 
 
 class StreamJob(ABC):

@@ -78,9 +78,13 @@ class KindRouter(TableJob):
         )
         routes = {f"reason IS NULL AND {is_kind(kind)}": to for kind, to in self.typed.items()}
         routes["reason IS NOT NULL"] = self.quarantine
+
+        def route(condition: str) -> None:
+            # A batch lies within a month or two, so a shuffle by month would gain nothing.
+            routes[condition].append(judged.where(condition), step=step, rebalance=False)
+
         with cached(judged):
-            appends = (partial(to.append, judged.where(on), step=step) for on, to in routes.items())
-            concurrently(self.spark, *appends)
+            concurrently(self.spark, *(partial(route, condition) for condition in routes))
 
     def result(self) -> DataFrame:
         """Deliveries, messages and rows without a whole key, per table and publish day."""

@@ -274,7 +274,15 @@ def test_zones_are_tight_and_settled(spark, data_dir):
     assert assert_sound_zones(zones.to_pandas()) <= 0.2
 
 
-@pytest.mark.parametrize("levels", [[3], [1, 1, 1, 2], [0] * 200 + [0.001, 0.002, 0.003, 9, 1e6]])
+@pytest.mark.parametrize(
+    "levels",
+    [
+        [3],
+        [1, 1, 1, 2],
+        [0] * 200 + [0.001, 0.002, 0.003, 9, 1e6],
+        [0.1] * 300 + [np.nextafter(0.1, 1), np.nextafter(0.1, 0), 5],
+    ],
+)
 def test_no_zone_is_empty_when_points_coincide(spark, levels):
     rows = [
         (f"s{n}", type_id, march(1), float(level))

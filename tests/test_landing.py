@@ -9,7 +9,7 @@ from gaugehouse.plans.landing.screening import blocking_report, screen_landing
 from gaugehouse.plans.landing.tables import landing_table
 from gaugehouse.plans.landing.views import register_message_view
 from gaugehouse.sources.inputs import Inputs
-from gaugehouse.sources.messages import DATATYPE, KINDS
+from gaugehouse.sources.messages import DATATYPE, KINDS, good_messages
 from gaugehouse.sources.topic import from_kafka, to_kafka
 from tests.support import at, datatype, landing, message, plan_of, reading, station, tuples
 
@@ -40,6 +40,8 @@ def test_exported_files_load_exactly_and_once(spark, odd_dir, tmp_path, stopping
     load.load(str(files))
 
     assert tuples(load.result(), *original.columns) == tuples(original)
+    loaded, sent = (good_messages(rows, DATATYPE) for rows in (load.result(), original))
+    assert tuples(loaded) == tuples(sent)
     reasons = ["unreadable_line", "incomplete_envelope", "wrong_type", "unreadable_line"]
     rejected = tuples(load.rejected_lines.read(), "line", "reason")
     assert rejected == sorted(zip(broken, reasons, strict=True))
