@@ -41,7 +41,7 @@ def nearest_within(
     seeker = [*scope, "id"]
     points = materialize(_in_cells(_located(candidates, scope), cell_m))
     searches = _probing(_located(seekers, scope), "xyz", "xyz", reach, cell_m).selectExpr(
-        *seeker, "place", "xyz", "parent", "NULL AS best"
+        *seeker, "place", "xyz", "parent", "CAST(NULL AS STRUCT<distance INT, id STRING>) AS best"
     )
 
     levels = []
@@ -49,7 +49,7 @@ def nearest_within(
         boxes = _boxes(points)
         level = materialize(_narrow_searches(searches.join(boxes, "parent"), seeker, limit_m))
         levels.append(level.where("best IS NOT NULL").selectExpr(*seeker, "best"))
-        searches = level.where("open").selectExpr(*seeker, "place", "xyz", "box AS parent", "best")
+        searches = level.selectExpr(*seeker, "place", "xyz", "explode(open) AS parent", "best")
         if searches.isEmpty():
             break
         points = materialize(_split(points, boxes, searches.selectExpr("parent AS box")))
@@ -60,21 +60,24 @@ def nearest_within(
 
 
 def _narrow_searches(visits: DataFrame, seeker: list[str], limit_m: int) -> DataFrame:
-    """Update each seeker's `best`, and mark as `open` the boxes that might still beat it."""
-    offer = f"IF(distance <= {limit_m}, named_struct('distance', distance, 'id', lead.id), NULL)"
-    could_win = "best IS NULL OR named_struct('distance', bound, 'id', lead.id) < best"
-    return (
-        visits.selectExpr("*", f"{_least_distance('xyz', 'xyz', 'low', 'high')} AS bound")
-        .where(f"bound <= {limit_m}")
-        .selectExpr("*", f"{distance_m('place', 'lead')} AS distance")
-        .selectExpr(
-            "* EXCEPT (best, low, high)",
-            "low <> high AS divisible",
-            f"least(best, min({offer}) OVER (PARTITION BY {', '.join(seeker)})) AS best",
-        )
-        .selectExpr("*", f"divisible AND ({could_win}) AS open")
-        .where("open OR best.id = lead.id")
-        .selectExpr(*seeker, "place", "xyz", "box", "best", "open")
+    """Each seeker's `best` so far, and the few `open` boxes that reach nearer than that."""
+    offer = f"IF(distance <= {limit_m}, struct(distance, lead.id), NULL)"
+    contenders = visits.selectExpr(
+        "*",
+        f"{_least_distance('xyz', 'xyz', 'low', 'high')} AS bound",
+        f"{distance_m('place', 'lead')} AS distance",
+    ).where(f"bound <= coalesce(best.distance, {limit_m})")
+    hope = "struct(struct(bound AS distance, lead.id) AS at_best, box)"
+    return aggregate(
+        contenders,
+        seeker,
+        place="first(place)",
+        xyz="first(xyz)",
+        best=f"min(least(best, {offer}))",
+        divisible=f"collect_list({hope}) FILTER (WHERE low <> high)",
+    ).selectExpr(
+        "* EXCEPT (divisible)",
+        "filter(divisible, part -> best IS NULL OR part.at_best < best).box AS open",
     )
 
 
