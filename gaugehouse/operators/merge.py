@@ -27,20 +27,19 @@ def require_unique(batch: DataFrame, key: Sequence[str]) -> None:
 def merged(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """`target` after each batch row has overwritten all rows of its key, or else been inserted.
 
-    A key with a null matches nothing. Repeated target keys stay repeated. The update is a left
-    join and not a full one, because adaptive execution can split a hot key only in the former.
+    A key with a null matches nothing. Repeated target keys stay repeated. This takes a left and an
+    anti join, which share one shuffle of the batch: in a full join no hot key could be split.
     """
     key = list(key)
     values = [name for name in target.columns if name not in key]
-    updates = batch.selectExpr(*key, f"struct({', '.join(values)}) AS incoming")
-    updated = target.join(updates, key, "left").selectExpr(
-        *(
-            name if name in key else f"IF(incoming IS NULL, {name}, incoming.{name}) AS {name}"
-            for name in target.columns
-        )
+    incoming = batch.selectExpr(*key, f"struct({', '.join(values)}) AS incoming")
+    keyed, keyless = incoming.where(none_null(key)), incoming.where(f"NOT {none_null(key)}")
+    updated = target.join(keyed, key, "left").selectExpr(
+        *key, *(f"IF(incoming IS NULL, {name}, incoming.{name}) AS {name}" for name in values)
     )
-    inserted = batch.join(target.selectExpr(*key).distinct(), key, "left_anti")
-    return updated.unionByName(inserted.selectExpr(*target.columns))
+    unmatched = keyed.join(target.selectExpr(*key).distinct(), key, "left_anti")
+    inserted = unmatched.union(keyless).selectExpr(*key, "incoming.*")
+    return updated.union(inserted).selectExpr(*target.columns)
 
 
 def touched_partitions(table: Table, batch: DataFrame) -> list[str]:

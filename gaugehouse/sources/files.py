@@ -9,11 +9,13 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(self.path)
-        self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        context = spark.sparkContext
+        self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(path))
+        self._fs = given.getFileSystem(context._jsc.hadoopConfiguration())
+        self._root = self._fs.makeQualified(given)
+        # Absolute and with its scheme, so that it still holds when another application reads it.
+        self.path = self._root.toString()
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""

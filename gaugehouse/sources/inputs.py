@@ -1,10 +1,12 @@
 """Readers for a folder of input tables, one `<name>.parquet` file or folder per table."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.sources import schemas
+from gaugehouse.sources.files import Folder
 
 SMALL_INPUT_BYTES = 32 * 1024 * 1024
 
@@ -30,7 +32,7 @@ class Inputs:
 
     def path(self, table: str) -> str:
         """Where the named table lies."""
-        return f"{self.folder}/{table}.parquet"
+        return f"{self._location}/{table}.parquet"
 
     @property
     def landing(self) -> DataFrame:
@@ -67,6 +69,10 @@ class Inputs:
         """The measurement type dimension as last rebuilt."""
         return self._read("stored_types", f"{schemas.MEASUREMENT_TYPE}, {schemas.LOAD_STAMP}")
 
+    @cached_property
+    def _location(self) -> str:
+        return Folder(self.spark, self.folder).path
+
     def _read(self, table: str, schema: str) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(self.path(table))
         # A partitioned folder would add columns of its own.

@@ -64,14 +64,14 @@ class Table:
         sort_by: Sequence[str] = (),
     ):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self.name = self.path.rpartition("/")[2]
         self.schema = StructType.fromDDL(schema)
         self.description = description
         self.partition_by = dict(partition_by or {})
         self.sort_by = list(sort_by)
         self._declared = schema
-        self._folder = Folder(spark, path)
 
     def version(self) -> Version:
         """The latest committed version."""
@@ -114,7 +114,8 @@ class Table:
 
     def adopt(self, source: str) -> None:
         """Make existing Parquet data the table's content, without copying or ever changing it."""
-        self._commit(replace(self.version(), writes={}, adopted=source), None)
+        adopted = Folder(self.spark, source).path
+        self._commit(replace(self.version(), writes={}, adopted=adopted), None)
 
     def append(self, rows: DataFrame, *, step: str | None = None, rebalance: bool = True) -> None:
         """Add rows."""
@@ -170,9 +171,10 @@ class Table:
     def locations(self) -> list[str]:
         """Paths or patterns that name exactly the current Parquet files, for other readers."""
         version = self.version()
-        data = f"{self.path}/data/"
-        folders = [folder.removeprefix(data) for folder in self._folders(version)]
-        own = [data + "{" + ",".join(folders) + "}"] if folders else []
+        own = self._folders(version)
+        if len(own) > 1:
+            data = f"{self.path}/data/"
+            own = [data + "{" + ",".join(folder.removeprefix(data) for folder in own) + "}"]
         return [*own, version.adopted] if version.adopted else own
 
     def unused_folders(self) -> list[str]:

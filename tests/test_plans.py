@@ -6,6 +6,7 @@ import pytest
 
 from gaugehouse.catalogue import named_queries
 from gaugehouse.operators.columns import aggregate
+from gaugehouse.operators.merge import merged
 from gaugehouse.operators.newest import newest_per_key
 from gaugehouse.operators.skew import splittable
 from gaugehouse.sources import inputs
@@ -17,6 +18,7 @@ from gaugehouse.sources.messages import (
     judged_messages,
     keyed_messages,
 )
+from gaugehouse.sources.scratch import materialize
 from tests.support import plan_of
 
 QUERIES = named_queries()
@@ -66,6 +68,15 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(spark):
     assert "SortMergeJoin(skew=true)" in plan_of(total)
 
 
+def test_a_merge_shuffles_its_batch_once_and_splits_a_hot_target_key(spark):
+    target = spark.range(0, 100_000, 1, 8).selectExpr("IF(id % 20 = 0, id, 1) AS k", "id AS v")
+    batch = materialize(spark.range(100).selectExpr("id AS k", "-1L AS v"))
+    written = merged(target, batch, ["k"]).selectExpr("count_if(v = -1)", "max(k)")
+    assert written.collect()[0][0] == 95_000 + 99
+    assert re.search(r"ReusedExchange \[k#\d+L, (v|incoming)", plan_of(written))
+    assert "SortMergeJoin(skew=true)" in plan_of(written)
+
+
 @pytest.mark.parametrize("name", ["missing_station_days", "coverage_grid"])
 def test_gap_queries_read_only_the_window(spark, small_dir, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
