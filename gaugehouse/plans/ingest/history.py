@@ -71,7 +71,7 @@ def refetched_readings(requests: DataFrame, responses: DataFrame, landing: DataF
 
     A reading is held from the first time that it was published or asked for with success.
     """
-    accepted = materialize(_accepted_data_pages(requests, responses))
+    accepted = _accepted_data_pages(requests, responses)
     fetched = materialize(
         _typed_records(responses, accepted)
         .where("keyed")
@@ -147,7 +147,9 @@ def replay_messages(facts: DataFrame) -> DataFrame:
 
 
 def _accepted_data_pages(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    return accepted_pages(data_requests(requests), materialize(page_index(responses)))
+    """Stored, so that the planner sees that these rows, and not the bodies, are the small side."""
+    pages = materialize(page_index(responses))
+    return materialize(accepted_pages(data_requests(requests), pages))
 
 
 def _typed_records(responses: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -56,20 +56,21 @@ def cluster_facts(facts: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
 
 def daily_inventory(facts: DataFrame) -> DataFrame:
     """What the fact table holds for each date."""
-    series = aggregate(
+    stations = aggregate(
         facts,
-        ["measurement_date", "station_id", "measurement_type_id"],
+        ["measurement_date", "station_id"],
         facts="count(*)",
         null_values="count_if(measurement IS NULL)",
         loaded_at="max(loaded_at)",
     )
+    types = facts.selectExpr("measurement_date", "measurement_type_id").distinct()
     return aggregate(
-        series,
+        stack([stations, types]),
         ["measurement_date"],
         facts="sum(facts)",
         null_values="sum(null_values)",
-        stations="count(DISTINCT station_id)",
-        types="count(DISTINCT measurement_type_id)",
+        stations="count(station_id)",
+        types="count(measurement_type_id)",
         first_station_id="min(station_id)",
         last_station_id="max(station_id)",
         last_loaded_at="max(loaded_at)",

@@ -5,8 +5,10 @@ import json
 import pytest
 
 from gaugehouse.cli import main
+from gaugehouse.plans.landing.file_load import ExportLoad, export_landing
 from gaugehouse.plans.warehouse.cycle import DailyCycle
 from gaugehouse.plans.warehouse.loads import Warehouse
+from gaugehouse.sources.inputs import Inputs
 from gaugehouse.streaming.landing import MessageDedup
 from tests.support import march, page, reading, request, response, station, tuples, write_inputs
 
@@ -54,3 +56,15 @@ def test_stream_works_off_the_backlog(spark, folders):
 def test_the_exit_status_is_the_verdict_of_the_key_tests(spark, odd_dir, empty_dir):
     assert main(["test", "--data", odd_dir], spark) == 1
     assert main(["test", "--data", empty_dir], spark) == 0
+
+
+def test_publishing_twice_adds_nothing(spark, folders, capsys):
+    for published in (1, 0):
+        assert main(["publish", *folders], spark) == 0
+        assert json.loads(capsys.readouterr().out)["published"] == published
+
+
+def test_exported_files_are_loaded(spark, folders, tmp_path):
+    export_landing(Inputs(spark, folders[1]).landing, f"{tmp_path}/files")
+    assert main(["load-files", "--files", f"{tmp_path}/files", *folders[2:]], spark) == 0
+    assert ExportLoad(spark, folders[-1]).result().count() == 3
