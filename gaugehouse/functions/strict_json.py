@@ -4,7 +4,7 @@ Text is *readable* if it is valid UTF-8, is exactly one object in strict JSON, a
 has a name twice. A *field* is a member's scalar value as text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from gaugehouse.functions.literals import text_literal
 
@@ -12,10 +12,14 @@ DOCUMENT_ROOT = "$[0]"
 
 _SPACE = r"[ \n\r\t]*+"
 _EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
-# Printable ASCII that needs no escapes.
-_PLAIN_STRING = r'"([#-\[\]-~ !]*+)"'
-# A short decimal, captured as its whole and its fractional part the way that `field` spells them.
-_PLAIN_NUMBER = r"(0|-?[1-9][0-9]{0,14}+|-0(?=\.0*+[1-9]))(?:(\.[0-9]{0,14}[1-9])|\.0)?"
+_DIGITS = "[1-9][0-9]{0,14}+"
+_FRACTIONAL = rf"-?(?:0|{_DIGITS})\.[0-9]{{0,14}}[1-9](?!\.)"
+_PLAIN_VALUES = {
+    # Printable ASCII that needs no escapes.
+    "string": r'"([#-\[\]-~ !]*+)"',
+    # A short decimal, captured the way that `field` spells it: a whole number loses its `.0`.
+    "number": rf"({_FRACTIONAL}|0|-?{_DIGITS})(?:\.0)?",
+}
 
 
 def document(text: str) -> str:
@@ -39,20 +43,20 @@ def fields(text: str, names: Sequence[str | None]) -> str:
     return _if_readable(text, f"array({', '.join(members)})")
 
 
-def plain_fields(text: str, names: Sequence[str | None], shape: Sequence[str]) -> str:
+def plain_fields(text: str, names: Sequence[str | None], shape: Mapping[str, str]) -> str:
     """What `fields` gives, at a fraction of the cost, but only for objects of one simple shape.
 
-    The text must have exactly the members in `shape`, in that order: strings without escapes, and
-    last a number. For any other text this is null.
+    The text must have exactly the members in `shape`, in that order, each a plain "string" or
+    "number" as `shape` says. For any other text this is null.
     """
-    values = [_PLAIN_STRING] * (len(shape) - 1) + [_PLAIN_NUMBER]
-    members = (f'"{name}": ?+{value}' for name, value in zip(shape, values, strict=True))
-    pattern = rf"\A(?:\{{{_SPACE}{f',{_SPACE}'.join(members)}{_SPACE}\}}\z|(?s:.*+))"
-    # The values are joined by quotes, which none of them holds. Without a match all are empty.
-    groups = '"'.join(f"${group}" for group in range(1, len(shape) + 1)) + f"${len(shape) + 1}"
-    joined = f"regexp_replace(CAST({text} AS STRING), {text_literal(pattern)}, '{groups}')"
-    picked = ", ".join(f"parts[{shape.index(name)}]" if name in shape else "NULL" for name in names)
-    matched = f"IF(parts[{len(shape) - 1}] <> '', array({picked}), NULL)"
+    members = f",{_SPACE}".join(f'"{name}": ?+{_PLAIN_VALUES[of]}' for name, of in shape.items())
+    pattern = rf"\A(?:(\{{){_SPACE}{members}{_SPACE}\}}\z|(?s:.*+))"
+    # The values are joined by quotes, which none of them holds. The brace shows that it matched.
+    groups = {name: f"${number}" for number, name in enumerate(shape, start=2)}
+    wanted = '"'.join(["$1", *(groups.get(name, "") for name in names)])
+    joined = f"regexp_replace(CAST({text} AS STRING), {text_literal(pattern)}, '{wanted}')"
+    values = (f"parts[{n}]" if name in shape else "NULL" for n, name in enumerate(names, start=1))
+    matched = f"IF(parts[0] = '{{', array({', '.join(values)}), NULL)"
     return _let("parts", f"""split({joined}, '"')""", matched)
 
 

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 
 from gaugehouse.operators.newest import newest_per_key
 from gaugehouse.sources import schemas
-from gaugehouse.sources.messages import KINDS, MESSAGE_ORDER, Kind, judged_messages
+from gaugehouse.sources.messages import (
+    KINDS,
+    MESSAGE_ORDER,
+    Kind,
+    is_kind,
+    judged_messages,
+    mixed_key,
+    mixed_values,
+)
 from gaugehouse.sources.scratch import materialize
 from gaugehouse.sources.table import Table
 
@@ -14,29 +22,29 @@ _RAW_COLUMNS = ("subscription_name", "data", "attributes")
 def decisive_messages(landing: DataFrame, *kinds: Kind, require_key: bool = False) -> DataFrame:
     """All that a load needs of landing, from one scan and one shuffle.
 
-    These are the typed columns of each key's newest good message, and, with a `reason` and the
-    raw payload, each bad message once. Null keys group together, unless `require_key` rejects
-    such messages as missing_key. `deliveries` counts the landing rows that a row stands for.
+    These are the typed columns of each key's newest good message, `kept_as` newest, and each bad
+    message once, kept as rejected with its `reason` and raw payload. Null keys group together,
+    unless `require_key` rejects such messages as missing_key. `deliveries` counts the landing rows
+    that a row stands for.
     """
     judged = judged_messages(landing, *kinds)
     if require_key:
         judged = judged.selectExpr(
             "* EXCEPT (reason)", "IF(keyed, NULL, coalesce(reason, 'missing_key')) AS reason"
         )
-    values = dict.fromkeys(name for kind in kinds for name in kind.values)
     raw = (f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in _RAW_COLUMNS)
-    return _newest_or_rejected(judged, kinds, [*values, *raw, "bad_field"])
+    return _newest_or_rejected(judged, kinds, [*mixed_values(kinds), *raw, "bad_field"])
 
 
 def newest_of_kind(decisive: DataFrame, kind: Kind) -> DataFrame:
     """The good rows of one kind among `decisive_messages`."""
-    good = decisive.where(f"reason IS NULL AND record_type = '{kind.name}'")
+    good = decisive.where(f"kept_as = 'newest' AND {is_kind(kind)}")
     return good.selectExpr(*kind.columns, *MESSAGE_ORDER)
 
 
 def rejected(decisive: DataFrame) -> DataFrame:
     """The rows among `decisive_messages` that belong in a quarantine."""
-    return decisive.where("reason IS NOT NULL")
+    return decisive.where("kept_as = 'rejected'")
 
 
 def compact_landing(landing: DataFrame, target: Table) -> DataFrame:
@@ -47,9 +55,7 @@ def compact_landing(landing: DataFrame, target: Table) -> DataFrame:
     """
     kept = materialize(
         _newest_or_rejected(judged_messages(landing), KINDS, list(_RAW_COLUMNS)).selectExpr(
-            *schemas.column_names(schemas.LANDING),
-            "IF(reason IS NULL, 'newest', 'rejected') AS kept_as",
-            "deliveries AS rows_replaced",
+            *schemas.column_names(schemas.LANDING), "kept_as", "deliveries AS rows_replaced"
         )
     )
     target.replace(kept)
@@ -57,7 +63,7 @@ def compact_landing(landing: DataFrame, target: Table) -> DataFrame:
 
 
 def _newest_or_rejected(judged: DataFrame, kinds: tuple[Kind, ...], carry: list[str]) -> DataFrame:
-    key = ["record_type", *dict.fromkeys(name for kind in kinds for name in kind.key)]
+    key = mixed_key(kinds)
     # A rejected message competes with nothing but its own redeliveries.
     rows = judged.selectExpr(
         *key,
@@ -67,4 +73,6 @@ def _newest_or_rejected(judged: DataFrame, kinds: tuple[Kind, ...], carry: list[
         *carry,
     )
     newest = newest_per_key(rows, [*key, "rejected_id"], MESSAGE_ORDER, count_as="deliveries")
-    return newest.drop("rejected_id")
+    return newest.selectExpr(
+        "* EXCEPT (rejected_id)", "IF(reason IS NULL, 'newest', 'rejected') AS kept_as"
+    )

@@ -1,5 +1,8 @@
 """Monitoring of what lands: how much, how often repeated, and in which shape."""
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from gaugehouse.functions.dates import utc_date
@@ -10,15 +13,11 @@ from gaugehouse.plans.landing.views import VIEW_MEMBERS
 from gaugehouse.sources.messages import (
     KIND_OR_OTHER,
     KINDS,
-    PLAIN_MEASUREMENT,
+    USUAL_SHAPES,
     judged_messages,
     of_kinds,
 )
 
-_PLAIN_TYPES = ["string"] * (len(PLAIN_MEASUREMENT) - 1) + ["number"]
-_PLAIN_SHAPE = f"""map_entries(
-    map_from_arrays(array{text_list(PLAIN_MEASUREMENT)}, array{text_list(_PLAIN_TYPES)}))"""
-
 
 def daily_profile(landing: DataFrame) -> DataFrame:
     """Deliveries, redeliveries, bad messages and payload sizes per UTC publish day and kind."""
@@ -47,12 +46,12 @@ def daily_profile(landing: DataFrame) -> DataFrame:
 def member_profile(landing: DataFrame) -> DataFrame:
     """The top-level members and JSON types in each kind's payloads, and whether a view shows them.
 
-    Each payload is reduced to its shape before any shuffle, and an ordinary measurement to a mere
+    Each payload is reduced to its shape before any shuffle, and one of the usual shape to a mere
     flag. Shapes are few, so they are counted first and only then taken apart into members.
     """
     values = f"try_variant_get({document('data')}, '{DOCUMENT_ROOT}', 'map<string, variant>')"
     shape = f"map_entries(transform_values({values}, (name, value) -> {json_type('value')}))"
-    is_plain = f"{plain_fields('data', [], PLAIN_MEASUREMENT)} IS NOT NULL AS plain"
+    is_plain = f"{_by_usual_shape(partial(plain_fields, 'data', []))} IS NOT NULL AS plain"
     messages = computed_once(
         of_kinds(landing, *KINDS).selectExpr("*", is_plain),
         ["record_type", "message_id", "publish_time"],
@@ -65,14 +64,25 @@ def member_profile(landing: DataFrame) -> DataFrame:
         first_seen="min(publish_time)",
         last_seen="max(publish_time)",
     )
+    usual = _by_usual_shape(_shape_literal)
     used = " OR ".join(
         f"record_type = '{kind}' AND member IN {text_list(names)}"
         for kind, names in VIEW_MEMBERS.items()
     )
     return aggregate(
-        shapes.selectExpr("*", f"inline(IF(plain, {_PLAIN_SHAPE}, shape)) AS (member, json_type)"),
+        shapes.selectExpr("*", f"inline(IF(plain, {usual}, shape)) AS (member, json_type)"),
         ["record_type", "member", "json_type"],
         messages="sum(messages)",
         first_seen="min(first_seen)",
         last_seen="max(last_seen)",
     ).selectExpr("*", f"{used} AS used")
+
+
+def _by_usual_shape(sql_for: Callable[[Mapping[str, str]], str]) -> str:
+    cases = (f"WHEN '{kind}' THEN {sql_for(shape)}" for kind, shape in USUAL_SHAPES.items())
+    return f"CASE record_type {' '.join(cases)} END"
+
+
+def _shape_literal(shape: Mapping[str, str]) -> str:
+    names, types = text_list(shape), text_list(shape.values())
+    return f"map_entries(map_from_arrays(array{names}, array{types}))"

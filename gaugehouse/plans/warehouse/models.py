@@ -15,7 +15,10 @@ from gaugehouse.sources.messages import (
     MESSAGE_ORDER,
     STATION,
     Kind,
+    is_kind,
     judged_messages,
+    mixed_key,
+    mixed_values,
 )
 from gaugehouse.sources.scratch import materialize
 
@@ -53,10 +56,9 @@ def temperature_rows(
     Facts of unknown stations drop out, and repeated ids multiply rows. `carry` names further
     columns of the facts or the stations to keep.
     """
-    return with_dimensions(facts, stations, types, carry=carry).selectExpr(
-        *schemas.column_names(schemas.TEMPERATURE)[:-1],
-        "measurement AS measurement_celcius",
-        *carry,
+    celsius = facts.withColumnRenamed("measurement", "measurement_celcius")
+    return with_dimensions(celsius, stations, types, carry=carry).selectExpr(
+        *schemas.column_names(schemas.TEMPERATURE), *carry
     )
 
 
@@ -82,16 +84,15 @@ def with_dimensions(
 
 def newest_temperature_messages(landing: DataFrame, *kinds: Kind) -> DataFrame:
     """The newest keyed message per kind and key; of measurements, only the temperatures."""
-    key = ["record_type", *dict.fromkeys(name for kind in kinds for name in kind.key)]
-    values = dict.fromkeys(name for kind in kinds for name in kind.values)
+    key, values = mixed_key(kinds), mixed_values(kinds)
     messages = judged_messages(landing, *kinds).where(f"keyed AND ({IS_TEMPERATURE}) IS NOT FALSE")
     return newest_per_key(messages.selectExpr(*key, *values, *MESSAGE_ORDER), key, MESSAGE_ORDER)
 
 
 def temperature_batches(landing: DataFrame, *kinds: Kind) -> list[DataFrame]:
     """`newest_temperature_messages` as one DataFrame per kind, from a single pass over landing."""
-    newest = materialize(newest_temperature_messages(landing, *kinds))
-    return [newest.where(f"record_type = '{k.name}'").selectExpr(*k.columns) for k in kinds]
+    newest = materialize(newest_temperature_messages(landing, *kinds), ["record_type"])
+    return [newest.where(is_kind(kind)).selectExpr(*kind.columns) for kind in kinds]
 
 
 def temperature_as_of(landing: DataFrame, instant: datetime) -> DataFrame:

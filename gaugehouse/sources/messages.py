@@ -21,8 +21,28 @@ MESSAGE_ORDER = ("publish_time", "message_id")
 
 _CONVERSIONS = {"number": to_number, "date": to_day}
 
-# The members of an ordinary measurement, in the order in which the publisher writes them.
-PLAIN_MEASUREMENT = ("attributes", "datatype", "date", "station", "value")
+# What nearly all payloads of the two bulky kinds look like, in the publisher's member order.
+# These are read without the general parser. Any other shape gives the same result, only slower.
+USUAL_SHAPES = {
+    "station": {
+        "datacoverage": "number",
+        "elevation": "number",
+        "elevationUnit": "string",
+        "id": "string",
+        "latitude": "number",
+        "longitude": "number",
+        "maxdate": "string",
+        "mindate": "string",
+        "name": "string",
+    },
+    "measurement": {
+        "attributes": "string",
+        "datatype": "string",
+        "date": "string",
+        "station": "string",
+        "value": "number",
+    },
+}
 
 
 @dataclass(frozen=True)
@@ -101,6 +121,16 @@ def is_kind(*kinds: Kind) -> str:
 KIND_OR_OTHER = f"IF({is_kind(*KINDS)}, record_type, 'other')"
 
 
+def mixed_key(kinds: Sequence[Kind]) -> list[str]:
+    """The columns that identify a record among records of several kinds."""
+    return ["record_type", *dict.fromkeys(name for kind in kinds for name in kind.key)]
+
+
+def mixed_values(kinds: Sequence[Kind]) -> list[str]:
+    """The typed columns of those kinds besides their keys."""
+    return list(dict.fromkeys(name for kind in kinds for name in kind.values))
+
+
 def kind_of(attributes: str) -> str:
     """SQL for the kind as sent; null if it is absent or the attributes are unreadable.
 
@@ -111,13 +141,10 @@ def kind_of(attributes: str) -> str:
 
 
 def payload_fields(kind: str, names: Sequence[str | None]) -> str:
-    """SQL for an array of the named fields of `data`; null if it is unreadable.
-
-    Nearly nine in ten payloads are measurements of one shape, and skip the general parser.
-    """
-    if kind != MEASUREMENT.name:
+    """SQL for an array of the named fields of a kind's `data`; null if it is unreadable."""
+    if kind not in USUAL_SHAPES:
         return fields("data", names)
-    return f"coalesce({plain_fields('data', names, PLAIN_MEASUREMENT)}, {fields('data', names)})"
+    return f"coalesce({plain_fields('data', names, USUAL_SHAPES[kind])}, {fields('data', names)})"
 
 
 def with_kind(landing: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Intermediate results that survive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +29,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary("gaugehouse")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once, into a scratch table, and read them from there.
 
-    This cuts the lineage, and later joins are planned with the true size of the rows.
+    This cuts the lineage, and later joins are planned with the true size of the rows. A reader
+    that filters on the `partition_by` columns opens only its own part.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.mode("append").parquet(path)
+    rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 

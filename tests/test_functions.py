@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 
 from gaugehouse.functions import dates, geo, literals, numbers
 from gaugehouse.functions.strict_json import document, fields, is_empty_object, plain_fields
-from gaugehouse.sources.messages import PLAIN_MEASUREMENT
 from tests.odd_tables import UNREADABLE
 from tests.plain_python import readable, scalar
 from tests.support import frame
@@ -67,14 +66,16 @@ def test_randomly_damaged_json_is_judged_like_python_judges_it(spark):
 
 
 def test_the_shortcut_for_plain_payloads_agrees_with_the_parser(spark):
-    shape = '{\n "attributes": ",$1,", "datatype": "", "date": "{d", "station": " s ", "value": %s}'
+    shape = {"a": "string", "b": "number", "c": "string", "d": "string", "e": "number"}
+    template = '{\n "a": ",$1,", "b": %s, "c": "", "d":"{ d ",\t"e": %s\n}'
+    names = ["e", "absent", None, "a", "b", "c", "d"]
     taken = ["0", "0.0", "-12", "100.0", "0.001", "-0.05", "999999999999999.999999999999999"]
     left = ["-0", "-0.0", "1.50", "01", "1.", ".5", "1e3", "1.5.0", "1" * 40, '"1"', "null", ""]
-    texts = [(shape % number).encode() for number in taken + left]
-    both = f"""struct({plain_fields("x", PLAIN_MEASUREMENT, PLAIN_MEASUREMENT)} AS short,
-        {fields("x", PLAIN_MEASUREMENT)} AS full)"""
+    texts = [(template % (number, number)).encode() for number in taken + left]
+    both = f"struct({plain_fields('x', names, shape)} AS short, {fields('x', names)} AS full)"
 
-    results = evaluate(spark, both, [*texts, None, *damaged(texts[5], 5000)], "binary")
+    texts += [None, *damaged(texts[3], 5000), *damaged(texts[5], 5000)]
+    results = evaluate(spark, both, texts, "binary")
 
     assert all(result["short"] for result in results[: len(taken)])
     for result in results:
