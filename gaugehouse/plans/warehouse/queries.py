@@ -1,4 +1,8 @@
-"""The warehouse loads, bound to a folder of input tables. The input tables are never changed."""
+"""The warehouse loads, bound to a folder of input tables. The input tables are never changed.
+
+Given the same `work_dir` and `loaded_at` again, a load finishes what a stop left undone and repeats
+nothing. With a later `loaded_at` it is a new load into the same tables.
+"""
 
 import logging
 from datetime import datetime
