@@ -29,7 +29,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary("gaugehouse")
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), *, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once, into a scratch table, and read them from there.
 
     This cuts the lineage, and later joins are planned with the true size of the rows. A reader
@@ -37,7 +39,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
+    rows.write.parquet(path, mode="append", partitionBy=list(partition_by), compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
