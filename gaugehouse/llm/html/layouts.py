@@ -46,26 +46,38 @@ class _Composer:
         above = self._some(self._notice, self._header, self._menu, self._menu, self._advert)
         below = self._some(self._form, self._advert, self._menu, self._notice, chance=0.2)
         below += self._some(self._footer, chance=0.9) + self._some(self._notice, chance=0.15)
-        body = self._wrapped(above + self._columns(headline) + below)
+        columns = self._columns(headline)
+        if self._chance(0.25 * (1 - self._semantic)):
+            rows = ([above], columns, [below]) if self._chance(0.6) else (columns,)
+            table = "".join(f"<tr>{''.join(map(self._cell, row))}</tr>" for row in rows)
+            body = f"<table>{table}</table>"
+            body = body if len(rows) > 1 else above + body + below
+        else:
+            body = self._wrapped(above + self._wrapped("".join(columns)) + below)
         if self._chance(0.08):
             body = self._pick(f"<form>{body}</form>", self._article(headline), self._article_body())
         about = self._some(self._page_class, chance=0.2)
         return f"<html><head><title>{title}</title></head><body{about}>{body}</body></html>"
 
-    def _columns(self, headline: str) -> str:
+    def _columns(self, headline: str) -> list[str]:
         before = self._some(self._menu, self._advert, self._notice, chance=0.12)
         after = self._some(self._tools, self._advert, self._sidebar, self._form, chance=0.2)
         after += self._some(self._comments) + self._some(self._sidebar, chance=0.1)
-        middle = before + self._article(headline) + after
+        # Only markup can show that a page has no article at all.
+        no_article = self._chance(0.06 * max(self._semantic, self._named))
+        middle = before + ("" if no_article else self._article(headline)) + after
         use_main = self._chance(0.6 * self._semantic)
-        columns = [
+        return [
             self._some(self._sidebar, self._menu, chance=0.2),
             f"<main>{middle}</main>" if use_main else self._wrapped(middle),
-            self._some(self._sidebar) + self._some(self._advert, chance=0.15),
+            self._some(self._sidebar) + self._some(self._advert, chance=0.25),
         ]
-        if self._chance(0.2 * (1 - self._semantic)):
-            return f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in columns)}</tr></table>"
-        return self._wrapped("".join(columns))
+
+    def _cell(self, inner: str) -> str:
+        """A table cell, which may take the place of the box that it holds."""
+        if inner.startswith("<div") and inner.count("<div") == 1 and inner.endswith("</div>"):
+            return f"<td{inner.removeprefix('<div').removesuffix('</div>')}</td>"
+        return f"<td>{inner}</td>"
 
     def _article(self, headline: str) -> str:
         level = self._pick(1, 1, 1, 1, 2)
@@ -155,7 +167,7 @@ class _Composer:
         if self._named == 1 and self._chance(0.15):
             return self._region(regions.ADVERT, self._sentence(1, 30), plain_tag="p")
         pitch = self._line(3, 30, "Advertisement", "Sponsored") + self._link()
-        inner = self._pick(self._sentence(1, 30), self._link(14), pitch)
+        inner = self._pick(self._sentence(1, 30), self._link(40), pitch)
         return self._region(regions.ADVERT, inner)
 
     def _form(self) -> str:
