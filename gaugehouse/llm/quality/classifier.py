@@ -101,7 +101,7 @@ def fit_quality_model(
     labels: DataFrame,
     *,
     max_examples: int = 100_000,
-    pooling: float = 0.05,
+    pooling: float = 0.2,
     shrinkage: float = 0.02,
 ) -> QualityModel:
     """Learn from the documents whose `doc_id` has a `quality` of 0 or 1 in `labels`.

@@ -64,8 +64,8 @@ class Limit:
         return (items < self.min_items) | (distances**2 <= allowed)
 
 
-CHARACTER_LIMIT = Limit(distance=0.2, chance=10.0, min_items=100)
-WORD_LIMIT = Limit(distance=0.25, chance=2.0, min_items=30)
+CHARACTER_LIMIT = Limit(distance=0.2, chance=20.0, min_items=100)
+WORD_LIMIT = Limit(distance=0.19, chance=3.0, min_items=25)
 
 
 def jensen_shannon(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -190,7 +190,7 @@ def _reference(tally: Mapping[int, Mapping[bytes, int]]) -> LanguageReference:
     for kind in Character:
         steps, documents = list(map(int, tally[kind])), list(tally[kind].values())
         medians[kind] = np.quantile(steps, 0.5, weights=documents, method="inverted_cdf")
-    found = tally[_WORD]
+    found = {word: n for word, n in tally[_WORD].items() if any(map(str.isalpha, word.decode()))}
     common = sorted(found, key=lambda word: (-found[word], word))[:COMMON_WORDS]
     bands = np.bincount(_rank_bands(len(common)), [found[word] for word in common], RANK_BANDS + 1)
     bands[-1] = tally[_ALL_WORDS][b""] - bands.sum()
