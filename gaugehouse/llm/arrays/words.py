@@ -8,11 +8,14 @@ from gaugehouse.llm.arrays.ragged import Ragged
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def split_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
-    """The words of all texts, one per row, and how many of them each text has."""
+def split_words(texts: Ragged, cuts: np.ndarray | bool = False) -> tuple[Ragged, np.ndarray]:
+    """The words of all texts, one per row, and how many of them each text has.
+
+    `cuts` may mark further bytes at which a word begins.
+    """
     data = texts.values
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    begins_run = texts.holding(in_word).changes()
+    begins_run = texts.holding(in_word).changes() | cuts
     kept = np.flatnonzero(in_word)
     offsets = np.append(np.flatnonzero(begins_run.take(kept)), len(kept))
     counts = np.diff(np.searchsorted(offsets, np.searchsorted(kept, texts.offsets)))

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
+from string import punctuation
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -38,8 +39,9 @@ _MANIFEST = "position int, file string, n_tokens long"
 class TextTokenizer:
     """A tokenizer of the tokenizers library, given by its JSON `definition`.
 
-    `by_word` declares that it drops white space and never looks across it. Each different word is
-    then encoded once and remembered, which gives the same ids several times faster.
+    `by_word` declares that, like those of BERT and CLIP, it drops white space, never looks across
+    it, and begins anew where punctuation follows a letter. Each different word is then encoded once
+    and remembered, which gives the same ids several times faster.
     """
 
     definition: str
@@ -57,11 +59,21 @@ class TextTokenizer:
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each whole text, without added special tokens, padding or truncation."""
         if self.by_word:
-            words, counts = split_words(texts)
+            words, counts = split_words(texts, self._signs_after_letters(texts.values))
             return self._cache.encode(words).joined(counts)
         encoded = (self._library.encode(text, add_special_tokens=False) for text in _strings(texts))
         return Ragged.of_lists([encoding.ids for encoding in encoded], np.int32)
 
+    def _signs_after_letters(self, data: np.ndarray) -> np.ndarray:
+        small = data | 0x20
+        return self._is_sign.take(data) & np.roll((small >= ord("a")) & (small <= ord("z")), 1)
+
+    @cached_property
+    def _is_sign(self) -> np.ndarray:
+        """Marks the ASCII punctuation that no added token such as `<|endoftext|>` contains."""
+        added = "".join(map(str, self._library.get_added_tokens_decoder().values()))
+        return np.isin(np.arange(256), [ord(sign) for sign in punctuation if sign not in added])
+
     @cached_property
     def _library(self) -> Tokenizer:
         library = Tokenizer.from_str(self.definition)

@@ -10,13 +10,14 @@ from gaugehouse.llm.arrays.ragged import Ragged, spans
 _KEY_WORDS = 3
 # A key is the piece's own bytes and its length, so a hit is never a mere collision of hashes.
 LONGEST_CACHED = 8 * _KEY_WORDS - 1
-_IDS_PER_SLOT = 6
+_IDS_PER_SLOT = 4
+_MAX_LOAD = 0.7
 
 
 class PieceCache:
-    """A direct-mapped cache in front of `encode`, of 56 bytes a slot, looked up a slice at a time.
+    """A hash table in front of `encode`, of 48 bytes a slot, looked up a slice at a time.
 
-    A new piece takes its slot from the old one. When the store of ids is full, all are forgotten.
+    When its slots or its store of ids run out, it forgets everything and begins again.
     """
 
     def __init__(self, encode: Callable[[Ragged], Ragged], slots: int):
@@ -24,36 +25,45 @@ class PieceCache:
         self._keys = np.zeros((slots, _KEY_WORDS), np.uint64)
         self._spans = np.zeros((slots, 2), np.int32)
         self._store = np.zeros(slots * _IDS_PER_SLOT, np.int32)
-        self._stored = 0
+        self._pieces = self._stored = 0
 
     def encode(self, pieces: Ragged) -> Ragged:
         """The ids of each piece. No piece may be empty."""
         coded = pieces.to_binary().dictionary_encode()
         distinct = Ragged.from_binary(coded.dictionary)
-        keys = _keys(distinct)
-        slots = (combine(keys.T) % len(self._keys)).astype(np.intp)
-        short = distinct.lengths <= LONGEST_CACHED
-        missed = ~short | (self._keys.take(slots, axis=0) != keys).any(axis=1)
+        keys, short = _keys(distinct), distinct.lengths <= LONGEST_CACHED
+        slots, found = self._look_up(keys, np.flatnonzero(short))
 
         starts, counts = self._spans.take(slots, axis=0).T
-        counts = np.where(missed, 0, counts)
-        ids = Ragged.of_lengths(self._store[spans(starts, counts)], counts)
-        if missed.any():
-            ids = ids.replacing(missed, self._encode(distinct.take(missed)))
-            new = np.flatnonzero(missed & short)
+        ids = Ragged.of_lengths(self._store[spans(starts, counts * found)], counts * found)
+        if not found.all():
+            ids = ids.replacing(~found, self._encode(distinct.take(~found)))
+            new = np.flatnonzero(short & ~found)
+            # Of new pieces that ended at the same free slot, the others get one next time.
             new = new[np.unique(slots[new], return_index=True)[1]]
             self._remember(slots[new], keys[new], ids.take(new))
         return ids.take(coded.indices.to_numpy().astype(np.intp))
 
+    def _look_up(self, keys: np.ndarray, pending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pending key's own slot or else the next free one, and whether it was found."""
+        slots = (combine(keys.T) % len(self._keys)).astype(np.intp)
+        found = np.zeros(len(keys), bool)
+        while len(pending):
+            held = self._keys.take(slots[pending], axis=0)
+            found[pending] = equal = (held == keys[pending]).all(axis=1)
+            pending = pending[~equal & (held[:, -1] != 0)]
+            slots[pending] = (slots[pending] + 1) % len(self._keys)
+        return slots, found
+
     def _remember(self, slots: np.ndarray, keys: np.ndarray, ids: Ragged) -> None:
-        end = self._stored + len(ids.values)
-        if end > len(self._store):
-            self._keys[:], self._stored = 0, 0
+        pieces, end = self._pieces + len(slots), self._stored + len(ids.values)
+        if pieces > _MAX_LOAD * len(self._keys) or end > len(self._store):
+            self._keys[:] = self._pieces = self._stored = 0
             return
         self._keys[slots] = keys
         self._spans[slots] = np.column_stack([self._stored + ids.starts, ids.lengths])
         self._store[self._stored : end] = ids.values
-        self._stored = end
+        self._pieces, self._stored = pieces, end
 
 
 def _keys(pieces: Ragged) -> np.ndarray:
