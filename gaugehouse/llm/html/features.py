@@ -110,7 +110,7 @@ class _Outline:
         Those around both the headline and the most prose are hashed apart, since a name such as
         `has-sidebar` there describes the page and not the block.
         """
-        frame = set(self._fullest).intersection(self._headline or self._fullest[:2])
+        frame = {part for part in self._fullest if part in self._headline or part.tag == "body"}
         around = {
             part: _buckets("frame" if part in frame else "in", part.tag, name_words(part))
             for part in self._below

@@ -47,17 +47,16 @@ class _Composer:
         below = self._some(self._form, self._advert, self._menu, self._notice, chance=0.2)
         below += self._some(self._footer, chance=0.9) + self._some(self._notice, chance=0.15)
         columns = self._columns(headline)
-        if self._chance(0.25 * (1 - self._semantic)):
-            rows = ([above], columns, [below]) if self._chance(0.6) else (columns,)
-            table = "".join(f"<tr>{''.join(map(self._cell, row))}</tr>" for row in rows)
-            body = f"<table>{table}</table>"
-            body = body if len(rows) > 1 else above + body + below
+        if self._chance(0.18 * (1 - self._semantic)):
+            body = self._table([self._pick(self._menu, self._header)()], columns, [self._footer()])
+        elif self._chance(0.12 * (1 - self._semantic)):
+            body = above + self._table(columns) + below
         else:
             body = self._wrapped(above + self._wrapped("".join(columns)) + below)
         if self._chance(0.08):
             body = self._pick(f"<form>{body}</form>", self._article(headline), self._article_body())
-        about = self._some(self._page_class, chance=0.2)
-        return f"<html><head><title>{title}</title></head><body{about}>{body}</body></html>"
+        head = f"<title>{title}</title><body{self._some(self._page_class, chance=0.2)}>"
+        return head + body if self._chance(0.93) else body
 
     def _columns(self, headline: str) -> list[str]:
         before = self._some(self._menu, self._advert, self._notice, chance=0.12)
@@ -73,6 +72,10 @@ class _Composer:
             self._some(self._sidebar) + self._some(self._advert, chance=0.25),
         ]
 
+    def _table(self, *rows: list[str]) -> str:
+        cells = ("".join(map(self._cell, row)) for row in rows)
+        return f"<table><tr>{'</tr><tr>'.join(cells)}</tr></table>"
+
     def _cell(self, inner: str) -> str:
         """A table cell, which may take the place of the box that it holds."""
         if inner.startswith("<div") and inner.count("<div") == 1 and inner.endswith("</div>"):
