@@ -9,14 +9,18 @@ from dataclasses import asdict
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.catalogue import named_queries
 from gaugehouse.operators.key_tests import failed_tests
 from gaugehouse.plans.landing.file_load import ExportLoad
 from gaugehouse.plans.quality.queries import warehouse_key_tests
+from gaugehouse.plans.warehouse.backfill_loop import BackfillLoop
 from gaugehouse.plans.warehouse.cycle import DailyCycle
 from gaugehouse.plans.warehouse.loads import Grain, Warehouse
+from gaugehouse.plans.warehouse.reports import data_dictionary, report_on
+from gaugehouse.plans.warehouse.rollback import withdraw
+from gaugehouse.plans.warehouse.upkeep import maintain
 from gaugehouse.plans.warehouse.views import publish_views
 from gaugehouse.session import build_session
 from gaugehouse.sources import schemas
@@ -27,14 +31,17 @@ from gaugehouse.streaming.error_rate import ApiErrorRate
 from gaugehouse.streaming.gaps import GapTracker
 from gaugehouse.streaming.job import read_stream
 from gaugehouse.streaming.landing import KindRouter, LandingAppend, MessageDedup
+from gaugehouse.streaming.station_history import StationHistory
 from gaugehouse.streaming.temperature import LiveElevationChart, LiveTemperature
 from gaugehouse.streaming.upserts import KindUpsert
 
+ROWS_SHOWN = 40
 STREAM_JOBS = {
     "landing": LandingAppend,
     "dedup": MessageDedup,
     "router": KindRouter,
     "stations": partial(KindUpsert, kind=STATION),
+    "station-history": StationHistory,
     "measurements": partial(KindUpsert, kind=MEASUREMENT),
     "temperature": LiveTemperature,
     "elevation-chart": LiveElevationChart,
@@ -57,11 +64,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
-    rows = named_queries()[options.name](spark, options.data)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show()
+    _deliver(named_queries()[options.name](spark, options.data), options)
     return 0
 
 
@@ -93,6 +96,36 @@ def _cycle(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if report.refresh.passed else 1
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
+    inputs, loop = Inputs(spark, options.data), BackfillLoop(Warehouse.open(spark, options.root))
+    loop.run(inputs.requests, inputs.responses, options.run_date)
+    return 0
+
+
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> int:
+    inputs, warehouse = Inputs(spark, options.data), Warehouse.open(spark, options.root)
+    landing = warehouse.landed_messages() if warehouse.landing.exists() else inputs.landing
+    _deliver(withdraw(warehouse, landing, options.start, options.end), options)
+    return 0
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
+    report = report_on(Warehouse.open(spark, options.root))
+    _deliver(report.rows(), options)
+    return 0 if report.passed else 1
+
+
+def _dictionary(spark: SparkSession, options: argparse.Namespace) -> int:
+    _deliver(data_dictionary(Warehouse.open(spark, options.root)), options)
+    return 0
+
+
+def _upkeep(spark: SparkSession, options: argparse.Namespace) -> int:
+    for table in maintain(Warehouse.open(spark, options.root), expire=options.expire):
+        _print(table)
+    return 0
+
+
 def _test(spark: SparkSession, options: argparse.Namespace) -> int:
     results = warehouse_key_tests(spark, options.data)
     results.show()
@@ -120,6 +153,13 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.root, Grain(options.grain), options.strict)
 
 
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(ROWS_SHOWN, truncate=60)
+
+
 def _print(report: object) -> None:
     print(json.dumps(asdict(report), default=str))
 
@@ -129,6 +169,12 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", required=True, help="the folder of input tables")
     root = argparse.ArgumentParser(add_help=False)
     root.add_argument("--root", required=True, help="the folder of the job's own tables")
+    either = argparse.ArgumentParser(add_help=False)
+    either.add_argument(
+        "--data", "--root", required=True, help="a folder of input tables, or a warehouse"
+    )
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new folder for the result; else some rows are shown")
     load = argparse.ArgumentParser(add_help=False, parents=[data, root])
     load.add_argument(
         "--loaded-at",
@@ -149,14 +195,22 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("list", None, "list the named queries")
-    query = command("query", _query, "run a named query", data)
+    query = command("query", _query, "run a named query", either, output)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--output", help="a new folder for the result; else some rows are shown")
     command("publish", _publish, "publish the fetched pages as messages", data, root)
     command("refresh", _refresh, "load the warehouse from landing and test it", load)
     cycle = command("cycle", _cycle, "publish, refresh, and plan the next fetch", load)
     cycle.add_argument("--today", type=date.fromisoformat, help="the work list's last day")
-    command("test", _test, "test the keys of the stored tables", data)
+    backfill = command("backfill", _backfill, "plan from the gaps and load the answers", data, root)
+    backfill.add_argument("--run-date", required=True, type=date.fromisoformat)
+    rollback = command("rollback", _rollback, "undo a span of publish times", data, root, output)
+    rollback.add_argument("--start", required=True, type=datetime.fromisoformat, help="included")
+    rollback.add_argument("--end", required=True, type=datetime.fromisoformat, help="not included")
+    command("test", _test, "test the keys of the stored tables or of a warehouse", either)
+    command("report", _report, "give a warehouse's key tests and elevation chart", root, output)
+    command("dictionary", _dictionary, "describe a warehouse's tables and columns", root, output)
+    upkeep = command("upkeep", _upkeep, "compact, cluster and fold a warehouse's tables", root)
+    upkeep.add_argument("--expire", action="store_true", help="remove this run's unused writes")
     files = command("load-files", _load_files, "load exported message files", root)
     files.add_argument("--files", required=True, help="the folder of exported files")
     stream = command("stream", _stream, "run a streaming job", data, root)

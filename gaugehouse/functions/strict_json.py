@@ -1,7 +1,7 @@
 """Strict reading of JSON objects.
 
 Text is *readable* if it is valid UTF-8, is exactly one object in strict JSON, and no object in it
-has a name twice. A *field* is a member's scalar value as text.
+has a name twice. A *field* is a member's scalar value as text; a number keeps its own spelling.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,14 +12,15 @@ DOCUMENT_ROOT = "$[0]"
 
 _SPACE = r"[ \n\r\t]*+"
 _EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
-_DIGITS = "[1-9][0-9]{0,14}+"
-_FRACTIONAL = rf"-?(?:0|{_DIGITS})\.[0-9]{{0,14}}[1-9](?!\.)"
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
 _PLAIN_VALUES = {
     # Printable ASCII that needs no escapes.
     "string": r'"([#-\[\]-~ !]*+)"',
-    # A short decimal, captured the way that `field` spells it: a whole number loses its `.0`.
-    "number": rf"({_FRACTIONAL}|0|-?{_DIGITS})(?:\.0)?",
+    "number": f"({_NUMBER})",
 }
+# Each of these matches in readable text from the end of its last match, and captures what it skips.
+_UP_TO_NUMBER = rf'\G((?:[^-"0-9]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
+_UP_TO_LONE_SURROGATE = r"(?i)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+)\\"
 
 
 def document(text: str) -> str:
@@ -27,20 +28,30 @@ def document(text: str) -> str:
     return _if_readable(text, "parsed")
 
 
-def field(variant: str, path: str) -> str:
-    """The scalar at `path` as text; null if it is absent, JSON null, an object or an array."""
-    nested = f"left(found, 1) IN ('{{', '[') AND {_type_at(variant, path)} <> 'STRING'"
-    text = f"try_variant_get({variant}, '{path}', 'string')"
-    return _let("found", text, f"IF({nested}, NULL, found)")
-
-
 def fields(text: str, names: Sequence[str | None]) -> str:
     """An array of the named top-level fields of text or bytes; null if they are unreadable.
 
     Where a name is None, the array holds null.
     """
-    members = (field("parsed", f"{DOCUMENT_ROOT}.{name}") if name else "NULL" for name in names)
-    return _if_readable(text, f"array({', '.join(members)})")
+    members = ", ".join(_scalar_at("quoted", f"$.{name}") if name else "NULL" for name in names)
+    quoted = _numbers_as_strings(f"CAST({text} AS STRING)", "'$2'")
+    return _if_readable(text, _let("quoted", f"try_parse_json({quoted})", f"array({members})"))
+
+
+def sorted_elements(text: str, path: str) -> str:
+    """The elements of the array at `path` in readable text, each as JSON with sorted members.
+
+    A variant sorts members, but cannot hold every number nor half a surrogate pair. So these pass
+    through it as strings, marked with the text's own hash, and are then set free again.
+    """
+    numbers = _numbers_as_strings(text, "seal || '<$2>' || seal")
+    halves = f"regexp_replace(numbers, {text_literal(_UP_TO_LONE_SURROGATE)}, '$1~' || seal)"
+    sealed = _let("numbers", numbers, rf"IF(contains(numbers, '\\u'), {halves}, numbers)")
+    opened = """replace(to_json(element), '"' || seal || '<', '')"""
+    closed = f"""replace({opened}, '>' || seal || '"', '')"""
+    freed = rf"replace({closed}, '~' || seal, '\\')"
+    elements = f"try_variant_get(try_parse_json({sealed}), '{path}', 'array<variant>')"
+    return _let("seal", f"hex(xxhash64({text}))", f"transform({elements}, element -> {freed})")
 
 
 def plain_fields(text: str, names: Sequence[str | None], shape: Mapping[str, str]) -> str:
@@ -97,6 +108,18 @@ def _if_readable(text: str, result: str) -> str:
     return _let("parsed", parsed, f"IF({one_object}, {result}, NULL)")
 
 
+def _numbers_as_strings(text: str, content: str) -> str:
+    """Put quotes around `content`, SQL in which `$2` is the number, in place of every number."""
+    return f"""regexp_replace({text}, {text_literal(_UP_TO_NUMBER)}, '$1"' || {content} || '"')"""
+
+
+def _scalar_at(variant: str, path: str) -> str:
+    """The value at `path` as text; null if it is absent, JSON null, an object or an array."""
+    nested = f"left(found, 1) IN ('{{', '[') AND {_type_at(variant, path)} <> 'STRING'"
+    text = f"try_variant_get({variant}, '{path}', 'string')"
+    return _let("found", text, f"IF({nested}, NULL, found)")
+
+
 def _let(name: str, value: str, body: str) -> str:
     """Evaluate `value` once, however often `body` uses it under `name`.
 

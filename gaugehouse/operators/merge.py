@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from gaugehouse.operators.columns import aggregate, none_null
-from gaugehouse.sources.table import Table
+from gaugehouse.sources.table import Step, Table
 
 
 class DuplicateKeyError(ValueError):
@@ -42,43 +42,45 @@ def merged(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return updated.union(inserted).selectExpr(*target.columns)
 
 
-def touched_partitions(table: Table, batch: DataFrame) -> list[str]:
-    """The table's partitions that the batch has rows for. Free while the table has none."""
-    return table.partitions_of(batch) if table.version().writes else []
-
-
 def merge_into(
     table: Table,
     batch: DataFrame,
     key: Sequence[str],
     *,
-    step: str | None = None,
+    step: Step | None = None,
     properties: Mapping[str, str] | None = None,
+    grouped: bool = False,
 ) -> None:
     """Merge a batch into a table as `merged` does, creating the table if need be.
 
-    A batch that holds a key twice is refused before anything is written. The table's partitions
-    must follow from the key. The batch is read several times, so it should be stored or cached.
+    A batch that holds a key twice is refused before anything is written; one that was `grouped` by
+    its key needs no such check. The table's partitions must follow from the key. The batch is read
+    several times, so it should be stored or cached.
     """
     if table.holds(step):
         return
-    require_unique(batch, key)
+    if not grouped:
+        require_unique(batch, key)
     table.rewrite(
-        touched_partitions(table, batch),
+        table.partitions_of(batch),
         lambda target: merged(target, batch, key),
         step=step,
         properties=properties,
     )
 
 
-def append_unseen(
-    table: Table, batch: DataFrame, key: Sequence[str], *, step: str | None = None
-) -> None:
-    """Append one row for each key of the batch that the table does not hold yet.
+def unseen(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each key of the batch that the table does not hold yet.
 
     Rows of one key must fall into the same partition, so that the others need not be searched.
     """
-    if table.holds(step):
-        return
-    seen = table.read(touched_partitions(table, batch)).selectExpr(*key)
-    table.append(batch.dropDuplicates(list(key)).join(seen, list(key), "left_anti"), step=step)
+    seen = table.read(table.partitions_of(batch)).selectExpr(*key)
+    return batch.dropDuplicates(list(key)).join(seen, list(key), "left_anti")
+
+
+def append_unseen(
+    table: Table, batch: DataFrame, key: Sequence[str], *, step: Step | None = None
+) -> None:
+    """Append the batch's `unseen` rows."""
+    if not table.holds(step):
+        table.append(unseen(table, batch, key), step=step)

@@ -22,6 +22,7 @@ def value_runs(
     values: Sequence[str],
     *,
     ranges: int | None = None,
+    weight: str = "1L",
 ) -> DataFrame:
     """One row per run of consecutive rows with equal `values`, nulls being equal.
 
@@ -32,7 +33,8 @@ def value_runs(
     - `previous`, a struct of the values of the run before, null for the first;
     - `following`, a struct of the order columns that start the next run, null for the last.
 
-    `ranges` fixes the number of ranges, which otherwise follows the size of the data.
+    `ranges` fixes the number of ranges, which otherwise follows the size of the data. `weight`
+    is the number of rows that a row stands for.
     """
     key = list(key)
     ranged = rows.repartitionByRange(*([ranges] if ranges else []), *key, *order).selectExpr(
@@ -40,6 +42,7 @@ def value_runs(
         "spark_partition_id() AS range_no",
         f"struct({', '.join(order)}) AS start",
         f"struct({', '.join(values)}) AS value",
+        f"{weight} AS weight",
     )
     runs = materialize(_runs_within_pieces(ranged, key))
     seams = F.broadcast(_seams(runs, key))
@@ -64,9 +67,9 @@ def _runs_within_pieces(ranged: DataFrame, key: list[str]) -> DataFrame:
     return (
         ranged.selectExpr(
             "*",
-            f"row_number() OVER ({piece}) AS position",
+            f"sum(weight) OVER ({piece}) - weight + 1 AS position",
             f"lag(value) OVER ({piece}) AS previous",
-            f"count(*) OVER ({piece} {whole}) AS piece_rows",
+            f"sum(weight) OVER ({piece} {whole}) AS piece_rows",
         )
         .where("NOT value <=> previous")
         .selectExpr(

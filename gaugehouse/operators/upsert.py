@@ -6,9 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gaugehouse.operators.newest import newest_per_key
-from gaugehouse.sources.table import Table
-
-MAX_PENDING_WRITES = 16
+from gaugehouse.sources.table import MAX_WRITES, Step, Table
 
 
 @dataclass(frozen=True)
@@ -16,20 +14,24 @@ class UpsertTable:
     """A table in which the row that is greatest in `order` is current for its `key`.
 
     Rewriting the touched partitions would cost a stream far more than its small batches are worth.
-    So an upsert appends, and a partition is folded to its current rows only once it has more than
-    `max_pending` writes. As the newest row wins whenever it came, neither the order of batches nor
-    a repeated batch matters. The table's partitions must follow from the key.
+    So an upsert appends, and a partition's small writes are folded to their current rows once it
+    has more than `max_pending`. As the newest row wins whenever it came, neither the order of
+    batches nor a repeated batch matters. The table's partitions must follow from the key.
     """
 
     table: Table
     key: Sequence[str]
     order: Sequence[str]
-    max_pending: int = MAX_PENDING_WRITES
+    max_pending: int = MAX_WRITES
 
-    def upsert(self, rows: DataFrame, *, step: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, *, step: Step | None = None) -> None:
         """Insert new keys and update those that have become newer. `rows` has each key once."""
-        self.table.append(rows, step=step)
-        self.table.fold(self.max_pending, self.newest)
+        self.table.append(rows, step=step, max_writes=self.max_pending, fold_by=self.newest)
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The current row of each key that `rows` have, read from their partitions only."""
+        versions = self.table.read(self.table.partitions_of(rows))
+        return self.newest(versions.join(rows, list(self.key), "left_semi"))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current row of each key. Partitions that are folded are read without a shuffle."""

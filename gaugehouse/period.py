@@ -15,6 +15,9 @@ LANDED_LOAD_TIME = datetime(2024, 3, 31, 7)
 PAST_REPORT_TIME = datetime(2024, 3, 12, 5, 15, tzinfo=UTC)
 FIRST_LOAD_END = datetime(2024, 3, 25, tzinfo=UTC)
 SECOND_LOAD_START = datetime(2024, 3, 23, tzinfo=UTC)
+FAULTY_FETCH_START = datetime(2024, 2, 21, tzinfo=UTC)
+FAULTY_FETCH_END = datetime(2024, 2, 22, tzinfo=UTC)
 
+BACKFILL_DAYS = (date(2024, 4, 5), date(2024, 4, 10))
 CYCLE_LOAD_TIME = datetime(2024, 4, 11, 5)
 FORECAST_START = datetime(2024, 4, 9, tzinfo=UTC)

@@ -30,7 +30,7 @@ def station_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def delisted_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stations that the service no longer lists, but that the dimension never drops."""
     inputs = Inputs(spark, data_dir)
-    return stations.no_longer_listed(inputs.landing, inputs.stations)
+    return stations.no_longer_listed(inputs.landing, inputs.stations, inputs.runs)
 
 
 def temperature_at_observed_site(spark: SparkSession, data_dir: str) -> DataFrame:

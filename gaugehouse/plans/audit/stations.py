@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from gaugehouse.functions.dates import utc_date
 from gaugehouse.functions.geo import distance_m, on_globe
-from gaugehouse.operators.columns import aggregate, stack
+from gaugehouse.operators.columns import aggregate, computed_once, stack
 from gaugehouse.operators.newest import newest_per_key
 from gaugehouse.operators.runs import value_runs
 from gaugehouse.plans.audit.history import message_runs
@@ -16,6 +16,8 @@ from gaugehouse.sources.messages import (
     is_kind,
     judged_messages,
     keyed_messages,
+    of_kinds,
+    with_fields,
 )
 from gaugehouse.sources.scratch import materialize
 
@@ -50,24 +52,27 @@ def moves(landing: DataFrame) -> DataFrame:
     )
 
 
-def no_longer_listed(landing: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stored or published stations that are not in the list of the latest publish day.
+def no_longer_listed(landing: DataFrame, stored: DataFrame, runs: DataFrame) -> DataFrame:
+    """Stored or published stations that were not listed by the last whole list, nor since.
 
-    A merge never deletes, so the fetcher goes on asking for them. `last_listed` and `days_absent`
-    are null for a station that no message lists.
+    A merge never deletes, so the fetcher goes on asking for them. Any readable station message with
+    an id lists its station. A list is whole if the run that published it finished; without one, no
+    station is reported. `days_absent` counts up to the UTC day on which that run started. It and
+    `last_listed` are null for a station that no message lists.
     """
-    listings = keyed_messages(landing, STATION).selectExpr("id", "publish_time")
-    stations = materialize(
-        aggregate(
-            stack([listings, stored.where("id IS NOT NULL").selectExpr("id")]),
-            ["id"],
-            last_listed=utc_date("max(publish_time)"),
-        )
+    messages = with_fields(of_kinds(landing, STATION), {STATION.name: ["id"]})
+    listings = materialize(computed_once(messages, ["publish_time"], {"id": "id_field"})).dropna()
+    stations = aggregate(
+        stack([listings, stored.select("id").dropna()]), ["id"], last_seen="max(publish_time)"
     )
     return (
-        stations.withColumn("latest_list", stations.selectExpr("max(last_listed)").scalar())
-        .where("NOT last_listed <=> latest_list")
-        .selectExpr("id", "last_listed", "datediff(latest_list, last_listed) AS days_absent")
+        stations.withColumn("list_start", _last_whole_list(listings, runs).scalar())
+        .where("list_start IS NOT NULL AND (last_seen >= list_start) IS NOT TRUE")
+        .selectExpr(
+            "id",
+            f"{utc_date('last_seen')} AS last_listed",
+            f"datediff({utc_date('list_start')}, last_listed) AS days_absent",
+        )
     )
 
 
@@ -98,3 +103,14 @@ def temperatures_where_observed(landing: DataFrame) -> DataFrame:
         .where("listed IS NULL AND site IS NOT NULL")
         .selectExpr(*MEASUREMENT.key, "measurement AS celsius", "site.*")
     )
+
+
+def _last_whole_list(listings: DataFrame, runs: DataFrame) -> DataFrame:
+    """When the last finished run that listed a station began. Runs meet listings day by day."""
+    days = f"sequence({utc_date('started_at')}, {utc_date('finished_at')})"
+    moments = listings.selectExpr("publish_time", f"{utc_date('publish_time')} AS day").distinct()
+    return (
+        moments.join(runs.selectExpr("*", f"explode({days}) AS day"), "day")
+        .where("publish_time BETWEEN started_at AND finished_at")
+        .selectExpr("max(started_at)")
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.plans.climate import geography, series
+from gaugehouse.plans.climate import geography, grid, series
 from gaugehouse.sources.inputs import Inputs
 
 
@@ -52,3 +52,15 @@ def temperature_outliers(
 ) -> DataFrame:
     """Flag temperatures that lie far from the same station's on the surrounding days."""
     return series.outliers(Inputs(spark, data_dir).facts, threshold)
+
+
+def daily_temperature_map(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spacing: float = grid.SPACING_DEGREES,
+    reach_m: int = grid.REACH_M,
+) -> DataFrame:
+    """Interpolate each day's minimum and maximum temperatures onto a regular grid."""
+    inputs = Inputs(spark, data_dir)
+    return grid.temperature_map(inputs.facts, inputs.stations, spacing, reach_m)

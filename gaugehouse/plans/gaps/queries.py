@@ -3,11 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gaugehouse.period import STORED_DAY
 from gaugehouse.plans.gaps import backfill, backup, coverage
 from gaugehouse.plans.gaps.window import LOOKBACK_DAYS, LookBack
-from gaugehouse.sources.catalog import parquet_relation
+from gaugehouse.sources import schemas
+from gaugehouse.sources.catalog import parquet_query
 from gaugehouse.sources.inputs import Inputs
 from gaugehouse.sources.scratch import scratch_folder
 
@@ -20,8 +22,12 @@ def missing_station_days(
     With `today=None` the view follows the current UTC date.
     """
     inputs = Inputs(spark, data_dir)
-    stations = parquet_relation(inputs.path("stored_stations"))
-    facts = parquet_relation(inputs.path("stored_measurements"))
+
+    def relation(table: str, schema: str) -> str:
+        return f"({parquet_query(inputs.locations(table, schema), StructType.fromDDL(schema))})"
+
+    stations = relation("stored_stations", schemas.STATION)
+    facts = relation("stored_measurements", schemas.READING)
     return backfill.define_gap_view(spark, stations, facts, LookBack(today))
 
 

@@ -54,7 +54,7 @@ class HistoryLoad:
                 "received_at",
                 "IF(keyed, NULL, coalesce(reason, 'missing_key')) AS reason",
                 "bad_field",
-                "IF(keyed, NULL, to_json(payload)) AS record",
+                "IF(keyed, NULL, data) AS record",
             )
         )
         usable = records.where("reason IS NULL").drop("reason", "bad_field", "record")

@@ -9,7 +9,7 @@ from gaugehouse.plans.landing.tables import landing_table
 from gaugehouse.sources import schemas
 from gaugehouse.sources.inputs import Inputs
 from gaugehouse.sources.messages import with_kind
-from gaugehouse.sources.pages import data_requests, page_index, request_outcomes
+from gaugehouse.sources.pages import data_requests, page_index, page_index_table, request_outcomes
 from gaugehouse.sources.scratch import scratch_folder
 from gaugehouse.sources.table import Table
 
@@ -23,7 +23,9 @@ def ingest_publish_records(
     inputs, root = Inputs(spark, data_dir), work_dir or scratch_folder(spark)
     landing = landing_table(spark, f"{root}/landing")
     failures = publish.failed_requests_table(spark, f"{root}/failed_requests")
-    log.info("%s", publish.publish_records(inputs.requests, inputs.responses, landing, failures))
+    index = page_index_table(spark, f"{root}/page_index")
+    counters = publish.publish_records(inputs.requests, inputs.responses, landing, failures, index)
+    log.info("%s", counters)
     return publish.published_records(landing.read())
 
 

@@ -1,7 +1,5 @@
 """Reports on the fetcher's use of the service."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +20,6 @@ from gaugehouse.sources.pages import (
 )
 from gaugehouse.sources.scratch import materialize
 
-# How long a run that never noted its end is taken to have gone on.
-DEAD_RUN_LENGTH = timedelta(hours=2)
-
 
 def run_summary(requests: DataFrame, responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Tries, HTTP calls, skipped stations, records and duration of each run that has requests.
@@ -101,20 +96,21 @@ def daily_usage(requests: DataFrame, responses: DataFrame) -> DataFrame:
     ).selectExpr("*", "sum(calls) OVER (PARTITION BY call_date) AS day_calls")
 
 
-def landed_per_run(
-    runs: DataFrame, landing: DataFrame, dead_run_length: timedelta = DEAD_RUN_LENGTH
-) -> DataFrame:
+def landed_per_run(runs: DataFrame, landing: DataFrame) -> DataFrame:
     """The messages of each kind that were published while each run was going.
 
-    Those published outside every run are counted under a null `run_id`. Runs are expanded to the
+    A run that died is taken to have gone on until the next one started, however late that was.
+    Messages from outside every run are counted under a null `run_id`. Runs are expanded to the
     hours that they touch, which makes the match on time an equality join.
     """
     hour = 3600 * MICROS_PER_SECOND
-    assumed_end = f"started_at + INTERVAL {int(dead_run_length.total_seconds())} SECONDS"
-    touched = f"sequence({time_slot('started_at', hour)}, {time_slot('ended_at', hour)})"
-    hours = runs.selectExpr("*", f"coalesce(finished_at, {assumed_end}) AS ended_at").selectExpr(
-        "run_id", "started_at", "ended_at", f"explode({touched}) AS hour"
+    later = "ORDER BY unix_micros(started_at) RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"
+    ended = runs.withColumn("last_message", landing.selectExpr("max(publish_time)").scalar())
+    ended = ended.selectExpr("*", f"min(started_at) OVER ({later}) AS next_start").selectExpr(
+        "*", "coalesce(finished_at, next_start - INTERVAL 1 MICROSECOND, last_message) AS ended_at"
     )
+    touched = f"sequence({time_slot('started_at', hour)}, {time_slot('ended_at', hour)})"
+    hours = ended.selectExpr("run_id", "started_at", "ended_at", f"explode({touched}) AS hour")
     messages = with_kind(landing).selectExpr(
         "message_id", "publish_time", f"{KIND_OR_OTHER} AS kind"
     )

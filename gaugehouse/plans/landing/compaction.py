@@ -1,7 +1,10 @@
 """Reducing landing to the messages that can still affect a load."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from gaugehouse.operators.columns import stack
 from gaugehouse.operators.newest import newest_per_key
 from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import (
@@ -19,13 +22,15 @@ from gaugehouse.sources.table import Table
 _RAW_COLUMNS = ("subscription_name", "data", "attributes")
 
 
-def decisive_messages(landing: DataFrame, *kinds: Kind, require_key: bool = False) -> DataFrame:
+def decisive_messages(
+    landing: DataFrame, *kinds: Kind, require_key: bool = False, across: Sequence[str] = ()
+) -> DataFrame:
     """All that a load needs of landing, from one scan and one shuffle.
 
     These are the typed columns of each key's newest good message, `kept_as` newest, and each bad
     message once, kept as rejected with its `reason` and raw payload. Null keys group together,
     unless `require_key` rejects such messages as missing_key. `deliveries` counts the landing rows
-    that a row stands for.
+    that a row stands for. Messages that differ only in the key columns `across` compete as well.
     """
     judged = judged_messages(landing, *kinds)
     if require_key:
@@ -33,7 +38,7 @@ def decisive_messages(landing: DataFrame, *kinds: Kind, require_key: bool = Fals
             "* EXCEPT (reason)", "IF(keyed, NULL, coalesce(reason, 'missing_key')) AS reason"
         )
     raw = (f"IF(reason IS NULL, NULL, {name}) AS {name}" for name in _RAW_COLUMNS)
-    return _newest_or_rejected(judged, kinds, [*mixed_values(kinds), *raw, "bad_field"])
+    return _newest_or_rejected(judged, kinds, [*mixed_values(kinds), *raw, "bad_field"], across)
 
 
 def newest_of_kind(decisive: DataFrame, kind: Kind) -> DataFrame:
@@ -47,22 +52,26 @@ def rejected(decisive: DataFrame) -> DataFrame:
     return decisive.where("kept_as = 'rejected'")
 
 
-def compact_landing(landing: DataFrame, target: Table) -> DataFrame:
+def compact_landing(landing: DataFrame, target: Table, exempt: str = "false") -> DataFrame:
     """Replace `target` by the newest good message of each key and all rejected messages.
 
-    `landing` may be the target's own rows. Returns the kept messages with `kept_as` and
-    `rows_replaced`, the number of landing rows that each stands for.
+    `landing` may be the target's own rows. Those that meet the condition `exempt` are kept as they
+    are and supersede nothing. Returns the other kept messages with `kept_as` and `rows_replaced`,
+    the number of landing rows that each stands for.
     """
+    judged = judged_messages(landing.where(f"NOT {exempt}"))
     kept = materialize(
-        _newest_or_rejected(judged_messages(landing), KINDS, list(_RAW_COLUMNS)).selectExpr(
+        _newest_or_rejected(judged, KINDS, list(_RAW_COLUMNS)).selectExpr(
             *schemas.column_names(schemas.LANDING), "kept_as", "deliveries AS rows_replaced"
         )
     )
-    target.replace(kept)
+    target.replace(stack([kept, landing.where(exempt)]))
     return kept
 
 
-def _newest_or_rejected(judged: DataFrame, kinds: tuple[Kind, ...], carry: list[str]) -> DataFrame:
+def _newest_or_rejected(
+    judged: DataFrame, kinds: tuple[Kind, ...], carry: list[str], across: Sequence[str] = ()
+) -> DataFrame:
     key = mixed_key(kinds)
     # A rejected message competes with nothing but its own redeliveries.
     rows = judged.selectExpr(
@@ -72,7 +81,8 @@ def _newest_or_rejected(judged: DataFrame, kinds: tuple[Kind, ...], carry: list[
         "reason",
         *carry,
     )
-    newest = newest_per_key(rows, [*key, "rejected_id"], MESSAGE_ORDER, count_as="deliveries")
+    rivals = [*(name for name in key if name not in across), "rejected_id"]
+    newest = newest_per_key(rows, rivals, MESSAGE_ORDER, count_as="deliveries")
     return newest.selectExpr(
         "* EXCEPT (rejected_id)", "IF(reason IS NULL, 'newest', 'rejected') AS kept_as"
     )

@@ -8,13 +8,17 @@ from gaugehouse.operators.concurrency import concurrently
 from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import KIND_OR_OTHER, with_kind
 from gaugehouse.sources.scratch import cached
-from gaugehouse.sources.table import Table
+from gaugehouse.sources.table import Batch, Table
 from gaugehouse.streaming.job import MAX_BATCH_BYTES, TableJob, file_reader
 
 
-def export_landing(landing: DataFrame, folder: str) -> None:
-    """Write landing rows as text files in a new folder, exact to the byte and the microsecond."""
-    landing.write.json(folder, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX")
+def export_landing(landing: DataFrame, folder: str, files: int | None = None) -> None:
+    """Write landing rows as text files in a new folder, exact to the byte and the microsecond.
+
+    Without a number of `files`, each partition of the rows becomes one and nothing is shuffled.
+    """
+    dealt = landing.repartition(files, "message_id") if files else landing
+    dealt.write.json(folder, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX")
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ class ExportLoad(TableJob):
         lines = files.selectExpr("_metadata.file_path AS file", "value AS line")
         self.start(lines).awaitTermination()
 
-    def apply(self, batch: DataFrame, step: str) -> None:
+    def apply(self, batch: DataFrame, step: Batch) -> None:
         parsed = parse_export_lines(batch).selectExpr(
             "* EXCEPT (line)", "IF(reason IS NULL, NULL, line) AS line"
         )

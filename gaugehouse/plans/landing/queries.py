@@ -13,19 +13,28 @@ from gaugehouse.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 
-def datatype_messages_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace the view `datatype_messages`: measurement type messages as text columns."""
-    return views.register_message_view(Inputs(spark, data_dir).landing, DATATYPE, replace=True)
+def datatype_messages_view(
+    spark: SparkSession, data_dir: str, *, replace: bool = False
+) -> DataFrame:
+    """Create the view `datatype_messages`: measurement type messages as text columns."""
+    landing = Inputs(spark, data_dir).landing
+    return views.register_message_view(landing, DATATYPE, replace=replace)
 
 
-def station_messages_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace the view `station_messages`: station messages as text columns."""
-    return views.register_message_view(Inputs(spark, data_dir).landing, STATION, replace=True)
+def station_messages_view(
+    spark: SparkSession, data_dir: str, *, replace: bool = False
+) -> DataFrame:
+    """Create the view `station_messages`: station messages as text columns."""
+    landing = Inputs(spark, data_dir).landing
+    return views.register_message_view(landing, STATION, replace=replace)
 
 
-def measurement_messages_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace the view `measurement_messages`: measurement messages as text columns."""
-    return views.register_message_view(Inputs(spark, data_dir).landing, MEASUREMENT, replace=True)
+def measurement_messages_view(
+    spark: SparkSession, data_dir: str, *, replace: bool = False
+) -> DataFrame:
+    """Create the view `measurement_messages`: measurement messages as text columns."""
+    landing = Inputs(spark, data_dir).landing
+    return views.register_message_view(landing, MEASUREMENT, replace=replace)
 
 
 def landing_quarantine(

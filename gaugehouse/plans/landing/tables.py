@@ -1,21 +1,40 @@
 """The tables that hold raw messages."""
 
-from pyspark.sql import SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.functions.dates import utc_date
+from gaugehouse.functions.literals import instant_literal
 from gaugehouse.sources import schemas
+from gaugehouse.sources.messages import KIND_OR_OTHER, KIND_PARTITION, kind_of
 from gaugehouse.sources.table import Table
 
+BY_KIND = {
+    KIND_PARTITION: f"transform(array({kind_of('attributes')}), record_type -> {KIND_OR_OTHER})[0]"
+}
 BY_PUBLISH_DATE = {"publish_date": utc_date("publish_time")}
 
 
 def landing_table(spark: SparkSession, path: str) -> Table:
-    """A table with the five landing columns, divided by the UTC day of publication."""
+    """A table with the five landing columns, divided by kind and by the UTC day of publication."""
     description = "Messages as they were delivered"
-    return Table(spark, path, schemas.LANDING, description, partition_by=BY_PUBLISH_DATE)
+    return Table(spark, path, schemas.LANDING, description, partition_by=BY_KIND | BY_PUBLISH_DATE)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
     """A table of unusable messages, each with its raw payload, reason and number of deliveries."""
     schema = f"{schemas.QUARANTINE}, deliveries bigint"
     return Table(spark, path, schema, "Messages that were set aside, and why")
+
+
+def published_between(
+    landing: DataFrame, since: datetime | None, before: datetime | None
+) -> DataFrame:
+    """The rows from `since` until just before `before`. A `publish_date` column prunes the days."""
+    for bound, of_times, of_days in (since, ">=", ">="), (before, "<", "<="):
+        if bound:
+            landing = landing.where(f"publish_time {of_times} {instant_literal(bound)}")
+        if bound and "publish_date" in landing.columns:
+            landing = landing.where(f"publish_date {of_days} {utc_date(instant_literal(bound))}")
+    return landing

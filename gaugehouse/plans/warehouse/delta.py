@@ -5,20 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators.columns import aggregate
-from gaugehouse.operators.merge import merged
+from gaugehouse.operators.concurrency import concurrently
+from gaugehouse.operators.merge import merge_into, merged
 from gaugehouse.operators.multiset import apply_changes, net_changes
 from gaugehouse.operators.skew import splittable
 from gaugehouse.plans.warehouse.models import (
     BY_MONTH,
     IS_TEMPERATURE,
-    temperature_batches,
+    newest_temperature_messages,
     temperature_rows,
 )
 from gaugehouse.sources import schemas
-from gaugehouse.sources.messages import MEASUREMENT, STATION
+from gaugehouse.sources.inputs import Inputs
+from gaugehouse.sources.messages import MEASUREMENT, STATION, Kind, is_kind
 from gaugehouse.sources.table import Table
 
 CHANGE = "copies_change"
+_LOAD = "load"
 
 
 def merge_effect(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,14 +40,17 @@ def merge_effect(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
 
 
 def temperature_changes(
-    landing: DataFrame, facts: DataFrame, stations: DataFrame, types: DataFrame
+    fact_batch: DataFrame,
+    station_batch: DataFrame,
+    facts: DataFrame,
+    stations: DataFrame,
+    types: DataFrame,
 ) -> DataFrame:
-    """The temperature rows whose number of copies changes when landing's keyed messages are merged.
+    """The temperature rows whose number of copies changes when the two batches are merged.
 
     A join changes by the changed facts with the new stations, plus the old facts with the changed
     stations. Rows that neither touches are never built.
     """
-    station_batch, fact_batch = temperature_batches(landing, STATION, MEASUREMENT)
     facts = facts.where(IS_TEMPERATURE).selectExpr(*MEASUREMENT.columns)
     stations = stations.selectExpr(*STATION.columns)
     changed_facts = merge_effect(facts, fact_batch, MEASUREMENT.key)
@@ -56,9 +62,20 @@ def temperature_changes(
 
 
 class MaintainedTemperature:
-    """A temperature table, and the changes that its last load made to it."""
+    """A temperature table, the facts and stations behind it, and the changes of its last load."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.stations = Table(spark, f"{root}/maintained_stations", schemas.STATION)
+        self.facts = Table(
+            spark, f"{root}/maintained_facts", schemas.READING, partition_by=BY_MONTH
+        )
+        self.batch = Table(
+            spark,
+            f"{root}/temperature_batch",
+            f"record_type string, {schemas.STATION}, {schemas.READING}",
+            "The newest station and temperature messages of the last load",
+        )
         self.table = Table(
             spark,
             f"{root}/maintained_temperature",
@@ -73,12 +90,48 @@ class MaintainedTemperature:
             "Temperature rows that the last load added or withdrew",
         )
 
-    def apply(self, changes: DataFrame, load: str) -> None:
-        """Record the changes of the named load and apply them, once however often it is called."""
-        self.changes.replace(changes, step=load)
-        recorded = self.changes.read()
-        self.table.rewrite(
-            self.table.partitions_of(recorded),
-            lambda rows: apply_changes(rows, recorded, CHANGE),
-            step=load,
+    def start_from(self, inputs: Inputs) -> None:
+        """Begin with the stored facts and stations, unless the table exists already."""
+        if not self.table.exists():
+            self.facts.adopt(inputs.path("stored_measurements"))
+            self.stations.adopt(inputs.path("stored_stations"))
+            self.table.replace(temperature_rows(inputs.facts, inputs.stations, inputs.types))
+
+    def load(self, landing: DataFrame, types: DataFrame, name: str) -> None:
+        """Take in landing's keyed messages, once for each `name`. `types` must not change.
+
+        The changes are recorded before anything is changed. If a load stops after that, the next
+        call finishes it first, under whatever name it comes.
+        """
+        if recorded := self.changes.version().properties.get(_LOAD):
+            self._apply_recorded(recorded)
+        if self.changes.holds(name):
+            return
+        self.batch.replace(newest_temperature_messages(landing, STATION, MEASUREMENT))
+        before = self.facts.read(), self.stations.read(), types
+        changes = temperature_changes(self._arrived(MEASUREMENT), self._arrived(STATION), *before)
+        self.changes.replace(changes, step=name, properties={_LOAD: name})
+        self._apply_recorded(name)
+
+    def _arrived(self, kind: Kind) -> DataFrame:
+        return self.batch.read().where(is_kind(kind)).select(kind.columns)
+
+    def _apply_recorded(self, name: str) -> None:
+        def change_table() -> None:
+            if not self.table.holds(name):
+                recorded = self.changes.read()
+                self.table.rewrite(
+                    self.table.partitions_of(recorded),
+                    lambda rows: apply_changes(rows, recorded, CHANGE),
+                    step=name,
+                )
+
+        def merge(table: Table, kind: Kind) -> None:
+            merge_into(table, self._arrived(kind), kind.key, step=name, grouped=True)
+
+        concurrently(
+            self.spark,
+            change_table,
+            lambda: merge(self.facts, MEASUREMENT),
+            lambda: merge(self.stations, STATION),
         )

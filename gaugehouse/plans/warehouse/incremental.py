@@ -4,13 +4,13 @@ That is safe only if the target knows how new each of its rows is, so each row k
 time and id of its message, and is replaced by nothing but a strictly newer one.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.functions.literals import instant_literal
-from gaugehouse.operators.merge import merge_into, touched_partitions
+from gaugehouse.operators.merge import merge_into
 from gaugehouse.operators.newest import newest_per_key
+from gaugehouse.plans.landing.tables import published_between
 from gaugehouse.plans.warehouse.models import BY_MONTH, FACT_ORDER
 from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import MEASUREMENT, MESSAGE_ORDER, READING_KEY, keyed_messages
@@ -18,10 +18,8 @@ from gaugehouse.sources.scratch import materialize
 from gaugehouse.sources.table import Table
 
 VERSION_ORDER = tuple(schemas.column_names(schemas.VERSION))
-DEFAULT_OVERLAP = timedelta(days=2)
 
-_READ_UP_TO = "read_up_to"
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_READ_UP_TO = "landing_version"
 
 
 def versioned(messages: DataFrame) -> DataFrame:
@@ -30,7 +28,7 @@ def versioned(messages: DataFrame) -> DataFrame:
 
 
 class VersionedFacts:
-    """A fact table with row versions, and the publish time up to which it has been loaded."""
+    """A fact table with row versions, and a note of how far it has read its landing table."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(
@@ -42,15 +40,15 @@ class VersionedFacts:
             sort_by=FACT_ORDER,
         )
 
-    def read_up_to(self) -> datetime | None:
-        """The latest publish time loaded so far. It is committed together with the rows."""
-        mark = self.table.version().properties.get(_READ_UP_TO)
-        return datetime.fromisoformat(mark) if mark else None
+    def read_up_to(self) -> int:
+        """The last version of the landing table that was loaded. It is committed with the rows."""
+        return int(self.table.version().properties.get(_READ_UP_TO, 0))
 
-    def catch_up(self, landing: DataFrame, overlap: timedelta = DEFAULT_OVERLAP) -> DataFrame:
-        """Merge what was published since the last load. `overlap` allows for late deliveries."""
-        mark = self.read_up_to()
-        return self.merge(landing, since=mark - overlap if mark else None)
+    def catch_up(self, landing: Table) -> DataFrame:
+        """Merge what has reached the landing table since the last call, however late it came."""
+        reached = landing.version().number
+        arrived = landing.read_written(after=self.read_up_to(), up_to=reached)
+        return self._merge(arrived, {_READ_UP_TO: str(reached)})
 
     def merge(
         self, landing: DataFrame, *, since: datetime | None = None, before: datetime | None = None
@@ -59,26 +57,20 @@ class VersionedFacts:
 
         Returns the rows written, each with its `action` and `previous_measurement`.
         """
-        if since:
-            landing = landing.where(f"publish_time >= {instant_literal(since)}")
-        if before:
-            landing = landing.where(f"publish_time < {instant_literal(before)}")
+        return self._merge(published_between(landing, since, before), {})
+
+    def _merge(self, landing: DataFrame, progress: dict[str, str]) -> DataFrame:
         messages = versioned(keyed_messages(landing, MEASUREMENT))
         batch = newest_per_key(messages, READING_KEY, VERSION_ORDER)
         if self.table.exists():
             batch = materialize(batch)
-
         changes = materialize(self._changes(batch))
-        latest = changes.selectExpr("unix_micros(max(version_ts))").first()[0]
-        if latest is not None:
-            reached = _EPOCH + timedelta(microseconds=latest)
-            mark = max(reached, self.read_up_to() or reached)
-            merge_into(self.table, changes, READING_KEY, properties={_READ_UP_TO: mark.isoformat()})
+        merge_into(self.table, changes, READING_KEY, properties=progress, grouped=True)
         return changes
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         version = f"struct({', '.join(VERSION_ORDER)})"
-        held = self.table.read(touched_partitions(self.table, batch)).selectExpr(
+        held = self.table.read(self.table.partitions_of(batch)).selectExpr(
             *READING_KEY, "measurement AS previous_measurement", f"{version} AS held_version"
         )
         return (

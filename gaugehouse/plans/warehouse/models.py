@@ -3,10 +3,16 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import month_start
-from gaugehouse.functions.literals import instant_literal, text_list, wall_clock_literal
+from gaugehouse.functions.literals import (
+    date_literal,
+    instant_literal,
+    text_list,
+    wall_clock_literal,
+)
 from gaugehouse.operators.newest import newest_per_key
 from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import (
@@ -37,6 +43,18 @@ def stamped(rows: DataFrame, loaded_at: datetime) -> DataFrame:
     return rows.selectExpr("*", f"{wall_clock_literal(loaded_at)} AS loaded_at")
 
 
+def on_days_of(readings: DataFrame) -> Column:
+    """A scan filter that passes at least the readings' dates, whose number the calendar bounds.
+
+    It passes all days before the Gregorian calendar too: Spark would hand some of those to Parquet
+    as other dates.
+    """
+    early = "measurement_date < DATE '1583-01-01'"
+    days = readings.where(f"NOT {early}").select("measurement_date").distinct().collect()
+    dates = ", ".join(date_literal(day) for (day,) in days)
+    return F.expr(f"{early} OR measurement_date IN ({dates})" if dates else early)
+
+
 def patched_types(types: DataFrame) -> DataFrame:
     """The distinct pairs of id and name, with the two temperature types added.
 
@@ -67,7 +85,8 @@ def with_dimensions(
 ) -> DataFrame:
     """Join the temperature rows among `rows` to their stations and types.
 
-    Stations grow with the data, so there is no broadcast hint: Spark decides by measured size.
+    Stations grow with the data, so they get no broadcast hint: Spark decides by measured size. The
+    few rows of the two temperature types do, since a shuffle by type would fill only two tasks.
     """
     described = stations.selectExpr(
         "id AS station_id",
@@ -78,8 +97,8 @@ def with_dimensions(
         *(name for name in carry if name in stations.columns),
     )
     named = types.selectExpr("id AS measurement_type_id", "name AS measurement_type_name")
-    temperatures = rows.where(IS_TEMPERATURE)
-    return temperatures.join(described, "station_id").join(named, "measurement_type_id")
+    placed = rows.where(IS_TEMPERATURE).join(described, "station_id")
+    return placed.join(F.broadcast(named.where(IS_TEMPERATURE)), "measurement_type_id")
 
 
 def newest_temperature_messages(landing: DataFrame, *kinds: Kind) -> DataFrame:

@@ -5,18 +5,21 @@ nothing. With a later `loaded_at` it is a new load into the same tables.
 """
 
 import logging
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse import period
-from gaugehouse.plans.warehouse import delta, maintenance, models
+from gaugehouse.plans.warehouse import delta, maintenance, models, reports, rollback, upkeep
+from gaugehouse.plans.warehouse.backfill_loop import BackfillLoop
 from gaugehouse.plans.warehouse.cycle import DailyCycle
 from gaugehouse.plans.warehouse.incremental import VersionedFacts
 from gaugehouse.plans.warehouse.loads import Grain, Warehouse
 from gaugehouse.sources.inputs import Inputs
 from gaugehouse.sources.messages import DATATYPE, MEASUREMENT, STATION, keyed_messages
-from gaugehouse.sources.scratch import scratch_folder
+from gaugehouse.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -166,11 +169,9 @@ def temperature_mart_delta(
 ) -> DataFrame:
     """Apply to the temperature table only the rows that a load adds or withdraws, and list them."""
     inputs = Inputs(spark, data_dir)
-    stored = inputs.facts, inputs.stations, inputs.types
     mart = delta.MaintainedTemperature(spark, work_dir or scratch_folder(spark))
-    if not mart.table.exists():
-        mart.table.replace(models.temperature_rows(*stored))
-    mart.apply(delta.temperature_changes(inputs.landing, *stored), loaded_at.isoformat())
+    mart.start_from(inputs)
+    mart.load(inputs.landing, inputs.types, loaded_at.isoformat())
     return mart.changes.read()
 
 
@@ -200,6 +201,87 @@ def fact_table_clustering(
     return maintenance.daily_inventory(facts.read())
 
 
+def backfill_closed_loop(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    run_dates: Sequence[date] = period.BACKFILL_DAYS,
+) -> DataFrame:
+    """On each run date plan requests from the gaps, load their answers, and count what closed."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse(spark, work_dir or scratch_folder(spark))
+    DailyCycle(warehouse).start_from(inputs)
+    warehouse.load(warehouse.landed_messages(), period.LANDED_LOAD_TIME, STATION, MEASUREMENT)
+    loop = BackfillLoop(warehouse)
+    for run_date in run_dates:
+        loop.run(inputs.requests, inputs.responses, run_date)
+    return loop.outcomes.read().drop("missing_days")
+
+
+def loaded_warehouse_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    loaded_at: datetime = period.LANDED_LOAD_TIME,
+) -> DataFrame:
+    """Load a warehouse, open it by its location, and give its key tests and elevation chart."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _stored_warehouse(inputs, work_dir)
+    warehouse.load(inputs.landing, loaded_at)
+    warehouse.rebuild_temperature(loaded_at)
+    report = reports.report_on(Warehouse.open(spark, warehouse.root))
+    log.info("the key tests %s", "passed" if report.passed else f"failed: {report.failed_tests}")
+    return report.rows()
+
+
+def warehouse_upkeep(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, portions: int = 3
+) -> DataFrame:
+    """Land the messages in portions, load them, maintain the warehouse, and compare each day."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _stored_warehouse(inputs, work_dir)
+    for portion in range(portions):
+        rows = inputs.landing.where(f"pmod(xxhash64(message_id), {portions}) = {portion}")
+        warehouse.landing.append(rows, step=f"portion {portion + 1} of {portions}")
+    warehouse.load(warehouse.landed_messages(), period.LANDED_LOAD_TIME)
+    warehouse.rebuild_temperature(period.LANDED_LOAD_TIME)
+
+    before = materialize(upkeep.daily_contents(warehouse))
+    for table in upkeep.maintain(Warehouse.open(spark, warehouse.root), expire=True):
+        log.info("%s", table)
+    return upkeep.compare_contents(before, upkeep.daily_contents(warehouse))
+
+
+def warehouse_data_dictionary(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
+    """Write the four described tables, and list each column with what it holds."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = Warehouse(spark, work_dir or scratch_folder(spark))
+    warehouse.types.replace(inputs.types, step="copy")
+    warehouse.stations.replace(inputs.stations, step="copy")
+    warehouse.facts.replace(inputs.facts, step="copy")
+    warehouse.rebuild_temperature(period.STORED_REBUILD_TIME)
+    return reports.data_dictionary(Warehouse.open(spark, warehouse.root))
+
+
+def faulty_fetch_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    work_dir: str | None = None,
+    start: datetime = period.FAULTY_FETCH_START,
+    end: datetime = period.FAULTY_FETCH_END,
+) -> DataFrame:
+    """Load the facts, withdraw a span of publish times, and list the rows restored or deleted."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = replace(_stored_warehouse(inputs, work_dir), require_key=True)
+    warehouse.load(inputs.landing, period.LANDED_LOAD_TIME, MEASUREMENT)
+    return rollback.withdraw(warehouse, inputs.landing, start, end)
+
+
 def _stored_warehouse(
     inputs: Inputs, work_dir: str | None, grain: Grain = Grain.DAILY
 ) -> Warehouse:

@@ -1,29 +1,33 @@
 """The whole warehouse as described catalog views, for SQL users and reporting tools."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql.types import StructType
 
+from gaugehouse.functions.dates import month_start
 from gaugehouse.functions.literals import text_literal
 from gaugehouse.plans.gaps.backfill import GAP_VIEW, define_gap_view
+from gaugehouse.plans.gaps.window import CURRENT_WINDOW
 from gaugehouse.plans.landing.views import message_view_query
 from gaugehouse.plans.warehouse.loads import Warehouse
+from gaugehouse.plans.warehouse.models import BY_MONTH
 from gaugehouse.sources import schemas
 from gaugehouse.sources.catalog import define_view, parquet_query
 from gaugehouse.sources.messages import KINDS
+from gaugehouse.sources.table import Table
 
 
 def publish_views(warehouse: Warehouse, landing: Sequence[str], database: str) -> None:
     """Point the views in `database` at the tables' current versions. Call this after each run.
 
     `landing` holds the paths of the landing data. Besides one view per table there are the three
-    message views and the gap view, which are defined over those.
+    message views, the facts with the month that divides their files, and the gap view.
     """
     spark = warehouse.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({text_literal(database)})")
 
-    def publish(name: str, query: str, description: str) -> None:
-        define_view(spark, f"{database}.{name}", query, description, replace=True)
+    def publish(name: str, query: str, about: str, columns: Mapping | None = None) -> None:
+        define_view(spark, f"{database}.{name}", query, about, columns=columns, replace=True)
 
     raw = parquet_query(landing, StructType.fromDDL(schemas.LANDING))
     publish("landing", raw, "Messages as they were delivered")
@@ -31,7 +35,24 @@ def publish_views(warehouse: Warehouse, landing: Sequence[str], database: str) -
         query = message_view_query(f"{database}.landing", kind)
         publish(f"{kind.name}_messages", query, f"The {kind.name} messages, unpacked as text")
 
-    for table in warehouse.types, warehouse.stations, warehouse.facts, warehouse.temperature:
-        publish(table.name, parquet_query(table.locations(), table.schema), table.description)
-    stations, facts = (f"{database}.{t.name}" for t in (warehouse.stations, warehouse.facts))
-    define_gap_view(spark, stations, facts, name=f"{database}.{GAP_VIEW}")
+    for table in warehouse.models:
+        query = parquet_query(table.locations(), table.schema)
+        publish(table.name, query, table.description, table.column_descriptions)
+    publish("measurement_by_month", _by_month(warehouse.facts), "Measurements with their month")
+    months = f"BETWEEN {month_start(CURRENT_WINDOW.first)} AND {CURRENT_WINDOW.last}"
+    recent = f"(SELECT * FROM {database}.measurement_by_month WHERE month {months})"
+    stations = f"{database}.{warehouse.stations.name}"
+    define_gap_view(spark, stations, recent, name=f"{database}.{GAP_VIEW}")
+
+
+def _by_month(facts: Table) -> str:
+    """Spark SQL for the facts with their `month`, such that a filter on it skips other months."""
+    version = facts.version()
+    if version.adopted or not version.writes:
+        whole = parquet_query(facts.locations(), facts.schema)
+        return f"SELECT *, {BY_MONTH['month']} AS month FROM ({whole})"
+    return " UNION ALL ".join(
+        f"""SELECT *, try_cast('{partition.removeprefix("month=")}' AS DATE) AS month
+        FROM ({parquet_query(facts.locations([partition]), facts.schema)})"""
+        for partition in version.writes
+    )

@@ -1,6 +1,6 @@
 """Named views, for people who would rather write SQL."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,12 +18,23 @@ def register_view(rows: DataFrame, name: str, *, replace: bool = False) -> DataF
 
 
 def define_view(
-    spark: SparkSession, name: str, query: str, description: str, *, replace: bool = False
+    spark: SparkSession,
+    name: str,
+    query: str,
+    description: str,
+    *,
+    columns: Mapping[str, str] | None = None,
+    replace: bool = False,
 ) -> DataFrame:
-    """Store `query` in the catalog as a described view, which is evaluated whenever it is read."""
+    """Store `query` in the catalog as a described view, which is evaluated whenever it is read.
+
+    `columns` may describe all of its columns, in order.
+    """
     create = "CREATE OR REPLACE" if replace else "CREATE"
+    comments = [f"{key} COMMENT {text_literal(text)}" for key, text in (columns or {}).items()]
+    described = f"({', '.join(comments)})" if comments else ""
     spark.sql(
-        f"{create} VIEW IDENTIFIER({text_literal(name)}) "
+        f"{create} VIEW IDENTIFIER({text_literal(name)}) {described} "
         f"COMMENT {text_literal(description)} AS {query}"
     )
     return spark.table(name)

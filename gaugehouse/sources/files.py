@@ -1,10 +1,18 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """What a folder takes up."""
+
+    files: int = 0
+    bytes: int = 0
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
@@ -46,6 +54,17 @@ class Folder:
             for inner in self.partition_folders(f"{name}/{outer}", depth - 1)
         ]
 
+    def usage(self, name: str) -> Usage:
+        """The files below a subfolder; none if it is not there."""
+        if not self.exists(name):
+            return Usage()
+        summary = self._fs.getContentSummary(self._child(name))
+        return Usage(summary.getFileCount(), summary.getLength())
+
+    def remove(self, name: str) -> None:
+        """Delete a subfolder, which must be one that this process made."""
+        self._fs.delete(self._child(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

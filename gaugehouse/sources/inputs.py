@@ -7,37 +7,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.sources import schemas
 from gaugehouse.sources.files import Folder
+from gaugehouse.sources.table import Table
 
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
-
-
-def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small input out to all cores before its JSON is parsed.
-
-    JSON compresses so well that a few megabytes, which Spark gives to one or two tasks, take
-    seconds to parse. Larger inputs have enough splits of their own and are not shuffled.
-    """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size > SMALL_INPUT_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+# The table of a warehouse that holds the current rows of each input table.
+WAREHOUSE_TABLES = {
+    "landing": "landing",
+    "stored_types": "measurement_type_dim",
+    "stored_stations": "station_dim",
+    "stored_measurements": "measurement",
+}
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """The input tables in `folder`, each read with its declared schema."""
+    """The input tables in `folder`, each read with its declared schema.
+
+    The folder may also be the root of a warehouse. Its current tables then stand in for landing and
+    for the stored tables, so that every report can be run on them.
+    """
 
     spark: SparkSession
     folder: str
 
     def path(self, table: str) -> str:
         """Where the named table lies."""
-        return f"{self._location}/{table}.parquet"
+        return f"{self._root.path}/{table}.parquet"
+
+    def locations(self, table: str, schema: str) -> list[str]:
+        """The paths of the named table's current Parquet files."""
+        current = self._in_warehouse(table, schema)
+        return current.locations() if current else [self.path(table)]
 
     @property
     def landing(self) -> DataFrame:
         """One row per delivery of a message."""
-        return spread_if_small(self._read("landing", schemas.LANDING), "message_id")
+        return self._read("landing", schemas.LANDING)
 
     @property
     def requests(self) -> DataFrame:
@@ -47,7 +51,7 @@ class Inputs:
     @property
     def responses(self) -> DataFrame:
         """One row per HTTP call for one page; rows may be repeated."""
-        return spread_if_small(self._read("api_responses", schemas.API_RESPONSES), "request_id")
+        return self._read("api_responses", schemas.API_RESPONSES)
 
     @property
     def runs(self) -> DataFrame:
@@ -70,10 +74,18 @@ class Inputs:
         return self._read("stored_types", f"{schemas.MEASUREMENT_TYPE}, {schemas.LOAD_STAMP}")
 
     @cached_property
-    def _location(self) -> str:
-        return Folder(self.spark, self.folder).path
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.folder)
+
+    def _in_warehouse(self, table: str, schema: str) -> Table | None:
+        if table not in WAREHOUSE_TABLES or self._root.exists(f"{table}.parquet"):
+            return None
+        current = Table(self.spark, f"{self._root.path}/{WAREHOUSE_TABLES[table]}", schema)
+        return current if current.exists() else None
 
     def _read(self, table: str, schema: str) -> DataFrame:
+        if current := self._in_warehouse(table, schema):
+            return current.read()
         rows = self.spark.read.schema(schema).parquet(self.path(table))
         # A partitioned folder would add columns of its own.
         return rows.selectExpr(*schemas.column_names(schema))

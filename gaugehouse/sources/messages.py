@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from gaugehouse.functions.dates import to_day
 from gaugehouse.functions.literals import text_list, text_literal
 from gaugehouse.functions.numbers import to_number
-from gaugehouse.functions.strict_json import field, fields, plain_fields
+from gaugehouse.functions.strict_json import fields, plain_fields
 from gaugehouse.operators.columns import computed_once, none_null
 
 MESSAGE_ORDER = ("publish_time", "message_id")
+KIND_PARTITION = "landed_kind"
 
 _CONVERSIONS = {"number": to_number, "date": to_day}
 
@@ -154,7 +155,12 @@ def with_kind(landing: DataFrame) -> DataFrame:
 
 
 def of_kinds(landing: DataFrame, *kinds: Kind) -> DataFrame:
-    """The deliveries of the given kinds, with their `record_type`."""
+    """The deliveries of the given kinds, with their `record_type`.
+
+    If the rows come with the partition column of a landing table, no other files are opened.
+    """
+    if KIND_PARTITION in landing.columns:
+        landing = landing.where(f"{KIND_PARTITION} IN {text_list(kind.name for kind in kinds)}")
     for other in KINDS:
         if all(other.name != kind.name for kind in kinds):
             # Implied by the filter on the kind, but simple enough to reach the Parquet scan.
@@ -177,9 +183,9 @@ def with_fields(messages: DataFrame, wanted: Mapping[str, Sequence[str]]) -> Dat
 
 
 def judged_records(records: DataFrame, kind: Kind) -> DataFrame:
-    """Type and judge rows whose `payload` is a parsed record, just as `judged_messages` does."""
-    texts = (f"{field('payload', f'$.{m.name}')} AS {m.name}_field" for m in kind.members)
-    return _judged(records.selectExpr("*", "true AS readable", *texts), records.columns, [kind])
+    """Type and judge rows whose `data` is a record, just as `judged_messages` does."""
+    unpacked = with_fields(records, {kind.name: [member.name for member in kind.members]})
+    return _judged(unpacked, records.columns, [kind])
 
 
 def judged_messages(landing: DataFrame, *kinds: Kind) -> DataFrame:

@@ -4,12 +4,14 @@ WITH readable AS MATERIALIZED (
         (name, CASE json_type(json_extract(text, '$.*')[position])
             WHEN 'OBJECT' THEN NULL
             WHEN 'ARRAY' THEN NULL
-            WHEN 'DOUBLE'
-                THEN regexp_replace(json_extract_string(text, '$.*')[position], '\.0$', '')
-            ELSE json_extract_string(text, '$.*')[position] END)
+            ELSE json_extract_string(numbers_quoted, '$.*')[position] END)
         FOR name, position IN json_keys(text)
     ]) AS fields
-    FROM $readable_texts
+    FROM (
+        SELECT text, regexp_replace(text, '"((?:[^"\\]|\\.)*)"|(-?\d[-+.\deE]*)', '"\1\2"', 'g')
+            AS numbers_quoted
+        FROM $readable_texts
+    )
 ), typed AS (
     SELECT landing.*,
            CAST(make_timestamp(epoch_us(publish_time)) AS DATE) AS publish_date,

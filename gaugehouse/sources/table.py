@@ -3,13 +3,16 @@
 Spark writes every change into a new folder under `data/`. A small numbered file under `_versions/`
 then lists the folders that make up the table. Until that file exists readers see the previous
 version, so a job can stop anywhere, and can read a table while it rewrites it. Nothing is ever
-overwritten or deleted. A table has one writer at a time.
+overwritten. A table has one writer at a time.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from hashlib import sha256
+from itertools import accumulate
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +22,22 @@ from gaugehouse.operators.columns import stack
 from gaugehouse.sources.catalog import no_rows_query
 from gaugehouse.sources.files import Folder
 
-REMEMBERED_STEPS = 100
+MAX_WRITES = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Begins the name of every write of this process, the only ones that it may ever remove.
+_OWN_WRITE = f"w{uuid4().hex[:16]}"
+
+Change = Callable[[DataFrame], DataFrame]
+
+
+class Batch(NamedTuple):
+    """A micro-batch. Those of a stream are committed in the order of their numbers."""
+
+    stream: str
+    number: int
+
+
+Step = str | Batch
 
 
 @dataclass(frozen=True)
@@ -30,17 +47,29 @@ class Version:
     number: int = 0
     schema: str = ""
     description: str = ""
+    column_descriptions: dict[str, str] = field(default_factory=dict)
     writes: dict[str, list[str]] = field(default_factory=dict)
     """For each partition, such as `month=2024-03-01`, the writes that hold its rows."""
     adopted: str | None = None
     """Parquet data outside the table that counts as part of it until it is first rewritten."""
     steps: list[str] = field(default_factory=list)
+    """The named step of this commit. The next commit moves it to a file under `_steps/`."""
+    batches: dict[str, int] = field(default_factory=dict)
+    """The highest batch of each stream."""
     properties: dict[str, str] = field(default_factory=dict)
 
     def scattered(self, max_writes: int) -> set[str]:
         """The partitions that consist of more than `max_writes` writes."""
         return {name for name, writes in self.writes.items() if len(writes) > max_writes}
 
+    def without(self, writes: Mapping[str, Collection[str]]) -> "Version":
+        """This version less the given writes of each partition."""
+        left = {
+            name: [write for write in held if write not in writes.get(name, ())]
+            for name, held in self.writes.items()
+        }
+        return replace(self, writes={name: held for name, held in left.items() if held})
+
 
 class Table:
     """A table at `path`.
@@ -49,8 +78,8 @@ class Table:
     dates, numbers or plain words. Rows are shuffled by partition into files of a sound size,
     unless a write turns `rebalance` off because they are well divided already.
 
-    A write may name its `step`, such as a run or a micro-batch. A step that the table already
-    holds is skipped, which is what makes restarts safe.
+    A write may name its `step`, a run or a micro-batch. A step that the table has ever taken is
+    skipped, which is what makes restarts safe.
     """
 
     def __init__(
@@ -60,6 +89,7 @@ class Table:
         schema: str,
         description: str = "",
         *,
+        column_descriptions: Mapping[str, str] | None = None,
         partition_by: Mapping[str, str] | None = None,
         sort_by: Sequence[str] = (),
     ):
@@ -69,109 +99,141 @@ class Table:
         self.name = self.path.rpartition("/")[2]
         self.schema = StructType.fromDDL(schema)
         self.description = description
+        self.column_descriptions = dict(column_descriptions or {})
         self.partition_by = dict(partition_by or {})
         self.sort_by = list(sort_by)
         self._declared = schema
 
-    def version(self) -> Version:
-        """The latest committed version."""
-        if not self.exists():
-            return Version()
-        # Numbers are consecutive, so a few probes find the last without listing a long history.
-        beyond = 2
-        while self._committed(beyond):
-            beyond *= 2
-        unknown = range(beyond // 2 + 1, beyond)
-        last = beyond // 2 + bisect_left(unknown, True, key=lambda n: not self._committed(n))
-        return Version(**json.loads(self._folder.read_text(_version_file(last))))
+    def version(self, number: int | None = None) -> Version:
+        """A committed version, by default the latest."""
+        number = self._latest() if number is None else number
+        content = json.loads(self._folder.read_text(_version_file(number))) if number else {}
+        return Version(**content)
 
     def exists(self) -> bool:
         """Whether anything, even an empty result, was ever committed."""
         return self._committed(1)
 
-    def holds(self, step: str | None) -> bool:
-        """Whether the step is among the table's recent commits."""
-        return step is not None and step in self.version().steps
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def holds(self, step: Step | None) -> bool:
+        """Whether the step was committed, however long ago."""
+        if step is None:
+            return False
+        if isinstance(step, Batch):
+            return step.number <= self.version().batches.get(step.stream, -1)
+        return step in self.version().steps or self._folder.exists(_step_file(step))
+
+    def read(
+        self, partitions: Collection[str] | None = None, *, partition_columns: bool = False
+    ) -> DataFrame:
         """The current rows; none if the table does not exist yet.
 
-        Naming `partitions` skips the files of all others. Adopted data is always read whole.
+        Naming `partitions` skips the files of all others, and so does a filter on the
+        `partition_columns`, if they are asked for. Adopted data is always read whole.
         """
-        return self._read(self.version(), partitions)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that `rows` belong in."""
-        if not self.partition_by:
-            return [""]
+        return self._read(self.version(), partitions, partition_columns)
+
+    def read_written(self, after: int, up_to: int) -> DataFrame:
+        """The rows of one version that were added, or merely rewritten, since an earlier one."""
+        old, new = self.version(after), self.version(up_to)
+        adopted = None if new.adopted == old.adopted else new.adopted
+        return self._read(replace(new.without(old.writes), adopted=adopted), None, True)
+
+    def partitions_of(self, rows: DataFrame, *names: str) -> list[str]:
+        """The existing partitions that `rows` belong in, judged by the `names` or else by all."""
+        existing, names = list(self.version().writes), names or tuple(self.partition_by)
+        if not (existing and names):
+            return existing
         parts = ", ".join(
             f"concat('{name}=', coalesce(CAST({name} AS STRING), '{_NULL_PARTITION}'))"
-            for name in self.partition_by
+            for name in names
         )
-        values = rows.selectExpr(*(f"{sql} AS {name}" for name, sql in self.partition_by.items()))
-        names = values.distinct().selectExpr(f"concat_ws('/', {parts})")
-        return sorted(name for (name,) in names.collect())
+        values = rows.selectExpr(*(f"{self.partition_by[name]} AS {name}" for name in names))
+        named = values.distinct().selectExpr(f"array({parts}) AS parts")
+        found = {frozenset(row.parts) for row in named.collect()}
+        return [
+            partition
+            for partition in existing
+            if {part for part in partition.split("/") if part.partition("=")[0] in names} in found
+        ]
 
     def adopt(self, source: str) -> None:
         """Make existing Parquet data the table's content, without copying or ever changing it."""
         adopted = Folder(self.spark, source).path
         self._commit(replace(self.version(), writes={}, adopted=adopted), None)
 
-    def append(self, rows: DataFrame, *, step: str | None = None, rebalance: bool = True) -> None:
-        """Add rows."""
-        base = self.version()
-        if step not in base.steps:
-            self._commit(self._with_write(base, rows, rebalance), step)
+    def append(
+        self,
+        rows: DataFrame,
+        *,
+        step: Step | None = None,
+        rebalance: bool = True,
+        max_writes: int = MAX_WRITES,
+        fold_by: Change | None = None,
+    ) -> None:
+        """Add rows, and then `fold`, so that many small appends leave few writes."""
+        if not self.holds(step):
+            self._commit(self._with_write(self.version(), rows, rebalance), step)
+        self.fold(max_writes, fold_by)
 
     def replace(
         self,
         rows: DataFrame,
         *,
-        step: str | None = None,
+        step: Step | None = None,
         verify: Callable[[DataFrame], None] | None = None,
         rebalance: bool = True,
+        properties: Mapping[str, str] | None = None,
     ) -> None:
         """Replace all rows.
 
         `verify` sees the written rows before any reader does, and raises to keep the old ones.
         """
-        base = self.version()
-        if step in base.steps:
+        if self.holds(step):
             return
-        draft = self._with_write(replace(base, writes={}, adopted=None), rows, rebalance)
+        draft = self._with_write(replace(self.version(), writes={}, adopted=None), rows, rebalance)
         if verify:
             verify(self._read(draft))
-        self._commit(draft, step)
+        self._commit(draft, step, properties)
 
     def rewrite(
         self,
         partitions: Collection[str],
-        change: Callable[[DataFrame], DataFrame],
+        change: Change,
         *,
-        step: str | None = None,
+        step: Step | None = None,
         properties: Mapping[str, str] | None = None,
     ) -> None:
         """Replace what `read(partitions)` gives by `change` of it; other files stay as they are."""
-        base = self.version()
-        if step in base.steps:
+        if self.holds(step):
             return
-        rest = replace(
-            base,
-            writes={name: held for name, held in base.writes.items() if name not in partitions},
-            adopted=None,
-            properties=base.properties | dict(properties or {}),
-        )
-        self._commit(self._with_write(rest, change(self._read(base, partitions))), step)
+        base = self.version()
+        others = {name: held for name, held in base.writes.items() if name not in partitions}
+        rest = replace(base, writes=others, adopted=None)
+        self._commit(self._with_write(rest, change(self._read(base, partitions))), step, properties)
 
-    def fold(self, max_writes: int, change: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite each partition that appends have spread over more than `max_writes` folders."""
-        if scattered := self.version().scattered(max_writes):
-            self.rewrite(scattered, change or (lambda rows: rows))
+    def fold(self, max_writes: int, change: Change | None = None, *, small_bytes: int = 0) -> None:
+        """Unite the small writes, by `change`, in each partition of more than `max_writes`.
 
-    def locations(self) -> list[str]:
-        """Paths or patterns that name exactly the current Parquet files, for other readers."""
+        A write is small if it is no larger than `small_bytes`, or than all smaller ones together.
+        So a row is rewritten only when its write doubles, and a large write is left alone.
+        """
+        base, chosen = self.version(), {}
+        for partition in base.scattered(max_writes):
+            sizes = {write: self._size(write, partition) for write in base.writes[partition]}
+            ranked = sorted(sizes, key=sizes.get)
+            smaller = accumulate(map(sizes.get, ranked[:-1]))
+            for count, (write, below) in enumerate(zip(ranked[1:], smaller, strict=True), start=2):
+                if sizes[write] <= max(below, small_bytes):
+                    chosen[partition] = ranked[:count]
+        if chosen:
+            rows = self._read(Version(writes=chosen))
+            rows = change(rows) if change else rows if self.partition_by else rows.hint("rebalance")
+            self._commit(self._with_write(base.without(chosen), rows), None)
+
+    def locations(self, partitions: Collection[str] | None = None) -> list[str]:
+        """Paths or patterns that name exactly the files that `read` opens, for other readers."""
         version = self.version()
-        own = self._folders(version)
+        own = self._folders(version, partitions)
         if len(own) > 1:
             data = f"{self.path}/data/"
             own = [data + "{" + ",".join(folder.removeprefix(data) for folder in own) + "}"]
@@ -185,55 +247,92 @@ class Table:
         used = set(self._folders(self.version()))
         return [path for name in present if (path := f"{self.path}/data/{name}") not in used]
 
+    def expire(self) -> None:
+        """Remove the `unused_folders` that this very process wrote. Their readers will fail."""
+        for path in self.unused_folders():
+            if path.startswith(f"{self.path}/data/write={_OWN_WRITE}"):
+                self._folder.remove(path.removeprefix(f"{self.path}/"))
+
+    def _latest(self) -> int:
+        # Numbers are consecutive, so a few probes find the last without listing a long history.
+        beyond = 1
+        while self._committed(beyond):
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda n: not self._committed(n))
+
     def _committed(self, number: int) -> bool:
         return self._folder.exists(_version_file(number))
 
+    def _size(self, write: str, partition: str) -> int:
+        return self._folder.usage(_write_folder(write, partition)).bytes
+
     def _folders(self, version: Version, partitions: Collection[str] | None = None) -> list[str]:
         return [
-            f"{self.path}/data/write={write}/{partition}".rstrip("/")
+            f"{self.path}/{_write_folder(write, partition)}"
             for partition, writes in version.writes.items()
             if partitions is None or partition in partitions
             for write in writes
         ]
 
-    def _read(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
+    def _derived(self) -> dict[str, str]:
+        """SQL for each partition column that is not one of the table's own."""
+        others = (name for name in self.partition_by if name not in self.schema.names)
+        return {name: f"{self.partition_by[name]} AS {name}" for name in others}
+
+    def _read(
+        self,
+        version: Version,
+        partitions: Collection[str] | None = None,
+        partition_columns: bool = False,
+    ) -> DataFrame:
+        names, derived = self.schema.names, self._derived() if partition_columns else {}
         parts = []
         if folders := self._folders(version, partitions):
             own = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-            parts.append(own.parquet(*folders).selectExpr(*self.schema.names))
+            parts.append(own.parquet(*folders).selectExpr(*names, *derived))
         if version.adopted:
             adopted = self.spark.read.schema(self.schema).parquet(version.adopted)
-            parts.append(adopted.selectExpr(*self.schema.names))
-        return stack(parts) if parts else self.spark.sql(no_rows_query(self.schema))
+            parts.append(adopted.selectExpr(*names, *derived.values()))
+        if not parts:
+            return self.spark.sql(no_rows_query(self.schema)).selectExpr("*", *derived.values())
+        return stack(parts)
 
     def _with_write(self, base: Version, rows: DataFrame, rebalance: bool = True) -> Version:
-        derived = [
-            f"{sql} AS {name}"
-            for name, sql in self.partition_by.items()
-            if name not in self.schema.names
-        ]
-        rows = rows.selectExpr(*self.schema.names).to(self.schema).selectExpr("*", *derived)
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        rows = rows.selectExpr("*", *self._derived().values())
         if self.partition_by and rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
 
-        write = f"w{uuid4().hex}"
-        folder = f"data/write={write}"
+        write = f"{_OWN_WRITE}{uuid4().hex[:16]}"
+        folder = _write_folder(write, "")
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
 
-        depth = len(self.partition_by)
-        written = self._folder.partition_folders(folder, depth) if depth else [""]
+        if self.partition_by:
+            written = self._folder.partition_folders(folder, len(self.partition_by))
+        else:
+            is_needless = base.writes and self._read(Version(writes={"": [write]})).isEmpty()
+            written = [] if is_needless else [""]
         added = {name: [*base.writes.get(name, []), write] for name in written}
         return replace(base, writes=base.writes | added)
 
-    def _commit(self, draft: Version, step: str | None) -> None:
+    def _commit(
+        self, draft: Version, step: Step | None, properties: Mapping[str, str] | None = None
+    ) -> None:
+        for earlier in draft.steps:
+            if not self._folder.exists(_step_file(earlier)):
+                self._folder.create_text(_step_file(earlier), earlier)
         version = replace(
             draft,
             number=draft.number + 1,
             schema=self._declared,
             description=self.description or draft.description,
-            steps=[*draft.steps, step][-REMEMBERED_STEPS:] if step else draft.steps,
+            column_descriptions=draft.column_descriptions | self.column_descriptions,
+            steps=[step] if isinstance(step, str) else [],
+            batches=draft.batches | dict([step] if isinstance(step, Batch) else []),
+            properties=draft.properties | dict(properties or {}),
         )
         content = json.dumps(asdict(version), indent=1)
         self._folder.create_text(_version_file(version.number), content)
@@ -241,3 +340,11 @@ class Table:
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:012d}.json"
+
+
+def _step_file(step: str) -> str:
+    return f"_steps/{sha256(step.encode()).hexdigest()}"
+
+
+def _write_folder(write: str, partition: str) -> str:
+    return f"data/write={write}/{partition}".rstrip("/")

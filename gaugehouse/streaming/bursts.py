@@ -4,18 +4,18 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugehouse.functions.dates import daily_moments, month_start, time_slot, utc_date
-from gaugehouse.operators.columns import aggregate
-from gaugehouse.operators.concurrency import concurrently
-from gaugehouse.operators.merge import append_unseen, touched_partitions
+from gaugehouse.functions.dates import month_start, time_slot, utc_date
+from gaugehouse.operators.columns import aggregate, stack
+from gaugehouse.operators.merge import unseen
 from gaugehouse.plans.landing.tables import BY_PUBLISH_DATE
-from gaugehouse.sources.inputs import spread_if_small
+from gaugehouse.plans.warehouse.models import BY_MONTH, FACT_ORDER, on_days_of
 from gaugehouse.sources.messages import MEASUREMENT, READING_KEY, keyed_messages
 from gaugehouse.sources.scratch import cached
-from gaugehouse.sources.table import Table
+from gaugehouse.sources.table import Batch, Table
 from gaugehouse.streaming.job import TableJob
 
 BURST_GAP = timedelta(minutes=30)
+_IN_SLOT = ["station_id", "slot"]
 
 
 class PublishBursts(TableJob):
@@ -23,8 +23,11 @@ class PublishBursts(TableJob):
 
     Spark's session windows need a watermark, and would sort a stuck station's messages in one
     task. Here time is cut into slots as long as the gap. Messages in one slot always share a
-    burst, so only one span per station and slot has to be put in order. A batch recounts just the
-    bursts that it starts, extends or unites.
+    burst, so only one span per station and slot has to be put in order.
+
+    A batch adds to the counts of the bursts that it starts or extends, however long they are. To
+    tell which of its readings are new to a burst, it looks up the sightings of just those days.
+    Only when a late message unites two bursts are their readings counted again.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = BURST_GAP):
@@ -33,43 +36,55 @@ class PublishBursts(TableJob):
         self.messages = Table(
             spark,
             f"{root}/messages",
-            "message_id string, publish_time timestamp, station_id string, "
-            "measurement_type_id string, measurement_date date",
-            "Each keyed measurement message once",
+            "message_id string, publish_time timestamp",
+            "The id of each keyed measurement message",
             partition_by=BY_PUBLISH_DATE,
         )
+        self.sightings = Table(
+            spark,
+            f"{root}/sightings",
+            "station_id string, measurement_type_id string, measurement_date date, slot bigint",
+            "Each reading once for every burst that brought it, with a slot of that burst",
+            partition_by=BY_MONTH,
+            sort_by=FACT_ORDER,
+        )
         self.bursts = Table(
             spark,
             f"{root}/bursts",
             "station_id string, burst_start timestamp, burst_end timestamp, messages bigint, "
             "readings bigint",
             "Bursts of measurement messages per station",
-            partition_by={"month": month_start(utc_date("burst_start"))},
-            sort_by=["burst_start"],
+            partition_by={"month": month_start(utc_date("burst_end"))},
+            sort_by=["burst_end"],
         )
 
-    def apply(self, batch: DataFrame, step: str) -> None:
-        messages = keyed_messages(spread_if_small(batch, "message_id"), MEASUREMENT)
-        with cached(messages.drop("measurement")) as arrived:
-            append_unseen(self.messages, arrived, ["message_id"], step=step)
-            with cached(self._touched_bursts(arrived)) as touched:
-                self._recount(touched, step)
+    def apply(self, batch: DataFrame, step: Batch) -> None:
+        # What a write is judged by goes in after it, so that a repeated batch judges alike.
+        with (
+            cached(keyed_messages(batch, MEASUREMENT).drop("measurement")) as arrived,
+            cached(unseen(self.messages, arrived, ["message_id"])) as fresh,
+            cached(self._touched_bursts(fresh)) as touched,
+            cached(self._readings_in(touched, fresh)) as readings,
+        ):
+            self._replace_bursts(touched, readings, step)
+            self.sightings.append(readings.where("NOT sighted"), step=step)
+            self.messages.append(fresh, step=step)
 
     def result(self) -> DataFrame:
         return self.bursts.read()
 
-    def _touched_bursts(self, arrived: DataFrame) -> DataFrame:
-        """The new start and end of each burst that holds an arrived message."""
+    def _touched_bursts(self, fresh: DataFrame) -> DataFrame:
+        """Each burst with a fresh message, and the totals of the stored bursts that it joins."""
         spans = aggregate(
-            arrived,
+            fresh,
             ["station_id", f"{self._slot('publish_time')} AS slot"],
             burst_start="min(publish_time)",
             burst_end="max(publish_time)",
-        ).selectExpr("station_id", "burst_start", "burst_end", "true AS arrived")
-        if self.bursts.exists():
-            spans = spans.unionByName(self._bursts_near(arrived))
+            messages="count(*)",
+        )
+        spans = stack([spans, self._bursts_near(fresh)]).selectExpr("*", "slot IS NULL AS stored")
 
-        in_order = "PARTITION BY station_id ORDER BY burst_start, arrived"
+        in_order = "PARTITION BY station_id ORDER BY burst_start, stored"
         before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         reached = f"max(burst_end) OVER ({in_order} {before})"
         opens = f"unix_micros(burst_start) - unix_micros({reached}) > {self.gap_micros}L"
@@ -81,51 +96,56 @@ class PublishBursts(TableJob):
             ["station_id", "burst_no"],
             burst_start="min(burst_start)",
             burst_end="max(burst_end)",
-            arrived="bool_or(arrived)",
-        ).where("arrived")
+            messages="sum(messages)",
+            stored_readings="coalesce(sum(readings), 0)",
+            stored_ends="collect_list(burst_end) FILTER (WHERE stored)",
+            touched="NOT bool_and(stored)",
+        ).where("touched")
 
-    def _bursts_near(self, arrived: DataFrame) -> DataFrame:
+    def _bursts_near(self, fresh: DataFrame) -> DataFrame:
         """The stored bursts that come within the gap of the time that the batch covers."""
-        first, last = arrived.selectExpr(
+        first, last = fresh.selectExpr(
             f"coalesce(unix_micros(min(publish_time)), 0) - {self.gap_micros}L",
             f"coalesce(unix_micros(max(publish_time)), 0) + {self.gap_micros}L",
         ).first()
         near = f"burst_end >= timestamp_micros({first}) AND burst_start <= timestamp_micros({last})"
-        stored = self.bursts.read().where(near)
-        return stored.selectExpr("station_id", "burst_start", "burst_end", "false AS arrived")
-
-    def _recount(self, touched: DataFrame, step: str) -> None:
-        covered = f"sequence({self._slot('burst_start')}, {self._slot('burst_end')})"
+        return self.bursts.read().where(near)
+
+    def _readings_in(self, touched: DataFrame, fresh: DataFrame) -> DataFrame:
+        """Readings by burst, `sighted` before or not: the fresh ones, and all of united bursts."""
+        first, last = self._slot("burst_start"), self._slot("burst_end")
+        united = touched.where("size(stored_ends) > 1").selectExpr(f"min({first})", f"max({last})")
+        lowest, highest = united.first()
+        same_months = self.sightings.read(self.sightings.partitions_of(fresh))
+        known = [same_months.where(on_days_of(fresh))]
+        if lowest is not None:
+            known.append(self.sightings.read().where(f"slot BETWEEN {lowest} AND {highest}"))
+
+        brought = fresh.selectExpr(*READING_KEY, f"{self._slot('publish_time')} AS slot").distinct()
+        sightings = stack([brought, stack(known).selectExpr("*", "true AS sighted")])
         slots = touched.selectExpr(
-            "station_id", f"explode({covered}) AS slot", "burst_start", "burst_end"
+            "station_id", "burst_no", f"explode(sequence({first}, {last})) AS slot"
         )
-        moments = touched.selectExpr(
-            f"explode({daily_moments('burst_start', 'burst_end')}) AS moment"
-        )
-        days, months = concurrently(
-            self.spark,
-            lambda: self.messages.partitions_of(moments.selectExpr("moment AS publish_time")),
-            lambda: touched_partitions(self.bursts, moments.selectExpr("moment AS burst_start")),
+        return aggregate(
+            sightings.join(slots, _IN_SLOT),
+            [*READING_KEY, "burst_no"],
+            slot="min(slot)",
+            sighted="count(sighted) > 0",
         )
 
-        in_slot = ["station_id", "slot"]
-        readings = aggregate(
-            self.messages.read(days),
-            [*READING_KEY, f"{self._slot('publish_time')} AS slot"],
-            messages="count(*)",
+    def _replace_bursts(self, touched: DataFrame, readings: DataFrame, step: Batch) -> None:
+        burst = ["station_id", "burst_no"]
+        counts = aggregate(readings, burst, recounted="count(*)", added="count_if(NOT sighted)")
+        current = touched.join(counts, burst).selectExpr(
+            *("station_id", "burst_start", "burst_end", "messages"),
+            "IF(size(stored_ends) > 1, recounted, stored_readings + added) AS readings",
         )
-        counted = aggregate(
-            readings.join(slots, in_slot),
-            ["station_id", "burst_start", "burst_end"],
-            messages="sum(messages)",
-            readings="count(DISTINCT measurement_type_id, measurement_date)",
+        joined = touched.selectExpr("station_id", "explode(stored_ends) AS burst_end")
+        self.bursts.rewrite(
+            self.bursts.partitions_of(stack([joined, touched])),
+            lambda stored: stored.join(joined, joined.columns, "left_anti").unionByName(current),
+            step=step,
         )
 
-        def replace_touched(stored: DataFrame) -> DataFrame:
-            placed = stored.selectExpr("*", f"{self._slot('burst_start')} AS slot")
-            return placed.join(slots, in_slot, "left_anti").drop("slot").unionByName(counted)
-
-        self.bursts.rewrite(months, replace_touched, step=step)
-
     def _slot(self, instant: str) -> str:
         return time_slot(instant, self.gap_micros)

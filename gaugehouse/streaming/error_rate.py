@@ -7,7 +7,7 @@ from gaugehouse.operators.columns import aggregate
 from gaugehouse.operators.merge import append_unseen
 from gaugehouse.operators.upsert import UpsertTable
 from gaugehouse.sources.pages import PAGE_KEY
-from gaugehouse.sources.table import Table
+from gaugehouse.sources.table import Batch, Table
 from gaugehouse.streaming.job import TableJob
 
 
@@ -43,7 +43,7 @@ class ApiErrorRate(TableJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("body")
 
-    def apply(self, batch: DataFrame, step: str) -> None:
+    def apply(self, batch: DataFrame, step: Batch) -> None:
         append_unseen(self.calls, batch, PAGE_KEY, step=step)
         touched = batch.selectExpr(self.window).distinct()
         covered = f"explode({daily_moments('window.start', 'window.end')}) AS received_at"

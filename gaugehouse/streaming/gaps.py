@@ -4,55 +4,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators.columns import aggregate
 from gaugehouse.operators.upsert import UpsertTable
-from gaugehouse.plans.gaps.backfill import lacking_days, work_list_table
+from gaugehouse.plans.gaps.backfill import WORK_LIST, with_missing_days
 from gaugehouse.plans.gaps.window import CURRENT_WINDOW, LookBack
 from gaugehouse.sources.messages import MEASUREMENT, STATION, judged_messages
-from gaugehouse.sources.table import Table
+from gaugehouse.sources.scratch import cached
+from gaugehouse.sources.table import Batch, Table
 from gaugehouse.streaming.job import TableJob
+from gaugehouse.streaming.upserts import station_bucket
+
+_WINDOW = "window"
 
 
 class GapTracker(TableJob):
-    """Remembers for each station whether it is known and on which days it reported.
+    """Keeps for each station whether it is known, and the days that it has and that it lacks.
 
-    Spark's state has one row per station, with at most one entry per calendar day. Days before the
-    window can never matter and are not taken in. Later ones are, so the window may move on, as the
-    default one does with the clock.
+    A batch writes only the stations for which it changes something. Days after the window are
+    remembered, so the window may move on, as the default one does with the clock. Each move, once
+    a day, rewrites the list and forgets the days that have left the window.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str, window: LookBack = CURRENT_WINDOW):
         super().__init__(spark, root)
         self.window = window
-        presence = Table(
+        table = Table(
             spark,
-            f"{root}/presence",
-            "station_id string, deliveries bigint, known boolean, present array<date>",
-            "Whether each station was listed, and the recent days for which it has a measurement",
+            f"{root}/work_list",
+            f"{WORK_LIST}, known boolean, present array<date>, revision bigint",
+            "The days of the look-back window that each station lacks, and the recent ones it has",
+            partition_by=station_bucket("station_id"),
         )
-        # A station only ever gains deliveries, so its row with the most is the newest.
-        self.presence = UpsertTable(presence, ["station_id"], ["deliveries"])
-        self.work_list = work_list_table(spark, f"{root}/work_list")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        reports = f"station_id IS NOT NULL AND measurement_date >= {self.window.first}"
-        messages = judged_messages(stream, STATION, MEASUREMENT)
-        return aggregate(
+        self.work_list = UpsertTable(table, ["station_id"], ["revision"])
+
+    def apply(self, batch: DataFrame, step: Batch) -> None:
+        window = self.update_work_list()
+        reports = f"station_id IS NOT NULL AND measurement_date >= {window.first}"
+        messages = judged_messages(batch, STATION, MEASUREMENT)
+        news = aggregate(
             messages.where(f"reason IS NULL AND (id IS NOT NULL OR {reports})"),
             ["coalesce(id, station_id) AS station_id"],
-            deliveries="count(*)",
-            known="count(id) > 0",
-            present=f"filter(collect_set(measurement_date), day -> day >= {self.window.first})",
+            listed="count(id) > 0",
+            reported="collect_set(measurement_date)",
         )
+        with cached(news):
+            before = news.join(self.work_list.lookup(news), "station_id", "left").selectExpr(
+                *news.columns, "known IS TRUE AS known", "coalesce(present, array()) AS present"
+            )
+            changed = before.where("listed > known OR size(array_except(reported, present)) > 0")
+            after = changed.selectExpr(
+                "station_id",
+                "known OR listed AS known",
+                "array_union(present, reported) AS present",
+            )
+            self.work_list.upsert(self._revised(after, window), step=step)
 
-    def apply(self, batch: DataFrame, step: str) -> None:
-        # A repeated batch is written again, harmlessly: Spark saves state only for batches read.
-        self.presence.upsert(batch)
-        self.update_work_list()
-
-    def update_work_list(self) -> None:
-        """Write the list anew. Call this also when the date has changed and no message came."""
-        self.work_list.replace(lacking_days(self.presence.read().where("known"), self.window))
+    def update_work_list(self) -> LookBack:
+        """Move the list on to today's window, and return that. Call this if no message came."""
+        window, table = self.window.fixed(), self.work_list.table
+        if table.version().properties.get(_WINDOW) != window.dates:
+            recent = f"filter(present, day -> day >= {window.first}) AS present"
+            stations = self.work_list.read().selectExpr("station_id", "known", recent)
+            rows = self._revised(stations.where("known OR size(present) > 0"), window)
+            table.replace(rows, properties={_WINDOW: window.dates})
+        return window
 
     def result(self) -> DataFrame:
-        return self.work_list.read().drop("missing_count")
+        lacking = self.work_list.read().where("known AND missing_count > 0")
+        return lacking.select("station_id", "missing_days", "start_date", "end_date")
+
+    def _revised(self, stations: DataFrame, window: LookBack) -> DataFrame:
+        revision = self.work_list.table.version().number
+        return with_missing_days(stations, window).selectExpr("*", f"{revision}L AS revision")

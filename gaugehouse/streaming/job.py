@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.schemas import column_names
+from gaugehouse.sources.table import Batch
 
 # A backlog is worked off in batches of at most this size, each of which is committed on its own.
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -59,20 +60,18 @@ class StreamJob(ABC):
 class TableJob(StreamJob):
     """A job that applies each micro-batch to tables."""
 
-    output_mode = "append"
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is done on the stream itself."""
         return stream
 
     @abstractmethod
-    def apply(self, batch: DataFrame, step: str) -> None:
+    def apply(self, batch: DataFrame, step: Batch) -> None:
         """Apply a batch. After a failure the same batch comes again, under the same `step`."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # Batch numbers begin again with a new checkpoint, which also has a new query id.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.apply(batch, f"{query_id}/{batch_id}")
+            self.apply(batch, Batch(query_id, batch_id))
 
-        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
+        return self.prepare(stream).writeStream.foreachBatch(on_batch)

@@ -11,10 +11,9 @@ from gaugehouse.operators.concurrency import concurrently
 from gaugehouse.operators.merge import append_unseen
 from gaugehouse.plans.landing.tables import landing_table
 from gaugehouse.sources import schemas
-from gaugehouse.sources.inputs import spread_if_small
 from gaugehouse.sources.messages import DATATYPE, MEASUREMENT, STATION, is_kind, judged_messages
 from gaugehouse.sources.scratch import cached
-from gaugehouse.sources.table import Table
+from gaugehouse.sources.table import Batch, Table
 from gaugehouse.streaming.job import StreamJob, TableJob
 
 
@@ -39,9 +38,8 @@ class MessageDedup(TableJob):
         super().__init__(spark, root)
         self.messages = landing_table(spark, f"{root}/messages")
 
-    def apply(self, batch: DataFrame, step: str) -> None:
-        deliveries = spread_if_small(batch, "message_id")
-        append_unseen(self.messages, deliveries, ["message_id"], step=step)
+    def apply(self, batch: DataFrame, step: Batch) -> None:
+        append_unseen(self.messages, batch, ["message_id"], step=step)
 
     def result(self) -> DataFrame:
         return self.messages.read()
@@ -72,8 +70,8 @@ class KindRouter(TableJob):
             spark, f"{root}/quarantine", schemas.QUARANTINE, "Deliveries that fit no kind", **layout
         )
 
-    def apply(self, batch: DataFrame, step: str) -> None:
-        judged = judged_messages(spread_if_small(batch, "message_id")).selectExpr(
+    def apply(self, batch: DataFrame, step: Batch) -> None:
+        judged = judged_messages(batch).selectExpr(
             "* EXCEPT (data)", "IF(reason IS NULL, NULL, data) AS data"
         )
         routes = {f"reason IS NULL AND {is_kind(kind)}": to for kind, to in self.typed.items()}

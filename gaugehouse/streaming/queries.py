@@ -19,6 +19,7 @@ from gaugehouse.streaming.error_rate import ApiErrorRate
 from gaugehouse.streaming.gaps import GapTracker
 from gaugehouse.streaming.job import read_stream
 from gaugehouse.streaming.landing import KindRouter, LandingAppend, MessageDedup
+from gaugehouse.streaming.station_history import StationHistory
 from gaugehouse.streaming.temperature import LiveElevationChart, LiveTemperature
 from gaugehouse.streaming.upserts import KindUpsert
 
@@ -63,6 +64,14 @@ def stream_measurement_upsert(
     return job.catch_up(_deliveries(spark, data_dir))
 
 
+def stream_station_history(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
+    """Keep every station's versions current, also when a late message changes earlier ones."""
+    job = StationHistory(spark, _root(spark, work_dir, "station_history"))
+    return job.catch_up(_deliveries(spark, data_dir))
+
+
 def stream_temperature_mart(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:

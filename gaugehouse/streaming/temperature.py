@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gaugehouse.operators.columns import aggregate, stack
 from gaugehouse.operators.concurrency import concurrently
-from gaugehouse.operators.merge import touched_partitions
 from gaugehouse.operators.upsert import UpsertTable
 from gaugehouse.plans.climate.readings import banded_stations
 from gaugehouse.plans.warehouse.incremental import versioned
@@ -16,11 +15,11 @@ from gaugehouse.plans.warehouse.models import (
     IS_TEMPERATURE,
     TEMPERATURE_TYPES,
     newest_temperature_messages,
+    on_days_of,
     patched_types,
     temperature_rows,
 )
 from gaugehouse.sources import schemas
-from gaugehouse.sources.inputs import spread_if_small
 from gaugehouse.sources.messages import (
     DATATYPE,
     KINDS,
@@ -32,9 +31,9 @@ from gaugehouse.sources.messages import (
     keyed_messages,
 )
 from gaugehouse.sources.scratch import cached
-from gaugehouse.sources.table import Table
+from gaugehouse.sources.table import Batch, Table
 from gaugehouse.streaming.job import TableJob
-from gaugehouse.streaming.upserts import newest_table
+from gaugehouse.streaming.upserts import newest_table, station_bucket
 
 CHART_BAND_M = 250
 
@@ -43,14 +42,18 @@ class LiveTemperature(TableJob):
     """Keeps the wide temperature table current from the one mixed stream.
 
     A batch writes the rows of its own readings, and the older rows of stations that it adds or
-    really changes. Only a new name for a temperature type, which alters every row, rebuilds the
-    table. The table is written before the batch is added to the newest messages; if the job stops
-    in between, the repeated batch therefore finds the same differences.
+    really changes. It reads only the buckets of those stations. Only a new name for a temperature
+    type, which alters every row, rebuilds the table. The table is written before the batch is added
+    to the newest messages; if the job stops in between, the repeated batch therefore finds the same
+    differences.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.newest = {kind: newest_table(spark, f"{root}/{kind.name}", kind) for kind in KINDS}
+        self.newest = {
+            kind: newest_table(spark, f"{root}/{kind.name}", kind, by_station=kind != DATATYPE)
+            for kind in KINDS
+        }
         table = Table(
             spark,
             f"{root}/temperature",
@@ -60,9 +63,8 @@ class LiveTemperature(TableJob):
         )
         self.mart = UpsertTable(table, [*READING_KEY, "measurement_type_name"], ["revision"])
 
-    def apply(self, batch: DataFrame, step: str) -> None:
-        deliveries = spread_if_small(batch, "message_id")
-        with cached(versioned(newest_temperature_messages(deliveries, *KINDS))) as messages:
+    def apply(self, batch: DataFrame, step: Batch) -> None:
+        with cached(versioned(newest_temperature_messages(batch, *KINDS))) as messages:
             arrived = {
                 kind: messages.where(is_kind(kind)).selectExpr(*held.table.schema.names)
                 for kind, held in self.newest.items()
@@ -75,34 +77,40 @@ class LiveTemperature(TableJob):
     def result(self) -> DataFrame:
         return self.mart.read().drop("revision")
 
-    def _update_mart(self, arrived: dict[Kind, DataFrame], step: str) -> None:
+    def _update_mart(self, arrived: dict[Kind, DataFrame], step: Batch) -> None:
         revision = self.mart.table.version().number
-        types, stations = (self._with_arrivals(kind, arrived) for kind in (DATATYPE, STATION))
+        types = self._with_arrivals(DATATYPE, arrived)
 
-        def rows(readings: DataFrame) -> DataFrame:
+        def rows(readings: DataFrame, stations: DataFrame) -> DataFrame:
             wide = temperature_rows(readings, stations, patched_types(types))
             return wide.selectExpr("*", f"{revision}L AS revision")
 
         if revision == 0 or _type_names(types) != _type_names(self.newest[DATATYPE].read()):
-            self.mart.table.replace(rows(self._with_arrivals(MEASUREMENT, arrived)), step=step)
-        else:
-            self.mart.upsert(rows(self._affected(arrived[MEASUREMENT], stations)), step=step)
+            everything = (self._with_arrivals(kind, arrived) for kind in (MEASUREMENT, STATION))
+            self.mart.table.replace(rows(*everything), step=step)
+            return
+        readings, listed, held = arrived[MEASUREMENT], arrived[STATION], self.newest[STATION]
+        mentioned = stack([listed.select("id"), readings.selectExpr("station_id AS id")])
+        with cached(held.lookup(mentioned.distinct())) as before:
+            stations = held.newest(before.unionByName(listed))
+            changed = stations.select(STATION.columns).subtract(before.select(STATION.columns))
+            affected = self._affected(readings, changed.selectExpr("id AS station_id"))
+            self.mart.upsert(rows(affected, stations), step=step)
 
     def _with_arrivals(self, kind: Kind, arrived: dict[Kind, DataFrame]) -> DataFrame:
         held = self.newest[kind]
         return held.newest(held.table.read().unionByName(arrived[kind]))
 
-    def _affected(self, readings: DataFrame, stations: DataFrame) -> DataFrame:
+    def _affected(self, readings: DataFrame, changed: DataFrame) -> DataFrame:
         """The current value of the arrived readings, and of all readings of changed stations."""
         held = self.newest[MEASUREMENT]
-        recent = held.table.read(touched_partitions(held.table, readings))
-        versions = [readings, recent.join(readings, list(READING_KEY), "left_semi")]
-
-        before = self.newest[STATION].read().selectExpr(*STATION.columns)
-        changed = stations.selectExpr(*STATION.columns).subtract(before)
-        if not changed.isEmpty():
-            ids = changed.selectExpr("id AS station_id")
-            versions.append(held.table.read().join(ids, "station_id", "left_semi"))
+        recent = held.table.read(held.table.partitions_of(readings)).where(on_days_of(readings))
+        older = held.table.read(held.table.partitions_of(changed, "bucket"))
+        versions = [
+            readings,
+            recent.join(readings, list(READING_KEY), "left_semi"),
+            older.join(changed, "station_id", "left_semi"),
+        ]
         return held.newest(stack(versions))
 
 
@@ -115,9 +123,9 @@ def _type_names(types: DataFrame) -> set[tuple[str, str | None]]:
 class LiveElevationChart(TableJob):
     """Keeps temperature totals per day, elevation band and type, given static `stations`.
 
-    The totals of the days that a batch touches are summed again from their current readings.
-    Subtracting replaced values instead would let rounding errors build up, and would count a
-    repeated batch twice.
+    There are totals for each bucket of stations. Those of the days and buckets that a batch touches
+    are summed again from their current readings. Subtracting replaced values instead would let
+    rounding errors build up, and would count a repeated batch twice.
     """
 
     def __init__(
@@ -125,34 +133,36 @@ class LiveElevationChart(TableJob):
     ):
         super().__init__(spark, root)
         self.bands = banded_stations(stations, band_m)
-        self.readings = newest_table(spark, f"{root}/readings", MEASUREMENT)
+        self.readings = newest_table(spark, f"{root}/readings", MEASUREMENT, by_station=True)
         self.totals = Table(
             spark,
             f"{root}/totals",
-            "measurement_date date, elevation_band double, measurement_type_id string, "
-            "readings bigint, total double",
-            "Temperature totals per day, elevation band and type",
+            "measurement_date date, bucket bigint, elevation_band double, "
+            "measurement_type_id string, readings bigint, total double",
+            "Temperature totals per day, bucket of stations, elevation band and type",
             partition_by=BY_MONTH,
         )
 
-    def apply(self, batch: DataFrame, step: str) -> None:
-        messages = keyed_messages(spread_if_small(batch, "message_id"), MEASUREMENT)
+    def apply(self, batch: DataFrame, step: Batch) -> None:
+        messages = keyed_messages(batch, MEASUREMENT)
         with cached(self.readings.newest(versioned(messages.where(IS_TEMPERATURE)))) as arrived:
             self.readings.upsert(arrived, step=step)
-            months = self.totals.partitions_of(arrived)
-            # One row per calendar day at most.
-            days = F.broadcast(arrived.selectExpr("measurement_date").distinct())
-            versions = self.readings.table.read(months).join(days, "measurement_date", "left_semi")
+            table, cell = self.readings.table, ["measurement_date", "bucket"]
+            bucket = f"{station_bucket('station_id')['bucket']} AS bucket"
+            # One row per calendar day and bucket at most.
+            touched = F.broadcast(arrived.selectExpr("measurement_date", bucket).distinct())
+            versions = table.read(table.partitions_of(arrived)).where(on_days_of(arrived))
             current = self.readings.newest(versions).where("measurement IS NOT NULL")
+            in_touched = current.selectExpr("*", bucket).join(touched, cell, "left_semi")
             fresh = aggregate(
-                current.join(self.bands, "station_id"),
-                ["measurement_date", "elevation_band", "measurement_type_id"],
+                in_touched.join(self.bands, "station_id"),
+                [*cell, "elevation_band", "measurement_type_id"],
                 readings="count(*)",
                 total="sum(measurement)",
             )
             self.totals.rewrite(
-                months,
-                lambda old: old.join(days, "measurement_date", "left_anti").unionByName(fresh),
+                self.totals.partitions_of(arrived),
+                lambda old: old.join(touched, cell, "left_anti").unionByName(fresh),
                 step=step,
             )
 

@@ -7,30 +7,39 @@ from gaugehouse.operators.upsert import UpsertTable
 from gaugehouse.plans.landing.compaction import decisive_messages, newest_of_kind, rejected
 from gaugehouse.plans.landing.tables import quarantine_table
 from gaugehouse.plans.warehouse.incremental import VERSION_ORDER, versioned
-from gaugehouse.plans.warehouse.models import BY_MONTH
+from gaugehouse.plans.warehouse.models import BY_MONTH, FACT_ORDER
 from gaugehouse.sources import schemas
-from gaugehouse.sources.inputs import spread_if_small
 from gaugehouse.sources.messages import DATATYPE, MEASUREMENT, STATION, Kind
 from gaugehouse.sources.scratch import cached
-from gaugehouse.sources.table import Table
+from gaugehouse.sources.table import Batch, Table
 from gaugehouse.streaming.job import TableJob
 
+STATION_BUCKETS = 8
+
 _LAYOUTS = {
-    DATATYPE: (schemas.MEASUREMENT_TYPE, {}),
-    STATION: (schemas.STATION, {}),
-    MEASUREMENT: (schemas.READING, BY_MONTH),
+    DATATYPE: (schemas.MEASUREMENT_TYPE, {}, ()),
+    STATION: (schemas.STATION, {}, ()),
+    MEASUREMENT: (schemas.READING, BY_MONTH, FACT_ORDER),
 }
 
 
-def newest_table(spark: SparkSession, path: str, kind: Kind) -> UpsertTable:
+def station_bucket(station_id: str) -> dict[str, str]:
+    """A partitioning by which the rows of a few stations can be read without most others."""
+    return {"bucket": f"pmod(xxhash64({station_id}), {STATION_BUCKETS})"}
+
+
+def newest_table(
+    spark: SparkSession, path: str, kind: Kind, *, by_station: bool = False
+) -> UpsertTable:
     """A table of each key's newest typed message of a kind, with that message's version."""
-    schema, partition_by = _LAYOUTS[kind]
+    schema, partition_by, sort_by = _LAYOUTS[kind]
     table = Table(
         spark,
         path,
         f"{schema}, {schemas.VERSION}",
         f"The newest {kind.name} message of each key",
-        partition_by=partition_by,
+        partition_by=partition_by | (station_bucket(kind.key[0]) if by_station else {}),
+        sort_by=sort_by,
     )
     return UpsertTable(table, kind.key, VERSION_ORDER)
 
@@ -47,9 +56,8 @@ class KindUpsert(TableJob):
         self.current = newest_table(spark, f"{root}/{kind.name}", kind)
         self.quarantine = quarantine_table(spark, f"{root}/quarantine")
 
-    def apply(self, batch: DataFrame, step: str) -> None:
-        deliveries = spread_if_small(batch, "message_id")
-        with cached(decisive_messages(deliveries, self.kind, require_key=True)) as messages:
+    def apply(self, batch: DataFrame, step: Batch) -> None:
+        with cached(decisive_messages(batch, self.kind, require_key=True)) as messages:
             newest = versioned(newest_of_kind(messages, self.kind))
             concurrently(
                 self.spark,
