@@ -24,7 +24,8 @@ def results(request, spark, data_dir):
     selected = {test.callspec.params["name"] for test in tests}
 
     def result(name):
-        return QUERIES[name](spark, data_dir).toArrow()
+        options = {"replace": True} if name.endswith("_view") else {}
+        return QUERIES[name](spark, data_dir, **options).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(result, name) for name in STATED if name in selected}
@@ -36,6 +37,6 @@ def test_query_returns_what_its_statement_returns(results, data_dir, name):
     assert_same_table(results[name].result(), run_sql(data_dir, cross_check.statement(name)))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*STATED, "warehouse_data_dictionary"}))
 def test_other_queries_return_nothing_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -70,7 +70,8 @@ def test_the_shortcut_for_plain_payloads_agrees_with_the_parser(spark):
     template = '{\n "a": ",$1,", "b": %s, "c": "", "d":"{ d ",\t"e": %s\n}'
     names = ["e", "absent", None, "a", "b", "c", "d"]
     taken = ["0", "0.0", "-12", "100.0", "0.001", "-0.05", "999999999999999.999999999999999"]
-    left = ["-0", "-0.0", "1.50", "01", "1.", ".5", "1e3", "1.5.0", "1" * 40, '"1"', "null", ""]
+    taken += ["-0", "-0.0", "1.50", "1e3", "1" * 40]
+    left = ["01", "1.", ".5", "1.5.0", '"1"', "null", ""]
     texts = [(template % (number, number)).encode() for number in taken + left]
     both = f"struct({plain_fields('x', names, shape)} AS short, {fields('x', names)} AS full)"
 
@@ -146,3 +147,15 @@ def test_distances_cross_the_date_line_and_the_pole(spark):
     degree = round(math.radians(1) * geo.EARTH_RADIUS_M)
     found = evaluate(spark, geo.distance_m("x[0]", "x[1]"), pairs, f"array<{place}>")
     assert found == [degree, degree]
+
+
+def test_a_number_keeps_its_own_spelling(spark):
+    spellings = ["1e999", "1e-999", "1.10", "100.0", "-0", "1234567890" * 4 + "123"]
+    texts = [f'{{"b": "\\" -1 \\\\", "c": [2.50], "a": {number}}}' for number in spellings]
+    assert evaluate(spark, f"{fields('x', ['a'])}[0]", texts, "string") == spellings
+    assert set(evaluate(spark, f"{fields('x', ['b'])}[0]", texts, "string")) == {'" -1 \\'}
+
+
+def test_long_strings_full_of_escapes_are_read(spark):
+    text = json.dumps({"remark": 'é"\n' * 100_000, "a": 1.5})
+    assert evaluate(spark, f"{fields('x', ['a'])}[0]", [text], "string") == ["1.5"]

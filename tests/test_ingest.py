@@ -15,6 +15,8 @@ from gaugehouse.plans.ingest.publish import (
 from gaugehouse.plans.landing.tables import landing_table
 from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import MEASUREMENT, good_messages
+from gaugehouse.sources.pages import page_index_table
+from gaugehouse.sources.scratch import materialize
 from tests.plain_python import accepted_records, scalar
 from tests.support import FACTS, LOADED, frame, march, page, read_rows, request, response, tuples
 
@@ -33,7 +35,8 @@ def log(spark):
 @pytest.fixture
 def tables(spark, tmp_path):
     failures = failed_requests_table(spark, f"{tmp_path}/failures")
-    return landing_table(spark, f"{tmp_path}/landing"), failures
+    index = page_index_table(spark, f"{tmp_path}/pages")
+    return landing_table(spark, f"{tmp_path}/landing"), failures, index
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -133,3 +136,22 @@ def test_replayed_messages_load_again_and_keep_their_ids(spark):
     loaded = tuples(good_messages(messages, MEASUREMENT), *MEASUREMENT.columns)
     assert loaded == tuples([fact[:4] for fact in facts])
     assert tuples(messages) == tuples(replay_messages(frame(spark, facts[::-1], FACTS)))
+
+
+def test_published_values_are_exactly_those_that_came(log, tables):
+    numbers = f'"a":1e999,"b":[1E-999,-0.0,1.10],"c":{"1234567890" * 4}123'
+    texts = r'"d":"x\ud800","e":"\\ud800 -1 \"2\" $1","f":"\udc00😀"'
+    body = page(["record"]).replace('"record"', f"{{{texts}, {numbers}}}")
+    publish_records(*log([request(1)], [response(1, body)] * 2), *tables)
+    assert tuples(published_records(tables[0].read()), "payload") == [(f"{{{numbers},{texts}}}",)]
+
+
+def test_a_later_run_reads_only_the_bodies_of_new_pages(log, tables):
+    first, second = response(1, page([RECORD])), response(2, page([RECORD] * 2), minutes=60)
+    publish_records(*log([request(1)], [first]), *tables)
+    requests, responses = log([request(1), request(2)], [first, second])
+    guarded = materialize(responses).selectExpr(
+        "* EXCEPT (body)", "IF(request_id = 1, raise_error('read an old body'), body) AS body"
+    )
+    counters = publish_records(requests, guarded, *tables)
+    assert (counters.http_call_count, counters.published) == (2, 2)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from gaugehouse.plans.landing import queries, refresh
 from gaugehouse.plans.landing.compaction import compact_landing, decisive_messages
 from gaugehouse.plans.landing.file_load import ExportLoad, export_landing
 from gaugehouse.plans.landing.screening import blocking_report, screen_landing
@@ -25,6 +26,19 @@ def test_a_view_is_replaced_only_when_asked(spark):
     assert tuples(spark.sql("SELECT name FROM types_seen")) == [("Snow",)]
 
 
+@pytest.mark.parametrize("name", [f"{kind.name}_messages_view" for kind in KINDS])
+def test_a_view_query_does_not_replace_unasked(spark, empty_dir, name):
+    for _ in range(2):
+        getattr(refresh, name)(spark, empty_dir)
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        getattr(queries, name)(spark, empty_dir)
+
+
+def test_an_export_has_as_many_files_as_asked_for(spark, odd_dir, tmp_path):
+    export_landing(Inputs(spark, odd_dir).landing.coalesce(1), f"{tmp_path}/files", files=3)
+    assert len(list(tmp_path.glob("files/*.json"))) == 3
+
+
 def test_exported_files_load_exactly_and_once(spark, odd_dir, tmp_path, stopping_before):
     original, files = Inputs(spark, odd_dir).landing, tmp_path / "files"
     export_landing(original, str(files))

@@ -1,6 +1,7 @@
 """The properties of query plans on which the behaviour at scale rests."""
 
 import re
+from datetime import UTC, datetime
 
 import pytest
 
@@ -9,7 +10,9 @@ from gaugehouse.operators.columns import aggregate
 from gaugehouse.operators.merge import merged
 from gaugehouse.operators.newest import newest_per_key
 from gaugehouse.operators.skew import splittable
-from gaugehouse.sources import inputs
+from gaugehouse.plans.landing.tables import published_between
+from gaugehouse.plans.warehouse.loads import Warehouse
+from gaugehouse.plans.warehouse.views import publish_views
 from gaugehouse.sources.inputs import Inputs
 from gaugehouse.sources.messages import (
     MEASUREMENT,
@@ -18,15 +21,15 @@ from gaugehouse.sources.messages import (
     judged_messages,
     keyed_messages,
 )
+from gaugehouse.sources.pages import accepted_pages, page_index, page_records
 from gaugehouse.sources.scratch import materialize
-from tests.support import plan_of
+from tests.support import at, landing, plan_of, reading, station, tuples
 
 QUERIES = named_queries()
 
 
 @pytest.fixture(autouse=True)
-def planned_as_if_large(spark, monkeypatch):
-    monkeypatch.setattr(inputs, "SMALL_INPUT_BYTES", 0)
+def planned_as_if_large(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -108,4 +111,42 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir, name):
 )
 def test_nothing_is_forced_through_one_task_a_broadcast_or_python(spark, small_dir, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
-    assert not re.search("SinglePartition|Cartesian|Broadcast|Python|InPandas", plan)
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InPandas", plan)
+    broadcast_keys = re.findall(r"BroadcastHashJoin \[(\w+)", plan)
+    two_types = ["measurement_type_id"] if name == "temperature_by_elevation" else []
+    assert broadcast_keys == two_types
+
+
+def test_temperatures_are_not_shuffled_by_their_two_types(spark, small_dir):
+    plan = plan_of(QUERIES["temperature_mart_as_of"](spark, small_dir))
+    assert "hashpartitioning(measurement_type_id" not in plan
+
+
+def test_only_repeated_pages_have_their_bodies_shuffled(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    accepted = materialize(accepted_pages(inputs.requests, page_index(inputs.responses)))
+    plan = plan_of(page_records(inputs.responses, accepted.hint("broadcast")))
+    once, repeated = plan.split("Exchange hashpartitioning")
+    assert "NOT repeated" in once and "NOT repeated" not in repeated
+
+
+def test_a_kind_and_a_publish_time_prune_the_landing_table(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.landing.append(landing(spark, reading(1, 0), reading(2, 2000), station(3, 2000)))
+    recent = published_between(warehouse.landed_messages(), at(1500), None)
+    messages = keyed_messages(recent, MEASUREMENT)
+    [filters] = re.findall(r"PartitionFilters: \[(.*?)\]", plan_of(messages))
+    assert re.search(r"landed_kind#\d+ = measurement", filters)
+    assert re.search(r"publish_date#\d+ >= 2024-03-02", filters)
+    assert tuples(messages, "message_id") == [("2",)]
+
+
+def test_the_published_gap_view_opens_only_recent_months(spark, tmp_path):
+    warehouse, today = Warehouse(spark, str(tmp_path)), datetime.now(UTC).date()
+    messages = landing(spark, station(1, 0), reading(2, 0), reading(3, 0, day=str(today)))
+    warehouse.load(messages, datetime(2024, 4, 1))
+    publish_views(warehouse, [], "pruned")
+    gaps = spark.table("pruned.missing_station_days")
+    assert set(re.findall(r"month=([\d-]+)", " ".join(gaps.inputFiles()))) == {f"{today:%Y-%m}-01"}
+    assert gaps.count() == 7
+    assert all(column.description for column in spark.catalog.listColumns("pruned.measurement"))

@@ -1,10 +1,11 @@
 """The audit, quality and climate reports, on cases that are worked out by hand."""
 
+import numpy as np
 import pytest
 
 from gaugehouse.operators.key_tests import KeyTestError
 from gaugehouse.plans.audit import history, merges, stations
-from gaugehouse.plans.climate import geography, series
+from gaugehouse.plans.climate import geography, grid, series
 from gaugehouse.plans.ingest.reports import landed_per_run, page_plan
 from gaugehouse.plans.quality import checks
 from gaugehouse.plans.quality.queries import warehouse_key_tests
@@ -68,6 +69,52 @@ def test_messages_are_matched_to_the_run_that_was_going(spark):
     ]
 
 
+def test_a_dead_run_keeps_its_messages_until_the_next_run_starts(spark):
+    runs = frame(spark, [(n, at(600 * n), None, "schedule") for n in (0, 1)], schemas.FETCH_RUNS)
+    messages = landing(spark, *(reading(minutes, minutes) for minutes in (-1, 170, 599, 600, 9000)))
+    counted = tuples(landed_per_run(runs, messages), "run_id", "measurement_messages")
+    assert counted == [(None, 1), (0, 2), (1, 2)]
+
+
+def test_stations_are_delisted_only_by_the_last_whole_list(spark):
+    first_list = [station(f"1{name}", 10, name) for name in "ABCDE"]
+    across_midnight = [
+        station("2A", 2 * DAY - 5, "A"),
+        station("2B", 2 * DAY + 5, "B", elevation="not a number"),
+        station("2C", 2 * DAY + 6, "C"),
+    ]
+    died_halfway = [station("3A", 3 * DAY, "A"), station("3E", 3 * DAY, "E")]
+    spans = [(0, 20), (2 * DAY - 9, 2 * DAY + 9), (3 * DAY, None), (4 * DAY, 4 * DAY + 9)]
+    runs = [(n, at(start), end and at(end), "schedule") for n, (start, end) in enumerate(spans)]
+    found = stations.no_longer_listed(
+        landing(spark, *first_list, *across_midnight, *died_halfway),
+        frame(spark, [("A",), ("Z",), (None,)], "id string"),
+        frame(spark, runs, schemas.FETCH_RUNS),
+    )
+    assert tuples(found) == [("D", march(1), 1), ("Z", None, None)]
+
+
+@pytest.mark.parametrize(("spacing", "reach_m"), [(0.5, 50_000), (7, 2_000_000)])
+def test_grid_points_are_found_at_the_poles_and_across_the_date_line(spark, spacing, reach_m):
+    places = [(90, 3), (-89.8, 100), (0.1, 180), (60.2, -179.9), (75, 179.7), (10, 20)]
+    rows, columns = (np.arange(-400, 400) * spacing for _ in range(2))
+    north, east = np.meshgrid(rows[abs(rows) <= 90], columns[(columns >= -180) & (columns < 180)])
+
+    def unit_vector(latitude, longitude):
+        up, around = np.radians(latitude), np.radians(longitude)
+        return np.stack([np.cos(up) * np.cos(around), np.cos(up) * np.sin(around), np.sin(up)], -1)
+
+    expected = []
+    for number, place in enumerate(places):
+        chords = np.linalg.norm(unit_vector(north, east) - unit_vector(*place), axis=-1)
+        near = np.rint(2 * 6_371_000 * np.arcsin(np.minimum(chords / 2, 1))) <= reach_m
+        expected += [(number, *point) for point in zip(north[near], east[near], strict=True)]
+    schema = "station_id int, latitude double, longitude double"
+    located = frame(spark, [(number, *place) for number, place in enumerate(places)], schema)
+    found = grid.grid_points_near(located, spacing, reach_m).drop("distance")
+    assert tuples(found) == sorted(expected)
+
+
 def test_a_short_page_is_not_in_hand(spark):
     responses = [response(1, page([{}], 5)), response(1, page([{}, {}], 5), attempt=2, offset=3)]
     found = page_plan(frame(spark, responses, schemas.API_RESPONSES), page_size=2)

@@ -1,7 +1,10 @@
 """The streaming jobs under disorder, small batches, stops and restarts."""
 
+import re
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,8 +19,9 @@ from gaugehouse.streaming.error_rate import ApiErrorRate
 from gaugehouse.streaming.gaps import GapTracker
 from gaugehouse.streaming.job import read_stream
 from gaugehouse.streaming.landing import KindRouter, LandingAppend, MessageDedup
+from gaugehouse.streaming.station_history import StationHistory
 from gaugehouse.streaming.temperature import LiveElevationChart, LiveTemperature
-from gaugehouse.streaming.upserts import KindUpsert
+from gaugehouse.streaming.upserts import KindUpsert, station_bucket
 from tests.support import (
     INPUT_SCHEMAS,
     arrow_table,
@@ -39,10 +43,11 @@ JOBS = {
     "stream_kind_router": (KindRouter, "station"),
     "stream_station_upsert": (partial(KindUpsert, kind=STATION), "quarantine"),
     "stream_measurement_upsert": (partial(KindUpsert, kind=MEASUREMENT), "measurement"),
+    "stream_station_history": (StationHistory, "messages"),
     "stream_temperature_mart": (LiveTemperature, "station"),
     "stream_temperature_by_elevation": (LiveElevationChart, "totals"),
     "stream_gap_tracker": (partial(GapTracker, window=LookBack(period.LANDED_DAY)), "work_list"),
-    "stream_publish_bursts": (PublishBursts, "bursts"),
+    "stream_publish_bursts": (PublishBursts, "sightings"),
     "stream_api_error_rate": (ApiErrorRate, "error_rate"),
 }
 
@@ -63,6 +68,14 @@ class Topic:
         return read_stream(self.spark, str(self.folder), self.schema, max_batch_bytes=1)
 
 
+def spoil(table, *, keep: str) -> None:
+    """Make the table's files unreadable, except those of the partitions that match `keep`."""
+    spoiled = [url for url in table.read().inputFiles() if not re.search(keep, url)]
+    assert spoiled
+    for url in spoiled:
+        Path(urlparse(url).path).write_text("deliberately corrupted for the test")
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_disturbed_stream_ends_like_the_batch(spark, odd_dir, tmp_path, stopping_before, name):
     make_job, stop_at = JOBS[name]
@@ -142,6 +155,16 @@ def test_a_station_leaves_the_work_list_and_returns_with_the_next_day(spark, tmp
     next_day = GapTracker(spark, f"{tmp_path}/job", LookBack(march(3), 1))
     next_day.update_work_list()
     assert tuples(next_day.result(), "missing_days") == [([march(3)],)]
+    assert tuples(next_day.work_list.table.read(), "present") == [([march(2)],)]
+
+
+def test_the_gap_tracker_writes_only_the_stations_that_changed(spark, tmp_path):
+    topic, job = Topic(spark, tmp_path), GapTracker(spark, f"{tmp_path}/job", LookBack(march(2), 1))
+    listing = [station(1, 0), station(2, 0, "B"), reading(3, 0)]
+    job.catch_up(topic.deliver(listing))
+    before = job.work_list.table.version().number
+    job.catch_up(topic.deliver([*listing, reading(4, 0, "B")]))
+    assert tuples(job.work_list.table.read_written(before, before + 1), "station_id") == [("B",)]
 
 
 def test_the_gap_tracker_follows_the_clock_by_default(spark, tmp_path):
@@ -159,3 +182,48 @@ def test_a_late_message_unites_two_bursts_across_a_month_end(spark, tmp_path):
         ("A", at(-45), at(40), 4, 2),
         ("A", at(70.001), at(70.001), 1, 1),
     ]
+
+
+def test_one_more_message_in_a_ten_day_burst_rereads_no_old_day(spark, tmp_path):
+    topic, job = Topic(spark, tmp_path), PublishBursts(spark, f"{tmp_path}/job")
+    job.catch_up(topic.deliver([reading(n, 30 * n, day=n % 2 * 40) for n in range(481)]))
+    spoil(job.messages, keep="publish_date=2024-03-11")
+    spoil(job.sightings, keep="month=2024-04")
+    more = [reading(480, 14_400, day=0), reading(500, 14_410, day=40), reading(501, 14_410, day=41)]
+    assert tuples(job.catch_up(topic.deliver(more))) == [("A", at(0), at(14_410), 483, 3)]
+
+
+@pytest.mark.parametrize("make_job", [LiveTemperature, LiveElevationChart])
+def test_news_of_one_station_rereads_only_its_bucket(spark, tmp_path, make_job):
+    places = frame(spark, [(name, name, 0.0, 1.0, 1.0) for name in "ABCD"], schemas.STATION)
+    is_chart = make_job is LiveElevationChart
+    topic, job = Topic(spark, tmp_path), make_job(spark, f"{tmp_path}/job", *[places] * is_chart)
+    pairs = [(station(name, 0, name), reading(name * 2, 0, name)) for name in "ABCD"]
+    job.catch_up(topic.deliver([row for pair in pairs for row in pair]))
+
+    own_bucket = spark.sql(f"SELECT {station_bucket(repr('A'))['bucket']}").first()[0]
+    readings = job.readings if is_chart else job.newest[MEASUREMENT]
+    spoil(readings.table, keep=f"bucket={own_bucket}")
+    result = job.catch_up(topic.deliver([station(1, 1, name="Birch"), reading(2, 1, value=5)]))
+    assert sum(row[-1] for row in result.collect()) == (2 if is_chart else 8)
+
+
+def test_late_messages_split_and_move_station_versions(spark, tmp_path):
+    topic, job, day = Topic(spark, tmp_path), StationHistory(spark, f"{tmp_path}/job"), 24 * 60
+
+    def after(*listings):
+        rows = [station(number, number * day, name=name) for number, name in listings]
+        history = job.catch_up(topic.deliver(rows))
+        return [row[1:] for row in tuples(history, "version_no", "name", "valid_from", "messages")]
+
+    assert after((1, "Alder"), (2, "Alder"), (4, "Alder"), (6, "Cedar")) == [
+        ("Alder", at(day), 3),
+        ("Cedar", at(6 * day), 1),
+    ]
+    spoil(job.messages, keep="publish_date=2024-03-0[5-9]")
+    assert after((3, "Birch"), (5, "Cedar"), (6, "Cedar")) == [
+        ("Alder", at(day), 2),
+        ("Birch", at(3 * day), 1),
+        ("Alder", at(4 * day), 1),
+        ("Cedar", at(5 * day), 2),
+    ]

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from gaugehouse.sources.scratch import materialize, shared_folder
-from gaugehouse.sources.table import Table
+from gaugehouse.sources.table import Batch, Table
 from tests.support import Stopped, frame, march, tuples
 
 SCHEMA = "id int, day date"
@@ -73,6 +73,30 @@ def test_a_step_is_committed_once(table, rows):
     assert table.read().count() == 2
 
 
+def test_a_step_is_remembered_for_ever_in_a_version_file_that_stays_small(table, rows):
+    table.append(rows((1, march(1))), step="first")
+    table.append(rows((2, march(1))), step=Batch("stream", 0))
+    for number in range(1, 76):
+        table._commit(table.version(), f"load {number}")
+        table._commit(table.version(), Batch("stream", number))
+    for step in "first", Batch("stream", 0), Batch("other", 0):
+        table.append(rows((3, march(1))), step=step)
+
+    assert tuples(table.read(), "id") == [(1,), (2,), (3,)]
+    assert (table.version().steps, table.version().batches) == ([], {"stream": 75, "other": 0})
+
+
+def test_small_appends_fold_among_themselves_and_empty_ones_leave_no_write(spark, rows, tmp_path):
+    table = Table(spark, f"{tmp_path}/plain", SCHEMA)
+    table.append(spark.range(200_000).selectExpr("int(id) AS id", "current_date() AS day"))
+    table.append(rows())
+    [large] = table.version().writes[""]
+    for number in range(8):
+        table.append(rows((number, None)), max_writes=3)
+        assert large in table.version().writes[""] and len(table.version().writes[""]) <= 3
+    assert table.read().count() == 200_008
+
+
 def test_a_rewrite_touches_only_its_partitions(table, rows):
     table.replace(rows((1, march(1)), (2, march(40)), (3, None)))
     april_files = table.read(["month=2024-04-01"]).inputFiles()

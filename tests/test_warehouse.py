@@ -1,5 +1,6 @@
 """The loads, their restarts, and the upkeep of the tables."""
 
+import shutil
 from datetime import datetime, timedelta
 from urllib.parse import urlparse
 
@@ -24,7 +25,6 @@ from gaugehouse.sources.messages import DATATYPE, KINDS, MEASUREMENT, STATION, k
 from tests.support import (
     assert_same_rows,
     assert_same_table,
-    at,
     datatype,
     frame,
     landing,
@@ -164,21 +164,41 @@ def test_catalog_views_show_the_current_tables(spark, odd_dir, root):
     assert gaps.count() == 8 * warehouse.stations.read().count()
 
 
-def test_an_incremental_load_never_goes_back(spark, root, stopping_before):
-    facts = VersionedFacts(spark, root)
-    facts.catch_up(landing(spark, reading(5, 10 * DAY, value=5)))
-    assert facts.read_up_to() == at(10 * DAY)
+def test_an_incremental_load_takes_late_messages_and_never_goes_back(spark, root, stopping_before):
+    facts, arrived = VersionedFacts(spark, f"{root}/facts"), Warehouse(spark, root).landing
+    arrived.append(landing(spark, reading(5, 10 * DAY, value=5)))
+    facts.catch_up(arrived)
+    assert facts.read_up_to() == 1
 
     late = [reading(4, 10 * DAY, value=4), reading(6, 9 * DAY, day=2), reading(7, 0, day=3)]
-    with stopping_before("warehouse"):
-        facts.catch_up(landing(spark, *late, reading(8, 11 * DAY, day=4)))
-    assert facts.read_up_to() == at(10 * DAY)
-
-    written = facts.catch_up(landing(spark, *late), overlap=timedelta(days=1))
-    assert tuples(written, "measurement_date", "action") == [(march(2), "insert")]
-    assert facts.read_up_to() == at(10 * DAY)
-    assert facts.catch_up(landing(spark, *late)).isEmpty()
-    assert tuples(facts.table.read(), "measurement") == [(1.0,), (5.0,)]
+    arrived.append(landing(spark, *late))
+    with stopping_before("facts"):
+        facts.catch_up(arrived)
+    assert facts.read_up_to() == 1 and arrived.read_written(after=1, up_to=2).count() == 3
+
+    written = tuples(facts.catch_up(arrived), "measurement_date", "action")
+    assert written == [(march(2), "insert"), (march(3), "insert")]
+    assert facts.read_up_to() == 2 and facts.catch_up(arrived).isEmpty()
+    assert tuples(facts.table.read(), "measurement") == [(1.0,), (1.0,), (5.0,)]
+
+
+def test_each_of_many_delta_loads_equals_a_rebuild(spark, odd_dir, tmp_path, root, stopping_before):
+    messages = pq.read_table(f"{odd_dir}/landing.parquet")
+    data = shutil.copytree(odd_dir, f"{tmp_path}/data")
+
+    def load(day, hour):
+        loaded_at = datetime(2024, 4, day, hour)
+        return queries.temperature_mart_delta(spark, data, work_dir=root, loaded_at=loaded_at)
+
+    stops = "maintained_facts", "temperature_changes", "maintained_stations"
+    for day, stop in enumerate(stops, start=1):
+        pq.write_table(messages[: day * len(messages) // 3], f"{data}/landing.parquet")
+        with stopping_before(stop):
+            load(day, 7)
+        load(day, 8)
+        rebuilt = run_sql(data, cross_check.statement("temperature_after_keyed_merge"))
+        assert_same_table(MaintainedTemperature(spark, root).table.read(), rebuilt)
+    assert load(4, 7).isEmpty()
 
 
 def test_changes_applied_once_give_the_rebuilt_table(spark, odd_dir, root, stopping_before):
