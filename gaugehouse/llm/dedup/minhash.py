@@ -70,9 +70,11 @@ class MinHashBanding(SetSimilarity):
         return nodes.selectExpr("node", "explode(sketch) AS bucket")
 
 
-def jaccard_join(docs: DataFrame, method: MinHashBanding = MinHashBanding()) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, method: MinHashBanding = MinHashBanding(), *, count_links: bool = True
+) -> DataFrame:
     """Each document's class of near copies and its number of links; see `similarity_classes`."""
-    return similarity_classes(docs, method)
+    return similarity_classes(docs, method, count_links=count_links)
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:

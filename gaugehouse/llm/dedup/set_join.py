@@ -9,8 +9,9 @@
    the first team that they share. A tile returns a row per node: its links and its least relative.
 5. Connected components over these rows are the classes.
 
-The links are counted exactly, so the work for a group of different near copies grows with the
-square of its size. It is spread evenly over tiles.
+Counting the links of a crowd of different near copies takes work in the square of its size, spread
+evenly over tiles. The classes alone do not: a trial within each block unites most of a crowd, and
+nodes that are *settled* in one class need not be compared with each other.
 """
 
 from abc import ABC, abstractmethod
@@ -19,17 +20,18 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays.ragged import Ragged
 from gaugehouse.llm.frames import join_summary
 from gaugehouse.llm.workers import Columns, utf8, with_computed
-from gaugehouse.operators.columns import aggregate
+from gaugehouse.operators.columns import aggregate, stack
 from gaugehouse.operators.components import component_roots
 from gaugehouse.sources.scratch import materialize
 
 BLOCK_MEMBERS = 300_000
-# A node weighs this many members more than it has, which bounds the nodes in a block as well.
-_NODE_WEIGHT = 300
+# A node weighs some members more than it has, which bounds the nodes in a block as well.
+_WEIGHT = "size + 300"
 _MATRIX_CELLS = 2**21
 
 
@@ -52,13 +54,18 @@ class SetSimilarity(ABC):
 
 
 def similarity_classes(
-    docs: DataFrame, method: SetSimilarity, *, block_members: int = BLOCK_MEMBERS
+    docs: DataFrame,
+    method: SetSimilarity,
+    *,
+    count_links: bool = True,
+    block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """One row per document: `doc_id`, `class_id`, `n_links` and `n_copies`.
 
     Two documents are linked if the Jaccard similarity of their sets is at least the threshold.
     `n_links` counts the documents that one is linked to, and `n_copies` those of them with the very
-    same set. `class_id` is the least id that it can reach over links, its own included.
+    same set. `class_id` is the least id that it can reach over links, its own included. Without
+    `count_links` there is no `n_links`, and the classes are the same.
 
     Rows with a null id are left out. Rows that share an id are one document; if their texts differ,
     the one with the greatest hash counts.
@@ -76,26 +83,18 @@ def similarity_classes(
             sketch="any_value(sketch)",
         )
     )
-    tiles = _tiles(_seats(nodes, method.buckets(nodes)), texts, block_members)
-    found = materialize(
-        tiles.groupBy("leader", "low", "high").applyInArrow(
-            lambda tile: _compare(tile, method), "node long, relative long, links long"
-        )
-    )
-    roots = component_roots(found.selectExpr("node AS a", "relative AS b"))
-    linked = aggregate(found, ["node"], links="sum(links)").join(roots, "node", "left")
+    seats = _seats(nodes, method.buckets(nodes))
+    found = _verified(seats, texts, method, count_links, block_members)
+    linked = aggregate(found, ["node"], links="sum(links)").join(_roots(found), "node", "left")
     classes = materialize(
         nodes.join(linked, "node", "left").selectExpr(
             "digest", "copies", "coalesce(root, node) AS class_id", "coalesce(links, 0) AS links"
         )
     )
-    return join_summary(
-        sketched.select("doc_id", "digest"),
-        classes,
-        "digest",
-        row_count="copies",
-        spread_by=["doc_id"],
-    ).selectExpr("doc_id", "class_id", "links + copies - 1 AS n_links", "copies - 1 AS n_copies")
+    members = sketched.select("doc_id", "digest")
+    n_links = ["links + copies - 1 AS n_links"] if count_links else []
+    classed = join_summary(members, classes, "digest", row_count="copies", spread_by=["doc_id"])
+    return classed.selectExpr("doc_id", "class_id", *n_links, "copies - 1 AS n_copies")
 
 
 def overlaps(sets: Ragged) -> np.ndarray:
@@ -144,22 +143,77 @@ def _seats(nodes: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(seats: DataFrame, texts: DataFrame, block_members: int) -> DataFrame:
-    """Each seat with its text, once for every tile (`low`, `high`) that its block is part of."""
-    blocks = f"least(count(*), ceil(sum(size + {_NODE_WEIGHT}) / {block_members}))"
-    teams = materialize(aggregate(seats, ["leader"], members="count(*)", blocks=blocks))
-    placed = join_summary(seats, teams, "leader", row_count="members", spread_by=["node"])
-
+def _verified(
+    seats: DataFrame, texts: DataFrame, method: SetSimilarity, count_links: bool, block_members: int
+) -> DataFrame:
+    """The `node`, `relative` and `links` that each tile finds."""
     wanted = texts.withColumnRenamed("doc_id", "node").join(seats, "node", "left_semi")
-    filled = placed.join(aggregate(wanted, ["node"], text="max_by(text, version)"), "node")
-    return filled.selectExpr(
-        "*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
-    ).selectExpr(
-        "leader",
-        "least(block, other) AS low",
-        "greatest(block, other) AS high",
-        *("block", "node", "copies", "earlier", "text"),
+    node_texts = materialize(aggregate(wanted, ["node"], text="max_by(text, version)"))
+
+    def compare(placed: DataFrame, tiles_of_seat: str) -> DataFrame:
+        tiles = placed.join(node_texts, "node").selectExpr(
+            *("leader", "block", "node", "copies", "earlier", "text"),
+            f"inline({tiles_of_seat}) AS (low, high)",
+        )
+        return materialize(
+            tiles.groupBy("leader", "low", "high").applyInArrow(
+                lambda tile: _compare(tile, method), "node long, relative long, links long"
+            )
+        )
+
+    placed, trials = _in_blocks(seats.selectExpr("*", "false AS settled"), block_members), []
+    crowds = placed.where("partners > 1").withColumn("earlier", F.expr("slice(earlier, 1, 0)"))
+    if not (count_links or crowds.isEmpty()):
+        # The leader visits every block, to tie them together.
+        own_blocks = "IF(node = leader, sequence(0, partners - 1), array(block))"
+        trials = [compare(crowds, f"transform({own_blocks}, own -> (own AS low, own AS high))")]
+        placed = _in_blocks(_settled(seats, _roots(*trials), block_members), block_members)
+    pairs = "transform(sequence(0, partners - 1), x -> (least(block, x), greatest(block, x)))"
+    return stack([*trials, compare(placed.where("partners > 0"), pairs)])
+
+
+def _in_blocks(seats: DataFrame, block_members: int) -> DataFrame:
+    """Add each seat's `block`, and the number of `partners`: the first blocks, which it must meet.
+
+    The blocks of open seats come first and meet all; those of settled ones meet only the open.
+    """
+
+    def blocks_of(which: str) -> str:
+        return f"least(count_if({which}), ceil(sum(IF({which}, {_WEIGHT}, 0)) / {block_members}))"
+
+    teams = aggregate(
+        seats,
+        ["leader"],
+        members="count(*)",
+        open_blocks=blocks_of("NOT settled"),
+        settled_blocks=blocks_of("settled"),
     )
+    draw = "xxhash64(node, leader)"
+    return _with_team(seats, teams).selectExpr(
+        *seats.columns,
+        f"""IF(settled, open_blocks + pmod({draw}, settled_blocks), pmod({draw}, open_blocks))
+            AS block""",
+        "open_blocks + IF(settled, 0, settled_blocks) AS partners",
+    )
+
+
+def _settled(seats: DataFrame, roots: DataFrame, block_members: int) -> DataFrame:
+    """Mark the seats of each team's heaviest class so far, if that fills more than a block."""
+    rooted = seats.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    classes = aggregate(rooted, ["leader", "root"], members="count(*)", weight=f"sum({_WEIGHT})")
+    teams = aggregate(classes, ["leader"], members="sum(members)", top="max(struct(weight, root))")
+    return _with_team(rooted, teams).selectExpr(
+        *seats.columns, f"root = top.root AND top.weight > {block_members} AS settled"
+    )
+
+
+def _with_team(seats: DataFrame, teams: DataFrame) -> DataFrame:
+    stored = materialize(teams)
+    return join_summary(seats, stored, "leader", row_count="members", spread_by=["node"])
+
+
+def _roots(found: DataFrame) -> DataFrame:
+    return component_roots(found.selectExpr("node AS a", "relative AS b"))
 
 
 def _compare(tile: pa.Table, method: SetSimilarity) -> pa.Table:

@@ -1,6 +1,7 @@
 """The n-gram Jaccard join and the spot signatures, against brute force."""
 
 from base64 import b64decode
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from gaugehouse.llm import queries
 from gaugehouse.llm.arrays.ragged import Ragged
-from gaugehouse.llm.dedup import minhash
+from gaugehouse.llm.dedup import minhash, set_join
 from gaugehouse.llm.dedup.minhash import MinHashBanding, choose_banding
 from gaugehouse.llm.dedup.set_join import similarity_classes
 from gaugehouse.llm.dedup.spot_signatures import (
@@ -88,8 +89,25 @@ def test_the_join_returns_what_its_statement_returns(spark, medium_dir):
 def test_a_crowd_cut_into_many_tiles_loses_no_link_and_counts_none_twice(spark):
     texts = crowd_of_copies()
     ngrams = {n: set(zip(*(words_of(text)[k:] for k in range(5)))) for n, text in enumerate(texts)}
-    found = similarity_classes(documents(spark, texts), MinHashBanding(), block_members=8000)
-    assert tuples(found) == brute_force_classes(ngrams, 0.8)
+    docs, expected = documents(spark, texts), brute_force_classes(ngrams, 0.8)
+    join = partial(similarity_classes, docs, MinHashBanding(), block_members=8000)
+    assert tuples(join()) == expected
+    assert tuples(join(count_links=False)) == [(*row[:2], row[3]) for row in expected]
+
+
+def test_the_classes_of_a_crowd_take_work_in_proportion_to_its_size(spark, monkeypatch):
+    compared, compare = spark.sparkContext.accumulator(0), set_join._compare
+
+    def counting_compare(tile, method):
+        compared.add(len(tile))
+        return compare(tile, method)
+
+    monkeypatch.setattr(set_join, "_compare", counting_compare)
+    crowd = documents(spark, [f"{prose(0, 100)} {number}" for number in range(2000)])
+    classes = similarity_classes(crowd, MinHashBanding(), count_links=False, block_members=8000)
+    assert set(tuples(classes, "class_id")) == {(0,)}
+    # A hundred blocks, each compared with all others, would make 200,000.
+    assert compared.value < 10_000
 
 
 def test_the_join_on_odd_documents(odd_documents):
