@@ -5,6 +5,8 @@ A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` holds the table
 that they call state what becomes of nulls, empty texts, ties and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from gaugehouse.llm.mixing import apply_mix, plan_mix
 from gaugehouse.llm.quality.classifier import score_quality
 from gaugehouse.llm.tokens import bpe
 from gaugehouse.llm.tokens.vocabulary import Vocabulary
+from gaugehouse.session import build_session
 from gaugehouse.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -34,7 +37,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of copies and near copies."""
-    return keep_one_per_class(docs.select(DOCUMENT_COLUMNS), jaccard_join(docs))
+    classes = jaccard_join(docs, count_links=False)
+    return keep_one_per_class(docs.select(DOCUMENT_COLUMNS), classes)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of `documents` and `labels`")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
