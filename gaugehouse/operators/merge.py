@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from gaugehouse.operators.columns import aggregate, none_null
+from gaugehouse.operators.columns import aggregate, computed_once, none_null
 from gaugehouse.sources.table import Step, Table
 
 
@@ -27,19 +27,20 @@ def require_unique(batch: DataFrame, key: Sequence[str]) -> None:
 def merged(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """`target` after each batch row has overwritten all rows of its key, or else been inserted.
 
-    A key with a null matches nothing. Repeated target keys stay repeated. This takes a left and an
-    anti join, which share one shuffle of the batch: in a full join no hot key could be split.
+    A key with a null matches nothing. Repeated target keys stay repeated. In a full join no hot key
+    could be split, so this takes a left join, and inserts the keys that it did not match. Both uses
+    of the join need the same columns, and so share one scan and shuffle of either side.
     """
     key = list(key)
     values = [name for name in target.columns if name not in key]
     incoming = batch.selectExpr(*key, f"struct({', '.join(values)}) AS incoming")
     keyed, keyless = incoming.where(none_null(key)), incoming.where(f"NOT {none_null(key)}")
-    updated = target.join(keyed, key, "left").selectExpr(
-        *key, *(f"IF(incoming IS NULL, {name}, incoming.{name}) AS {name}" for name in values)
-    )
-    unmatched = keyed.join(target.selectExpr(*key).distinct(), key, "left_anti")
+    columns = {name: name for name in key} | {"matched": "incoming IS NOT NULL"}
+    columns |= {name: f"IF(incoming IS NULL, {name}, incoming.{name})" for name in values}
+    updated = computed_once(target.join(keyed, key, "left"), [], columns)
+    unmatched = keyed.join(updated.where("matched").select(key).distinct(), key, "left_anti")
     inserted = unmatched.union(keyless).selectExpr(*key, "incoming.*")
-    return updated.union(inserted).selectExpr(*target.columns)
+    return updated.drop("matched").union(inserted).selectExpr(*target.columns)
 
 
 def merge_into(

@@ -134,9 +134,7 @@ class Table:
 
     def read_written(self, after: int, up_to: int) -> DataFrame:
         """The rows of one version that were added, or merely rewritten, since an earlier one."""
-        old, new = self.version(after), self.version(up_to)
-        adopted = None if new.adopted == old.adopted else new.adopted
-        return self._read(replace(new.without(old.writes), adopted=adopted), None, True)
+        return self._added(self.version(after), self.version(up_to))
 
     def partitions_of(self, rows: DataFrame, *names: str) -> list[str]:
         """The existing partitions that `rows` belong in, judged by the `names` or else by all."""
@@ -172,7 +170,11 @@ class Table:
     ) -> None:
         """Add rows, and then `fold`, so that many small appends leave few writes."""
         if not self.holds(step):
-            self._commit(self._with_write(self.version(), rows, rebalance), step)
+            base = self.version()
+            draft = self._with_write(base, rows, rebalance)
+            # Without partitions, even no rows leave a file.
+            is_needless = not self.partition_by and self._added(base, draft).isEmpty()
+            self._commit(base if is_needless else draft, step)
         self.fold(max_writes, fold_by)
 
     def replace(
@@ -298,6 +300,10 @@ class Table:
             return self.spark.sql(no_rows_query(self.schema)).selectExpr("*", *derived.values())
         return stack(parts)
 
+    def _added(self, old: Version, new: Version) -> DataFrame:
+        adopted = None if new.adopted == old.adopted else new.adopted
+        return self._read(replace(new.without(old.writes), adopted=adopted), None, True)
+
     def _with_write(self, base: Version, rows: DataFrame, rebalance: bool = True) -> Version:
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         rows = rows.selectExpr("*", *self._derived().values())
@@ -310,11 +316,8 @@ class Table:
         folder = _write_folder(write, "")
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
 
-        if self.partition_by:
-            written = self._folder.partition_folders(folder, len(self.partition_by))
-        else:
-            is_needless = base.writes and self._read(Version(writes={"": [write]})).isEmpty()
-            written = [] if is_needless else [""]
+        depth = len(self.partition_by)
+        written = self._folder.partition_folders(folder, depth) if depth else [""]
         added = {name: [*base.writes.get(name, []), write] for name in written}
         return replace(base, writes=base.writes | added)
 

@@ -71,13 +71,14 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_summary(spark):
     assert "SortMergeJoin(skew=true)" in plan_of(total)
 
 
-def test_a_merge_shuffles_its_batch_once_and_splits_a_hot_target_key(spark):
+def test_a_merge_shuffles_either_side_once_and_splits_a_hot_target_key(spark):
     target = spark.range(0, 100_000, 1, 8).selectExpr("IF(id % 20 = 0, id, 1) AS k", "id AS v")
     batch = materialize(spark.range(100).selectExpr("id AS k", "-1L AS v"))
     written = merged(target, batch, ["k"]).selectExpr("count_if(v = -1)", "max(k)")
     assert written.collect()[0][0] == 95_000 + 99
     assert re.search(r"ReusedExchange \[k#\d+L, (v|incoming)", plan_of(written))
     assert "SortMergeJoin(skew=true)" in plan_of(written)
+    assert plan_of(written).partition("Initial Plan")[0].count("Range (0, 100000") == 1
 
 
 @pytest.mark.parametrize("name", ["missing_station_days", "coverage_grid"])
