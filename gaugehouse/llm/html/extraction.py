@@ -28,8 +28,8 @@ def fit_labeller(
     *,
     max_pages: int = 300,
     max_blocks: int = 300,
-    layouts: int = 3000,
-    steps: int = 600,
+    layouts: int = 4000,
+    steps: int = 800,
     seed: int = 0,
 ) -> BlockLabeller:
     """Train a labeller from the `html` of at most `max_pages` pages, chosen by hash.

@@ -52,7 +52,9 @@ class _Composer:
         elif self._chance(0.12 * (1 - self._semantic)):
             body = above + self._table(columns) + below
         else:
-            body = self._wrapped(above + self._wrapped("".join(columns)) + below)
+            middle = "".join(columns)
+            middle = f"<div{self._page_class()}>{middle}</div>" if self._chance(0.15) else middle
+            body = self._wrapped(above + self._wrapped(middle) + below)
         if self._chance(0.08):
             body = self._pick(f"<form>{body}</form>", self._article(headline), self._article_body())
         head = f"<title>{title}</title><body{self._some(self._page_class, chance=0.2)}>"
@@ -157,7 +159,7 @@ class _Composer:
             return f"<{tag}><h3>{self._link(9)}</h3>{self._line(6, 40)}</{tag}>"
 
         def box() -> str:
-            prose = self._several(lambda: self._line(8, 60), 1, 3)
+            prose = self._several(lambda: self._line(8, 150), 1, 4)
             inner = self._pick(self._links(9), self._links(3), self._several(teaser, 1, 4), prose)
             return self._wrapped(self._heading(*_LIST_TITLES) + inner)
 
@@ -180,23 +182,27 @@ class _Composer:
 
     def _comments(self) -> str:
         tag = "article" if self._chance(0.3 * self._semantic) else self._pick("div", "div", "li")
-        box = f"<{tag}{self._class(regions.COMMENTS)}>{{}}</{tag}>" if self._chance(0.85) else "{}"
+        box = f"<{tag}{self._class(regions.COMMENTS)}>{{}}</{tag}>" if self._chance(0.7) else "{}"
         shape = self._pick(
             "<div>{author}</div><p>{text}</p>",
             "<p>{author}</p><p>{text}</p>",
             "<h4>{author}</h4><div>{text}</div>",
             "<b>{author}</b><p>{text}</p><a href=#>Reply</a>",
             "<p><a href=#>{author}</a> {text}</p>",
-            "<p>{text}</p>",
+            *["<p>{text}</p>"] * 3,
         )
+        # A lively discussion outweighs its article.
+        count, words = ((4, 12), (30, 200)) if self._chance(0.35) else ((1, 5), (6, 90))
 
         def comment() -> str:
-            return box.format(shape.format(author=self._phrase(1, 4), text=self._sentence(6, 90)))
+            return box.format(shape.format(author=self._phrase(1, 4), text=self._sentence(*words)))
 
-        inner = self._heading("Comments", "Responses") + self._several(comment, 1, 7)
+        inner = self._heading("Comments", "Responses") + self._several(comment, *count)
         return self._region(regions.COMMENTS, inner + self._some(self._form, chance=0.2))
 
     def _tools(self) -> str:
+        if self._chance(0.25):
+            return f"<ul {_LABEL}=0>{self._several(lambda: f'<li>{self._link(8)}', 3, 7)}</ul>"
         return self._region(regions.TOOLS, self._pick("", "Share: ", "Tags: ") + self._links(2))
 
     def _byline(self) -> str:

@@ -40,6 +40,9 @@ SITES = {
         <aside>{{prose}}</aside><footer>{{word}} {{word}}</footer><section class="comments">
         <article><p>{{prose}}</p></article><article><p>{{prose}}</p></article></section></article>
         <div role="contentinfo">{{prose}}</div>""",
+    "lively discussion": f"""<body><header>{{word}}</header><main><article><h1>{{headline}}</h1>
+        {{body}}</article><section class="comments">{"<p>{prose} {prose} {prose}</p>" * 12}
+        </section></main><footer>{{prose}}</footer>""",
     "bare": "<body><h1>{headline}</h1>{body}",
 }
 
