@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.literals import number_array
 from gaugehouse.llm.arrays.hashing import hash_strings
 from gaugehouse.llm.arrays.ragged import Ragged, find
 from gaugehouse.llm.frames import language_sizes
@@ -26,6 +27,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 RANK_BANDS = 5
 COMMON_WORDS = 2**RANK_BANDS - 1
+DOCUMENTS_PER_COMMON_WORD = 20
 SHARE_STEPS = 500
 _SLICES_PER_TALLY = 8
 # A tally counts items of a kind: for each class of characters, the documents by their rounded
@@ -80,9 +82,11 @@ def learn_references(docs: DataFrame, *, min_documents: int = 10) -> dict[str, L
     """A reference for each `lang` of which `min_documents` pass the base rules, from all of those.
 
     The character shares are medians over the documents, so junk among them does not shift them.
-    Tasks count their words before the shuffle, and only each language's most common are collected.
+    Tasks count their words before the shuffle. A word is not common unless it occurs once in
+    `DOCUMENTS_PER_COMMON_WORD` documents, so the words to rank do not grow with the corpus.
     """
-    languages = list(language_sizes(docs))
+    sizes = language_sizes(docs)
+    languages = list(sizes)
 
     def tally(parts: Iterator[tuple]) -> Iterator[Columns]:
         tables = (_items(texts, labels, languages) for texts, labels in parts)
@@ -93,12 +97,15 @@ def learn_references(docs: DataFrame, *, min_documents: int = 10) -> dict[str, L
 
     labelled = docs.where("lang IS NOT NULL").select(utf8("text").alias("text"), "lang")
     partial = summarize(labelled, tally, "language int, kind int, item binary, found long")
-    ranked = aggregate(partial, ["language", "kind", "item"], found="sum(found)").selectExpr(
+    totals = aggregate(partial, ["language", "kind", "item"], found="sum(found)")
+    documents = f"{number_array(sizes.values(), 'bigint')}[language]"
+    too_rare = f"kind = {_WORD} AND found * {DOCUMENTS_PER_COMMON_WORD} < {documents}"
+    ranked = totals.where(f"NOT ({too_rare})").selectExpr(
         "*", "row_number() OVER (PARTITION BY language, kind ORDER BY found DESC, item) AS place"
     )
     tallies = {}
     for row in ranked.where(f"place <= {max(SHARE_STEPS + 1, COMMON_WORDS)}").collect():
-        of_kind = tallies.setdefault(languages[row.language], {}).setdefault(row.kind, {})
+        of_kind = tallies.setdefault(languages[row.language], {_WORD: {}}).setdefault(row.kind, {})
         of_kind[bytes(row.item)] = row.found
     return {
         language: _reference(counts)
