@@ -158,11 +158,16 @@ class Ragged:
         marks[self.firsts] = True
         return marks
 
-    def sets(self) -> "Ragged":
-        """Each row's distinct values in ascending order."""
+    def sorted(self) -> "Ragged":
+        """Each row's values in ascending order."""
         ordered = self.holding(self.values.copy())
         for row in ordered:
             row.sort()
+        return ordered
+
+    def sets(self) -> "Ragged":
+        """Each row's distinct values in ascending order."""
+        ordered = self.sorted()
         return ordered.where(ordered.changes())
 
     def to_binary(self) -> pa.Array:

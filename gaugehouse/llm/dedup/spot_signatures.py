@@ -2,7 +2,7 @@
 
 Common words occur all through running prose but rarely in menus and adverts. So each one anchors a
 signature: itself and a chain of the content words after it. A text's fingerprint is the set of
-its signatures, and two are compared by Jaccard similarity.
+its signatures, with repeats numbered so that they count. Two are compared by Jaccard similarity.
 
 Sets of very different lengths cannot be similar. The lengths are partitioned so that a set can
 reach a threshold only with those of its own and the neighbouring partitions; others are not read.
@@ -46,14 +46,16 @@ class SpotSigs(SetSimilarity):
     """A chain is every `spot_distance`-th content word after an anchor, `chain_length` of them.
 
     Words are lower-cased runs of letters and digits, and content words are all but the `anchors`.
-    A chain may end early at the end of the text. In a text without any chain every word acts as an
-    anchor, and one that still has none, such as the empty text, has one signature: its own hash.
+    A chain may end early at the end of the text. So that lists are covered too, every word acts as
+    an anchor once `max_gap` words have passed without one, and in a text without any chain. A text
+    that still has none, such as the empty text, has one signature: its own hash.
     `threshold` is the similarity from which `match_fingerprints` links two documents.
     """
 
     anchors: frozenset[str] = COMMON_WORDS
     chain_length: int = 2
     spot_distance: int = 1
+    max_gap: int = 12
     threshold: float = 0.8
 
     @cached_property
@@ -65,7 +67,8 @@ class SpotSigs(SetSimilarity):
         folded = points.holding(unicode.folding(keep_numbers=True).take(points.values))
         words = word_hashes(unicode.utf8_bytes(folded))
         is_anchor = find(self._anchor_hashes, words.values) >= 0
-        spots = self._chains(words, is_anchor, ~is_anchor)
+        stranded = np.minimum(_steps_since(is_anchor), words.positions + 1) > self.max_gap
+        spots = self._chains(words, is_anchor | stranded, ~is_anchor)
         if (bare := spots.lengths == 0).any():
             others = words.take(bare)
             every_word = np.ones(len(others.values), bool)
@@ -73,7 +76,9 @@ class SpotSigs(SetSimilarity):
         if (bare := spots.lengths == 0).any():
             whole = hash_strings(texts.take(bare))
             spots = spots.replacing(bare, Ragged(whole, np.arange(len(whole) + 1)))
-        return spots.holding(spots.values.astype("<i4")).sets()
+        spots = spots.sorted()
+        numbered = combine([spots.values, _steps_since(spots.changes()).view(np.uint64)])
+        return spots.holding(numbered.astype("<i4")).sets()
 
     def sketches(self, sets: Ragged) -> Ragged:
         return sets
@@ -147,6 +152,12 @@ def match_fingerprints(docs: DataFrame, method: SpotSigs = SpotSigs()) -> DataFr
     return similarity_classes(docs, method)
 
 
+def _steps_since(marks: np.ndarray) -> np.ndarray:
+    """How far each place lies behind the last marked one, or else behind a place before all."""
+    places = np.arange(len(marks))
+    return places - np.maximum.accumulate(np.where(marks, places, -1))
+
+
 def _length_partition(length: str, threshold: float) -> str:
     """SQL for a length's partition. Each begins 1 / `threshold` times as high as the one before."""
     return f"floor(ln({length}) / {_SLACK - log(threshold)!r}D)"

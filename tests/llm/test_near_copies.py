@@ -148,6 +148,12 @@ def test_texts_without_anchors_are_still_told_apart():
     assert len(set.union(*others)) == len(others)
 
 
+@pytest.mark.parametrize("text", [" | ".join(f"item{n}" for n in range(100)), "again " * 100])
+def test_lists_and_repetitions_stay_alike_when_some_prose_is_added(text):
+    plain, extended = signatures(text, f"{text} {prose(0, 30)}")
+    assert len(plain & extended) / len(plain | extended) > 0.7
+
+
 def test_pruning_by_length_changes_no_likeness(spark):
     words = prose(0, 3000).split()
     texts = [" ".join(words[:length]) for length in (0, 9, 30, 280, 300, 320, 2000, 3000)]
