@@ -2,13 +2,13 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of passes grows with the logarithm of the longest chain, and no neighbourhood is ever
-gathered in one place: each step is a minimum per node and a join.
+gathered in one place: each step is a minimum per node and a salted join.
 """
 
 from pyspark.sql import DataFrame
 
 from gaugehouse.operators.columns import aggregate
-from gaugehouse.operators.skew import splittable
+from gaugehouse.operators.skew import salted_join
 from gaugehouse.sources.scratch import materialize
 
 
@@ -27,18 +27,19 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that node's least neighbour."""
-    moved = edges.join(_least_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
+    onward = _least_neighbours(edges).withColumnRenamed("high", "low")
+    moved = salted_join(edges, onward, "low", "left", spread_by="high")
     return moved.selectExpr("high", "coalesce(least, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the least of them."""
-    tied = edges.join(_least_neighbours(edges), "high")
+    tied = salted_join(edges, _least_neighbours(edges), "high", spread_by="low")
     return tied.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return splittable(aggregate(edges, ["high"], least="min(low)"))
+    return aggregate(edges, ["high"], least="min(low)")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -1,8 +1,9 @@
-"""Keeping joins open to Spark's splitting of hot keys."""
+"""Joins in which one key may hold much of the rows."""
 
 from pyspark.sql import DataFrame
 
 MAX_PARTITIONS = 2**31 - 1
+LANES = 2**14
 
 
 def splittable(summary: DataFrame) -> DataFrame:
@@ -14,3 +15,17 @@ def splittable(summary: DataFrame) -> DataFrame:
     of the summary, and nothing if that is small enough to be broadcast.
     """
     return summary.coalesce(MAX_PARTITIONS)
+
+
+def salted_join(
+    rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """An inner or left join with a `summary` of one row per key, which splits every key.
+
+    A key's rows are dealt over up to `LANES` lanes by the column `spread_by`, and its summary goes
+    only to the lanes that occur. That takes two more shuffles of keys, but needs no counts, no
+    broadcast and no adaptive execution.
+    """
+    dealt = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {LANES}) AS lane")
+    in_each_lane = dealt.select(key, "lane").distinct().join(summary, key)
+    return dealt.join(in_each_lane, [key, "lane"], how).drop("lane")

@@ -14,6 +14,7 @@ from gaugehouse.operators.multiset import apply_changes, repeat_rows
 from gaugehouse.operators.newest import newest_per_key
 from gaugehouse.operators.numbering import number_rows
 from gaugehouse.operators.runs import value_runs
+from gaugehouse.operators.skew import salted_join
 from gaugehouse.operators.upsert import UpsertTable
 from gaugehouse.sources.table import Table
 from tests.support import Stopped, frame, tuples
@@ -129,6 +130,20 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     assert tuples(component_roots(frame(spark, links, "a int, b int"))) == sorted(expected)
 
 
+def test_a_salted_join_splits_a_hot_key_without_adaptive_execution(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = plain.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, nullif(id % 997, 5)) AS k")
+    summary = plain.range(500).selectExpr("id AS k", "-id AS v")
+
+    for how in "inner", "left":
+        joined = salted_join(rows, summary, "k", how, spread_by="id")
+        assert tuples(joined) == tuples(rows.join(summary, "k", how))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("v")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
+
+
 def test_key_tests_count_repeated_keys_and_null_rows(pairs):
     models = {"bad": pairs((1, 1), (1, 1), (1, 2), (None, 1), (None, 1)), "empty": pairs()}
     tests = [KeyTest(model, test, "k") for model in models for test in ("unique", "not_null")]
