@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugehouse.functions.dates import utc_date
 from gaugehouse.functions.literals import instant_literal
 from gaugehouse.sources import schemas
-from gaugehouse.sources.messages import KIND_OR_OTHER, KIND_PARTITION, kind_of
+from gaugehouse.sources.messages import KIND_OR_OTHER, KIND_PARTITION, Kind, kind_of
 from gaugehouse.sources.table import Table
 
 BY_KIND = {
     KIND_PARTITION: f"transform(array({kind_of('attributes')}), record_type -> {KIND_OR_OTHER})[0]"
 }
 BY_PUBLISH_DATE = {"publish_date": utc_date("publish_time")}
+# The property in which a table notes the last version of landing that it has taken in.
+READ_UP_TO = "landing_version"
 
 
 def landing_table(spark: SparkSession, path: str) -> Table:
@@ -28,6 +30,17 @@ def quarantine_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, "Messages that were set aside, and why")
 
 
+def first_appended_day(landing: Table, kind: Kind, after: int, up_to: int) -> datetime:
+    """The start of the earliest publish day that got messages of the kind between two versions.
+
+    It is the end of time if none did. No data file is opened.
+    """
+    prefix = f"{KIND_PARTITION}={kind.name}/publish_date="
+    names = (name for name in landing.appended_partitions(after, up_to) if name.startswith(prefix))
+    days = (datetime.fromisoformat(name.removeprefix(prefix)) for name in names)
+    return min(days, default=datetime.max)
+
+
 def published_between(
     landing: DataFrame, since: datetime | None, before: datetime | None
 ) -> DataFrame:

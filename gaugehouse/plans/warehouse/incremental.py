@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators.merge import merge_into
 from gaugehouse.operators.newest import newest_per_key
-from gaugehouse.plans.landing.tables import published_between
+from gaugehouse.plans.landing.tables import READ_UP_TO, published_between
 from gaugehouse.plans.warehouse.models import BY_MONTH, FACT_ORDER
 from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import MEASUREMENT, MESSAGE_ORDER, READING_KEY, keyed_messages
@@ -19,8 +19,6 @@ from gaugehouse.sources.table import Table
 
 VERSION_ORDER = tuple(schemas.column_names(schemas.VERSION))
 
-_READ_UP_TO = "landing_version"
-
 
 def versioned(messages: DataFrame) -> DataFrame:
     """Rename a message's publish time and id to the version columns of a table."""
@@ -42,13 +40,13 @@ class VersionedFacts:
 
     def read_up_to(self) -> int:
         """The last version of the landing table that was loaded. It is committed with the rows."""
-        return int(self.table.version().properties.get(_READ_UP_TO, 0))
+        return int(self.table.version().properties.get(READ_UP_TO, 0))
 
     def catch_up(self, landing: Table) -> DataFrame:
         """Merge what has reached the landing table since the last call, however late it came."""
         reached = landing.version().number
         arrived = landing.read_written(after=self.read_up_to(), up_to=reached)
-        return self._merge(arrived, {_READ_UP_TO: str(reached)})
+        return self._merge(arrived, {READ_UP_TO: str(reached)})
 
     def merge(
         self, landing: DataFrame, *, since: datetime | None = None, before: datetime | None = None

@@ -212,7 +212,7 @@ def backfill_closed_loop(
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, work_dir or scratch_folder(spark))
     DailyCycle(warehouse).start_from(inputs)
-    warehouse.load(warehouse.landed_messages(), period.LANDED_LOAD_TIME, STATION, MEASUREMENT)
+    warehouse.load_arrivals(period.LANDED_LOAD_TIME, STATION, MEASUREMENT)
     loop = BackfillLoop(warehouse)
     for run_date in run_dates:
         loop.run(inputs.requests, inputs.responses, run_date)

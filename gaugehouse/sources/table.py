@@ -11,7 +11,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -136,6 +136,15 @@ class Table:
         """The rows of one version that were added, or merely rewritten, since an earlier one."""
         return self._added(self.version(after), self.version(up_to))
 
+    def appended_partitions(self, after: int, up_to: int) -> set[str]:
+        """The partitions that were appended to between two versions. Rewrites do not count."""
+        return {
+            partition
+            for old, new in pairwise(map(self.version, range(after, up_to + 1)))
+            if new.adopted == old.adopted and not old.without(new.writes).writes
+            for partition in new.without(old.writes).writes
+        }
+
     def partitions_of(self, rows: DataFrame, *names: str) -> list[str]:
         """The existing partitions that `rows` belong in, judged by the `names` or else by all."""
         existing, names = list(self.version().writes), names or tuple(self.partition_by)
