@@ -21,6 +21,8 @@ SHAPE_SIZE = 18
 TEXT_TAGS = HEADINGS | {"blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as `no-sidebar` or `ad-free` tells what an element has or lacks, not what it is.
+_STATE_NAME = re.compile(r"^(has|no|with|without)[-_]|[-_](free|enabled|disabled)$", re.IGNORECASE)
 _FAR = 4
 
 
@@ -69,7 +71,8 @@ def prose_size(block: Block) -> float:
 
 @lru_cache(maxsize=2**12)
 def _words_in(names: str) -> tuple[str, ...]:
-    return tuple(word.lower() for word in _NAME_WORD.findall(names))
+    telling = " ".join(name for name in names.split() if not _STATE_NAME.search(name))
+    return tuple(word.lower() for word in _NAME_WORD.findall(telling))
 
 
 @lru_cache(maxsize=2**12)
@@ -108,7 +111,7 @@ class _Outline:
         """The hashed tags and names of the elements around each block.
 
         Those around both the headline and the most prose are hashed apart, since a name such as
-        `has-sidebar` there describes the page and not the block.
+        `sidebar-layout` there describes the page and not the block.
         """
         frame = {part for part in self._fullest if part in self._headline or part.tag == "body"}
         around = {

@@ -47,8 +47,10 @@ class _Composer:
         below = self._some(self._form, self._advert, self._menu, self._notice, chance=0.2)
         below += self._some(self._footer, chance=0.9) + self._some(self._notice, chance=0.15)
         columns = self._columns(headline)
-        if self._chance(0.18 * (1 - self._semantic)):
-            body = self._table([self._pick(self._menu, self._header)()], columns, [self._footer()])
+        if self._chance(0.25 * (1 - self._semantic)):
+            top = self._pick(self._menu(), self._header(), self._links(2))
+            bottom = self._pick(self._footer(), self._sentence(2, 20))
+            body = self._table([top], columns, [bottom])
         elif self._chance(0.12 * (1 - self._semantic)):
             body = above + self._table(columns) + below
         else:
@@ -240,7 +242,7 @@ class _Composer:
 
     def _page_class(self) -> str:
         region = self._pick(regions.ARTICLE, regions.SIDEBAR, *regions.FURNITURE)
-        return f' class="has-{self._pick(*region.names)}"'
+        return f' class="{self._pick(*region.names)}-layout"'
 
     def _wrapped(self, inner: str) -> str:
         while self._chance(0.35):

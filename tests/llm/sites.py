@@ -43,6 +43,31 @@ SITES = {
     "lively discussion": f"""<body><header>{{word}}</header><main><article><h1>{{headline}}</h1>
         {{body}}</article><section class="comments">{"<p>{prose} {prose} {prose}</p>" * 12}
         </section></main><footer>{{prose}}</footer>""",
+    "misleading article": f"""<body><nav><ul>{LINKS}</ul></nav><div class="ad">{{prose}}</div>
+        <article class="post ad-free has-comments"><h1>{{headline}}</h1>{{body}}</article>
+        <footer>{{prose}}</footer>""",
+    "misleading body": f"""<body><header><ul>{LINKS}</ul></header><main><h1>{{headline}}</h1>
+        <div class="entry-content no-sidebar share-enabled">{{body}}</div></main>
+        <aside><p>{{prose}}</p></aside><footer>{{prose}}</footer>""",
+    "roles": f"""<body><div role="banner">{{word}}</div><div role="navigation"><ul>{LINKS}</ul>
+        </div><div role="main"><h1>{{headline}}</h1>{{body}}</div><div role="complementary">
+        <p>{{prose}}</p></div><div role="alertdialog"><p>{{prose}}</p></div>
+        <div role="contentinfo"><p>{{prose}}</p></div>""",
+    "utility classes": f"""<body class="bg-white"><div class="flex min-h-screen"><nav class="w-64">
+        <ul>{LINKS}</ul></nav><main class="mx-auto top-0"><h1 class="text-3xl">{{headline}}</h1>
+        <div class="prose text-gray">{{body}}</div></main><aside class="text-sm"><p>{{prose}}</p>
+        </aside></div><footer class="text-xs"><p>{{prose}}</p></footer>""",
+    "manual": f"""<body><div class="document"><div class="wrapper"><div class="body"><section>
+        <h1>{{headline}}</h1><section>{{body}}</section></section></div></div>
+        <div class="docsidebar" role="navigation"><h3>{{word}}</h3><ul>{LINKS}</ul></div></div>
+        <div class="footer">&copy; {{prose}}</div>""",
+    "teasers first": f"""<body><header><nav>{LINKS}</nav></header><section class="trending">
+        <article><h2><a href="/1">{{word}} {{word}}</a></h2><p>{{prose}}</p></article>
+        <article><h2><a href="/2">{{word}} {{word}}</a></h2><p>{{prose}}</p></article></section>
+        <article><h1>{{headline}}</h1>{{body}}</article><footer>{{prose}}</footer>""",
+    "notice within": f"""<body><nav>{LINKS}</nav><article><h1>{{headline}}</h1>
+        <div class="notice">{{prose}}</div>{{body}}<div class="ad">{{prose}}</div>
+        <form><p>{{prose}}</p><input></form></article><div id="comments"><p>{{prose}}</p></div>""",
     "bare": "<body><h1>{headline}</h1>{body}",
 }
 
