@@ -1,10 +1,13 @@
 """Which station requests will fail, so that the daily call limit can go to the others first."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import cache
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import utc_date
 from gaugehouse.functions.literals import instant_literal
@@ -25,15 +28,58 @@ FEATURES = {
     "only today is missing": "int(start_date = day)",
     "an extra run, soon after a scheduled one": "int(extra_run)",
 }
+# A result of `choose_features`.
+CHOSEN_FEATURES = (
+    "share of the station's earlier requests that failed",
+    "the same, stressing stations that nearly always fail",
+    "no earlier outcome, and the gap is old",
+)
 
 
 def forecast_failures(
-    requests: DataFrame, responses: DataFrame, runs: DataFrame, start: datetime
+    requests: DataFrame,
+    responses: DataFrame,
+    runs: DataFrame,
+    start: datetime,
+    features: Sequence[str] = CHOSEN_FEATURES,
 ) -> DataFrame:
     """The `failure_probability` of each station request from `start` on, beside its outcome.
 
     A logistic regression learns from the requests before `start`. No later response is used.
     """
+    return _scored(_examples(requests, responses, runs, start), features)
+
+
+def choose_features(
+    requests: DataFrame,
+    responses: DataFrame,
+    runs: DataFrame,
+    start: datetime,
+    candidates: Sequence[str] = tuple(FEATURES),
+    validation: timedelta = timedelta(days=2),
+) -> tuple[str, ...]:
+    """Drop, in turn, each candidate that does not lower the log loss just before `start`.
+
+    The models learn from what precedes that `validation` period. Later requests are never seen.
+    """
+    training = requests.where(f"requested_at < {instant_literal(start)}")
+    examples = _examples(training, responses, runs, start - validation)
+    surprise = "-ln(IF(failed, failure_probability, 1 - failure_probability))"
+
+    @cache
+    def loss(features: tuple[str, ...]) -> float:
+        return _scored(examples, features).selectExpr(f"coalesce(avg({surprise}), 0)").first()[0]
+
+    chosen = tuple(candidates)
+    for name in candidates:
+        if others := tuple(other for other in chosen if other != name):
+            chosen = min(others, chosen, key=loss)
+    return chosen
+
+
+def _examples(
+    requests: DataFrame, responses: DataFrame, runs: DataFrame, start: datetime
+) -> DataFrame:
     answered = request_outcomes(data_requests(requests), page_index(responses))
     outcomes = answered.join(runs, "run_id", "left").selectExpr(
         "request_id",
@@ -44,8 +90,12 @@ def forecast_failures(
         f"{utc_date('requested_at')} AS day",
         f"IF(requested_at < {instant_literal(start)}, double(failed), NULL) AS label",
     )
-    examples = materialize(_with_features(materialize(outcomes)))
-    examples = examples.withColumn("features", array_to_vector("features"))
+    return materialize(_with_history(materialize(outcomes)))
+
+
+def _scored(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+    values = ", ".join(f"coalesce(double({FEATURES[name]}), 0D)" for name in features)
+    examples = examples.withColumn("features", array_to_vector(F.expr(f"array({values})")))
     training, later = examples.where("label IS NOT NULL"), examples.where("label IS NULL")
 
     seen, failures = training.selectExpr("count(*)", "count_if(failed)").first()
@@ -60,8 +110,8 @@ def forecast_failures(
     )
 
 
-def _with_features(outcomes: DataFrame) -> DataFrame:
-    """Describe each request by its own dates and by its station's labels on earlier days.
+def _with_history(outcomes: DataFrame) -> DataFrame:
+    """Add to each request what its station's labels were on earlier days.
 
     Extra runs find little that is new at any station, so they are left out of its record.
     """
@@ -78,7 +128,4 @@ def _with_features(outcomes: DataFrame) -> DataFrame:
         f"sum(lost) OVER {earlier} AS failures",
         f"last(try_divide(lost, seen), true) OVER {earlier} AS last_share",
     )
-    features = ", ".join(f"coalesce(double({sql}), 0D)" for sql in FEATURES.values())
-    return outcomes.join(history, ["station_id", "day"], "left").selectExpr(
-        "request_id", "station_id", "failed", "label", f"array({features}) AS features"
-    )
+    return outcomes.join(history, ["station_id", "day"], "left")

@@ -5,6 +5,11 @@ plus its region's departure from that, plus part of what these leave unexplained
 the days next to it.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache
+from statistics import median_low
+
 from pyspark.sql import DataFrame
 
 from gaugehouse.functions.geo import on_globe
@@ -19,37 +24,84 @@ from gaugehouse.plans.climate.readings import (
 from gaugehouse.sources.messages import READING_KEY
 from gaugehouse.sources.scratch import materialize
 
-# Holds out every fifth day, staggered between stations by the last character of their id.
-EVERY_FIFTH_DAY = "(day(measurement_date) + ascii(right(station_id, 1))) % 5 = 0"
+# Five folds of days, staggered between stations by the last character of their id.
+_FOLD = "(day(measurement_date) + ascii(right(station_id, 1))) % 5"
+EVERY_FIFTH_DAY = f"{_FOLD} = 0"
+VALIDATION_DAYS = f"{_FOLD} = 2"
 
 REGION_DEGREES = 2
-# Departures are capped, so that a sensor spike is not taken for weather.
-MAX_ANOMALY = 10
-MAX_RESIDUAL = 6
-# Each mean is shrunk as if it had this many more values of zero, which matters only for few.
-NETWORK_PRIOR = 0.6
-REGION_PRIOR = 4
-ADJACENT_PRIOR = 2
+SMOOTHING_CHOICES = {
+    "max_anomaly": (4, 8, 16),
+    "max_residual": (4, 8, 16),
+    "network_prior": (0.5, 2, 8),
+    "region_prior": (0.5, 2, 8),
+    "adjacent_prior": (0.5, 2, 8),
+}
 
 _DAY = ["measurement_type_id", "measurement_date"]
 
 
+@dataclass(frozen=True)
+class Smoothing:
+    """How far the model trusts what it sees. The defaults are a result of `choose_smoothing`.
+
+    Departures are capped at the `max_` degrees, so that a sensor spike is not taken for weather.
+    Each mean is shrunk as if it had `_prior` more values of zero, which matters only for few.
+    """
+
+    max_anomaly: float = 4
+    max_residual: float = 8
+    network_prior: float = 2
+    region_prior: float = 8
+    adjacent_prior: float = 0.5
+
+
 def fill_temperature_gaps(
-    facts: DataFrame, stations: DataFrame, held_out: str = "false"
+    facts: DataFrame,
+    stations: DataFrame,
+    held_out: str = "false",
+    smoothing: Smoothing = Smoothing(),
 ) -> DataFrame:
     """A `predicted` value for each date that a temperature series lacks between its ends.
 
     Daily values for which the SQL condition `held_out` is true are hidden from the model, and come
     back as `actual` beside their prediction.
     """
-    days = materialize(_series_days(facts, stations, held_out))
+    return _predicted(materialize(_series_days(facts, stations, held_out)), smoothing)
+
+
+def choose_smoothing(
+    facts: DataFrame,
+    stations: DataFrame,
+    held_out: str = "false",
+    choices: Mapping[str, Sequence[float]] = SMOOTHING_CHOICES,
+) -> Smoothing:
+    """The `choices` with the least error on `VALIDATION_DAYS`, taken one setting after the other.
+
+    The search starts from the middle choices, and never sees the `held_out` values.
+    """
+    days = materialize(_series_days(facts.where(f"NOT ({held_out})"), stations, VALIDATION_DAYS))
+
+    @cache
+    def error(smoothing: Smoothing) -> float:
+        misses = _predicted(days, smoothing).selectExpr("coalesce(avg(abs(actual - predicted)), 0)")
+        return misses.first()[0]
+
+    best = Smoothing(**{name: median_low(values) for name, values in choices.items()})
+    for name, values in choices.items():
+        best = min([replace(best, **{name: value}) for value in values], key=error)
+    return best
+
+
+def _predicted(days: DataFrame, smoothing: Smoothing) -> DataFrame:
+    residual = _capped("known - level - weather", smoothing.max_residual)
     series = f"PARTITION BY {', '.join(SERIES_KEY)}"
     adjacent = f"({series} ORDER BY measurement_date ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
     persistence = f"""coalesce(sum(residual - bias) OVER {adjacent}, 0)
-        / (count(residual) OVER {adjacent} + {ADJACENT_PRIOR})"""
+        / (count(residual) OVER {adjacent} + {smoothing.adjacent_prior})"""
     return (
-        days.join(splittable(_weather(days)), [*_DAY, "region"])
-        .selectExpr("*", f"{_capped('known - level - weather', MAX_RESIDUAL)} AS residual")
+        days.join(splittable(_weather(days, smoothing)), [*_DAY, "region"])
+        .selectExpr("*", f"{residual} AS residual")
         .selectExpr("*", f"avg(residual) OVER ({series}) AS bias")
         .selectExpr("*", f"level + weather + bias + {persistence} AS predicted")
         .where("known IS NULL")
@@ -89,15 +141,16 @@ def _series_days(facts: DataFrame, stations: DataFrame, held_out: str) -> DataFr
     )
 
 
-def _weather(days: DataFrame) -> DataFrame:
+def _weather(days: DataFrame, smoothing: Smoothing) -> DataFrame:
     """How far each type lay from the stations' levels on each day in each region."""
-    anomaly = _capped("known - level", MAX_ANOMALY)
+    anomaly = _capped("known - level", smoothing.max_anomaly)
     regional = aggregate(
         days, [*_DAY, "region"], total=f"coalesce(sum({anomaly}), 0)", n="count(known)"
     )
-    network = aggregate(regional, _DAY, network=f"sum(total) / (sum(n) + {NETWORK_PRIOR})")
-    return regional.join(network, _DAY).selectExpr(
-        *_DAY, "region", f"network + (total - n * network) / (n + {REGION_PRIOR}) AS weather"
+    overall = f"sum(total) / (sum(n) + {smoothing.network_prior})"
+    departure = f"(total - n * network) / (n + {smoothing.region_prior})"
+    return regional.join(aggregate(regional, _DAY, network=overall), _DAY).selectExpr(
+        *_DAY, "region", f"network + {departure} AS weather"
     )
 
 

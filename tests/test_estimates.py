@@ -9,8 +9,13 @@ import pytest
 from gaugehouse import period
 from gaugehouse.cross_check import expand
 from gaugehouse.plans.estimates import queries
-from gaugehouse.plans.estimates.forecast import forecast_failures
-from gaugehouse.plans.estimates.imputation import EVERY_FIFTH_DAY, fill_temperature_gaps
+from gaugehouse.plans.estimates.forecast import CHOSEN_FEATURES, choose_features, forecast_failures
+from gaugehouse.plans.estimates.imputation import (
+    EVERY_FIFTH_DAY,
+    Smoothing,
+    choose_smoothing,
+    fill_temperature_gaps,
+)
 from gaugehouse.plans.estimates.levels import adjusted_means
 from gaugehouse.plans.estimates.regression import elevation_latitude_fit, huber_lapse_rates
 from gaugehouse.plans.estimates.sketches import (
@@ -252,6 +257,15 @@ def test_held_out_values_do_not_influence_predictions(spark, small_dir):
     assert_same_rows(honest, other)
 
 
+def test_smoothing_is_chosen_without_the_held_out_values(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    tampered = inputs.facts.selectExpr(
+        "* EXCEPT (measurement)", f"IF({EVERY_FIFTH_DAY}, 1e6, measurement) AS measurement"
+    )
+    choices = {"max_anomaly": (0, 4), "adjacent_prior": (1000, 0.5)}
+    assert choose_smoothing(tampered, inputs.stations, EVERY_FIFTH_DAY, choices) == Smoothing()
+
+
 def assert_sound_zones(zones: pd.DataFrame) -> float:
     """Check a split, and return the share of the scatter that it leaves."""
     points = zones[["avg_tmax", "avg_tmin"]]
@@ -319,3 +333,15 @@ def test_the_forecast_uses_no_later_response(spark, odd_dir):
     assert dict(tuples(informed)) == pytest.approx(dict(tuples(blind)), abs=1e-6)
     [(probability,)] = set(tuples(untaught, "failure_probability"))
     assert 0.9 < probability < 1
+
+
+def test_features_are_chosen_without_the_later_responses(spark, medium_dir):
+    inputs, start = Inputs(spark, medium_dir), period.FORECAST_START
+    requests = inputs.requests
+    earlier = inputs.responses.join(requests[requests.requested_at < start], "request_id", "semi")
+    candidates = ("only today is missing", CHOSEN_FEATURES[0])
+    informed, blind = (
+        choose_features(requests, responses, inputs.runs, start, candidates)
+        for responses in (inputs.responses, earlier)
+    )
+    assert informed == blind and CHOSEN_FEATURES[0] in blind
