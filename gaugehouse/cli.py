@@ -105,7 +105,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
 def _rollback(spark: SparkSession, options: argparse.Namespace) -> int:
     inputs, warehouse = Inputs(spark, options.data), Warehouse.open(spark, options.root)
     landing = warehouse.landed_messages() if warehouse.landing.exists() else inputs.landing
-    _deliver(withdraw(warehouse, landing, options.start, options.end), options)
+    _deliver(withdraw(warehouse, landing, options.start, options.end, force=options.force), options)
     return 0
 
 
@@ -121,7 +121,8 @@ def _dictionary(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _upkeep(spark: SparkSession, options: argparse.Namespace) -> int:
-    for table in maintain(Warehouse.open(spark, options.root), expire=options.expire):
+    warehouse = Warehouse.open(spark, options.root)
+    for table in maintain(warehouse, expire=options.expire, keep_since=options.keep_since):
         _print(table)
     return 0
 
@@ -206,11 +207,17 @@ def _parser() -> argparse.ArgumentParser:
     rollback = command("rollback", _rollback, "undo a span of publish times", data, root, output)
     rollback.add_argument("--start", required=True, type=datetime.fromisoformat, help="included")
     rollback.add_argument("--end", required=True, type=datetime.fromisoformat, help="not included")
+    rollback.add_argument("--force", action="store_true", help="even if upkeep compacted the span")
     command("test", _test, "test the keys of the stored tables or of a warehouse", either)
     command("report", _report, "give a warehouse's key tests and elevation chart", root, output)
     command("dictionary", _dictionary, "describe a warehouse's tables and columns", root, output)
     upkeep = command("upkeep", _upkeep, "compact, cluster and fold a warehouse's tables", root)
     upkeep.add_argument("--expire", action="store_true", help="remove this run's unused writes")
+    upkeep.add_argument(
+        "--keep-since",
+        type=datetime.fromisoformat,
+        help="the publish time in UTC from which fetches can still be rolled back",
+    )
     files = command("load-files", _load_files, "load exported message files", root)
     files.add_argument("--files", required=True, help="the folder of exported files")
     stream = command("stream", _stream, "run a streaming job", data, root)

@@ -1,6 +1,7 @@
 """Reducing landing to the messages that can still affect a load."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from gaugehouse.operators.newest import newest_per_key
 from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import (
     KINDS,
+    MEASUREMENT,
     MESSAGE_ORDER,
     Kind,
     is_kind,
@@ -20,6 +22,8 @@ from gaugehouse.sources.scratch import materialize
 from gaugehouse.sources.table import Table
 
 _RAW_COLUMNS = ("subscription_name", "data", "attributes")
+_SUPERSEDED_UNTIL = "superseded_until"
+_EPOCH = datetime(1970, 1, 1)
 
 
 def decisive_messages(
@@ -62,11 +66,26 @@ def compact_landing(landing: DataFrame, target: Table, exempt: str = "false") ->
     judged = judged_messages(landing.where(f"NOT {exempt}"))
     kept = materialize(
         _newest_or_rejected(judged, KINDS, list(_RAW_COLUMNS)).selectExpr(
-            *schemas.column_names(schemas.LANDING), "kept_as", "deliveries AS rows_replaced"
+            *schemas.column_names(schemas.LANDING),
+            "record_type",
+            "kept_as",
+            "deliveries AS rows_replaced",
         )
     )
-    target.replace(stack([kept, landing.where(exempt)]))
-    return kept
+    superseding = f"kept_as = 'newest' AND rows_replaced > 1 AND {is_kind(MEASUREMENT)}"
+    micros = kept.where(superseding).selectExpr("unix_micros(max(publish_time))").first()[0]
+    until = superseded_until(target)
+    if micros is not None:
+        until = max(until, _EPOCH + timedelta(microseconds=micros))
+    rows = stack([kept, landing.where(exempt)])
+    target.replace(rows, properties={_SUPERSEDED_UNTIL: until.isoformat()})
+    return kept.drop("record_type")
+
+
+def superseded_until(landing: Table) -> datetime:
+    """The UTC publish time of the last measurement for whose sake a compaction dropped rows."""
+    noted = landing.version().properties.get(_SUPERSEDED_UNTIL)
+    return datetime.fromisoformat(noted) if noted else datetime.min
 
 
 def _newest_or_rejected(

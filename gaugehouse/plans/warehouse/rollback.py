@@ -7,18 +7,25 @@ from pyspark.sql import DataFrame
 from gaugehouse.functions.literals import in_utc, instant_literal, wall_clock_literal
 from gaugehouse.operators.columns import aggregate
 from gaugehouse.operators.skew import splittable
+from gaugehouse.plans.landing.compaction import superseded_until
 from gaugehouse.plans.warehouse.loads import Warehouse, load_time
 from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import MEASUREMENT, MESSAGE_ORDER, keyed_messages
 from gaugehouse.sources.table import Table
 
 
+class CompactedHistoryError(ValueError):
+    """Upkeep may have dropped messages that the rollback would have to restore."""
+
+
 def withdraw(
     warehouse: Warehouse,
     landing: DataFrame,
     start: datetime,
     end: datetime,
     loaded_at: datetime | None = None,
+    *,
+    force: bool = False,
 ) -> DataFrame:
     """Take the measurements published from `start` until just before `end` out of the facts.
 
@@ -27,10 +34,16 @@ def withdraw(
     first, so that later loads pass over its messages, which stay in landing. The facts then change
     in one commit, once for each span.
 
+    A span that upkeep has already compacted is refused before anything is written. With `force` it
+    is rolled back to the messages that are left.
+
     Returns the affected rows. Their `action` is earlier_message, stored_value or deleted.
     """
     name = f"{in_utc(start):%Y%m%dT%H%M%S%f}-{in_utc(end):%Y%m%dT%H%M%S%f}"
     step, facts = f"rollback of {name}", warehouse.facts
+    compacted = superseded_until(warehouse.landing)
+    if in_utc(start) <= compacted and not (force or warehouse.withdrawals.holds(step)):
+        raise CompactedHistoryError(f"landing has been compacted up to {compacted} UTC")
     first, beyond = instant_literal(start), instant_literal(end)
     record = Table(
         warehouse.spark,

@@ -1,10 +1,12 @@
 """One job that keeps a live warehouse cheap to load and to read."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from gaugehouse.functions.dates import utc_date
+from gaugehouse.functions.literals import instant_literal
 from gaugehouse.functions.numbers import is_finite
 from gaugehouse.operators.columns import aggregate, stack
 from gaugehouse.operators.concurrency import concurrently
@@ -29,11 +31,14 @@ class TableUpkeep:
     unused_folders: list[str]
 
 
-def maintain(warehouse: Warehouse, *, expire: bool = False) -> list[TableUpkeep]:
+def maintain(
+    warehouse: Warehouse, *, expire: bool = False, keep_since: datetime | None = None
+) -> list[TableUpkeep]:
     """Compact landing, cluster the facts, and unite the small writes of every table.
 
     Each step is one commit that changes the result of no load, so the job can be stopped and run
     again at will. Compaction drops superseded messages, which a rollback could have restored.
+    Messages published from `keep_since` on supersede nothing, and so can still be rolled back.
 
     With `expire`, the unused folders that this process wrote are removed. Those of earlier runs
     are never touched here; they are reported, for the retention policy of the storage.
@@ -43,8 +48,11 @@ def maintain(warehouse: Warehouse, *, expire: bool = False) -> list[TableUpkeep]
     before = list(map(_usage, tables))
 
     def compact() -> None:
+        exempt = warehouse.is_withdrawn()
+        if keep_since:
+            exempt = f"({exempt} OR publish_time >= {instant_literal(keep_since)})"
         if warehouse.landing.exists():
-            compact_landing(warehouse.landing.read(), warehouse.landing, warehouse.is_withdrawn())
+            compact_landing(warehouse.landing.read(), warehouse.landing, exempt)
 
     concurrently(warehouse.spark, compact, lambda: cluster_facts(warehouse.facts))
     for table in tables:
