@@ -9,12 +9,16 @@
    the first team that they share. A tile returns a row per node: its links and its least relative.
 5. Connected components over these rows are the classes.
 
+A passage that many unlike documents share can make a crowd of them. So the members of all sets in
+crowds are counted first, and a node leaves if too many of its members are in no other set.
+
 Counting the links of a crowd of different near copies takes work in the square of its size, spread
 evenly over tiles. The classes alone do not: a trial within each block unites most of a crowd, and
 nodes that are *settled* in one class need not be compared with each other.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays.ragged import Ragged
 from gaugehouse.llm.frames import join_summary
-from gaugehouse.llm.workers import Columns, utf8, with_computed
+from gaugehouse.llm.workers import Columns, summarize, utf8, with_computed
 from gaugehouse.operators.columns import aggregate, stack
 from gaugehouse.operators.components import component_roots
 from gaugehouse.sources.scratch import materialize
@@ -33,6 +37,8 @@ BLOCK_MEMBERS = 300_000
 # A node weighs some members more than it has, which bounds the nodes in a block as well.
 _WEIGHT = "size + 300"
 _MATRIX_CELLS = 2**21
+# Up to this many blocks, comparing a team costs less than counting the members of its sets.
+_FEW_BLOCKS = 4
 
 
 class SetSimilarity(ABC):
@@ -162,16 +168,37 @@ def _verified(
         )
 
     placed, trials = _in_blocks(seats.selectExpr("*", "false AS settled"), block_members), []
+    if not placed.where(f"partners > {_FEW_BLOCKS}").isEmpty():
+        seats = materialize(_without_loners(placed, node_texts, method).select(seats.columns))
+        placed = _in_blocks(seats.selectExpr("*", "false AS settled"), block_members)
     crowds = placed.where("partners > 1").withColumn("earlier", F.expr("slice(earlier, 1, 0)"))
     if not (count_links or crowds.isEmpty()):
-        # The leader visits every block, to tie them together.
-        own_blocks = "IF(node = leader, sequence(0, partners - 1), array(block))"
+        # The least node visits every block, to tie them together.
+        own_blocks = "IF(node = least_node, sequence(0, partners - 1), array(block))"
         trials = [compare(crowds, f"transform({own_blocks}, own -> (own AS low, own AS high))")]
         placed = _in_blocks(_settled(seats, _roots(*trials), block_members), block_members)
     pairs = "transform(sequence(0, partners - 1), x -> (least(block, x), greatest(block, x)))"
     return stack([*trials, compare(placed.where("partners > 0"), pairs)])
 
 
+def _without_loners(placed: DataFrame, node_texts: DataFrame, method: SetSimilarity) -> DataFrame:
+    """Drop the seats in crowds whose node shares too little with them to have a link there."""
+
+    def post(parts: Iterator[tuple]) -> Iterator[Columns]:
+        for texts, nodes in parts:
+            sets = method.sets(texts)
+            yield {"member": sets.values.astype(np.int64), "node": sets.spread(nodes.to_numpy())}
+
+    crowded = f"partners > {_FEW_BLOCKS}"
+    crowd_texts = node_texts.join(placed.where(crowded), "node", "left_semi")
+    postings = summarize(crowd_texts.select("text", "node"), post, "member long, node long")
+    members = aggregate(postings, ["member"], holders="count(*)", node="min(node)")
+    owners = aggregate(members.where("holders = 1"), ["node"], unshared="count(*)")
+    return placed.join(owners, "node", "left").where(
+        f"NOT {crowded} OR (size - coalesce(unshared, 0)) / size >= {method.threshold!r}D"
+    )
+
+
 def _in_blocks(seats: DataFrame, block_members: int) -> DataFrame:
     """Add each seat's `block`, and the number of `partners`: the first blocks, which it must meet.
 
@@ -185,12 +212,14 @@ def _in_blocks(seats: DataFrame, block_members: int) -> DataFrame:
         seats,
         ["leader"],
         members="count(*)",
+        least_node="min(node)",
         open_blocks=blocks_of("NOT settled"),
         settled_blocks=blocks_of("settled"),
     )
     draw = "xxhash64(node, leader)"
     return _with_team(seats, teams).selectExpr(
         *seats.columns,
+        "least_node",
         f"""IF(settled, open_blocks + pmod({draw}, settled_blocks), pmod({draw}, open_blocks))
             AS block""",
         "open_blocks + IF(settled, 0, settled_blocks) AS partners",

@@ -95,14 +95,29 @@ def test_a_crowd_cut_into_many_tiles_loses_no_link_and_counts_none_twice(spark):
     assert tuples(join(count_links=False)) == [(*row[:2], row[3]) for row in expected]
 
 
-def test_the_classes_of_a_crowd_take_work_in_proportion_to_its_size(spark, monkeypatch):
-    compared, compare = spark.sparkContext.accumulator(0), set_join._compare
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the rows that tiles are given."""
+    rows, compare = spark.sparkContext.accumulator(0), set_join._compare
 
     def counting_compare(tile, method):
-        compared.add(len(tile))
+        rows.add(len(tile))
         return compare(tile, method)
 
     monkeypatch.setattr(set_join, "_compare", counting_compare)
+    return rows
+
+
+def test_a_shared_passage_makes_no_crowd_and_hides_no_link(spark, compared):
+    texts = [f"{prose(0, 75)} {prose(seed, 25)}" for seed in range(1, 3001)]
+    docs = documents(spark, [*texts, f"{texts[1500]} more"])
+    classes = similarity_classes(docs, MinHashBanding(), block_members=8000)
+    assert tuples(classes.where("n_links > 0")) == [(1500, 1500, 1, 0), (3000, 1500, 1, 0)]
+    # A single team of them all would make 450,000.
+    assert classes.count() == 3001 and compared.value < 10_000
+
+
+def test_the_classes_of_a_crowd_take_work_in_proportion_to_its_size(spark, compared):
     crowd = documents(spark, [f"{prose(0, 100)} {number}" for number in range(2000)])
     classes = similarity_classes(crowd, MinHashBanding(), count_links=False, block_members=8000)
     assert set(tuples(classes, "class_id")) == {(0,)}
