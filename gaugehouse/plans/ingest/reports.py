@@ -1,13 +1,13 @@
 """Reports on the fetcher's use of the service."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gaugehouse.functions.dates import MICROS_PER_SECOND, time_slot, utc_date
 from gaugehouse.functions.literals import text_list
 from gaugehouse.functions.strict_json import is_empty_object
 from gaugehouse.operators.columns import aggregate, stack
 from gaugehouse.operators.multiset import repeat_rows
+from gaugehouse.operators.skew import salted_join
 from gaugehouse.sources.messages import KIND_OR_OTHER, KINDS, with_kind
 from gaugehouse.sources.pages import (
     DATA_ENDPOINT,
@@ -101,7 +101,8 @@ def landed_per_run(runs: DataFrame, landing: DataFrame) -> DataFrame:
 
     A run that died is taken to have gone on until the next one started, however late that was.
     Messages from outside every run are counted under a null `run_id`. Runs are expanded to the
-    hours that they touch, which makes the match on time an equality join.
+    hours that they touch, which makes the match on time an equality join. It is salted, because
+    one hour of a large fetch may hold much of all messages.
     """
     hour = 3600 * MICROS_PER_SECOND
     later = "ORDER BY unix_micros(started_at) RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"
@@ -110,14 +111,19 @@ def landed_per_run(runs: DataFrame, landing: DataFrame) -> DataFrame:
         "*", "coalesce(finished_at, next_start - INTERVAL 1 MICROSECOND, last_message) AS ended_at"
     )
     touched = f"sequence({time_slot('started_at', hour)}, {time_slot('ended_at', hour)})"
-    hours = ended.selectExpr("run_id", "started_at", "ended_at", f"explode({touched}) AS hour")
+    hours = aggregate(
+        ended.selectExpr("*", f"explode({touched}) AS hour"),
+        ["hour"],
+        going="collect_list(struct(run_id, started_at, ended_at))",
+    )
     messages = with_kind(landing).selectExpr(
         "message_id", "publish_time", f"{KIND_OR_OTHER} AS kind"
     )
-    during = F.expr(
-        f"{time_slot('publish_time', hour)} = hour AND publish_time BETWEEN started_at AND ended_at"
+    timed = messages.distinct().selectExpr("*", f"{time_slot('publish_time', hour)} AS hour")
+    during = "filter(going, run -> publish_time >= run.started_at AND publish_time <= run.ended_at)"
+    matched = salted_join(timed, hours, "hour", "left", spread_by="message_id").selectExpr(
+        "publish_time", "kind", f"explode_outer({during}.run_id) AS run_id"
     )
-    matched = messages.distinct().join(hours, during, "left")
     kinds = [*(kind.name for kind in KINDS), "other"]
     return aggregate(
         stack([matched, runs.selectExpr("run_id", "finished_at IS NULL AS died")]),

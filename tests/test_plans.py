@@ -123,6 +123,12 @@ def test_temperatures_are_not_shuffled_by_their_two_types(spark, small_dir):
     assert "hashpartitioning(measurement_type_id" not in plan
 
 
+def test_the_messages_of_one_hour_meet_their_runs_in_many_lanes(spark, small_dir):
+    plan = plan_of(QUERIES["fetch_run_reconciliation"](spark, small_dir))
+    [keys] = re.findall(r"Join \[(.*?)\].*LeftOuter", plan)
+    assert re.fullmatch(r"hour#\d+L, lane#\d+L", keys)
+
+
 def test_only_repeated_pages_have_their_bodies_shuffled(spark, small_dir):
     inputs = Inputs(spark, small_dir)
     accepted = materialize(accepted_pages(inputs.requests, page_index(inputs.responses)))
