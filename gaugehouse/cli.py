@@ -26,6 +26,7 @@ from gaugehouse.session import build_session
 from gaugehouse.sources import schemas
 from gaugehouse.sources.inputs import Inputs
 from gaugehouse.sources.messages import MEASUREMENT, STATION
+from gaugehouse.streaming.buckets import BucketedJob
 from gaugehouse.streaming.bursts import PublishBursts
 from gaugehouse.streaming.error_rate import ApiErrorRate
 from gaugehouse.streaming.gaps import GapTracker
@@ -144,9 +145,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
         stream = read_stream(spark, inputs.path("api_responses"), schemas.API_RESPONSES)
     else:
         stream = read_stream(spark, inputs.path("landing"), schemas.LANDING)
-    if make_job is LiveElevationChart:
-        make_job = partial(make_job, stations=inputs.stations)
-    make_job(spark, options.root).start(stream, options.every).awaitTermination()
+    settings = {"stations": inputs.stations} if make_job is LiveElevationChart else {}
+    if options.buckets is not None:
+        if make_job not in BucketedJob.__subclasses__():
+            raise ValueError(f"the job {options.job} does not divide its tables into buckets")
+        settings["buckets"] = options.buckets
+    make_job(spark, options.root, **settings).start(stream, options.every).awaitTermination()
     return 0
 
 
@@ -223,4 +227,5 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "run a streaming job", data, root)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    stream.add_argument("--buckets", type=int, help="buckets of stations; fixed at the first start")
     return parser

@@ -9,13 +9,12 @@ from gaugehouse.plans.gaps.window import CURRENT_WINDOW, LookBack
 from gaugehouse.sources.messages import MEASUREMENT, STATION, judged_messages
 from gaugehouse.sources.scratch import cached
 from gaugehouse.sources.table import Batch, Table
-from gaugehouse.streaming.job import TableJob
-from gaugehouse.streaming.upserts import station_bucket
+from gaugehouse.streaming.buckets import BucketedJob
 
 _WINDOW = "window"
 
 
-class GapTracker(TableJob):
+class GapTracker(BucketedJob):
     """Keeps for each station whether it is known, and the days that it has and that it lacks.
 
     A batch writes only the stations for which it changes something. Days after the window are
@@ -23,15 +22,22 @@ class GapTracker(TableJob):
     a day, rewrites the list and forgets the days that have left the window.
     """
 
-    def __init__(self, spark: SparkSession, root: str, window: LookBack = CURRENT_WINDOW):
-        super().__init__(spark, root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        window: LookBack = CURRENT_WINDOW,
+        *,
+        buckets: int | None = None,
+    ):
+        super().__init__(spark, root, buckets=buckets)
         self.window = window
         table = Table(
             spark,
             f"{root}/work_list",
             f"{WORK_LIST}, known boolean, present array<date>, revision bigint",
             "The days of the look-back window that each station lacks, and the recent ones it has",
-            partition_by=station_bucket("station_id"),
+            partition_by={"bucket": self.bucket_of("station_id")},
         )
         self.work_list = UpsertTable(table, ["station_id"], ["revision"])
 

@@ -13,15 +13,14 @@ from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import MESSAGE_ORDER, STATION, keyed_messages
 from gaugehouse.sources.scratch import cached
 from gaugehouse.sources.table import Batch, Table
-from gaugehouse.streaming.job import TableJob
-from gaugehouse.streaming.upserts import station_bucket
+from gaugehouse.streaming.buckets import BucketedJob
 
 _MESSAGE = f"{schemas.STATION}, publish_time timestamp, message_id string"
 _VALIDITY = ("valid_from", "valid_to", "messages")
 _POSITION = f"struct({', '.join(MESSAGE_ORDER)})"
 
 
-class StationHistory(TableJob):
+class StationHistory(BucketedJob):
     """Keeps one row for each period in which a station's name and position stayed the same.
 
     A station's history is worked out again only from its earliest new message on. Each version
@@ -29,8 +28,8 @@ class StationHistory(TableJob):
     in order reread no old day, and a late one rereads just the days since it was published.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, *, buckets: int | None = None):
+        super().__init__(spark, root, buckets=buckets)
         self.messages = Table(
             spark,
             f"{root}/messages",
@@ -43,7 +42,7 @@ class StationHistory(TableJob):
             f"{root}/history",
             f"{_MESSAGE}, version_no bigint, valid_to timestamp, messages bigint",
             "The versions of each station, each with its first message",
-            partition_by=station_bucket("id"),
+            partition_by={"bucket": self.bucket_of("id")},
         )
 
     def apply(self, batch: DataFrame, step: Batch) -> None:

@@ -32,13 +32,13 @@ from gaugehouse.sources.messages import (
 )
 from gaugehouse.sources.scratch import cached
 from gaugehouse.sources.table import Batch, Table
-from gaugehouse.streaming.job import TableJob
-from gaugehouse.streaming.upserts import newest_table, station_bucket
+from gaugehouse.streaming.buckets import BucketedJob
+from gaugehouse.streaming.upserts import newest_table
 
 CHART_BAND_M = 250
 
 
-class LiveTemperature(TableJob):
+class LiveTemperature(BucketedJob):
     """Keeps the wide temperature table current from the one mixed stream.
 
     A batch writes the rows of its own readings, and the older rows of stations that it adds or
@@ -48,10 +48,11 @@ class LiveTemperature(TableJob):
     differences.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, *, buckets: int | None = None):
+        super().__init__(spark, root, buckets=buckets)
+        by_station = {kind: self.bucket_of(kind.key[0]) for kind in (STATION, MEASUREMENT)}
         self.newest = {
-            kind: newest_table(spark, f"{root}/{kind.name}", kind, by_station=kind != DATATYPE)
+            kind: newest_table(spark, f"{root}/{kind.name}", kind, bucket=by_station.get(kind))
             for kind in KINDS
         }
         table = Table(
@@ -120,7 +121,7 @@ def _type_names(types: DataFrame) -> set[tuple[str, str | None]]:
     return set(map(tuple, patched.where(patched.id.isin(*TEMPERATURE_TYPES)).collect()))
 
 
-class LiveElevationChart(TableJob):
+class LiveElevationChart(BucketedJob):
     """Keeps temperature totals per day, elevation band and type, given static `stations`.
 
     There are totals for each bucket of stations. Those of the days and buckets that a batch touches
@@ -129,11 +130,19 @@ class LiveElevationChart(TableJob):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, stations: DataFrame, band_m: int = CHART_BAND_M
+        self,
+        spark: SparkSession,
+        root: str,
+        stations: DataFrame,
+        band_m: int = CHART_BAND_M,
+        *,
+        buckets: int | None = None,
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, buckets=buckets)
         self.bands = banded_stations(stations, band_m)
-        self.readings = newest_table(spark, f"{root}/readings", MEASUREMENT, by_station=True)
+        self.readings = newest_table(
+            spark, f"{root}/readings", MEASUREMENT, bucket=self.bucket_of("station_id")
+        )
         self.totals = Table(
             spark,
             f"{root}/totals",
@@ -148,7 +157,7 @@ class LiveElevationChart(TableJob):
         with cached(self.readings.newest(versioned(messages.where(IS_TEMPERATURE)))) as arrived:
             self.readings.upsert(arrived, step=step)
             table, cell = self.readings.table, ["measurement_date", "bucket"]
-            bucket = f"{station_bucket('station_id')['bucket']} AS bucket"
+            bucket = f"{self.bucket_of('station_id')} AS bucket"
             # One row per calendar day and bucket at most.
             touched = F.broadcast(arrived.selectExpr("measurement_date", bucket).distinct())
             versions = table.read(table.partitions_of(arrived)).where(on_days_of(arrived))

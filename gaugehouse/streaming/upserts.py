@@ -14,8 +14,6 @@ from gaugehouse.sources.scratch import cached
 from gaugehouse.sources.table import Batch, Table
 from gaugehouse.streaming.job import TableJob
 
-STATION_BUCKETS = 8
-
 _LAYOUTS = {
     DATATYPE: (schemas.MEASUREMENT_TYPE, {}, ()),
     STATION: (schemas.STATION, {}, ()),
@@ -23,22 +21,20 @@ _LAYOUTS = {
 }
 
 
-def station_bucket(station_id: str) -> dict[str, str]:
-    """A partitioning by which the rows of a few stations can be read without most others."""
-    return {"bucket": f"pmod(xxhash64({station_id}), {STATION_BUCKETS})"}
-
-
 def newest_table(
-    spark: SparkSession, path: str, kind: Kind, *, by_station: bool = False
+    spark: SparkSession, path: str, kind: Kind, *, bucket: str | None = None
 ) -> UpsertTable:
-    """A table of each key's newest typed message of a kind, with that message's version."""
+    """A table of each key's newest typed message of a kind, with that message's version.
+
+    `bucket` is SQL over the key, by which the table is divided further.
+    """
     schema, partition_by, sort_by = _LAYOUTS[kind]
     table = Table(
         spark,
         path,
         f"{schema}, {schemas.VERSION}",
         f"The newest {kind.name} message of each key",
-        partition_by=partition_by | (station_bucket(kind.key[0]) if by_station else {}),
+        partition_by=partition_by | ({"bucket": bucket} if bucket else {}),
         sort_by=sort_by,
     )
     return UpsertTable(table, kind.key, VERSION_ORDER)

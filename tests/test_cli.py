@@ -10,6 +10,7 @@ from gaugehouse.plans.warehouse.cycle import DailyCycle
 from gaugehouse.plans.warehouse.loads import Warehouse
 from gaugehouse.sources.inputs import Inputs
 from gaugehouse.streaming.landing import MessageDedup
+from gaugehouse.streaming.station_history import StationHistory
 from tests.support import march, page, reading, request, response, station, tuples, write_inputs
 
 
@@ -53,6 +54,13 @@ def test_stream_works_off_the_backlog(spark, folders):
     assert MessageDedup(spark, folders[-1]).result().count() == 2
 
 
+def test_only_streams_that_have_buckets_take_their_number(spark, folders):
+    with pytest.raises(ValueError, match="does not divide"):
+        main(["stream", "dedup", *folders, "--buckets", "32"], spark)
+    assert main(["stream", "station-history", *folders, "--buckets", "32"], spark) == 0
+    assert StationHistory(spark, folders[-1]).buckets == 32
+
+
 def test_the_exit_status_is_the_verdict_of_the_key_tests(spark, odd_dir, empty_dir):
     assert main(["test", "--data", odd_dir], spark) == 1
     assert main(["test", "--data", empty_dir], spark) == 0

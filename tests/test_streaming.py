@@ -21,7 +21,7 @@ from gaugehouse.streaming.job import read_stream
 from gaugehouse.streaming.landing import KindRouter, LandingAppend, MessageDedup
 from gaugehouse.streaming.station_history import StationHistory
 from gaugehouse.streaming.temperature import LiveElevationChart, LiveTemperature
-from gaugehouse.streaming.upserts import KindUpsert, station_bucket
+from gaugehouse.streaming.upserts import KindUpsert
 from tests.support import (
     INPUT_SCHEMAS,
     arrow_table,
@@ -197,17 +197,35 @@ def test_one_more_message_in_a_ten_day_burst_rereads_no_old_day(spark, tmp_path)
 def test_news_of_one_station_rereads_only_its_bucket(spark, tmp_path, make_job):
     places = frame(spark, [(name, name, 0.0, 1.0, 1.0) for name in "ABCD"], schemas.STATION)
     is_chart = make_job is LiveElevationChart
-    topic, job = Topic(spark, tmp_path), make_job(spark, f"{tmp_path}/job", *[places] * is_chart)
+    topic, arguments = Topic(spark, tmp_path), [spark, f"{tmp_path}/job", *[places] * is_chart]
     pairs = [(station(name, 0, name), reading(name * 2, 0, name)) for name in "ABCD"]
-    job.catch_up(topic.deliver([row for pair in pairs for row in pair]))
+    first_batch = topic.deliver([row for pair in pairs for row in pair])
+    make_job(*arguments, buckets=1000).catch_up(first_batch)
 
-    own_bucket = spark.sql(f"SELECT {station_bucket(repr('A'))['bucket']}").first()[0]
+    job = make_job(*arguments)
+    own_bucket = spark.sql(f"SELECT {job.bucket_of(repr('A'))}").first()[0]
     readings = job.readings if is_chart else job.newest[MEASUREMENT]
     spoil(readings.table, keep=f"bucket={own_bucket}")
     result = job.catch_up(topic.deliver([station(1, 1, name="Birch"), reading(2, 1, value=5)]))
     assert sum(row[-1] for row in result.collect()) == (2 if is_chart else 8)
 
 
+@pytest.mark.parametrize("make_job", [GapTracker, LiveTemperature, StationHistory])
+def test_the_first_job_fixes_the_number_of_buckets(spark, tmp_path, make_job):
+    with pytest.raises(ValueError, match="at least one"):
+        make_job(spark, str(tmp_path), buckets=0)
+    make_job(spark, str(tmp_path), buckets=64)
+    assert make_job(spark, str(tmp_path)).buckets == 64
+    with pytest.raises(ValueError, match="64 buckets, not 8"):
+        make_job(spark, str(tmp_path), buckets=8)
+
+
+def test_a_stream_that_noted_no_number_of_buckets_keeps_the_default(spark, tmp_path):
+    (tmp_path / "checkpoint").mkdir()
+    with pytest.raises(ValueError, match="8 buckets, not 64"):
+        StationHistory(spark, str(tmp_path), buckets=64)
+
+
 def test_late_messages_split_and_move_station_versions(spark, tmp_path):
     topic, job, day = Topic(spark, tmp_path), StationHistory(spark, f"{tmp_path}/job"), 24 * 60
 
