@@ -7,18 +7,29 @@ from gaugehouse.operators.columns import computed_once, none_null
 from gaugehouse.operators.concurrency import concurrently
 from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import KIND_OR_OTHER, with_kind
-from gaugehouse.sources.scratch import cached
+from gaugehouse.sources.scratch import staged
 from gaugehouse.sources.table import Batch, Table
 from gaugehouse.streaming.job import MAX_BATCH_BYTES, TableJob, file_reader
 
+# A compressed file cannot be split, so one task has to read all of its lines.
+LINES_PER_GZIP_FILE = 250_000
 
-def export_landing(landing: DataFrame, folder: str, files: int | None = None) -> None:
+
+def export_landing(
+    landing: DataFrame, folder: str, files: int | None = None, *, gzip: bool = False
+) -> None:
     """Write landing rows as text files in a new folder, exact to the byte and the microsecond.
 
     Without a number of `files`, each partition of the rows becomes one and nothing is shuffled.
+    With `gzip` nothing is shuffled either: the partitions are cut into compressed files of bounded
+    length, and `files` is their least number if there are so many rows.
     """
-    dealt = landing.repartition(files, "message_id") if files else landing
-    dealt.write.json(folder, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX")
+    if gzip:
+        lines = min(max(landing.count() // (files or 1), 1), LINES_PER_GZIP_FILE)
+        writer = landing.write.options(compression="gzip", maxRecordsPerFile=lines)
+    else:
+        writer = (landing.repartition(files, "message_id") if files else landing).write
+    writer.json(folder, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX")
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -67,10 +78,10 @@ class ExportLoad(TableJob):
         self.start(lines).awaitTermination()
 
     def apply(self, batch: DataFrame, step: Batch) -> None:
-        parsed = parse_export_lines(batch).selectExpr(
+        lines = parse_export_lines(batch).selectExpr(
             "* EXCEPT (line)", "IF(reason IS NULL, NULL, line) AS line"
         )
-        with cached(parsed):
+        with staged(lines) as parsed:
             messages = with_kind(parsed.where("reason IS NULL")).selectExpr(
                 "* EXCEPT (record_type)",
                 f"{KIND_OR_OTHER} AS record_type",

@@ -42,6 +42,11 @@ class Folder:
         self._fs.deleteOnExit(folder)
         return f"{self.path}/{name}"
 
+    def remove_temporary(self) -> None:
+        """Delete this folder early, but only if `make_temporary` of this process made it."""
+        if self._fs.cancelDeleteOnExit(self._root):
+            self._fs.delete(self._root, True)
+
     def partition_folders(self, name: str, depth: int) -> list[str]:
         """The `column=value/...` paths that a write with `depth` partition columns left."""
         entries = (entry.getPath().getName() for entry in self._fs.listStatus(self._child(name)))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugehouse.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Messages take about half the room that they do with Spark's default codec.
+COMPRESSION = "zstd"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +45,21 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` in a new scratch table for the length of a block, and then remove that table.
+
+    Unlike a cache it is compressed, and each reader opens only the columns that it needs.
+    """
+    spark = rows.sparkSession
+    own = Folder(spark, scratch_folder(spark))
+    try:
+        rows.write.parquet(own.path, mode="append", compression=COMPRESSION)
+        yield spark.read.schema(rows.schema).parquet(own.path)
+    finally:
+        own.remove_temporary()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block; lost parts are recomputed.
