@@ -24,9 +24,11 @@ class UpsertTable:
     order: Sequence[str]
     max_pending: int = MAX_WRITES
 
-    def upsert(self, rows: DataFrame, *, step: Step | None = None) -> None:
+    def upsert(self, rows: DataFrame, *, step: Step | None = None, row_count: int = 0) -> None:
         """Insert new keys and update those that have become newer. `rows` has each key once."""
-        self.table.append(rows, step=step, max_writes=self.max_pending, fold_by=self.newest)
+        self.table.append(
+            rows, step=step, row_count=row_count, max_writes=self.max_pending, fold_by=self.newest
+        )
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The current row of each key that `rows` have, read from their partitions only."""

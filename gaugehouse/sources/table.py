@@ -16,9 +16,11 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugehouse.operators.columns import stack
+from gaugehouse.operators.sizing import fits_one_task, tasks_for
 from gaugehouse.sources.catalog import no_rows_query
 from gaugehouse.sources.files import Folder
 
@@ -76,7 +78,8 @@ class Table:
 
     `partition_by` maps partition names to SQL expressions over the columns; their values must be
     dates, numbers or plain words. Rows are shuffled by partition into files of a sound size,
-    unless a write turns `rebalance` off because they are well divided already.
+    unless a write turns `rebalance` off because they are well divided already. Given a rough
+    `row_count`, a large write is cut into ranges, so that no task sorts most of a partition.
 
     A write may name its `step`, a run or a micro-batch. A step that the table has ever taken is
     skipped, which is what makes restarts safe.
@@ -174,13 +177,14 @@ class Table:
         *,
         step: Step | None = None,
         rebalance: bool = True,
+        row_count: int = 0,
         max_writes: int = MAX_WRITES,
         fold_by: Change | None = None,
     ) -> None:
         """Add rows, and then `fold`, so that many small appends leave few writes."""
         if not self.holds(step):
             base = self.version()
-            draft = self._with_write(base, rows, rebalance)
+            draft = self._with_write(base, rows, rebalance, row_count)
             # Without partitions, even no rows leave a file.
             is_needless = not self.partition_by and self._added(base, draft).isEmpty()
             self._commit(base if is_needless else draft, step)
@@ -193,6 +197,7 @@ class Table:
         step: Step | None = None,
         verify: Callable[[DataFrame], None] | None = None,
         rebalance: bool = True,
+        row_count: int = 0,
         properties: Mapping[str, str] | None = None,
     ) -> None:
         """Replace all rows.
@@ -201,7 +206,8 @@ class Table:
         """
         if self.holds(step):
             return
-        draft = self._with_write(replace(self.version(), writes={}, adopted=None), rows, rebalance)
+        emptied = replace(self.version(), writes={}, adopted=None)
+        draft = self._with_write(emptied, rows, rebalance, row_count)
         if verify:
             verify(self._read(draft))
         self._commit(draft, step, properties)
@@ -313,11 +319,13 @@ class Table:
         adopted = None if new.adopted == old.adopted else new.adopted
         return self._read(replace(new.without(old.writes), adopted=adopted), None, True)
 
-    def _with_write(self, base: Version, rows: DataFrame, rebalance: bool = True) -> Version:
+    def _with_write(
+        self, base: Version, rows: DataFrame, rebalance: bool = True, row_count: int = 0
+    ) -> Version:
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         rows = rows.selectExpr("*", *self._derived().values())
         if self.partition_by and rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = self._by_partition(rows, row_count)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
 
@@ -330,6 +338,12 @@ class Table:
         added = {name: [*base.writes.get(name, []), write] for name in written}
         return replace(base, writes=base.writes | added)
 
+    def _by_partition(self, rows: DataFrame, row_count: int) -> DataFrame:
+        if fits_one_task(row_count):
+            return rows.hint("rebalance", *self.partition_by)
+        order = *self.partition_by, *self.sort_by, F.xxhash64(*self.schema.names)
+        return rows.repartitionByRange(tasks_for(self.spark, row_count), *order)
+
     def _commit(
         self, draft: Version, step: Step | None, properties: Mapping[str, str] | None = None
     ) -> None:

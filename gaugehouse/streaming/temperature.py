@@ -1,5 +1,6 @@
 """Jobs that keep the temperature table and the elevation chart live."""
 
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ from gaugehouse.streaming.buckets import BucketedJob
 from gaugehouse.streaming.upserts import newest_table
 
 CHART_BAND_M = 250
+# A temperature type may stand under two names, and each gives a reading a row.
+_ROWS_PER_READING = 2
 
 
 class LiveTemperature(BucketedJob):
@@ -70,9 +73,13 @@ class LiveTemperature(BucketedJob):
                 kind: messages.where(is_kind(kind)).selectExpr(*held.table.schema.names)
                 for kind, held in self.newest.items()
             }
+            counts = Counter(dict(messages.groupBy("record_type").count().collect()))
             if not self.mart.table.holds(step):
                 self._update_mart(arrived, step)
-            upserts = (partial(self.newest[k].upsert, arrived[k], step=step) for k in KINDS)
+            upserts = (
+                partial(self.newest[kind].upsert, rows, step=step, row_count=counts[kind.name])
+                for kind, rows in arrived.items()
+            )
             concurrently(self.spark, *upserts)
 
     def result(self) -> DataFrame:
@@ -88,7 +95,9 @@ class LiveTemperature(BucketedJob):
 
         if revision == 0 or _type_names(types) != _type_names(self.newest[DATATYPE].read()):
             everything = (self._with_arrivals(kind, arrived) for kind in (MEASUREMENT, STATION))
-            self.mart.table.replace(rows(*everything), step=step)
+            versions = self.newest[MEASUREMENT].table.read().unionByName(arrived[MEASUREMENT])
+            row_count = _ROWS_PER_READING * versions.count()
+            self.mart.table.replace(rows(*everything), step=step, row_count=row_count)
             return
         readings, listed, held = arrived[MEASUREMENT], arrived[STATION], self.newest[STATION]
         mentioned = stack([listed.select("id"), readings.selectExpr("station_id AS id")])
@@ -96,7 +105,9 @@ class LiveTemperature(BucketedJob):
             stations = held.newest(before.unionByName(listed))
             changed = stations.select(STATION.columns).subtract(before.select(STATION.columns))
             affected = self._affected(readings, changed.selectExpr("id AS station_id"))
-            self.mart.upsert(rows(affected, stations), step=step)
+            with cached(affected):
+                row_count = _ROWS_PER_READING * affected.count()
+                self.mart.upsert(rows(affected, stations), step=step, row_count=row_count)
 
     def _with_arrivals(self, kind: Kind, arrived: dict[Kind, DataFrame]) -> DataFrame:
         held = self.newest[kind]

@@ -57,7 +57,7 @@ class KindUpsert(TableJob):
             newest = versioned(newest_of_kind(messages, self.kind))
             concurrently(
                 self.spark,
-                lambda: self.current.upsert(newest, step=step),
+                lambda: self.current.upsert(newest, step=step, row_count=newest.count()),
                 lambda: self.quarantine.append(rejected(messages), step=step),
             )
 

@@ -2,10 +2,13 @@
 
 import pytest
 
+from gaugehouse.operators import sizing
 from gaugehouse.plans.landing import file_load
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.scratch import staged
-from tests.support import landing, reading, tuples
+from gaugehouse.sources.table import Batch
+from gaugehouse.streaming.temperature import LiveTemperature
+from tests.support import landing, reading, station, tuples
 
 
 @pytest.fixture
@@ -36,3 +39,25 @@ def test_staging_removes_its_own_folder_and_no_other(spark, tmp_path):
     assert not own.exists(".")
     Folder(spark, str(tmp_path)).remove_temporary()
     assert tmp_path.exists()
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 40)
+
+
+def rows_per_file(table) -> list[int]:
+    files = table.read().selectExpr("input_file_name() AS file")
+    return [count for _, count in files.groupBy("file").count().collect()]
+
+
+def test_a_month_of_live_temperatures_is_written_by_many_tasks(
+    spark, readings, small_tasks, tmp_path
+):
+    job = LiveTemperature(spark, str(tmp_path))
+    for number, (name, arrived) in enumerate([("Alder", readings), ("Birch", [])]):
+        stations = [station(f"{name}{n}", number, f"S{n}", name) for n in range(20)]
+        job.apply(landing(spark, *stations, *arrived), Batch("stream", number))
+        found = tuples(job.result(), "station_name", "measurement_celcius")
+        assert found == [(name, n) for n in range(400)]
+        assert max(rows_per_file(job.mart.table)) <= 80
