@@ -4,11 +4,14 @@ import pytest
 
 from gaugehouse.operators import sizing
 from gaugehouse.plans.landing import file_load
+from gaugehouse.plans.landing.compaction import compact_landing, decisive_messages
+from gaugehouse.plans.landing.tables import landing_table
 from gaugehouse.sources.files import Folder
+from gaugehouse.sources.messages import MEASUREMENT
 from gaugehouse.sources.scratch import staged
 from gaugehouse.sources.table import Batch
 from gaugehouse.streaming.temperature import LiveTemperature
-from tests.support import landing, reading, station, tuples
+from tests.support import landing, plan_of, reading, station, tuples
 
 
 @pytest.fixture
@@ -61,3 +64,27 @@ def test_a_month_of_live_temperatures_is_written_by_many_tasks(
         found = tuples(job.result(), "station_name", "measurement_celcius")
         assert found == [(name, n) for n in range(400)]
         assert max(rows_per_file(job.mart.table)) <= 80
+
+
+def scanning_stage(rows) -> str:
+    return plan_of(rows).rpartition("Exchange")[2]
+
+
+def test_many_messages_are_not_sorted_where_they_are_read(spark, readings, small_tasks, tmp_path):
+    rows = landing(spark, *readings, *readings[:5], reading("old", -1, station="S0"))
+    newest = decisive_messages(rows, MEASUREMENT)
+    assert "Sort" not in scanning_stage(newest)
+    assert tuples(newest, "measurement") == [(n,) for n in range(400)]
+
+    table = landing_table(spark, str(tmp_path))
+    replaced = tuples(compact_landing(rows, table), "rows_replaced")
+    assert replaced == [(1,)] * 395 + [(2,)] * 4 + [(3,)]
+    assert tuples(table.read()) == tuples(readings)
+    assert all(file.endswith(".zstd.parquet") for file in table.read().inputFiles())
+
+
+def test_a_key_that_would_fill_a_task_is_still_reduced_where_it_is_read(spark, small_tasks):
+    rows = landing(spark, *(reading(n, n, value=n) for n in range(100)))
+    newest = decisive_messages(rows, MEASUREMENT)
+    assert "partial_max" in scanning_stage(newest)
+    assert tuples(newest, "measurement", "deliveries") == [(99, 100)]
