@@ -6,12 +6,13 @@ from gaugehouse.operators import sizing
 from gaugehouse.plans.landing import file_load
 from gaugehouse.plans.landing.compaction import compact_landing, decisive_messages
 from gaugehouse.plans.landing.tables import landing_table
+from gaugehouse.sources import pages, schemas
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.messages import MEASUREMENT
-from gaugehouse.sources.scratch import staged
+from gaugehouse.sources.scratch import materialize, staged
 from gaugehouse.sources.table import Batch
 from gaugehouse.streaming.temperature import LiveTemperature
-from tests.support import landing, plan_of, reading, station, tuples
+from tests.support import frame, landing, page, plan_of, reading, request, response, station, tuples
 
 
 @pytest.fixture
@@ -88,3 +89,17 @@ def test_a_key_that_would_fill_a_task_is_still_reduced_where_it_is_read(spark, s
     newest = decisive_messages(rows, MEASUREMENT)
     assert "partial_max" in scanning_stage(newest)
     assert tuples(newest, "measurement", "deliveries") == [(99, 100)]
+
+
+def test_the_pages_of_one_day_are_unpacked_by_many_tasks(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr(pages, "MIN_RECORDS_PER_TASK", 10)
+    asked = frame(spark, [request(n) for n in range(200)], schemas.API_REQUESTS)
+    bodies = [response(n, page([{"value": n}, {"value": -n}])) for n in range(200)]
+    answers = frame(spark, bodies + bodies[:3], schemas.API_RESPONSES)
+    accepted = materialize(pages.accepted_pages(asked, pages.page_index(answers)))
+
+    records = pages.page_records(answers, accepted, by_day=True)
+    expected = [(n, number) for n in range(200) for number in (1, 2)]
+    assert tuples(records, "request_id", "record_no") == expected
+    tasks = records.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(count for _, count in tasks.collect()) <= 80
