@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from gaugehouse.functions.literals import text_literal
 from gaugehouse.operators.columns import aggregate, stack
+from gaugehouse.operators.sizing import dealt
 
 RESULT_SCHEMA = "model string, test string, row_count bigint, failures bigint, passed boolean"
 
@@ -43,7 +44,10 @@ def run_key_tests(models: Mapping[str, DataFrame], tests: Iterable[KeyTest]) ->
         by_key[test.model, test.key].append(test.test)
 
     def results(model: str, key: str, names: list[str]) -> DataFrame:
-        keys = aggregate(models[model], [f"{key} AS tested_key"], key_rows="count(*)")
+        tested = dealt(
+            models[model], ["tested_key"], lambda rows: rows.selectExpr(f"{key} AS tested_key")
+        )
+        keys = aggregate(tested, ["tested_key"], key_rows="count(*)")
         counts = ", ".join(f"'{name}', {_FAILURES[name]}" for name in names)
         totals = aggregate(keys, [], row_count="coalesce(sum(key_rows), 0)", tests=f"map({counts})")
         return totals.selectExpr(

@@ -3,6 +3,7 @@
 import pytest
 
 from gaugehouse.operators import sizing
+from gaugehouse.operators.key_tests import KeyTest, run_key_tests
 from gaugehouse.plans.landing import file_load
 from gaugehouse.plans.landing.compaction import compact_landing, decisive_messages
 from gaugehouse.plans.landing.tables import landing_table
@@ -103,3 +104,12 @@ def test_the_pages_of_one_day_are_unpacked_by_many_tasks(spark, small_tasks, mon
     assert tuples(records, "request_id", "record_no") == expected
     tasks = records.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(count for _, count in tasks.collect()) <= 80
+
+
+def test_key_tests_hold_no_keys_where_they_are_read(spark, small_tasks):
+    rows = spark.range(410).selectExpr("IF(id < 403, id % 400, NULL) AS id")
+    tests = [KeyTest("rows", "unique", "id"), KeyTest("rows", "not_null", "id")]
+    results = run_key_tests({"rows": rows}, tests)
+    assert "Aggregate" not in scanning_stage(results)
+    found = tuples(results, "test", "row_count", "failures")
+    assert found == [("not_null", 410, 7), ("unique", 410, 3)]
