@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from gaugehouse.operators.columns import aggregate
+from gaugehouse.operators.sizing import dealt
 from gaugehouse.plans.landing.tables import quarantine_table
 from gaugehouse.sources import schemas
 from gaugehouse.sources.files import Folder
@@ -70,8 +71,9 @@ def blocking_report(landing: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFr
     not readable JSON gives null fields, and does not block.
     """
     blocks = "NOT is_valid_utf8(CAST(data AS STRING)) OR bad_field IS NOT NULL"
-    messages = judged_messages(landing, *kinds).selectExpr(
-        "record_type", "message_id", "publish_time", f"coalesce({blocks}, false) AS blocks"
+    columns = "record_type", "message_id", "publish_time", f"coalesce({blocks}, false) AS blocks"
+    messages = dealt(
+        landing, ["message_id"], lambda rows: judged_messages(rows, *kinds).selectExpr(*columns)
     )
     counts = aggregate(
         messages.distinct(),

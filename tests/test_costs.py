@@ -4,7 +4,7 @@ import pytest
 
 from gaugehouse.operators import sizing
 from gaugehouse.operators.key_tests import KeyTest, run_key_tests
-from gaugehouse.plans.landing import file_load
+from gaugehouse.plans.landing import file_load, screening
 from gaugehouse.plans.landing.compaction import compact_landing, decisive_messages
 from gaugehouse.plans.landing.tables import landing_table
 from gaugehouse.sources import pages, schemas
@@ -113,3 +113,10 @@ def test_key_tests_hold_no_keys_where_they_are_read(spark, small_tasks):
     assert "Aggregate" not in scanning_stage(results)
     found = tuples(results, "test", "row_count", "failures")
     assert found == [("not_null", 410, 7), ("unique", 410, 3)]
+
+
+def test_the_strict_gate_holds_no_messages_where_they_are_read(spark, readings, small_tasks):
+    bad = [reading("late", 9, value="x"), *[reading("early", 3, day="soon")] * 2]
+    report = screening.blocking_report(landing(spark, *readings, *readings, *bad), [MEASUREMENT])
+    assert "Aggregate" not in scanning_stage(report)
+    assert tuples(report) == [("measurement", 402, 2, "early", True)]
