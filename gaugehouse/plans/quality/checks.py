@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from gaugehouse.operators.columns import aggregate, none_null, stack
 from gaugehouse.operators.key_tests import KeyTest, run_key_tests
+from gaugehouse.operators.sizing import dealt
 from gaugehouse.sources.messages import DATATYPE, MEASUREMENT, READING_KEY, STATION
 
 # The tests compare a fact's key as one text. `key_collisions` finds the false alarms of that.
@@ -47,7 +48,8 @@ def repeated_key_report(types: DataFrame, stations: DataFrame, facts: DataFrame)
     """Keys that occur in several rows. `n_variants` is 1 if the rows differ in load time only."""
 
     def repeated(model: str, rows: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-        variants = aggregate(rows.where(none_null(key)), key + values, copies="count(*)")
+        keyed = dealt(rows, key, lambda part: part.where(none_null(key)).select(key + values))
+        variants = aggregate(keyed, key + values, copies="count(*)")
         keys = aggregate(variants, key, n_records="sum(copies)", n_variants="count(*)")
         return keys.where("n_records > 1").selectExpr(f"'{model}' AS model", "*")
 

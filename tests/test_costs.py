@@ -7,13 +7,14 @@ from gaugehouse.operators.key_tests import KeyTest, run_key_tests
 from gaugehouse.plans.landing import file_load, screening
 from gaugehouse.plans.landing.compaction import compact_landing, decisive_messages
 from gaugehouse.plans.landing.tables import landing_table
+from gaugehouse.plans.quality.checks import repeated_key_report
 from gaugehouse.sources import pages, schemas
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.messages import MEASUREMENT
 from gaugehouse.sources.scratch import materialize, staged
 from gaugehouse.sources.table import Batch
 from gaugehouse.streaming.temperature import LiveTemperature
-from tests.support import frame, landing, page, plan_of, reading, request, response, station, tuples
+from tests.support import frame, landing, march, page, plan_of, reading, request, response, station, tuples
 
 
 @pytest.fixture
@@ -120,3 +121,21 @@ def test_the_strict_gate_holds_no_messages_where_they_are_read(spark, readings,
     report = screening.blocking_report(landing(spark, *readings, *readings, *bad), [MEASUREMENT])
     assert "Aggregate" not in scanning_stage(report)
     assert tuples(report) == [("measurement", 402, 2, "early", True)]
+
+
+def test_repeated_keys_are_found_with_one_shuffle_into_small_tasks(spark, small_tasks):
+    held = [(f"S{n}", "TMAX", march(1), 1.0) for n in range(400)]
+    again = [held[0], ("S1", "TMAX", march(1), None), *[(None, "TMAX", march(1), 1.0)] * 2]
+    facts = frame(spark, held + again, schemas.READING)
+    listed = [(f"S{n % 400}", "Alder", 1.0, 1.0, 1.0) for n in range(401)]
+    named = [(f"T{n % 400}", str(n)) for n in range(401)]
+    report = repeated_key_report(
+        frame(spark, named, schemas.MEASUREMENT_TYPE), frame(spark, listed, schemas.STATION), facts
+    )
+    assert plan_of(report).count("Exchange") == plan_of(report).count("REPARTITION_BY_NUM") == 3
+    assert tuples(report) == [
+        ("measurement", "S0", "TMAX", march(1), 2, 1),
+        ("measurement", "S1", "TMAX", march(1), 2, 2),
+        ("measurement_type_dim", None, "T0", None, 2, 2),
+        ("station_dim", "S0", None, None, 2, 1),
+    ]
