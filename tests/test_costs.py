@@ -139,3 +139,12 @@ def test_repeated_keys_are_found_with_one_shuffle_into_small_tasks(spark, small_
         ("measurement_type_dim", None, "T0", None, 2, 2),
         ("station_dim", "S0", None, None, 2, 1),
     ]
+
+
+def test_screening_makes_no_partitioned_write(spark, readings, small_tasks, tmp_path):
+    bad = [reading(f"bad{n}", n, value="x") for n in range(50)]
+    result = screening.screen_landing(landing(spark, *readings, *bad, *bad), str(tmp_path))
+    assert {path.name.partition("=")[0] for path in tmp_path.rglob("*=*")} == {"write"}
+    assert tuples(result.accepted.read()) == tuples(readings)
+    assert tuples(result.quarantine.read(), "deliveries") == [(2,)] * 50
+    assert result.rejected == {"bad_number": 50}
