@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from gaugehouse.operators.columns import aggregate, computed_once, none_null
+from gaugehouse.operators.sizing import dealt
 from gaugehouse.sources.table import Step, Table
 
 
@@ -77,7 +78,9 @@ def unseen(table: Table, batch: DataFrame, key: Sequence[str], among: str = "tru
     Nor need the rows that fail `among`, a condition that every key of the batch meets.
     """
     seen = table.read(table.partitions_of(batch)).where(among).selectExpr(*key)
-    return batch.dropDuplicates(list(key)).join(seen, list(key), "left_anti")
+    # The join divides the seen keys as the batch is divided, so they count towards its tasks.
+    rows = dealt(batch, key, row_count=batch.selectExpr(*key).union(seen).count())
+    return rows.dropDuplicates(list(key)).join(seen, list(key), "left_anti")
 
 
 def append_unseen(

@@ -4,6 +4,7 @@ import pytest
 
 from gaugehouse.operators import sizing
 from gaugehouse.operators.key_tests import KeyTest, run_key_tests
+from gaugehouse.operators.merge import unseen
 from gaugehouse.plans.landing import file_load, screening
 from gaugehouse.plans.landing.compaction import compact_landing, decisive_messages
 from gaugehouse.plans.landing.tables import landing_table
@@ -13,6 +14,7 @@ from gaugehouse.sources.files import Folder
 from gaugehouse.sources.messages import MEASUREMENT
 from gaugehouse.sources.scratch import materialize, staged
 from gaugehouse.sources.table import Batch
+from gaugehouse.streaming.landing import MessageDedup
 from gaugehouse.streaming.temperature import LiveTemperature
 from tests.support import frame, landing, march, page, plan_of, reading, request, response, station, tuples
 
@@ -148,3 +150,12 @@ def test_screening_makes_no_partitioned_write(spark, readings, small_tasks, tmp_
     assert tuples(result.accepted.read()) == tuples(readings)
     assert tuples(result.quarantine.read(), "deliveries") == [(2,)] * 50
     assert result.rejected == {"bad_number": 50}
+
+
+def test_a_large_batch_is_not_sorted_where_it_is_read(spark, readings, small_tasks, tmp_path):
+    job, batch = MessageDedup(spark, str(tmp_path)), landing(spark, *readings, *readings)
+    job.apply(landing(spark, *readings[:100]), Batch("stream", 0))
+    plan = plan_of(unseen(job.messages, batch, ["message_id"]))
+    assert plan.index("partial_first") < plan.index("REPARTITION_BY_NUM")
+    job.apply(batch, Batch("stream", 1))
+    assert tuples(job.result()) == tuples(readings)
