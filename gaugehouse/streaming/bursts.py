@@ -10,7 +10,7 @@ from gaugehouse.operators.merge import unseen
 from gaugehouse.plans.landing.tables import BY_PUBLISH_DATE
 from gaugehouse.plans.warehouse.models import BY_MONTH, FACT_ORDER, on_days_of
 from gaugehouse.sources.messages import MEASUREMENT, READING_KEY, keyed_messages
-from gaugehouse.sources.scratch import cached
+from gaugehouse.sources.scratch import cached, staged
 from gaugehouse.sources.table import Batch, Table
 from gaugehouse.streaming.job import TableJob
 
@@ -61,7 +61,7 @@ class PublishBursts(TableJob):
     def apply(self, batch: DataFrame, step: Batch) -> None:
         # What a write is judged by goes in after it, so that a repeated batch judges alike.
         with (
-            cached(keyed_messages(batch, MEASUREMENT).drop("measurement")) as arrived,
+            staged(keyed_messages(batch, MEASUREMENT).drop("measurement")) as arrived,
             cached(unseen(self.messages, arrived, ["message_id"])) as fresh,
             cached(self._touched_bursts(fresh)) as touched,
             cached(self._readings_in(touched, fresh)) as readings,

@@ -12,7 +12,7 @@ from gaugehouse.operators.merge import append_unseen
 from gaugehouse.plans.landing.tables import landing_table
 from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import DATATYPE, MEASUREMENT, STATION, is_kind, judged_messages
-from gaugehouse.sources.scratch import cached
+from gaugehouse.sources.scratch import staged
 from gaugehouse.sources.table import Batch, Table
 from gaugehouse.streaming.job import StreamJob, TableJob
 
@@ -77,12 +77,12 @@ class KindRouter(TableJob):
         routes = {f"reason IS NULL AND {is_kind(kind)}": to for kind, to in self.typed.items()}
         routes["reason IS NOT NULL"] = self.quarantine
 
-        def route(condition: str) -> None:
+        def route(rows: DataFrame, condition: str) -> None:
             # A batch lies within a month or two, so a shuffle by month would gain nothing.
-            routes[condition].append(judged.where(condition), step=step, rebalance=False)
+            routes[condition].append(rows.where(condition), step=step, rebalance=False)
 
-        with cached(judged):
-            concurrently(self.spark, *(partial(route, condition) for condition in routes))
+        with staged(judged) as rows:
+            concurrently(self.spark, *(partial(route, rows, condition) for condition in routes))
 
     def result(self) -> DataFrame:
         """Deliveries, messages and rows without a whole key, per table and publish day."""

@@ -11,7 +11,7 @@ from gaugehouse.operators.skew import splittable
 from gaugehouse.plans.landing.tables import BY_PUBLISH_DATE
 from gaugehouse.sources import schemas
 from gaugehouse.sources.messages import MESSAGE_ORDER, STATION, keyed_messages
-from gaugehouse.sources.scratch import cached
+from gaugehouse.sources.scratch import cached, staged
 from gaugehouse.sources.table import Batch, Table
 from gaugehouse.streaming.buckets import BucketedJob
 
@@ -47,7 +47,7 @@ class StationHistory(BucketedJob):
 
     def apply(self, batch: DataFrame, step: Batch) -> None:
         with (
-            cached(keyed_messages(batch, STATION)) as arrived,
+            staged(keyed_messages(batch, STATION)) as arrived,
             cached(unseen(self.messages, arrived, ["message_id"])) as fresh,
         ):
             # The messages go in last, so that a repeated batch finds the same ones fresh.

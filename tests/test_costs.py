@@ -13,10 +13,21 @@ from gaugehouse.sources import pages, schemas
 from gaugehouse.sources.files import Folder
 from gaugehouse.sources.messages import MEASUREMENT
 from gaugehouse.sources.scratch import materialize, staged
-from gaugehouse.sources.table import Batch
-from gaugehouse.streaming.landing import MessageDedup
+from gaugehouse.sources.table import Batch, Table
+from gaugehouse.streaming.landing import KindRouter, MessageDedup
 from gaugehouse.streaming.temperature import LiveTemperature
-from tests.support import frame, landing, march, page, plan_of, reading, request, response, station, tuples
+from tests.support import (
+    frame,
+    landing,
+    march,
+    page,
+    plan_of,
+    reading,
+    request,
+    response,
+    station,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -159,3 +170,18 @@ def test_a_large_batch_is_not_sorted_where_it_is_read(spark, readings, small_tas
     assert plan.index("partial_first") < plan.index("REPARTITION_BY_NUM")
     job.apply(batch, Batch("stream", 1))
     assert tuples(job.result()) == tuples(readings)
+
+
+def test_each_route_reads_only_its_own_columns(spark, readings, tmp_path, monkeypatch):
+    job, plans, append = KindRouter(spark, str(tmp_path)), {}, Table.append
+
+    def note_and_append(table, rows, **options):
+        plans[table.name] = plan_of(rows.select(table.schema.names))
+        append(table, rows, **options)
+
+    monkeypatch.setattr(Table, "append", note_and_append)
+    job.apply(landing(spark, *readings, station("listed", 0)), Batch("stream", 0))
+    scanned = plans["station"].partition("FileScan parquet")[2].partition("]")[0]
+    assert "elevation" in scanned and "measurement_date" not in scanned
+    counts = tuples(job.result(), "destination", "deliveries")
+    assert counts == [("measurement", 400), ("station", 1)]
